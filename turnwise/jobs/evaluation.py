@@ -10,11 +10,12 @@ from turnwise.models.scoring import Classifier, score_audio, score_embeddings
 from turnwise.operators.audio import whole_audio
 from turnwise.operators.frames import small_frame
 from turnwise.operators.metrics import confusion_counts, overall_measures
+from turnwise.operators.resampling import to_readable
 from turnwise.operators.runs import epoch_measures, mark_latest
+from turnwise.operators.splits import only_split
 from turnwise.session import side_by_side
-from turnwise.settings import SPLITS
-from turnwise.storage.folders import Folder, Location
-from turnwise.storage.tables import StoredTable
+from turnwise.storage.folders import Location
+from turnwise.storage.tables import Output, StoredTable
 
 _MEASURES = (
     "n_clips BIGINT, n_skipped BIGINT, accuracy DOUBLE, weighted_precision DOUBLE, weighted_recall DOUBLE,"
@@ -41,17 +42,16 @@ def evaluate(examples: DataFrame, classifier: Classifier, output: Location, skip
     Examples that cannot be scored are counted as ``n_skipped``. So are those of speakers that the
     classifier lacks, unless ``skip_unknown`` is off: then they are mistakes.
     """
-    spark = examples.sparkSession
-    folder = Folder.at(spark, output)
+    out = Output.at(examples.sparkSession, output)
     predictions = (predict_known if skip_unknown else predict)(examples, classifier)
 
     def measure() -> dict:
         counts = confusion_counts(predictions.where("pred_label IS NOT NULL"))
-        return overall_measures(StoredTable(spark, folder / "confusion").replace(counts)).first().asDict()
+        return overall_measures(out.table("confusion").replace(counts)).first().asDict()
 
-    measures, n_examples = side_by_side(spark, measure, examples.count)
-    write_report(folder, measures)
-    return small_frame(spark, [{**measures, "n_skipped": n_examples - measures["n_clips"]}], _MEASURES)
+    measures, n_examples = side_by_side(out.spark, measure, examples.count)
+    write_report(out.folder, measures)
+    return small_frame(out.spark, [{**measures, "n_skipped": n_examples - measures["n_clips"]}], _MEASURES)
 
 
 def evaluate_corpus(
@@ -62,10 +62,10 @@ def evaluate_corpus(
     settings: CorpusSplit = CorpusSplit(),
 ) -> tuple[DataFrame, DataFrame]:
     """Rebuild a corpus's splits from the seed and evaluate one. Returns all clips, and the measures."""
-    if split not in SPLITS:
-        raise ValueError(f"The split must be one of {SPLITS}, got {split!r}")
     clips = settings.assign(files)
-    return clips, evaluate(clips.where(f"split = '{split}'"), classifier, output, skip_unknown=False)
+    chosen = only_split(clips, split)
+    examples = chosen if "embedding" in files.columns else to_readable(chosen.select("label", "content"))
+    return clips, evaluate(examples, classifier, output, skip_unknown=False)
 
 
 def record_epoch_history(predictions: DataFrame, output: Location) -> DataFrame:

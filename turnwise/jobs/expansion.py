@@ -1,15 +1,8 @@
-"""From annotations and clip folders to training chunks.
+"""From annotations and clip folders to training chunks."""
 
-Both routes store three tables in their output folder:
+from __future__ import annotations
 
-``audio``
-    Each chunk as a WAV file in ``content``, keyed by its source and position. Chunks with equal names
-    thus never overwrite each other, and billions of chunks do not become billions of files.
-``dataset``
-    conversation_id, label, audio (the chunk's name) and duration, with the same key.
-``problems``
-    The inputs that could not be used.
-"""
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -17,21 +10,45 @@ from turnwise.operators.audio import as_wav, cut_chunks, recording_formats, wind
 from turnwise.operators.datasets import annotation_chunks, chunk_changes, document_status, name_clip_chunks
 from turnwise.operators.frames import summarize
 from turnwise.operators.segments import chunk_spans
+from turnwise.operators.skew import Lookup
 from turnwise.session import side_by_side
 from turnwise.settings import CHUNK_LIMITS, ChunkLimits
 from turnwise.sources.annotations import latest_documents, usable_monologues
 from turnwise.sources.chunks import DATASET_COLUMNS
 from turnwise.sources.clips import number_clips, with_speaker
 from turnwise.storage.files import write_files
-from turnwise.storage.folders import Folder, Location
+from turnwise.storage.folders import Location
 from turnwise.storage.scratch import checkpoint
-from turnwise.storage.tables import StoredTable
+from turnwise.storage.tables import Output, StoredTable
 
-ANNOTATION_KEY = ("annotation_file", "monologue_no", "chunk_no")
-CLIP_KEY = ("path", "chunk_no")
+_LISTED = ("chunk_id", *DATASET_COLUMNS, "source", "monologue_no", "chunk_no", "start_ms", "end_ms", "pcm_md5")
 
-_CUT = ("start_ms", "end_ms", "pcm_md5")
-_AUDIO = ("sample_rate", "channels", "sample_bits", "content")
+
+class Expansion(Output):
+    """The folder that either route fills."""
+
+    def dataset(self) -> DataFrame:
+        """One row per chunk_id: conversation_id, label, audio (its name), duration, and where it is from."""
+        return self.table("dataset").read()
+
+    def audio(self) -> DataFrame:
+        """Each chunk_id with its WAV file as ``content``.
+
+        The id tells the source, so chunks with equal names never overwrite each other. And in a table,
+        billions of chunks do not become billions of files.
+        """
+        return self.table("audio").read().where("chunk_id IS NOT NULL").select("chunk_id", "content")
+
+    def problems(self) -> DataFrame:
+        """The inputs that could not be used, or only in part."""
+        return self.table("problems").read()
+
+    def export_files(self, output: Location, overwrite: bool = False) -> DataFrame:
+        """Write the chunks as loose files, ``files/{hash of source}/{audio}``; ``file`` in the index."""
+        out = Output.at(self.spark, output).claim(overwrite)
+        named = self.dataset().selectExpr("chunk_id", *DATASET_COLUMNS, "concat(md5(source), '/', audio) AS file")
+        files = write_files(named.hint("shuffle_hash").join(self.audio(), "chunk_id"), out.folder / "files", "file")
+        return out.table("index").replace(files)
 
 
 def expand_documents(
@@ -40,71 +57,64 @@ def expand_documents(
     output: Location,
     overwrite: bool = False,
     limits: ChunkLimits = CHUNK_LIMITS,
-) -> DataFrame:
-    """Cut the monologues of each annotation file's latest save into chunks, and return the dataset."""
-    spark = saves.sparkSession
-    folder = Folder.at(spark, output).claim(overwrite)
-    latest, formats = side_by_side(
-        spark, lambda: checkpoint(latest_documents(saves)), lambda: recording_formats(recordings, "audio_file")
+) -> Expansion:
+    """Cut the monologues of each annotation file's latest save into labeled chunks."""
+    out = Expansion.at(saves.sparkSession, output).claim(overwrite)
+
+    def read_documents() -> tuple[DataFrame, Lookup]:
+        latest = checkpoint(latest_documents(saves))
+        return latest, Lookup.of(latest.selectExpr("audio_file AS path").distinct(), "path")
+
+    (latest, annotated), formats = side_by_side(
+        out.spark, read_documents, lambda: recording_formats(recordings, "audio_file")
     )
     documents = formats.attach(latest, "annotation_file", "left")
 
-    def store_chunks() -> DataFrame:
-        chunks = as_wav(cut_chunks(annotation_chunks(documents, limits), recordings, limits))
-        columns = [*DATASET_COLUMNS, *ANNOTATION_KEY, *_CUT]
-        audio = StoredTable(spark, folder / "audio").replace(chunks.selectExpr(*columns, *_AUDIO))
-        return StoredTable(spark, folder / "dataset").replace(audio.selectExpr(*columns))
+    def store_chunks() -> None:
+        cuts = as_wav(cut_chunks(annotation_chunks(documents, limits), annotated.narrow(recordings), limits))
+        chunks = cuts.selectExpr(
+            "*", "annotation_file AS source", "concat(annotation_file, '#', monologue_no, '-', chunk_no) AS chunk_id"
+        )
+        audio = out.table("audio").replace(chunks.selectExpr(*_LISTED, "content"))
+        out.table("dataset").replace(audio.drop("content"))
 
     problems = document_status(documents).where("status <> 'ok'")
-    dataset, _ = side_by_side(spark, store_chunks, lambda: StoredTable(spark, folder / "problems").replace(problems))
-    return dataset
+    side_by_side(out.spark, store_chunks, lambda: out.table("problems").replace(problems))
+    return out
 
 
 def expand_clips(
     clips: DataFrame, output: Location, overwrite: bool = False, limits: ChunkLimits = CHUNK_LIMITS
-) -> DataFrame:
-    """Cut labeled clips into chunks, and return the dataset.
+) -> Expansion:
+    """Cut labeled clips into labeled chunks.
 
-    The audio is read once and never shuffled. A clip that gives no chunk keeps an empty row in ``audio``,
-    from which the unreadable ones are reported.
+    The audio is read once and never shuffled. A clip that gives no chunk leaves a row without an id among
+    the stored audio, from which the unreadable ones are reported.
     """
-    spark = clips.sparkSession
-    folder = Folder.at(spark, output).claim(overwrite)
+    out = Expansion.at(clips.sparkSession, output).claim(overwrite)
     cuts = as_wav(window_audio(clips.select("path", "content"), limits, keep_empty=True)).selectExpr(
-        "path", "int(chunk_no) AS chunk_no", "length_ms IS NOT NULL AS readable", *_CUT, *_AUDIO
+        "concat(path, '#', chunk_no) AS chunk_id",
+        "path",
+        "int(chunk_no) AS chunk_no",
+        "length_ms IS NOT NULL AS readable",
+        "start_ms",
+        "end_ms",
+        "pcm_md5",
+        "content",
     )
     audio, numbered = side_by_side(
-        spark, lambda: StoredTable(spark, folder / "audio").replace(cuts), lambda: number_clips(clips.select("path"))
-    )
-    chunks = name_clip_chunks(with_speaker(audio.where("chunk_no IS NOT NULL").join(numbered, "path")))
-    listed = chunks.selectExpr(*DATASET_COLUMNS, *CLIP_KEY, "monologue_no", *_CUT)
-    problems = audio.where("NOT readable").selectExpr("path", "'audio_unreadable' AS problem")
-    dataset, _ = side_by_side(
-        spark,
-        lambda: StoredTable(spark, folder / "dataset").replace(listed),
-        lambda: StoredTable(spark, folder / "problems").replace(problems),
+        out.spark, lambda: out.table("audio").replace(cuts), lambda: number_clips(clips.select("path"))
     )
-    return dataset
-
-
-def export_chunk_files(dataset: DataFrame, expansion: Location, output: Location, overwrite: bool = False) -> DataFrame:
-    """Write the chunks of an expansion's dataset, or of a part of it, as loose WAV files.
-
-    Each goes to ``files/{hash of its source}/{audio}``. The returned table ``index`` names it as ``file``.
-    """
-    spark = dataset.sparkSession
-    folder = Folder.at(spark, output).claim(overwrite)
-    key = list(ANNOTATION_KEY if "annotation_file" in dataset.columns else CLIP_KEY)
-    audio = StoredTable(spark, Folder.at(spark, expansion) / "audio").read().select(*key, "content")
-    named = dataset.selectExpr(*DATASET_COLUMNS, *key, f"concat(md5({key[0]}), '/', audio) AS file")
-    files = write_files(named.hint("shuffle_hash").join(audio, key), folder / "files", "file")
-    return StoredTable(spark, folder / "index").replace(files)
+    chunks = name_clip_chunks(with_speaker(audio.where("chunk_id IS NOT NULL").join(numbered, "path")))
+    problems = audio.where("NOT readable").selectExpr("path", "'audio_unreadable' AS status")
+    out.replace_all(dataset=chunks.withColumnRenamed("path", "source").selectExpr(*_LISTED), problems=problems)
+    return out
 
 
 def combine_sources(from_documents: DataFrame, from_clips: DataFrame, output: Location) -> DataFrame:
     """Store the chunks of both routes as one table, and return what each route adds for each speaker."""
-    united = from_documents.selectExpr(*DATASET_COLUMNS, "'annotation' AS route", "annotation_file AS source").union(
-        from_clips.selectExpr(*DATASET_COLUMNS, "'clip'", "path")
+    united = from_documents.selectExpr(*DATASET_COLUMNS, "'annotation' AS route").union(
+        from_clips.selectExpr(*DATASET_COLUMNS, "'clip'")
     )
     totals = []
     for route in ("annotation", "clip"):
@@ -114,6 +124,7 @@ def combine_sources(from_documents: DataFrame, from_clips: DataFrame, output: Lo
     return summarize(stored, ["label"], *totals, "count(DISTINCT conversation_id) AS n_conversations")
 
 
+@dataclass(frozen=True)
 class AnnotationChunkTable:
     """The chunks of each annotation file's newest save, kept up to date as files are saved again.
 
@@ -121,23 +132,22 @@ class AnnotationChunkTable:
     holds, even one that gave no chunks.
     """
 
-    def __init__(self, table: StoredTable, limits: ChunkLimits = CHUNK_LIMITS) -> None:
-        self._table = table
-        self._limits = limits
+    table: StoredTable
+    limits: ChunkLimits = CHUNK_LIMITS
 
     def read(self) -> DataFrame:
-        return self._table.read().where("chunk_no IS NOT NULL")
+        return self.table.read().where("chunk_no IS NOT NULL")
 
     def apply(self, saves: DataFrame) -> DataFrame:
         """Merge in the saves that are newer than the stored ones, and return what became of each chunk."""
         documents, before = latest_documents(saves), None
-        if self._table.exists():
+        if self.table.exists():
             before = self.read()
-            held = self._table.read().where("chunk_no IS NULL").selectExpr("annotation_file", "saved_at AS held_at")
+            held = self.table.read().where("chunk_no IS NULL").selectExpr("annotation_file", "saved_at AS held_at")
             documents = documents.join(held, "annotation_file", "left").where("(saved_at <= held_at) IS NOT TRUE")
         documents = checkpoint(documents.select("annotation_file", "saved_at", "monologues"))
-        chunks = chunk_spans(usable_monologues(documents), self._limits)
+        chunks = chunk_spans(usable_monologues(documents), self.limits)
         rows = chunks.unionByName(documents.drop("monologues"), allowMissingColumns=True)
-        self._table.upsert(rows, ["annotation_file"])
+        self.table.upsert(rows, ["annotation_file"])
         after = self.read()
         return chunk_changes(after.limit(0) if before is None else before, after)

@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 
 from turnwise.functions.literals import text
 from turnwise.functions.names import TRIAL_NAME
+from turnwise.jobs.preparation import Holdout
 from turnwise.models.networks import LinearHead
 from turnwise.models.shards import Shards
 from turnwise.models.training import Recipe, Run, train_runs
 from turnwise.operators.frames import small_frame, summarize
-from turnwise.operators.sampling import mark_equalized, shuffle
-from turnwise.operators.splits import audio_per_speaker, split_by_conversation
+from turnwise.operators.sampling import shuffle
+from turnwise.operators.splits import audio_per_speaker
 from turnwise.operators.trials import DATASET_SIZES, N_TRIALS, format_summary, markdown_lines, trial_summary
 from turnwise.session import side_by_side
 from turnwise.settings import EMBEDDING_WIDTH, EXPERIMENT_SEED, SPLITS
 from turnwise.sources.chunks import embedded
 from turnwise.storage.folders import Folder, Location
 from turnwise.storage.scratch import checkpoint
-from turnwise.storage.tables import StoredTable
+from turnwise.storage.tables import Output
 
 _TRIALS = (
     "dataset_size STRING, equalized_data BOOLEAN, iteration INT, model_name STRING, n_train BIGINT, n_valid BIGINT,"
@@ -53,18 +54,15 @@ def run_experiment(
     ``output`` gets a folder per model, the tables ``splits``, ``trials`` and ``summary``, and summary.md.
     Run again after a stop, each trial goes on from its own checkpoint.
     """
-    spark = chunks.sparkSession
-    folder = Folder.at(spark, output)
-    usable = embedded(chunks, "conversation_id", "label", width=width)
-    samples = side_by_side(
-        spark, *(partial(_split_sample, usable, name, size, seed, equalize) for name, size in sizes.items())
-    )
-    examples = StoredTable(spark, folder / "splits").replace(reduce(DataFrame.union, samples), ["split"])
-    shards = Shards.pack(examples.withColumnRenamed("dataset_size", "dataset"), ["chunk_id"], width, len(sizes))
+    out = Output.at(chunks.sparkSession, output)
+    usable, holdout = embedded(chunks, "conversation_id", "label", width=width), Holdout(seed=seed, equalize=equalize)
+    samples = side_by_side(out.spark, *(partial(_split_sample, usable, *size, holdout) for size in sizes.items()))
+    examples = out.table("splits").replace(reduce(DataFrame.union, samples), ["split"])
+    shards = Shards.pack(examples.withColumnRenamed("dataset_size", "dataset"), "chunk_id", width, len(sizes))
 
     cells = [(size, iteration) for size in sizes for iteration in range(n_trials)]
     names = [TRIAL_NAME % (size, str(equalize).lower(), iteration) for size, iteration in cells]
-    runs = [Run(folder / name, LinearHead(width), size, seed + i) for name, (size, i) in zip(names, cells)]
+    runs = [Run(out.folder / name, LinearHead(width), size, seed + i) for name, (size, i) in zip(names, cells)]
     records = [
         {
             **result.history[-1],
@@ -78,17 +76,15 @@ def run_experiment(
         }
         for name, (size, iteration), result in zip(names, cells, train_runs(shards, runs, recipe))
     ]
-    measured = small_frame(spark, records, _TRIALS).coalesce(1)
-    summarized = _audio_by_size(examples).join(trial_summary(measured, _SETTING), "dataset_size")
-    lines = markdown_lines(format_summary(trial_summary(measured, _SETTING), _SETTING))
-    trials, summary, table = side_by_side(
-        spark,
-        lambda: StoredTable(spark, folder / "trials").replace(measured),
-        lambda: StoredTable(spark, folder / "summary").replace(summarized),
-        lambda: "\n".join(row.line for row in lines.take(len(sizes))),
+    trials = small_frame(out.spark, records, _TRIALS)
+    summary = trial_summary(trials, _SETTING)
+    tables, lines = side_by_side(
+        out.spark,
+        lambda: out.replace_all(trials=trials, summary=_audio_by_size(examples).join(summary, "dataset_size")),
+        lambda: markdown_lines(format_summary(summary, _SETTING)).take(len(sizes)),
     )
-    folder.write_text("summary.md", table.lstrip() + "\n")
-    return Experiment(trials, summary)
+    out.folder.write_text("summary.md", "".join(f"{row.line}\n" for row in lines).lstrip())
+    return Experiment(*tables)
 
 
 def publish_trial_tables(summary: DataFrame, output: Location) -> DataFrame:
@@ -98,15 +94,12 @@ def publish_trial_tables(summary: DataFrame, output: Location) -> DataFrame:
     return formatted
 
 
-def _split_sample(chunks: DataFrame, name: str, size: int | None, seed: int, equalize: bool) -> DataFrame:
+def _split_sample(chunks: DataFrame, name: str, size: int | None, holdout: Holdout) -> DataFrame:
     columns = ["chunk_id", "conversation_id", "label", "embedding"]
     rows = chunks.select(*columns)
     if size is not None:
-        rows = checkpoint(shuffle(rows, ["chunk_id"], seed, size))
-    rows = split_by_conversation(rows, seed=seed)
-    if equalize:
-        rows = mark_equalized(rows, ["chunk_id"], seed).where("kept")
-    return rows.selectExpr(f"{text(name)} AS dataset_size", *columns, "split")
+        rows = checkpoint(shuffle(rows, "chunk_id", holdout.seed, size))
+    return holdout.assign(rows).where("kept").selectExpr(f"{text(name)} AS dataset_size", *columns, "split")
 
 
 def _audio_by_size(examples: DataFrame) -> DataFrame:

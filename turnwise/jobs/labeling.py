@@ -6,24 +6,22 @@ fixed windows, which is faster, and leaves gaps where it is unsure. Both store t
 recordings that it is given and leaves all others.
 """
 
-from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from turnwise.functions.literals import texts
-from turnwise.jobs.clipping import report_recordings
 from turnwise.models.scoring import Classifier, score_audio
-from turnwise.operators.audio import PCM_COLUMNS, cut_chunks, recording_formats, window_audio
+from turnwise.operators.audio import PCM_COLUMNS, cut_chunks, recording_formats, unusable_recordings, window_audio
 from turnwise.operators.diarization import diarize
 from turnwise.operators.segments import chunk_spans, invalid_turns, merge_touching, valid_turns
 from turnwise.operators.skew import Lookup
 from turnwise.operators.voting import TURN, confident, elect, turn_segments, window_segments
 from turnwise.session import side_by_side
 from turnwise.settings import CHUNK_LIMITS, CONFIDENCE, ChunkLimits
-from turnwise.storage.folders import Folder, Location
+from turnwise.storage.folders import Location
 from turnwise.storage.scratch import checkpoint
-from turnwise.storage.tables import StoredTable
+from turnwise.storage.tables import Output
 
 Mode = Literal["diarize", "naive"]
 
@@ -41,12 +39,11 @@ def label_from_scores(
 
     Turns with invalid times are listed in the table ``invalid_turns``.
     """
-    folder = Folder.at(scores.sparkSession, output)
+    out = Output.at(scores.sparkSession, output)
     if mode == "diarize" and turns is not None:
-        segments = turn_segments(turns, scores, limits, threshold)
-        return _store(segments, turns, folder, lambda: _report_turns(turns, folder))
+        return _store(turn_segments(turns, scores, limits, threshold), turns, out, invalid_turns=invalid_turns(turns))
     if mode == "naive" and recordings is not None:
-        return _store(window_segments(scores, recording_formats(recordings), limits, threshold), scores, folder)
+        return _store(window_segments(scores, recording_formats(recordings), limits, threshold), scores, out)
     raise ValueError(f"Use mode 'diarize' with turns or mode 'naive' with recordings; got {mode!r}")
 
 
@@ -63,23 +60,21 @@ def label_from_audio(
 
     Without ``turns``, mode ``diarize`` finds its own. Unusable recordings are listed in ``problems``.
     """
-    spark = recordings.sparkSession
-    folder = Folder.at(spark, output)
+    out = Output.at(recordings.sparkSession, output)
     if mode == "naive":
         judged = checkpoint(_judge_windows(recordings, classifier, limits, threshold))
-        unreadable = judged.where("length_ms IS NULL").selectExpr("recording_id", "'audio_unreadable' AS problem")
-        problems = StoredTable(spark, folder / "problems")
+        unreadable = judged.where("length_ms IS NULL").selectExpr("recording_id", "'audio_unreadable' AS status")
         windows = judged.where("start_ms IS NOT NULL").drop("length_ms")
         merged = merge_touching(windows.where("label IS NOT NULL"), "window_no")
-        return _store(merged, judged, folder, lambda: problems.replace(unreadable)), windows
+        return _store(merged, judged, out, problems=unreadable), windows
     if mode != "diarize":
         raise ValueError(f"The mode must be 'diarize' or 'naive', got {mode!r}")
     if turns is None:
-        turns = StoredTable(spark, folder / "turns").replace(diarize(recordings))
+        turns = out.table("turns").replace(diarize(recordings))
     formats = recording_formats(recordings)
     votes = checkpoint(_judge_turns(turns, recordings, formats, classifier, limits, threshold))
-    reports = (lambda: report_recordings(formats, turns, folder), lambda: _report_turns(turns, folder))
-    return _store(merge_touching(votes, "turn_id"), formats.table, folder, *reports), votes
+    reports = {"problems": unusable_recordings(formats, turns), "invalid_turns": invalid_turns(turns)}
+    return _store(merge_touching(votes, "turn_id"), formats.table, out, **reports), votes
 
 
 def with_segment_start(windows: DataFrame, segments: DataFrame, limits: ChunkLimits = CHUNK_LIMITS) -> DataFrame:
@@ -117,11 +112,7 @@ def _judge_turns(
     return elect(cast.union(heard.selectExpr(*TURN, "NULL", "NULL", "0")), threshold)
 
 
-def _report_turns(turns: DataFrame, folder: Folder) -> None:
-    StoredTable(turns.sparkSession, folder / "invalid_turns").replace(invalid_turns(turns))
-
-
-def _store(segments: DataFrame, scope: DataFrame, folder: Folder, *reports: Callable[[], object]) -> DataFrame:
-    table = StoredTable(segments.sparkSession, folder / "segments")
-    side_by_side(segments.sparkSession, lambda: table.upsert(segments, ["recording_id"], scope), *reports)
+def _store(segments: DataFrame, scope: DataFrame, out: Output, **reports: DataFrame) -> DataFrame:
+    table = out.table("segments")
+    side_by_side(out.spark, lambda: table.upsert(segments, ["recording_id"], scope), lambda: out.replace_all(**reports))
     return table.read()

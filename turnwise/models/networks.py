@@ -1,6 +1,7 @@
 """The functions that training tasks differentiate. Each ends in ``weights`` and ``bias``, a row per class."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 
@@ -16,6 +17,8 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 class LinearHead:
     """Softmax regression on an embedding of ``width`` values."""
 
+    LEARNING_RATE: ClassVar[float] = 0.05
+
     width: int
 
     def initial(self, n_classes: int, random: np.random.Generator) -> Parameters:
@@ -37,6 +40,8 @@ class FrameTransformer:
     Inputs are ``frames`` spectra of ``bands`` values; frames of zeros are padding and are masked out.
     """
 
+    LEARNING_RATE: ClassVar[float] = 0.005
+
     frames: int
     bands: int
     hidden: int = 32

@@ -28,7 +28,13 @@ def with_format(files: DataFrame) -> DataFrame:
 def recording_formats(recordings: DataFrame, key: str = "recording_id") -> Lookup:
     """Every recording's id, path and format without its audio, keyed by recording_id or audio_file."""
     named = recordings.selectExpr("recording_id", "path", "path AS audio_file", "content")
-    return Lookup.of(with_format(named).drop("content", "data_offset"), key)
+    return Lookup.of(with_format(named).drop("content", "data_offset").hint("rebalance"), key)
+
+
+def unusable_recordings(formats: Lookup, turns: DataFrame) -> DataFrame:
+    """The recordings that are unreadable, or that turns name but are missing, with their ``status``."""
+    known = formats.table.join(turns.select("recording_id").distinct(), "recording_id", "full")
+    return known.where("length_ms IS NULL").selectExpr("recording_id", "path", f"{AUDIO_PROBLEM} AS status")
 
 
 def whole_audio(files: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def diarize(
     filterbank: Filterbank | None = None,
     step_ms: int = 500,
     silence_db: float = -40.0,
-    similarity: float = 0.72,
+    similarity: float = 0.82,
 ) -> DataFrame:
     """Turns with unnamed speakers: turn_id, recording_id, start_s, end_s, speaker.
 

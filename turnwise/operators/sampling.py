@@ -14,9 +14,9 @@ from turnwise.operators.frames import over, summarize
 from turnwise.operators.skew import Lookup
 from turnwise.settings import SPLITS
 
-# Tickets fall into 2**bits buckets: some dozens per shuffle partition, and never more than 2**18.
-_SPARE_BITS = 4
-_MAX_BITS = 18
+# Tickets fall into 2**bits buckets: a few per shuffle partition, and never more than 2**16.
+_SPARE_BITS = 2
+_MAX_BITS = 16
 
 
 def ticket(purpose: str, seed: int, *key: str) -> str:
@@ -31,12 +31,12 @@ class Draw:
     (first_no to last_no, of group_size). Callers keep the buckets they need, and only those are sorted.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], ticket: str, by: Sequence[str] = ()) -> None:
+    def __init__(self, rows: DataFrame, key: str, ticket: str, by: Sequence[str] = ()) -> None:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         bits = min(partitions.bit_length() + _SPARE_BITS, _MAX_BITS)
         self._rows = rows.selectExpr("*", f"{ticket} AS ticket", f"shiftright({ticket}, {64 - bits}) AS bucket")
         self._bucket = [*by, "bucket"]
-        self._order = ", ".join(["ticket", *key])
+        self._order = f"ticket, {key}"
         so_far = f"sum(count) {over(by, 'bucket')}"
         self.buckets = summarize(self._rows, self._bucket, "count(*) AS count").selectExpr(
             *self._bucket,
@@ -60,9 +60,9 @@ class Draw:
         )
 
 
-def shuffle(rows: DataFrame, key: Sequence[str], seed: int, limit: int | None = None) -> DataFrame:
+def shuffle(rows: DataFrame, key: str, seed: int, limit: int | None = None) -> DataFrame:
     """Number the rows in random order as ``draw_no``. With ``limit``, this is a sample of that size."""
-    draw = Draw(rows, key, ticket("shuffle", seed, *key))
+    draw = Draw(rows, key, ticket("shuffle", seed, key))
     if limit is None:
         drawn = draw.number(draw.buckets, bounded=True)
     else:
@@ -70,7 +70,7 @@ def shuffle(rows: DataFrame, key: Sequence[str], seed: int, limit: int | None =
     return drawn.drop("ticket", "group_size")
 
 
-def nested_samples(rows: DataFrame, key: Sequence[str], seed: int, sizes: Mapping[str, int]) -> DataFrame:
+def nested_samples(rows: DataFrame, key: str, seed: int, sizes: Mapping[str, int]) -> DataFrame:
     """One sample per named size, as ``dataset_size``. Smaller samples are the start of larger ones."""
     largest = shuffle(rows, key, seed, max(sizes.values()))
     limits = ", ".join(f"{text(name)}, {size}" for name, size in sizes.items())
@@ -79,40 +79,40 @@ def nested_samples(rows: DataFrame, key: Sequence[str], seed: int, sizes: Mappin
 
 
 def draw_per_label(
-    rows: DataFrame, key: Sequence[str], seed: int, quota: int | str, within: Sequence[str] = ()
+    rows: DataFrame, key: str, seed: int, quota: int | str, within: Sequence[str] = ()
 ) -> DataFrame:
     """``quota`` rows of every label (all, if it has fewer), numbered by ``draw_no``."""
-    draw = Draw(rows, key, ticket("label", seed, *key), [*within, "label"])
+    draw = Draw(rows, key, ticket("label", seed, key), [*within, "label"])
     drawn = draw.number(draw.buckets.where(f"first_no < {quota}"), bounded=False)
     return drawn.where(f"draw_no < {quota}").drop("ticket", "group_size")
 
 
 def mark_per_label(
-    rows: DataFrame, key: Sequence[str], seed: int, quota: int | str, within: Sequence[str] = ()
+    rows: DataFrame, key: str, seed: int, quota: int | str, within: Sequence[str] = ()
 ) -> DataFrame:
     """All rows, with ``kept`` true for those that ``draw_per_label`` returns.
 
     Only each label's last drawn row is looked for. The others are compared with it where they lie.
     """
     by = [*within, "label"]
-    row_ticket = ticket("label", seed, *key)
-    place = f"struct({row_ticket} AS ticket, {', '.join(key)})"
+    row_ticket = ticket("label", seed, key)
+    place = f"struct({row_ticket} AS ticket, {key})"
     last = f"least({quota}, group_size) - 1"
-    draw = Draw(rows.select(*by, *key), key, row_ticket, by)
+    draw = Draw(rows.select(*by, key), key, row_ticket, by)
     near = draw.number(draw.buckets.where(f"{last} BETWEEN first_no AND last_no"), bounded=False)
     cuts = Lookup.of(near.where(f"draw_no = {last}").selectExpr(*by, f"{place} AS cut"), *by)
-    compared = cuts.attach(rows, ", ".join(key), "left")
+    compared = cuts.attach(rows, key, "left")
     return compared.selectExpr("* EXCEPT (cut)", f"({place} <= cut) IS TRUE AS kept")
 
 
-def equalize(rows: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
+def equalize(rows: DataFrame, key: str, seed: int) -> DataFrame:
     """Sample every label down to the row count of the rarest one."""
     labeled = rows.where("label IS NOT NULL")
     rarest = summarize(labeled.groupBy("label").count(), [], "coalesce(min(count), 0)").first()[0]
     return draw_per_label(labeled, key, seed, rarest)
 
 
-def mark_equalized(rows: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
+def mark_equalized(rows: DataFrame, key: str, seed: int) -> DataFrame:
     """Add ``kept``: within each split, as many rows of every label as its rarest label has."""
     sizes = rows.groupBy("split", "label").count()
     rarest = summarize(sizes, [], *(f"min(count) FILTER (WHERE split = '{name}')" for name in SPLITS)).first()

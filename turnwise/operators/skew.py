@@ -42,6 +42,10 @@ class Lookup:
     def is_small(self) -> bool:
         return self.n_bytes <= BROADCAST_BYTES
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows whose key is not in the table, if that needs no shuffle; else keep them all."""
+        return rows.join(F.broadcast(self.table), list(self.key), "left_semi") if self.is_small else rows
+
     def attach(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Join the table to the rows, ``inner`` or ``left``.
 

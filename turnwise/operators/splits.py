@@ -56,6 +56,13 @@ def split_by_conversation(
     )
 
 
+def only_split(rows: DataFrame, split: str) -> DataFrame:
+    """The rows of one split."""
+    if split not in SPLITS:
+        raise ValueError(f"The split must be one of {SPLITS}, got {split!r}")
+    return rows.where(f"split = '{split}'")
+
+
 def split_counts(rows: DataFrame) -> DataFrame:
     """Rows per label: train_counts, test_counts, valid_counts and total_counts."""
     counts = (f"count_if(split = '{name}') AS {name}_counts" for name in SPLITS)
@@ -98,7 +105,7 @@ def _cut_points(keys: DataFrame, key: str, row_ticket: str, held_out: float, *by
         raise ValueError(f"The held-out share must lie between 0 and 1, got {held_out}")
     n_held = f"bigint(ceil(group_size * {Decimal(str(held_out)):f}BD))"
     ends = {"first_cut": f"({n_held} + 1) DIV 2 - 1", "second_cut": f"{n_held} - 1"}
-    draw = Draw(keys, [key], row_ticket, by)
+    draw = Draw(keys, key, row_ticket, by)
     needed = " OR ".join(f"{end} BETWEEN first_no AND last_no" for end in ends.values())
     near = draw.number(draw.buckets.where(needed), bounded=True)
     place = _place("ticket", key)

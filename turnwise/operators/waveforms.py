@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from turnwise.functions import wav
-from turnwise.operators.audio import PCM_COLUMNS, with_format
+from turnwise.operators.audio import PCM_COLUMNS, whole_audio, with_format
 from turnwise.operators.frames import from_matrix, map_columns
 
 
@@ -115,5 +115,11 @@ def with_features(cuts: DataFrame, filterbank: Filterbank) -> DataFrame:
     return map_columns(cuts, PCM_COLUMNS, "embedding ARRAY<FLOAT>", lambda: describe)
 
 
+def embed_files(files: DataFrame, filterbank: Filterbank | None = None) -> DataFrame:
+    """The readable files with an ``embedding`` in place of ``content``, for datasets that come without one."""
+    readable = whole_audio(files).where("sample_rate IS NOT NULL")
+    return with_features(readable, filterbank or Filterbank(common_bandwidth(readable)))
+
+
 def _mel(hertz: np.ndarray | float) -> np.ndarray:
     return np.log1p(hertz / 700)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnwise.jobs.expansion import ANNOTATION_KEY, AnnotationChunkTable, combine_sources, expand_documents
+from turnwise.jobs.expansion import AnnotationChunkTable, combine_sources, expand_documents
 from turnwise.operators.audio import recording_formats
 from turnwise.operators.datasets import annotation_chunks, clip_chunks, document_status
 from turnwise.operators.frames import summarize
@@ -34,10 +34,9 @@ def validate_annotation_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut annotated monologues into labeled training chunks, store their audio, and list them."""
     saves, recordings = read_table(spark, data_dir, "annotation_files"), read_table(spark, data_dir, "recordings")
-    chunks = expand_documents(saves, recordings, scratch_folder(spark, "annotation-chunks"))
-    return chunks.selectExpr(
-        *ANNOTATION_KEY, "conversation_id", "label", "audio", "start_ms", "end_ms", "duration", "pcm_md5"
-    )
+    chunks = expand_documents(saves, recordings, scratch_folder(spark, "annotation-chunks")).dataset()
+    key = ("source AS annotation_file", "monologue_no", "chunk_no")
+    return chunks.selectExpr(*key, "conversation_id", "label", "audio", "start_ms", "end_ms", "duration", "pcm_md5")
 
 
 def upsert_resaved_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnwise.jobs.preparation import CorpusSplit, prepare_corpus, prepare_holdout
+from turnwise.jobs.preparation import CorpusSplit, Holdout, prepare_corpus, prepare_holdout
 from turnwise.operators.labels import coverage, keep_recurring_speakers, label_dictionary
 from turnwise.operators.sampling import equalize, nested_samples, shuffle
 from turnwise.operators.splits import audio_per_speaker, split_by_conversation, split_counts
@@ -46,13 +46,13 @@ def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random samples of exactly 15 and 30 minutes' worth of chunks."""
     sizes = {name: size for name, size in DATASET_SIZES.items() if size}
-    samples = nested_samples(read_table(spark, data_dir, "chunk_dataset"), ["chunk_id"], EXPERIMENT_SEED, sizes)
+    samples = nested_samples(read_table(spark, data_dir, "chunk_dataset"), "chunk_id", EXPERIMENT_SEED, sizes)
     return samples.selectExpr("dataset_size", "draw_no", "chunk_id", "conversation_id", "label")
 
 
 def equalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many random chunks of every speaker as the rarest one has."""
-    drawn = equalize(read_table(spark, data_dir, "chunk_dataset"), ["chunk_id"], HOLDOUT_SEED)
+    drawn = equalize(read_table(spark, data_dir, "chunk_dataset"), "chunk_id", HOLDOUT_SEED)
     return drawn.selectExpr("label", "draw_no", "chunk_id", "conversation_id")
 
 
@@ -65,7 +65,7 @@ def prepare_holdout_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_equalized_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save held-out splits with equally many chunks per speaker, and show which chunks were kept."""
     chunks = read_chunk_dataset(spark, table_path(data_dir, "chunk_dataset"))
-    preparation = prepare_holdout(chunks, scratch_folder(spark, "splits"), equalize=True)
+    preparation = prepare_holdout(chunks, scratch_folder(spark, "splits"), Holdout(equalize=True))
     return preparation.considered.selectExpr(*_SPLIT_CHUNK, "kept")
 
 
@@ -87,7 +87,7 @@ def filter_speakers_by_conversations(spark: SparkSession, data_dir: str) -> Data
 
 def shuffle_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole corpus, numbered in a random order that the seed reproduces."""
-    shuffled = shuffle(corpus_clips(read_table(spark, data_dir, "corpus_files")), ["path"], DEFAULT_SEED)
+    shuffled = shuffle(corpus_clips(read_table(spark, data_dir, "corpus_files")), "path", DEFAULT_SEED)
     return shuffled.selectExpr("path", "label", "conversation_id", "draw_no AS row_no")
 
 

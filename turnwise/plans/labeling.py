@@ -7,6 +7,7 @@ from turnwise.jobs.training import train_on_all_clips
 from turnwise.models.speaker_model import SpeakerModel
 from turnwise.operators.agreement import compare_modes, label_instants, match_annotations
 from turnwise.operators.audio import recording_formats
+from turnwise.operators.diarization import diarize
 from turnwise.operators.dynamics import time_per_speaker, transitions
 from turnwise.operators.skew import Lookup
 from turnwise.operators.voting import turn_segments, window_segments
@@ -14,10 +15,11 @@ from turnwise.plans.annotations import LATEST_MONOLOGUES_SQL
 from turnwise.plans.clips import read_clips
 from turnwise.plans.recordings import READABLE_RECORDINGS_SQL
 from turnwise.plans.turns import MERGED_RUNS_SQL, VOTED_TURNS_SQL
+from turnwise.session import side_by_side
 from turnwise.sources.annotations import TRANSCRIPT_FIELDS, latest_documents, timed_words, usable_monologues
 from turnwise.sources.tables import read_table, stream_table
 from turnwise.storage.folders import Folder
-from turnwise.storage.scratch import scratch_folder
+from turnwise.storage.scratch import checkpoint, scratch_folder
 from turnwise.streaming.monitoring import current_measures, follow_confidence
 from turnwise.streaming.windows import current_segments, follow_window_scores
 
@@ -71,6 +73,17 @@ def identify_window_speakers_from_audio(spark: SparkSession, data_dir: str) -> D
     return placed.selectExpr("recording_id", "start_ms", "end_ms", "label", "score", "segment_start_ms")
 
 
+def label_recordings_from_audio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who speaks when from sound alone: train on the labeled clips, diarize, vote within turns, and merge."""
+    output = scratch_folder(spark, "labels")
+    recordings = read_table(spark, data_dir, "recordings")
+    model, turns = side_by_side(
+        spark, lambda: _clip_model(spark, data_dir, output), lambda: checkpoint(diarize(recordings))
+    )
+    segments, _ = label_from_audio(recordings, model, output, "diarize", turns)
+    return segments.selectExpr("recording_id", "start_ms", "end_ms", "label", "n_parts AS n_turns")
+
+
 def speaking_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each identified speaker talks in each recording."""
     return time_per_speaker(_segments(spark, data_dir))

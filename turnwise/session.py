@@ -30,6 +30,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     A small report then fills the cores that the tail of a large write leaves idle.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inherit(action)) for action in actions]
         return [future.result() for future in futures]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turnwise.functions.literals import text
 from turnwise.functions.numbers import usable_vector
-from turnwise.operators.frames import require_columns
+from turnwise.operators.frames import explode_range, require_columns
 from turnwise.settings import EMBEDDING_WIDTH
 from turnwise.sources.tables import read_as
 
@@ -15,11 +15,18 @@ DATASET_COLUMNS = ("conversation_id", "label", "audio", "duration")
 def read_chunk_dataset(spark: SparkSession, path: str) -> DataFrame:
     """A chunk dataset whose ``audio`` is a path, whether it was stored as text or in ``audio_ref``.
 
-    A declared schema would fill a missing column with nulls, so the stored one is checked first.
+    A declared schema would fill a missing column with nulls, so the stored one is checked first. If it has
+    no ``chunk_id``, a row's values identify it, and rows that are listed twice are told apart by a number.
     """
-    require_columns(spark.read.parquet(path), DATASET_COLUMNS, f"The chunk dataset {path}")
+    stored = spark.read.parquet(path)
+    require_columns(stored, DATASET_COLUMNS, f"The chunk dataset {path}")
     chunks = read_as(spark, path, "chunk_dataset")
-    return chunks.withColumn("audio", F.expr("coalesce(audio, audio_ref.path)")).drop("audio_ref")
+    chunks = chunks.withColumn("audio", F.expr("coalesce(audio, audio_ref.path)")).drop("audio_ref")
+    if "chunk_id" in stored.columns:
+        return chunks
+    values = [*DATASET_COLUMNS, "embedding"]
+    copies = explode_range(chunks.groupBy(*values).count(), "1", "count", "copy")
+    return copies.selectExpr(f"concat(md5(to_json(struct({', '.join(values)}))), '#', copy) AS chunk_id", *values)
 
 
 def resolve_audio(chunks: DataFrame, audio_root: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnwise.functions.names import stem
 from turnwise.operators.frames import summarize
+from turnwise.sources.chunks import resolve_audio
+from turnwise.storage.folders import Folder
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -31,6 +33,16 @@ def read_corpus(spark: SparkSession, root: Paths) -> DataFrame:
     return _scan(spark, root, recursiveFileLookup="true", pathGlobFilter="*.{wav,flac}")
 
 
+def read_chunk_audio(chunks: DataFrame, audio_root: str) -> DataFrame:
+    """chunk_id and ``content`` of the chunks whose ``audio`` names a file under ``audio_root``."""
+    root = Folder.at(chunks.sparkSession, audio_root).uri
+    files = _scan(chunks.sparkSession, root, recursiveFileLookup="true")
+    # Spark lists a file with its scheme and host, which an absolute path in a table need not have.
+    bare = "regexp_replace({}, '^[^/:]+:(//[^/]*)?', '') AS file"
+    wanted = resolve_audio(chunks, root).selectExpr("chunk_id", bare.format("audio"))
+    return wanted.hint("shuffle_hash").join(files.selectExpr(bare.format("path"), "content"), "file").drop("file")
+
+
 def read_annotation_files(
     spark: SparkSession, paths: Paths, recordings: DataFrame, pairs: DataFrame | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ _UNSAFE_PARTS = {"": "%2F", ".": "%2E", "..": "%2E%2E"}
 
 
 def write_files(rows: DataFrame, folder: Folder, path: str, content: str = "content") -> DataFrame:
-    """Store each row's ``content`` under its relative ``path``, and pass the other columns on.
+    """Store each row's ``content`` under its relative ``path``, and pass the rest on, with the path as written.
 
     The files are written when the result is computed, normally by storing it as their index. A task that
     runs again writes the same bytes to the same names.
@@ -21,12 +21,16 @@ def write_files(rows: DataFrame, folder: Folder, path: str, content: str = "cont
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parents: dict[str, Folder] = {}
-            for relative, data in zip(batch[path].to_pylist(), batch[content]):
-                *parts, name = (_UNSAFE_PARTS.get(part, part) for part in relative.split("/"))
-                parent = "/".join(parts)
+            written = [_confine(relative) for relative in batch[path].to_pylist()]
+            for relative, data in zip(written, batch[content]):
+                parent, _, name = relative.rpartition("/")
                 if parent not in parents:
                     parents[parent] = (folder / parent if parent else folder).create()
                 parents[parent].write_bytes(name, data.as_buffer())
-            yield batch.drop_columns([content])
+            yield batch.set_column(batch.schema.get_field_index(path), path, pa.array(written)).drop_columns([content])
 
     return rows.mapInArrow(write, rows.drop(content).schema)
+
+
+def _confine(relative: str) -> str:
+    return "/".join(_UNSAFE_PARTS.get(part, part) for part in relative.replace("\0", "%00").split("/"))

@@ -51,13 +51,8 @@ class Folder:
         found = [(int(name[1]), self / name[0]) for name in names if name]
         return sorted(found, key=lambda entry: entry[0], reverse=True)
 
-    def claim(self, overwrite: bool) -> Folder:
-        """Check that a job may write here: it is no file, and it is empty unless ``overwrite`` is set."""
-        if self.filesystem.get_file_info(self.path).is_file:
-            raise NotADirectoryError(f"The output folder {self.uri} is a file")
-        if not overwrite and self.entries():
-            raise FileExistsError(f"{self.uri} already holds output; set overwrite to replace it")
-        return self
+    def is_file(self) -> bool:
+        return self.filesystem.get_file_info(self.path).is_file
 
     def create(self) -> Folder:
         """Make the folder and its parents, if they are missing."""

@@ -1,11 +1,15 @@
 """Parquet output that a rerun or a stream can update safely."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from turnwise.session import side_by_side
 from turnwise.storage.folders import Folder, Location
 
 _MARKER = "_table.json"
@@ -80,3 +84,31 @@ class StoredTable:
         current = updates.where("_is_row").join(newest, [*key, _VERSION], "left_semi")
         untouched = whole.join(touched, key, "left_anti")
         return untouched.select(*whole.columns).union(current.select(*whole.columns))
+
+
+@dataclass(frozen=True)
+class Output:
+    """The folder in which a job keeps its tables."""
+
+    spark: SparkSession
+    folder: Folder
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: Location) -> Self:
+        folder = Folder.at(spark, location)
+        if folder.is_file():
+            raise NotADirectoryError(f"The output folder {folder.uri} is a file")
+        return cls(spark, folder)
+
+    def claim(self, overwrite: bool) -> Self:
+        """Check that the folder is empty or missing, unless ``overwrite`` is set."""
+        if not overwrite and self.folder.entries():
+            raise FileExistsError(f"{self.folder.uri} already holds output; set overwrite to replace it")
+        return self
+
+    def table(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, self.folder / name)
+
+    def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """Replace several tables at once, and return them as stored."""
+        return side_by_side(self.spark, *(partial(self.table(name).replace, rows) for name, rows in tables.items()))

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from turnwise.sources.annotations import latest_documents, usable_monologues
-from turnwise.storage.folders import Folder, Location
-from turnwise.storage.tables import StoredTable
+from turnwise.storage.folders import Location
+from turnwise.storage.tables import Output
 from turnwise.streaming.runner import keep_table
 
 
 def follow_saves(saves: DataFrame, output: Location, every: str | None = None) -> StreamingQuery:
     """Keep the table ``documents``: one row per file, with the monologues of its newest save so far."""
-    folder = Folder.at(saves.sparkSession, output)
-    return keep_table(latest_documents(saves), "documents", ["annotation_file"], folder, every)
+    return keep_table(latest_documents(saves), "documents", ["annotation_file"], output, every)
 
 
 def current_monologues(spark: SparkSession, output: Location) -> DataFrame:
@@ -27,4 +26,4 @@ def broken_documents(spark: SparkSession, output: Location) -> DataFrame:
 
 
 def _documents(spark: SparkSession, output: Location) -> DataFrame:
-    return StoredTable(spark, Folder.at(spark, output) / "documents").read()
+    return Output.at(spark, output).table("documents").read()

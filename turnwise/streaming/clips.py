@@ -9,8 +9,8 @@ from turnwise.operators.audio import as_wav, recording_formats, window_audio
 from turnwise.operators.frames import summarize
 from turnwise.settings import CHUNK_LIMITS, ChunkLimits
 from turnwise.sources.clips import with_speaker
-from turnwise.storage.folders import Folder, Location
-from turnwise.storage.tables import StoredTable
+from turnwise.storage.folders import Location
+from turnwise.storage.tables import Output
 from turnwise.streaming.runner import for_each_update, start
 
 # Up to this many recordings of a micro-batch are picked by a filter, which the Parquet scan can use.
@@ -25,23 +25,22 @@ def follow_turns(
     every: str | None = None,
 ) -> StreamingQuery:
     """``split_into_turn_clips`` for a stream of turns. A micro-batch opens only the recordings it names."""
-    folder = Folder.at(turns.sparkSession, output)
-    index = StoredTable(turns.sparkSession, folder / "index")
+    out = Output.at(turns.sparkSession, output)
 
     def store(batch: DataFrame) -> None:
         batch.persist()
         try:
             named = _named_recordings(recordings, batch)
-            index.upsert(file_turn_clips(batch, named, recording_formats(named), folder), ["turn_id"])
+            out.table("index").upsert(file_turn_clips(batch, named, recording_formats(named), out), ["turn_id"])
         finally:
             batch.unpersist()
 
-    return for_each_update(clippable_turns(turns, min_seconds), store, folder, every)
+    return for_each_update(clippable_turns(turns, min_seconds), store, out, every)
 
 
 def folder_totals(spark: SparkSession, output: Location) -> DataFrame:
     """The number and total length of the clips in each speaker folder of each recording."""
-    index = StoredTable(spark, Folder.at(spark, output) / "index").read()
+    index = Output.at(spark, output).table("index").read()
     return summarize(index, ["recording_id", "folder"], "count(*) AS n_clips", "sum(end_ms - start_ms) AS total_ms")
 
 
@@ -52,21 +51,21 @@ def follow_clips(
 
     An unreadable clip gives one row without audio, in the partition ``status=unreadable``.
     """
-    folder = Folder.at(clips.sparkSession, output)
+    out = Output.at(clips.sparkSession, output)
     cuts = window_audio(clips.select("path", "content"), limits, keep_empty=True)
     rows = with_speaker(as_wav(cuts.where("chunk_no IS NOT NULL OR length_ms IS NULL"))).selectExpr(
         "* EXCEPT (chunk_no, length_ms, folder)",
         "int(chunk_no) AS chunk_no",
         "IF(length_ms IS NULL, 'unreadable', 'ok') AS status",
     )
-    writer = rows.writeStream.format("parquet").partitionBy("status").option("path", (folder / "chunks").uri)
-    folder.write_json("schema.json", rows.schema.toDDL())
-    return start(clips.sparkSession, writer, folder, every)
+    writer = rows.writeStream.format("parquet").partitionBy("status").option("path", (out.folder / "chunks").uri)
+    out.folder.write_json("schema.json", rows.schema.toDDL())
+    return start(writer, out, every)
 
 
 def streamed_chunks(spark: SparkSession, output: Location, status: str = "ok") -> DataFrame:
     """What ``follow_clips`` has stored: the chunks or, with status 'unreadable', the clips it reported."""
-    folder = Folder.at(spark, output)
+    folder = Output.at(spark, output).folder
     rows = spark.read.schema(folder.read_json("schema.json")).parquet((folder / "chunks").uri)
     return rows.where(F.col("status") == status).drop("status")
 

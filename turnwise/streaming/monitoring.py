@@ -12,8 +12,8 @@ from turnwise.operators.frames import summarize
 from turnwise.operators.metrics import ACCURACY, LOSS
 from turnwise.operators.runs import judged_predictions
 from turnwise.settings import CONFIDENCE
-from turnwise.storage.folders import Folder, Location
-from turnwise.storage.tables import StoredTable
+from turnwise.storage.folders import Location
+from turnwise.storage.tables import Output
 from turnwise.streaming.runner import keep_table
 
 
@@ -29,7 +29,7 @@ def follow_logits(
         f"avg({LOSS}) AS loss",
         "max(logged_at) AS last_logged_at",
     )
-    return keep_table(measures, "measures", ["run_id", "epoch"], Folder.at(logged.sparkSession, output), every)
+    return keep_table(measures, "measures", ["run_id", "epoch"], output, every)
 
 
 def follow_confidence(
@@ -44,9 +44,9 @@ def follow_confidence(
         f"count_if(score >= {double(threshold)}) AS n_confident",
         "avg(score) AS mean_score",
     )
-    return keep_table(measures, "measures", ["scored_day", "label"], Folder.at(scores.sparkSession, output), every)
+    return keep_table(measures, "measures", ["scored_day", "label"], output, every)
 
 
 def current_measures(spark: SparkSession, output: Location) -> DataFrame:
     """The rows that ``follow_logits`` or ``follow_confidence`` holds."""
-    return StoredTable(spark, Folder.at(spark, output) / "measures").read()
+    return Output.at(spark, output).table("measures").read()

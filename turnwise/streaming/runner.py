@@ -3,11 +3,11 @@
 import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from turnwise.storage.folders import Folder
-from turnwise.storage.tables import StoredTable
+from turnwise.storage.folders import Location
+from turnwise.storage.tables import Output
 
 # State never expires, so it belongs on disk and not on the heap. A session's own settings come first.
 _STATE_SETTINGS = {
@@ -21,31 +21,33 @@ _STATE_SETTINGS = {
 _starting = threading.Lock()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, folder: Folder, every: str | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, out: Output, every: str | None) -> StreamingQuery:
     """Start a stream whose offsets and state lie beside its results, in ``progress``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", (folder / "progress").uri).trigger(**trigger)
+    writer = writer.option("checkpointLocation", (out.folder / "progress").uri).trigger(**trigger)
     # A stream copies the session's settings as it starts, so they can be put back at once.
     with _starting:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in _STATE_SETTINGS if out.spark.conf.get(name, None) is None]
         try:
             for name in unset:
-                spark.conf.set(name, _STATE_SETTINGS[name])
+                out.spark.conf.set(name, _STATE_SETTINGS[name])
             return writer.start()
         finally:
             for name in unset:
-                spark.conf.unset(name)
+                out.spark.conf.unset(name)
 
 
 def for_each_update(
-    updates: DataFrame, store: Callable[[DataFrame], object], folder: Folder, every: str | None
+    updates: DataFrame, store: Callable[[DataFrame], object], out: Output, every: str | None
 ) -> StreamingQuery:
     """Hand each micro-batch's changed rows to ``store``, which may see a batch again after a failure."""
     writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
-    return start(updates.sparkSession, writer, folder, every)
+    return start(writer, out, every)
 
 
-def keep_table(updates: DataFrame, name: str, key: Sequence[str], folder: Folder, every: str | None) -> StreamingQuery:
+def keep_table(
+    updates: DataFrame, name: str, key: Sequence[str], output: Location, every: str | None
+) -> StreamingQuery:
     """Upsert each micro-batch's changed rows into a table. A repeated batch only replaces itself."""
-    table = StoredTable(updates.sparkSession, folder / name)
-    return for_each_update(updates, lambda batch: table.upsert(batch, key), folder, every)
+    out = Output.at(updates.sparkSession, output)
+    return for_each_update(updates, lambda batch: out.table(name).upsert(batch, key), out, every)

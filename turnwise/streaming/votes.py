@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from turnwise.operators.segments import valid_turns
 from turnwise.operators.voting import CHUNKS_PER_BLOCK, ballots, elect, score_blocks, turn_blocks
 from turnwise.settings import CHUNK_LIMITS, CONFIDENCE, ChunkLimits
-from turnwise.storage.folders import Folder, Location
-from turnwise.storage.tables import StoredTable
+from turnwise.storage.folders import Location
+from turnwise.storage.tables import Output
 from turnwise.streaming.runner import for_each_update
 
 _BLOCK = ["turn_id", "block"]
@@ -26,9 +26,8 @@ def follow_turn_scores(
     The state is the set of scores of each block of a turn. Nearly all turns are one block and are decided
     from the state alone. The blocks of longer ones are also kept in ``long_turns``, and read back from there.
     """
-    spark = scores.sparkSession
-    folder = Folder.at(spark, output)
-    votes, long_turns = StoredTable(spark, folder / "votes"), StoredTable(spark, folder / "long_turns")
+    out = Output.at(scores.sparkSession, output)
+    votes, long_turns = out.table("votes"), out.table("long_turns")
     known = turn_blocks(valid_turns(turns), limits)
 
     def store(batch: DataFrame) -> None:
@@ -43,9 +42,9 @@ def follow_turn_scores(
         finally:
             changed.unpersist()
 
-    return for_each_update(score_blocks(scores), store, folder, every)
+    return for_each_update(score_blocks(scores), store, out, every)
 
 
 def current_votes(spark: SparkSession, output: Location) -> DataFrame:
     """The votes that ``follow_turn_scores`` holds."""
-    return StoredTable(spark, Folder.at(spark, output) / "votes").read()
+    return Output.at(spark, output).table("votes").read()

@@ -10,8 +10,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from turnwise.operators.segments import merge_touching
 from turnwise.operators.voting import confident
 from turnwise.settings import CHUNK_LIMITS, CONFIDENCE
-from turnwise.storage.folders import Folder, Location
-from turnwise.storage.tables import StoredTable
+from turnwise.storage.folders import Location
+from turnwise.storage.tables import Output
 from turnwise.streaming.runner import keep_table
 
 # State and stored segments are kept per block of this many windows, so a new window of an endless feed
@@ -44,12 +44,12 @@ def follow_window_scores(
     segment = f"""struct(run.label AS label, run.first_no * {window_ms} AS start_ms,
         (run.last_no + 1) * {window_ms} AS end_ms, run.last_no - run.first_no + 1 AS n_windows)"""
     blocks = runs.selectExpr(*_BLOCK, f"transform(arrays_zip(first_no, last_no, label), run -> {segment}) AS segments")
-    return keep_table(blocks, "segments", _BLOCK, Folder.at(scores.sparkSession, output), every)
+    return keep_table(blocks, "segments", _BLOCK, output, every)
 
 
 def current_segments(spark: SparkSession, output: Location) -> DataFrame:
     """The segments that ``follow_window_scores`` holds, joined up across block borders."""
-    blocks = StoredTable(spark, Folder.at(spark, output) / "segments").read()
+    blocks = Output.at(spark, output).table("segments").read()
     return merge_touching(blocks.selectExpr("recording_id", "inline(segments)"), "start_ms", weight="n_windows")
 
 
