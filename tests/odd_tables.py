@@ -140,6 +140,7 @@ def annotation_files():
         "blank.json": [(3, "")],
         "bare.json": [(3, "{}")],
         "wrong.json": [(3, '{"monologues": 3}')],
+        "mixed.json": [(3, document(7, spoken("zoe", 0.1, 3.3335), [], "note"))],
         "empty.json": [(3, good), (3, document())],
         "orphan.json": [(None, good)],
         "unreadable.json": [(12, good)],

@@ -99,7 +99,7 @@ def test_votes_at_the_threshold_in_ties_and_without_scores(spark):
     at_threshold = [(1, 0, "bo", 0.8), (1, 0, "bo", 0.8), (1, 1, "bo", 0.9), (1, 1, "ada", None)]
     tied = [(2, 0, "émile", 0.5), (2, 0, "zoe", 0.5)]
     short_tail = [(3, 0, "ada", 0.9), (3, 1, "ada", 0.0), (3, 1, "bo", 1.0)]
-    votes = vote_turns(turns, score_log(spark, *at_threshold, *tied, *short_tail))
+    votes = vote_turns(valid_turns(turns), score_log(spark, *at_threshold, *tied, *short_tail))
     assert tuples(votes, "turn_id", "n_chunks", "best_label", "score", "label") == [
         (1, 2, "bo", 0.85, "bo"),
         (2, 1, "zoe", 0.5, None),

@@ -13,6 +13,11 @@ def finite(value: str) -> str:
     return f"((abs({value}) < double('inf')) IS TRUE)"
 
 
+def comparable(value: str) -> str:
+    """A probability rounded to ``COMPARED_DECIMALS``, without the slow decimal arithmetic of ``bround``."""
+    return f"(rint({value} * 1e{COMPARED_DECIMALS}) / 1e{COMPARED_DECIMALS})"
+
+
 def usable_vector(vector: str, width: int) -> str:
     """True for an array of exactly ``width`` finite values.
 
@@ -32,6 +37,11 @@ def softmax(logits: str, top: str) -> str:
     )
 
 
+def softmax_at(logits: str, top: str, position: str) -> str:
+    """One value of ``softmax``, by its position from 0."""
+    return f"exp(get({logits}, {position}) - {top}) / aggregate({logits}, 0D, (total, v) -> total + exp(v - {top}))"
+
+
 def log_loss(probability: str) -> str:
     """Loss of one prediction that gave the true class this probability."""
     return f"-ln(greatest({probability}, {SMALLEST_PROBABILITY}D))"

@@ -16,7 +16,7 @@ from turnwise.operators.audio import PCM_COLUMNS, cut_chunks, recording_formats,
 from turnwise.operators.diarization import diarize
 from turnwise.operators.segments import chunk_spans, invalid_turns, merge_touching, valid_turns
 from turnwise.operators.skew import Lookup
-from turnwise.operators.voting import TURN, confident, elect, turn_segments, window_segments
+from turnwise.operators.voting import confident, turn_segments, vote_turns, window_segments
 from turnwise.session import side_by_side
 from turnwise.settings import CHUNK_LIMITS, CONFIDENCE, ChunkLimits
 from turnwise.storage.folders import Location
@@ -100,16 +100,15 @@ def _judge_turns(
     threshold: float,
 ) -> DataFrame:
     heard = formats.attach(valid_turns(turns), "turn_id").where("length_ms IS NOT NULL")
-    audible = heard.selectExpr(
-        "* EXCEPT (end_ms)", f"struct({', '.join(TURN)}) AS turn", "least(end_ms, length_ms) AS end_ms"
+    audible = heard.selectExpr("* EXCEPT (end_ms)", "least(end_ms, length_ms) AS end_ms")
+    cuts = cut_chunks(chunk_spans(audible, limits), recordings, limits).select("turn_id", "chunk_no", *PCM_COLUMNS)
+    scores = (
+        score_audio(cuts, classifier, all_scores=True)
+        .selectExpr("turn_id", "chunk_no", "posexplode(pred_scores) AS (class_no, score)")
+        .selectExpr("*", f"{texts(classifier.labels)}[class_no] AS label")
     )
-    cuts = cut_chunks(chunk_spans(audible, limits), recordings, limits).select("turn", *PCM_COLUMNS)
-    scores = score_audio(cuts, classifier, all_scores=True).selectExpr("turn.*", "posexplode(pred_scores)")
-    cast = scores.selectExpr(
-        *TURN, f"{texts(classifier.labels)}[pos] AS label", "col AS score", "int(pos = 0) AS n_chunks"
-    )
-    # An empty ballot for every turn keeps those that are too short to be scored.
-    return elect(cast.union(heard.selectExpr(*TURN, "NULL", "NULL", "0")), threshold)
+    spans = heard.select("turn_id", "recording_id", "start_ms", "end_ms")
+    return vote_turns(spans, scores, limits, threshold, classifier.labels)
 
 
 def _store(segments: DataFrame, scope: DataFrame, out: Output, **reports: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def fit_softmax(
         array_to_vector(F.col("embedding").cast("array<double>")).alias("features"),
     )
     fitted = LogisticRegression(
-        family="multinomial", regParam=2 * penalty, standardization=False, tol=1e-6, maxIter=1000
+        family="multinomial", regParam=2 * penalty, standardization=False, tol=1e-5, maxIter=1000
     ).fit(examples)
     bias = fitted.interceptVector.toArray()
     return SpeakerModel.linear(labels, fitted.coefficientMatrix.toArray(), bias - bias.mean()), counts

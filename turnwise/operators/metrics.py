@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from turnwise.functions.literals import double, texts
-from turnwise.functions.numbers import COMPARED_DECIMALS, log_loss
+from turnwise.functions.numbers import comparable, log_loss
 from turnwise.operators.frames import over, summarize
 
 LOSS = log_loss("p_true")
@@ -80,7 +80,7 @@ def measures_by_conversation(predictions: DataFrame) -> DataFrame:
 def threshold_sweep(predictions: DataFrame, percents: Sequence[int] = range(50, 100, 5)) -> DataFrame:
     """For each confidence threshold: how many predictions it keeps, and how many of those are right."""
     rated = predictions.selectExpr(
-        f"bround(score, {COMPARED_DECIMALS}) AS confidence", "true_label = pred_label AS is_right"
+        f"{comparable('score')} AS confidence", "true_label = pred_label AS is_right"
     )
     tallies = ", ".join(
         f"struct({percent} AS threshold_pct, count_if(confidence >= {double(percent / 100)}) AS n_kept,"

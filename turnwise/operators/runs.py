@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 
 from turnwise.functions.literals import texts
 from turnwise.functions.names import ARCHIVE_PREFIX, CHECKPOINT_PREFIX, file_name
-from turnwise.functions.numbers import softmax, usable_vector
+from turnwise.functions.numbers import softmax, softmax_at, usable_vector
 from turnwise.operators.frames import over, summarize
 from turnwise.operators.metrics import ACCURACY, confusion_counts, label_measures, overall_measures
 
 
 def decode_logits(logged: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Each usable prediction once, with pred_class, pred_label and the probabilities ``pred_scores``."""
-    decoded = _decode(logged.dropDuplicates(["prediction_id"]), labels)
-    return decoded.selectExpr("*", f"{texts(labels)}[pred_class] AS pred_label")
+    return _with_winner(logged.dropDuplicates(["prediction_id"]), labels).selectExpr(
+        "* EXCEPT (logits, top)",
+        f"{texts(labels)}[pred_class] AS pred_label",
+        f"{softmax('logits', 'top')} AS pred_scores",
+    )
 
 
 def judged_predictions(logged: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -24,8 +27,8 @@ def judged_predictions(logged: DataFrame, labels: Sequence[str]) -> DataFrame:
     """
     names = texts(labels)
     known = logged.selectExpr("*", f"int(array_position({names}, true_label)) - 1 AS true_class")
-    narrow = _decode(known.where("true_class >= 0"), labels).selectExpr(
-        "* EXCEPT (true_label, pred_scores)", "pred_scores[true_class] AS p_true"
+    narrow = _with_winner(known.where("true_class >= 0"), labels).selectExpr(
+        "* EXCEPT (true_label, logits, top)", f"{softmax_at('logits', 'top', 'true_class')} AS p_true"
     )
     return narrow.dropDuplicates(["prediction_id"]).selectExpr(
         "*", f"{names}[true_class] AS true_label", f"{names}[pred_class] AS pred_label"
@@ -80,10 +83,7 @@ def resume_points(entries: DataFrame) -> DataFrame:
     )
 
 
-def _decode(logged: DataFrame, labels: Sequence[str]) -> DataFrame:
-    usable = logged.where(usable_vector("logits", len(labels)))
-    return usable.selectExpr("*", "array_max(logits) AS top").selectExpr(
-        "* EXCEPT (logits, top)",
-        "int(array_position(logits, top)) - 1 AS pred_class",
-        f"{softmax('logits', 'double(top)')} AS pred_scores",
+def _with_winner(logged: DataFrame, labels: Sequence[str]) -> DataFrame:
+    return logged.where(usable_vector("logits", len(labels))).selectExpr(
+        "*", "double(array_max(logits)) AS top", "int(array_position(logits, array_max(logits))) - 1 AS pred_class"
     )

@@ -1,94 +1,58 @@
 """From chunk and window scores to named speakers.
 
-Score logs repeat rows. They are gathered into sets before the first shuffle, which drops the repeats;
-a set holds at most one score per speaker for a fixed number of chunks.
+A score log has a row per chunk and speaker, and repeats some. It is gathered into one row per chunk before
+its first shuffle, which drops the repeats and spreads an endless turn over many tasks.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from turnwise.functions.literals import double, texts
-from turnwise.functions.numbers import COMPARED_DECIMALS, finite
+from turnwise.functions.literals import double, text, texts
+from turnwise.functions.numbers import comparable, finite
 from turnwise.functions.times import chunk_count
 from turnwise.operators.frames import explode_range, summarize
 from turnwise.operators.segments import merge_touching, valid_turns
 from turnwise.operators.skew import Lookup
 from turnwise.settings import CHUNK_LIMITS, CONFIDENCE, ChunkLimits
 
-TURN = ("turn_id", "recording_id", "start_ms", "end_ms")
-
-# A turn's scores are gathered in blocks of this many chunks, which spreads out an endless turn.
-CHUNKS_PER_BLOCK = 64
-
-# Up to this many classes, score vectors are built with one aggregate per class, which is fastest.
+# Up to this many speakers get a column each, which is about three times as fast as sets of scores.
 PIVOTED_CLASSES = 48
 
-
-def vote_turns(
-    turns: DataFrame, scores: DataFrame, limits: ChunkLimits = CHUNK_LIMITS, threshold: float = CONFIDENCE
-) -> DataFrame:
-    """Name the speaker of every valid turn from the logged scores of its chunks; see ``elect``."""
-    blocks = turn_blocks(valid_turns(turns), limits).join(score_blocks(scores), ["turn_id", "block"], "left")
-    return elect(ballots(blocks), threshold)
+_CHUNK = ["turn_id", "chunk_no"]
 
 
-def turn_segments(
-    turns: DataFrame, scores: DataFrame, limits: ChunkLimits = CHUNK_LIMITS, threshold: float = CONFIDENCE
+def vote_turns(
+    turns: DataFrame,
+    scores: DataFrame,
+    limits: ChunkLimits = CHUNK_LIMITS,
+    threshold: float = CONFIDENCE,
+    labels: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Who speaks when: voted turns, merged where they touch. Unsure stretches have a null label."""
-    return merge_touching(vote_turns(turns, scores, limits, threshold), "turn_id")
-
-
-def turn_blocks(turns: DataFrame, limits: ChunkLimits) -> DataFrame:
-    """Each valid turn once per ``block`` (at least once), with ``n_counting``, its number of chunks."""
-    counted = turns.selectExpr(*TURN, f"{chunk_count('end_ms - start_ms', limits)} AS n_counting")
-    return explode_range(counted, "0", f"greatest(n_counting - 1, 0) DIV {CHUNKS_PER_BLOCK}", "block")
-
+    """Give each of the ``valid_turns`` the speaker with the highest mean score over its chunks.
 
-def score_blocks(scores: DataFrame) -> DataFrame:
-    """The distinct finite scores of each turn_id and ``block``. Works on streams too."""
-    return summarize(
-        scores.where(f"chunk_no >= 0 AND {finite('score')}"),
-        ["turn_id", f"chunk_no DIV {CHUNKS_PER_BLOCK} AS block"],
-        "collect_set(struct(chunk_no, label, score)) AS scores",
-    )
-
-
-def ballots(blocks: DataFrame) -> DataFrame:
-    """Unpack turn blocks that were joined to their scores, leaving out chunks that are too short.
-
-    The first row of a block carries its number of scored chunks, so a sum counts each chunk once.
+    Adds best_label (the first in code-point order wins a tie), score, n_chunks, n_scores and ``label``,
+    which is null below the threshold. Scores of chunks that are too short do not count, and a lost score is
+    left out of its mean. Pass the ``labels`` that occur in the scores if you know them.
     """
-    counting = blocks.selectExpr(*TURN, "filter(scores, s -> s.chunk_no < n_counting) AS scores")
-    sized = counting.selectExpr("*", "size(array_distinct(scores.chunk_no)) AS n_chunks")
-    return sized.selectExpr(*TURN, "n_chunks", "posexplode_outer(scores)").selectExpr(
-        *TURN, "col.label", "col.score", "IF(pos = 0, n_chunks, 0) AS n_chunks"
+    last = f"{chunk_count('end_ms - start_ms', limits)} - 1"
+    chunks = explode_range(turns, "0", f"greatest({last}, 0)", "piece").selectExpr(
+        "* EXCEPT (piece)", f"IF(piece <= {last}, try_cast(piece AS INT), NULL) AS chunk_no"
     )
+    if labels is None:
+        labels = [row.label for row in scores.select("label").distinct().take(PIVOTED_CLASSES + 1)]
+    if 0 < len(labels) <= PIVOTED_CLASSES:
+        votes = _elect_by_columns(chunks, scores, turns.columns, sorted(labels))
+    else:
+        votes = _elect_by_sets(chunks, scores, turns.columns)
+    return votes.selectExpr("*", f"{confident('best_label', 'score', threshold)} AS label")
 
 
-def elect(votes: DataFrame, threshold: float) -> DataFrame:
-    """Per turn, the label with the highest mean score; the first in code-point order wins a tie.
-
-    Returns the turn, best_label, score, n_chunks, n_scores and ``label``, which is null below the
-    threshold.
-    """
-    means = summarize(
-        votes,
-        [*TURN, "label"],
-        f"bround(avg(score), {COMPARED_DECIMALS}) AS mean",
-        "sum(n_chunks) AS n_chunks",
-        "count(score) AS n_scores",
-    )
-    winners = summarize(
-        means,
-        TURN,
-        "min(IF(mean IS NULL, NULL, struct(-mean, label))).label AS best_label",
-        "max(mean) AS score",
-        "sum(n_chunks) AS n_chunks",
-        "sum(n_scores) AS n_scores",
-    )
-    return winners.selectExpr("*", f"{confident('best_label', 'score', threshold)} AS label")
+def turn_segments(
+    turns: DataFrame, scores: DataFrame, limits: ChunkLimits = CHUNK_LIMITS, threshold: float = CONFIDENCE
+) -> DataFrame:
+    """Who speaks when: logged turns, voted and merged where they touch. Unsure stretches have a null label."""
+    return merge_touching(vote_turns(valid_turns(turns).drop("speaker"), scores, limits, threshold), "turn_id")
 
 
 def confident(label: str, score: str, threshold: float) -> str:
@@ -122,35 +86,69 @@ def top_speakers(scores: DataFrame, k: int | None = 1) -> DataFrame:
     """The ``k`` best speakers of each chunk (all, with None): rank from 1, label, score, n_labels."""
     if k is not None and k < 1:
         raise ValueError(f"At least one speaker per chunk must be kept, got {k}")
-    ranked = summarize(
-        scores.where(finite("score")),
-        ["turn_id", "chunk_no"],
-        "sort_array(collect_set(struct(-score AS cost, label))) AS ranked",
-    )
     best = "ranked" if k is None else f"slice(ranked, 1, {k})"
-    kept = ranked.selectExpr("turn_id", "chunk_no", "bigint(size(ranked)) AS n_labels", f"{best} AS best")
+    kept = _ranked_sets(scores).selectExpr(*_CHUNK, "bigint(size(ranked)) AS n_labels", f"{best} AS best")
     return kept.selectExpr("* EXCEPT (best)", "posexplode(best)").selectExpr(
-        "turn_id", "chunk_no", "pos + 1 AS rank", "col.label", "-col.cost AS score", "n_labels"
+        *_CHUNK, "pos + 1 AS rank", "col.label", "-col.cost AS score", "n_labels"
     )
 
 
 def score_vectors(scores: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Each chunk's scores as ``pred_scores`` in the order of ``labels``; ``n_filled`` gaps become 0."""
-    placed = scores.selectExpr(
-        "turn_id",
-        "chunk_no",
-        "score",
-        f"IF({finite('score')}, array_position({texts(labels)}, label), 0) AS place",
-    )
+    checked = scores.selectExpr(*_CHUNK, "label", f"IF({finite('score')}, score, NULL) AS score")
     if len(labels) <= PIVOTED_CLASSES:
-        cells = (f"max(IF(place = {place + 1}, score, NULL))" for place in range(len(labels)))
-        vector = f"array({', '.join(cells)})"
+        vector = f"array({', '.join(map(_score_of, labels))})"
     else:
-        by_place = "map_from_entries(collect_set(IF(place > 0, struct(place, score), NULL)))"
-        vector = f"transform(array({by_place}), m -> transform(sequence(1L, {len(labels)}L), i -> m[i]))[0]"
-    return summarize(placed, ["turn_id", "chunk_no"], f"{vector} AS found").selectExpr(
-        "turn_id",
-        "chunk_no",
+        by_label = "map_from_entries(collect_set(struct(label, score)))"
+        vector = f"transform(array({by_label}), found -> transform({texts(labels)}, name -> found[name]))[0]"
+    return summarize(checked, _CHUNK, f"{vector} AS found").selectExpr(
+        *_CHUNK,
         "transform(found, score -> coalesce(score, 0D)) AS pred_scores",
         "size(filter(found, score -> score IS NULL)) AS n_filled",
     )
+
+
+def _score_of(label: str) -> str:
+    return f"max(IF(label = {text(label)}, score, NULL))"
+
+
+def _ranked_sets(scores: DataFrame) -> DataFrame:
+    ranked = "sort_array(collect_set(struct(-score AS cost, label))) AS ranked"
+    return summarize(scores.where(finite("score")), _CHUNK, ranked)
+
+
+def _elect_by_columns(chunks: DataFrame, scores: DataFrame, turn: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    columns = [f"score_{number}" for number in range(len(labels))]
+    cells = (f"{_score_of(label)} AS {column}" for label, column in zip(labels, columns))
+    pivoted = summarize(scores.where(finite("score")), _CHUNK, "count(*) AS n_rows", *cells)
+    tallies = summarize(
+        chunks.join(pivoted, _CHUNK, "left"),
+        turn,
+        f"array({', '.join(comparable(f'avg({column})') for column in columns)}) AS means",
+        "count(n_rows) AS n_chunks",
+        f"{' + '.join(f'count({column})' for column in columns)} AS n_scores",
+    )
+    return tallies.selectExpr(
+        "* EXCEPT (means)",
+        f"get({texts(labels)}, int(array_position(means, array_max(means))) - 1) AS best_label",
+        "array_max(means) AS score",
+    )
+
+
+def _elect_by_sets(chunks: DataFrame, scores: DataFrame, turn: Sequence[str]) -> DataFrame:
+    cast = chunks.join(_ranked_sets(scores), _CHUNK, "left").selectExpr(*turn, "posexplode_outer(ranked)")
+    means = summarize(
+        cast,
+        [*turn, "col.label AS candidate"],
+        f"{comparable('avg(-col.cost)')} AS mean",
+        "count_if(pos = 0) AS chunks_won",
+        "count(pos) AS n_scores",
+    )
+    return summarize(
+        means,
+        turn,
+        "sum(chunks_won) AS n_chunks",
+        "sum(n_scores) AS n_scores",
+        "min_by(candidate, struct(-mean, candidate)) AS best_label",
+        "max(mean) AS score",
+    )

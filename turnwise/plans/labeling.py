@@ -12,12 +12,12 @@ from turnwise.operators.dynamics import time_per_speaker, transitions
 from turnwise.operators.skew import Lookup
 from turnwise.operators.voting import turn_segments, window_segments
 from turnwise.plans.annotations import LATEST_MONOLOGUES_SQL
-from turnwise.plans.clips import read_clips
 from turnwise.plans.recordings import READABLE_RECORDINGS_SQL
 from turnwise.plans.turns import MERGED_RUNS_SQL, VOTED_TURNS_SQL
 from turnwise.session import side_by_side
-from turnwise.sources.annotations import TRANSCRIPT_FIELDS, latest_documents, timed_words, usable_monologues
-from turnwise.sources.tables import read_table, stream_table
+from turnwise.sources.annotations import TRANSCRIPT, latest_documents, timed_words, usable_monologues
+from turnwise.sources.clips import clips_under
+from turnwise.sources.tables import read_for_listening, read_table, stream_table
 from turnwise.storage.folders import Folder
 from turnwise.storage.scratch import checkpoint, scratch_folder
 from turnwise.streaming.monitoring import current_measures, follow_confidence
@@ -67,7 +67,7 @@ def identify_turn_speakers_from_audio(spark: SparkSession, data_dir: str) -> Dat
 def identify_window_speakers_from_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the labeled clips, then name the speaker of every window from its sound."""
     output = scratch_folder(spark, "labels")
-    recordings = read_table(spark, data_dir, "recordings")
+    recordings = read_for_listening(spark, data_dir, "recordings")
     segments, windows = label_from_audio(recordings, _clip_model(spark, data_dir, output), output, "naive")
     placed = with_segment_start(windows, segments)
     return placed.selectExpr("recording_id", "start_ms", "end_ms", "label", "score", "segment_start_ms")
@@ -76,7 +76,7 @@ def identify_window_speakers_from_audio(spark: SparkSession, data_dir: str) -> D
 def label_recordings_from_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who speaks when from sound alone: train on the labeled clips, diarize, vote within turns, and merge."""
     output = scratch_folder(spark, "labels")
-    recordings = read_table(spark, data_dir, "recordings")
+    recordings = read_for_listening(spark, data_dir, "recordings")
     model, turns = side_by_side(
         spark, lambda: _clip_model(spark, data_dir, output), lambda: checkpoint(diarize(recordings))
     )
@@ -96,7 +96,7 @@ def speaker_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_transcript_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timed word of the transcripts with the speaker that the model heard at its middle."""
-    documents = latest_documents(read_table(spark, data_dir, "annotation_files"), TRANSCRIPT_FIELDS)
+    documents = latest_documents(read_table(spark, data_dir, "annotation_files"), TRANSCRIPT)
     words = timed_words(_with_recording_id(documents, data_dir)).selectExpr(
         "annotation_file", "monologue_no", "term_no", "recording_id", "word", "mid_ms"
     )
@@ -126,7 +126,7 @@ def _with_recording_id(documents: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _clip_model(spark: SparkSession, data_dir: str, output: Folder) -> SpeakerModel:
-    train_on_all_clips(read_clips(spark, data_dir), output / "model")
+    train_on_all_clips(clips_under(read_for_listening(spark, data_dir, "labeled_clips")), output / "model")
     return SpeakerModel.load(output / "model")
 
 

@@ -14,13 +14,13 @@ from turnwise.streaming.votes import current_votes, follow_turn_scores
 
 def chunk_diarized_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks of every turn that a classifier has to score."""
-    chunks = chunk_spans(valid_turns(read_table(spark, data_dir, "diarized_turns")))
+    chunks = chunk_spans(_turns(spark, data_dir))
     return chunks.selectExpr("turn_id", "chunk_no", "recording_id", "speaker", "start_ms", "end_ms")
 
 
 def merge_adjacent_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touching turns of the same unnamed speaker as one segment."""
-    segments = merge_touching(valid_turns(read_table(spark, data_dir, "diarized_turns")), "turn_id", "speaker")
+    segments = merge_touching(_turns(spark, data_dir), "turn_id", "speaker")
     return segments.selectExpr(
         "first_id AS first_turn_id", "recording_id", "start_ms", "end_ms", "label AS speaker", "n_parts AS n_turns"
     )
@@ -28,7 +28,7 @@ def merge_adjacent_turns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_overlapping_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of turns in which two speakers talk at once, whose clips need cleaning."""
-    return crosstalk(valid_turns(read_table(spark, data_dir, "diarized_turns")))
+    return crosstalk(_turns(spark, data_dir))
 
 
 def top_chunk_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +43,12 @@ def chunk_score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vote_turn_speakers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turn's speaker by the mean scores of its chunks; unnamed if the winner is not confident."""
-    votes = vote_turns(read_table(spark, data_dir, "diarized_turns"), read_table(spark, data_dir, "turn_scores"))
-    return votes.selectExpr("turn_id", "recording_id", "n_chunks", "best_label", "score", "label")
+    return _votes(spark, data_dir).selectExpr("turn_id", "recording_id", "n_chunks", "best_label", "score", "label")
 
 
 def name_diarized_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested speaker for each unnamed cluster, so that its clip folder can be renamed."""
-    turns = read_table(spark, data_dir, "diarized_turns")
-    votes = vote_turns(turns, read_table(spark, data_dir, "turn_scores")).select("turn_id", "label")
-    return name_clusters(valid_turns(turns).join(votes, "turn_id"))
+    return name_clusters(_votes(spark, data_dir))
 
 
 def stream_turn_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +61,7 @@ def stream_turn_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_turn_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of turn length, as a guide to the chunk limits."""
-    lengths = valid_turns(read_table(spark, data_dir, "diarized_turns")).selectExpr("end_ms - start_ms AS length_ms")
+    lengths = _turns(spark, data_dir).selectExpr("end_ms - start_ms AS length_ms")
     return quantiles(lengths, "length_ms", (1, 5, 25, 50, 75, 95, 99), "n_turns")
 
 
@@ -79,6 +76,14 @@ def approx_speaker_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return speaker_reach(read_table(spark, data_dir, "turn_scores"))
 
 
+def _turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valid_turns(read_table(spark, data_dir, "diarized_turns"))
+
+
+def _votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vote_turns(_turns(spark, data_dir), read_table(spark, data_dir, "turn_scores"))
+
+
 VALID_TURNS_SQL = """
 SELECT DISTINCT turn_id, recording_id, speaker,
        round_even(start_s * 1000, 0)::BIGINT AS start_ms, round_even(end_s * 1000, 0)::BIGINT AS end_ms

@@ -6,18 +6,18 @@ from turnwise.functions.names import stem
 from turnwise.functions.times import rounded_ms, valid_span
 from turnwise.operators.frames import summarize
 
-# The fields of a monologue, as far as a job needs them. All others are skipped while parsing.
-SPEECH_FIELDS = "speaker: STRUCT<id: STRING>, start: DOUBLE, end: DOUBLE"
-TRANSCRIPT_FIELDS = "terms: ARRAY<STRUCT<start: DOUBLE, end: DOUBLE, text: STRING, type: STRING>>"
+# The schema of a monologue, as far as a job needs it. All other fields are skipped while parsing.
+SPEECH = "STRUCT<speaker: STRUCT<id: STRING>, start: DOUBLE, end: DOUBLE>"
+TRANSCRIPT = "STRUCT<terms: ARRAY<STRUCT<start: DOUBLE, end: DOUBLE, text: STRING, type: STRING>>>"
 
 
-def latest_documents(saves: DataFrame, fields: str = SPEECH_FIELDS) -> DataFrame:
+def latest_documents(saves: DataFrame, monologue: str = SPEECH) -> DataFrame:
     """Each file's latest save: annotation_file, saved_at, audio_file, valid_json, monologues.
 
     ``monologues`` is null for a broken document; earlier saves are no fallback. Works on streams too.
     """
     latest = summarize(
-        _parse(saves, fields),
+        _parse(saves, monologue),
         ["annotation_file"],
         "max_by(struct(saved_at, audio_file, valid_json, monologues), saved_at) AS save",
     )
@@ -57,7 +57,7 @@ def usable_monologues(documents: DataFrame) -> DataFrame:
 
 
 def timed_words(documents: DataFrame) -> DataFrame:
-    """One row per timed word of documents read with ``TRANSCRIPT_FIELDS``, with its middle as ``mid_ms``."""
+    """One row per timed word of documents read with ``TRANSCRIPT``, with its middle as ``mid_ms``."""
     terms = documents.selectExpr(
         "* EXCEPT (monologues)", "posexplode(monologues) AS (monologue_no, monologue)"
     ).selectExpr("* EXCEPT (monologue)", "posexplode(monologue.terms) AS (term_no, term)")
@@ -69,16 +69,16 @@ def timed_words(documents: DataFrame) -> DataFrame:
     )
 
 
-def _parse(saves: DataFrame, fields: str) -> DataFrame:
+def _parse(saves: DataFrame, monologue: str) -> DataFrame:
     # from_json returns what it could read of a cut-off document and ignores text after a complete one.
     # A field placed behind the document is reached only if the document is whole and nothing follows it.
     wrapped = """concat('{"document": ', body, ', "whole": true}')"""
-    schema = f"document STRUCT<monologues: ARRAY<STRUCT<{fields}>>>, whole BOOLEAN"
-    parsed = saves.selectExpr(
-        "* EXCEPT (body)", f"from_json({wrapped}, '{schema}', map('allowSingleQuotes', 'false')) AS parsed"
-    )
+    schema = f"document STRUCT<monologues: ARRAY<{monologue}>>, whole BOOLEAN"
+    parsed = saves.selectExpr("*", f"from_json({wrapped}, '{schema}', map('allowSingleQuotes', 'false')) AS parsed")
+    # One element that is no object voids the whole list. Such a list is read again, element by element.
+    one_by_one = f"transform(from_json(body, 'monologues ARRAY<STRING>').monologues, m -> from_json(m, '{monologue}'))"
     return parsed.selectExpr(
-        "* EXCEPT (parsed)",
+        "* EXCEPT (body, parsed)",
         "(parsed.whole AND parsed.document IS NOT NULL) IS TRUE AS valid_json",
-        "IF(parsed.whole, parsed.document.monologues, NULL) AS monologues",
+        f"IF(parsed.whole, coalesce(parsed.document.monologues, {one_by_one}), NULL) AS monologues",
     )

@@ -28,14 +28,10 @@ def follow_turns(
     out = Output.at(turns.sparkSession, output)
 
     def store(batch: DataFrame) -> None:
-        batch.persist()
-        try:
-            named = _named_recordings(recordings, batch)
-            out.table("index").upsert(file_turn_clips(batch, named, recording_formats(named), out), ["turn_id"])
-        finally:
-            batch.unpersist()
+        named = _named_recordings(recordings, batch)
+        out.table("index").upsert(file_turn_clips(batch, named, recording_formats(named), out), ["turn_id"])
 
-    return for_each_update(clippable_turns(turns, min_seconds), store, out, every)
+    return for_each_update(clippable_turns(turns, min_seconds), store, out, every, cached=True)
 
 
 def folder_totals(spark: SparkSession, output: Location) -> DataFrame:
@@ -74,5 +70,5 @@ def _named_recordings(recordings: DataFrame, turns: DataFrame) -> DataFrame:
     named = turns.select("recording_id").distinct()
     ids = [str(row.recording_id) for row in named.take(LISTED_RECORDINGS + 1)]
     if len(ids) > LISTED_RECORDINGS:
-        return recordings.join(named, "recording_id", "left_semi")
+        return Lookup.of(named, "recording_id").narrow(recordings)
     return recordings.where(f"recording_id IN ({', '.join(ids) or 'NULL'})")

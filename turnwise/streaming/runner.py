@@ -38,11 +38,20 @@ def start(writer: DataStreamWriter, out: Output, every: str | None) -> Streaming
 
 
 def for_each_update(
-    updates: DataFrame, store: Callable[[DataFrame], object], out: Output, every: str | None
+    updates: DataFrame, store: Callable[[DataFrame], object], out: Output, every: str | None, cached: bool = False
 ) -> StreamingQuery:
-    """Hand each micro-batch's changed rows to ``store``, which may see a batch again after a failure."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
-    return start(writer, out, every)
+    """Hand each micro-batch's changed rows to ``store``, which may see a batch again after a failure.
+
+    Ask for them ``cached`` if ``store`` reads them more than once.
+    """
+
+    def handle(batch: DataFrame, _: int) -> None:
+        try:
+            store(batch.persist() if cached else batch)
+        finally:
+            batch.unpersist()
+
+    return start(updates.writeStream.outputMode("update").foreachBatch(handle), out, every)
 
 
 def keep_table(

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from turnwise.functions.numbers import finite
+from turnwise.functions.times import chunk_count
+from turnwise.operators.frames import summarize
 from turnwise.operators.segments import valid_turns
-from turnwise.operators.voting import CHUNKS_PER_BLOCK, ballots, elect, score_blocks, turn_blocks
+from turnwise.operators.skew import Lookup
+from turnwise.operators.voting import vote_turns
 from turnwise.settings import CHUNK_LIMITS, CONFIDENCE, ChunkLimits
 from turnwise.storage.folders import Location
 from turnwise.storage.tables import Output
 from turnwise.streaming.runner import for_each_update
 
-_BLOCK = ["turn_id", "block"]
+# The state of a turn is kept in blocks of this many chunks, so that no entry grows without bound.
+CHUNKS_PER_BLOCK = 64
 
 
 def follow_turn_scores(
@@ -27,22 +32,24 @@ def follow_turn_scores(
     from the state alone. The blocks of longer ones are also kept in ``long_turns``, and read back from there.
     """
     out = Output.at(scores.sparkSession, output)
-    votes, long_turns = out.table("votes"), out.table("long_turns")
-    known = turn_blocks(valid_turns(turns), limits)
-
-    def store(batch: DataFrame) -> None:
-        changed = batch.join(known, _BLOCK).persist()
-        try:
-            blocks, partial = changed, changed.where(f"n_counting > {CHUNKS_PER_BLOCK}")
-            if partial.count():
-                long_turns.upsert(partial, _BLOCK)
-                completed = long_turns.read().join(partial.select("turn_id").distinct(), "turn_id")
-                blocks = changed.where(f"n_counting <= {CHUNKS_PER_BLOCK}").unionByName(completed)
-            votes.upsert(elect(ballots(blocks), threshold).where("n_scores > 0"), ["turn_id"])
-        finally:
-            changed.unpersist()
-
-    return for_each_update(score_blocks(scores), store, out, every)
+    long_turns = out.table("long_turns")
+
+    def store(blocks: DataFrame) -> None:
+        scored = Lookup.of(blocks.select("turn_id").distinct(), "turn_id")
+        touched = valid_turns(scored.narrow(turns)).drop("speaker")
+        long = touched.where(f"{chunk_count('end_ms - start_ms', limits)} > {CHUNKS_PER_BLOCK}")
+        if not long.isEmpty():
+            long_turns.upsert(blocks.join(long, "turn_id", "left_semi"), ["turn_id", "block"])
+            blocks = blocks.unionByName(long_turns.read().join(long, "turn_id", "left_semi"))
+        votes = vote_turns(touched, blocks.selectExpr("turn_id", "inline(scores)"), limits, threshold)
+        out.table("votes").upsert(votes.where("n_scores > 0"), ["turn_id"])
+
+    state = summarize(
+        scores.where(f"chunk_no >= 0 AND {finite('score')}"),
+        ["turn_id", f"chunk_no DIV {CHUNKS_PER_BLOCK} AS block"],
+        "collect_set(struct(chunk_no, label, score)) AS scores",
+    )
+    return for_each_update(state, store, out, every, cached=True)
 
 
 def current_votes(spark: SparkSession, output: Location) -> DataFrame:
