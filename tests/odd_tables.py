@@ -146,7 +146,7 @@ def annotation_files():
         "unreadable.json": [(12, good)],
         **{f"copy/{n}.json": [(2, document(("zoe", n, n + 3)))] for n in range(8)},
     }
-    rows = [(file, path.get(n), at(i), body) for file, versions in saves.items() for i, (n, body) in enumerate(versions)]
+    rows = [(file, path.get(n), at(i), body) for file in saves for i, (n, body) in enumerate(saves[file])]
     return as_log([*rows, ("lost.json", "audio/gone.wav", at(0), good)])
 
 
@@ -154,7 +154,7 @@ def labeled_clips():
     files = audio_files()
     paths = [f"labeled/big/Émile/{n}.wav" for n in range(len(files))]
     paths += [f"labeled/{talk}/{folder}/a b.v2.wav" for talk in ("big", "big-2", "c") for folder in ("Zoe", "zoe ")]
-    paths += ["labeled/c/zoe/x.WAV", "labeled/c/zoe/x.txt", "labeled/c/x.wav", "labeled/c/zoe/old/x.wav", "x/c/zoe/x.wav"]
+    paths += ["x/c/zoe/x.wav", *(f"labeled/c/{name}" for name in ("zoe/x.WAV", "zoe/x.txt", "x.wav", "zoe/old/x.wav"))]
     return [(path, at(n), files[n] if n < len(files) else files[5]) for n, path in enumerate(paths)]
 
 
@@ -178,8 +178,8 @@ def chunk_dataset():
 
 def corpus_files():
     names = [f"r1_{n % 4}_{n}.wav" for n in range(30)]
-    names += ["r2_1_1.flac", "r2_1_2.flac", "R1_1_1.wav", "r3_7.wav", "r3_7.flac", "_r4_1.wav", "_r5_1.wav", "r6__1.wav"]
-    names += ["r6_1_1.wav", "r7-1-1.wav", "r1_9_9.WAV", "r1_9_9.txt"]
+    names += ["r2_1_1.flac", "r2_1_2.flac", "R1_1_1.wav", "r3_7.wav", "r3_7.flac", "_r4_1.wav", "_r5_1.wav"]
+    names += ["r6__1.wav", "r6_1_1.wav", "r7-1-1.wav", "r1_9_9.WAV", "r1_9_9.txt"]
     return [(f"corpus/kit_a/{name}", 100, at(0), None) for name in names]
 
 

@@ -9,7 +9,9 @@ import pytest
 from tests.helpers import at, document, fetch, frame, open_wav, riff, speech, tuples, write_file
 from turnwise.jobs.clipping import split_into_turn_clips, standardized_pages, store_windows
 from turnwise.jobs.expansion import AnnotationChunkTable, expand_clips, expand_documents
-from turnwise.operators.diarization import diarize
+from turnwise.jobs.labeling import label_from_audio
+from turnwise.models.scoring import CustomClassifier
+from turnwise.operators.diarization import diarize, diarize_with
 from turnwise.operators.resampling import resample, to_readable
 from turnwise.operators.waveforms import Filterbank, Waveform
 from turnwise.plans import recordings as plans
@@ -48,7 +50,8 @@ def test_turn_clips_are_filed_once_and_stay_inside_their_folder(spark, tmp_path)
     turns = frame(spark, "diarized_turns", [(n, r, a, b, "A", who, at(0)) for n, (r, a, b, who) in enumerate(spoken)])
     for _ in range(2):
         index = split_into_turn_clips(recordings, turns.union(turns), tmp_path / "out")
-    files = {str(path.relative_to(tmp_path / "out/clips")): open_wav(path.read_bytes()) for path in tmp_path.rglob("*.wav")}
+    clips = tmp_path / "out/clips"
+    files = {str(path.relative_to(clips)): open_wav(path.read_bytes()) for path in tmp_path.rglob("*.wav")}
     assert files == {
         "0/talk.v1/S_0/1234-65000.wav": excerpt(STEREO, 1234, 65000),
         "1/talk.v1/S_0/1234-65000.wav": excerpt(MONO, 1234, 65000),
@@ -187,6 +190,30 @@ def test_the_diarizer_finds_pauses_and_returning_voices(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "mode, expected",
+    [
+        ("naive", [(0, 4000, "ada"), (6000, 8600, "bo")]),
+        ("diarize", [(0, 4000, "ada"), (4000, 6000, None), (6000, 20_000, "bo"), (20_000, 30_000, None)]),
+    ],
+)
+def test_your_own_diarizer_and_classifier_label_recordings(spark, tmp_path, mode, expected):
+    def diarizer(sound):
+        bounds = [0, 1.5, 4, 6, 20, 30]
+        return [(start, end, f"at {sound.rate} Hz") for start, end in zip(bounds, bounds[1:])]
+
+    def classifier(sounds):
+        peaks = [np.abs(np.fft.rfft(samples[:rate], rate))[[35, 20]] + 0.01 for samples, rate in sounds]
+        return np.array([peak / peak.sum() for peak in peaks])
+
+    recordings = recording_table(spark, speech([("ada", 4), (None, 2), ("bo", 2.6)]), b"RIFF")
+    turns, own = diarize_with(recordings, lambda: diarizer), CustomClassifier(["bo", "ada"], lambda: classifier)
+    segments, _ = label_from_audio(recordings, own, tmp_path, mode, turns)
+    assert tuples(segments, "start_ms", "end_ms", "label") == expected
+    problems = Output.at(spark, tmp_path).table("problems").read()
+    assert tuples(problems, "recording_id", "status") == [(1, "audio_unreadable")]
+
+
 def test_diarized_recordings_agree_with_the_logged_turns(spark, data_dir, duck):
     duck.register("found", plans.diarize_recordings(spark, data_dir).toArrow())
     purity, completeness = duck.sql("""

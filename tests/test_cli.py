@@ -26,9 +26,9 @@ def test_every_command_has_help(capsys):
 
 
 def test_from_clips_and_annotations_to_who_speaks_when(spark, tmp_path, run):
-    for talk, (rate, channels, bits) in enumerate([(250, 1, 8), (250, 2, 16), (250, 1, 16), (400, 1, 16)]):
+    for talk, audio_format in enumerate([(250, 1, 8), (250, 2, 16), (250, 1, 16), (400, 1, 16)]):
         for name in VOICES:
-            write_file(tmp_path / f"sorted/{talk}/{name.title()}/1.wav", speech([(name, 7)], rate, channels, bits, talk))
+            write_file(tmp_path / f"sorted/{talk}/{name.title()}/1.wav", speech([(name, 7)], *audio_format, talk))
     write_file(tmp_path / "audio/meeting.wav", speech(MEETING))
     write_file(tmp_path / "notes/meeting.json", document(("Ada", 0, 4), ("Émile", 4, 10), ("Bo", 12, 14)).encode())
     write_file(tmp_path / "new/unheard.wav", speech(MEETING, rate=500, seed=9))

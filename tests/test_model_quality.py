@@ -62,8 +62,8 @@ def test_resume_stopped_training(spark, data_dir):
 
 def test_train_and_evaluate_corpus(spark, data_dir, duck):
     rows = fetch(training.train_and_evaluate_corpus(spark, data_dir))
-    usable = duck.sql("SELECT path FROM corpus_files WHERE len(list_filter(embedding, lambda v: isfinite(v))) = 16").df()
-    assert (rows.pred_label.notna() == rows.path.isin(usable.path)).all()
+    usable = duck.sql("SELECT path FROM corpus_files WHERE len(list_filter(embedding, lambda v: isfinite(v))) = 16")
+    assert (rows.pred_label.notna() == rows.path.isin(usable.df().path)).all()
     assert (rows.pred_label.notna() == rows.score.notna()).all()
     assert held_out_accuracy(rows) > 0.9
 
@@ -135,7 +135,7 @@ def test_identify_turn_speakers_from_audio(spark, data_dir, duck):
 
 
 def test_identify_window_speakers_from_audio(spark, data_dir, duck):
-    rows = fetch(labeling.identify_window_speakers_from_audio(spark, data_dir)).sort_values(["recording_id", "start_ms"])
+    rows = fetch(labeling.identify_window_speakers_from_audio(spark, data_dir).orderBy("recording_id", "start_ms"))
     windows = duck.sql(recordings.RECORDING_WINDOWS_SQL).df()
     assert len(rows) == len(windows) == len(rows.merge(windows))
     assert (rows.label.notna() == (rows.score >= 0.85)).all()

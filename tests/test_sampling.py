@@ -53,7 +53,7 @@ def test_a_large_lookup_spreads_a_hot_key_and_loses_no_row(spark, skewed, as_if_
     lookup = Lookup.of(spark.sql("VALUES ('hot', 1), ('rare', 2), ('unused', 3) AS t(label, value)"), "label")
     joined = fetch(lookup.attach(skewed, "id", "left").selectExpr("*", "spark_partition_id() AS task"))
     assert sorted(joined.id) == list(range(2000))
-    assert joined.fillna(0).groupby("label").value.unique().map(list).to_dict() == {"hot": [1], "rare": [2], "émile": [0]}
+    assert set(zip(joined.label, joined.value.fillna(0))) == {("hot", 1), ("rare", 2), ("émile", 0)}
     assert joined[joined.label == "hot"].task.value_counts(normalize=True).max() < 0.25
 
 

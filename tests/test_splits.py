@@ -50,7 +50,8 @@ def test_the_first_covering_draw_is_taken_also_when_it_is_the_last_allowed(spark
     talks = {"ada": range(20), "bo": (0, 1, 2), "émile": (3, 4, 5)}
     chunks = chunk_table(spark, [(str(talk), label) for label in talks for talk in talks[label]])
     attempts = chunks.select("conversation_id").distinct().selectExpr("*", "explode(sequence(0, 199)) AS attempt")
-    order = tuples(attempts.selectExpr("attempt", ticket("holdout", 1, "attempt", "conversation_id"), "conversation_id"))
+    tickets = attempts.selectExpr("attempt", ticket("holdout", 1, "attempt", "conversation_id"), "conversation_id")
+    order = tuples(tickets)
     for attempt in range(200):
         drawn = [talk for number, _, talk in order if number == attempt]
         expected = dict(zip(drawn, ["valid"] * 4 + ["test"] * 4 + ["train"] * 12))

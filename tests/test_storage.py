@@ -1,11 +1,14 @@
 """Stored tables, folders and the scratch folder."""
 
+import uuid
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.helpers import tuples
+from turnwise.storage import tables
+from turnwise.storage.files import write_files
 from turnwise.storage.folders import Folder
 from turnwise.storage.scratch import scratch_folder
 from turnwise.storage.tables import StoredTable
@@ -15,8 +18,18 @@ def pairs(spark, values):
     return spark.sql(f"VALUES {values} AS t(key, value)")
 
 
-def test_upserts_replace_whole_keys_and_can_remove_them(spark, tmp_path):
-    table = StoredTable(spark, tmp_path / "a table")
+@pytest.fixture(params=["mounted", "hadoop"])
+def folder(request, spark, tmp_path):
+    """The test's folder, reached directly or through a file system that only Hadoop knows."""
+    if request.param == "mounted":
+        return Folder.at(spark, tmp_path)
+    mounts = f"m{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mounts}.link./shared", tmp_path.as_uri())
+    return Folder.at(spark, f"viewfs://{mounts}/shared")
+
+
+def test_upserts_replace_whole_keys_and_can_remove_them(spark, folder, tmp_path):
+    table = StoredTable(spark, folder / "a table")
     table.upsert(pairs(spark, "(1, 'a'), (1, 'b'), (2, 'c'), (3, 'd')"), ["key"])
     first = table.read()
     table.upsert(pairs(spark, "(1, 'e'), (4, 'f'), (5, 'g')"), ["key"], scope=pairs(spark, "(2, '')"))
@@ -41,16 +54,32 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
         StoredTable(spark, tmp_path / "nothing").read()
 
 
-def test_only_folders_made_by_this_process_are_removed(spark, tmp_path):
+def test_many_upserts_are_folded_into_one_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERTS_PER_COMPACTION", 2)
+    table = StoredTable(spark, tmp_path)
+    for values in ("(1, 'a'), (2, 'b')", "(2, 'c')", "(3, 'd')"):
+        table.upsert(pairs(spark, values), ["key"])
+    assert all("_version=4" in file for file in table.read().inputFiles())
+    assert tuples(table.read()) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_tasks_write_files_that_can_be_read_back(spark, folder):
+    write_files(spark.sql("SELECT 'a b/é.json' AS file, binary('[1]') AS content"), folder / "files", "file").collect()
+    written = folder / "files/a b"
+    assert written.entries() == [("é.json", True, 3)]
+    assert (written.read_json("é.json"), written.read_json("missing.json")) == ([1], None)
+
+
+def test_only_folders_made_by_this_process_are_removed(folder, tmp_path):
     (tmp_path / "theirs").mkdir()
     for name in ("theirs", "ours"):
-        (Folder.at(spark, tmp_path) / name).create_disposable().dispose()
+        (folder / name).create_disposable().dispose()
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
-    assert first.path.startswith(spark.conf.get("spark.checkpoint.dir")) and first.path != second.path
+    assert first.uri.startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/") and first.uri != second.uri
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

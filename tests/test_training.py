@@ -69,7 +69,8 @@ def test_gradients_match_finite_differences(network):
 
     for name, gradient in network.gradients(parameters, inputs, classes).items():
         for place in np.ndindex(gradient.shape):
-            assert gradient[place] == pytest.approx((loss(name, place, 1e-6) - loss(name, place, -1e-6)) / 2e-6, abs=1e-6)
+            slope = (loss(name, place, 1e-6) - loss(name, place, -1e-6)) / 2e-6
+            assert gradient[place] == pytest.approx(slope, abs=1e-6)
 
 
 def test_a_run_leaves_checkpoints_archives_and_a_model(spark, unbroken):
@@ -197,7 +198,8 @@ def test_an_experiment_resumes_and_publishes_its_summary(chunks, tmp_path):
 
 def test_trial_tables_are_written_in_order(spark, tmp_path):
     cells = [(2, "30-minutes"), (1, "60-minutes"), (1, "15-minutes")]
-    log = frame(spark, "trial_scores", [(n, *cell, False, 0, 0.94, 1, 0.0071, 101.4, at(0)) for n, cell in enumerate(cells)])
+    trials = [(n, *cell, False, 0, 0.94, 1, 0.0071, 101.4, at(0)) for n, cell in enumerate(cells)]
+    log = frame(spark, "trial_scores", trials)
     publish_trial_tables(trial_summary(finished_trials(log)), tmp_path / "tables")
     text = "".join(path.read_text("utf-8") for path in sorted(tmp_path.glob("tables/part-*")))
     assert re.findall(r"^\| (\d) \| (\d\d)", text, re.MULTILINE) == [("1", "15"), ("1", "60"), ("2", "30")]

@@ -37,7 +37,7 @@ OPTIONS = {
     "output": {"help": "the folder for the results"},
     "overwrite": {"action": "store_true", "help": "replace existing output instead of failing"},
     "every": {"help": "keep running with this trigger interval, such as '1 minute'"},
-    "mode": {"choices": ("diarize", "naive"), "default": "diarize", "help": "vote within turns, or judge windows"},
+    "mode": {"choices": ("diarize", "naive"), "default": "diarize", "help": "vote within turns, or score windows"},
     "split": {"choices": SPLITS, "default": "valid", "help": "the split to evaluate"},
     "rate": {"type": int, "default": 16_000, "help": "frames per second"},
     "min-seconds": {"type": float, "default": MIN_CLIP_SECONDS, "help": "the shortest turn that gets a clip"},
@@ -103,7 +103,8 @@ class Arguments(argparse.Namespace):
 
     def read_clips(self) -> DataFrame:
         if all(map(_is_table, self.clips)):
-            return clips_under(_unite(read_as(self.spark, path, "labeled_clips") for path in self.clips), self.clip_root)
+            tables = (read_as(self.spark, path, "labeled_clips") for path in self.clips)
+            return clips_under(_unite(tables), self.clip_root)
         return files.read_clip_folders(self.spark, self.clips)
 
     def read_chunks(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from turnwise.functions.literals import texts
 from turnwise.models.scoring import Classifier, score_audio
-from turnwise.operators.audio import PCM_COLUMNS, cut_chunks, recording_formats, unusable_recordings, window_audio
+from turnwise.operators.audio import PCM_COLUMNS, cut_chunks, dealt_windows, recording_formats, unusable_recordings
 from turnwise.operators.diarization import diarize
 from turnwise.operators.segments import chunk_spans, invalid_turns, merge_touching, valid_turns
 from turnwise.operators.skew import Lookup
@@ -85,7 +85,7 @@ def with_segment_start(windows: DataFrame, segments: DataFrame, limits: ChunkLim
 
 
 def _judge_windows(recordings: DataFrame, classifier: Classifier, limits: ChunkLimits, threshold: float) -> DataFrame:
-    windows = window_audio(recordings.select("recording_id", "content"), limits, keep_empty=True)
+    windows = dealt_windows(recordings, "recording_id", limits, keep_empty=True)
     cuts = windows.selectExpr("recording_id", "chunk_no AS window_no", "start_ms", "end_ms", "length_ms", *PCM_COLUMNS)
     label = f"{confident('pred_label', 'score', threshold)} AS label"
     return score_audio(cuts, classifier).selectExpr("* EXCEPT (pred_label)", label)

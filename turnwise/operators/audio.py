@@ -16,6 +16,9 @@ PCM_COLUMNS = ("pcm", "sample_rate", "channels", "sample_bits")
 # Recordings go through shuffles in pages of this length, never whole.
 PAGE_MS = 30_000
 
+# With more tasks than this per core, one slow task no longer decides how long a stage takes.
+_TASKS_PER_CORE = 4
+
 # What is wrong with the recording of a row that was left-joined to ``recording_formats``; else null.
 AUDIO_PROBLEM = "CASE WHEN path IS NULL THEN 'audio_missing' WHEN length_ms IS NULL THEN 'audio_unreadable' END"
 
@@ -52,6 +55,18 @@ def window_audio(files: DataFrame, limits: ChunkLimits = CHUNK_LIMITS, keep_empt
     return _slice(files, "chunk_no", chunk_count("length_ms", limits), start, end, keep_empty)
 
 
+def dealt_windows(files: DataFrame, key: str, limits: ChunkLimits, keep_empty: bool = False) -> DataFrame:
+    """``window_audio`` of the files with this ``key``, for work that costs far more than cutting them.
+
+    In a large scan, long files even out among the many tasks, and the audio stays where it is. In a small
+    one a single file could keep one task busy while the other cores wait, so the windows are dealt out.
+    """
+    windows = window_audio(files.select(key, "content"), limits, keep_empty)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    is_large = files.rdd.getNumPartitions() > _TASKS_PER_CORE * cores
+    return windows if is_large else windows.repartition(cores, key, "chunk_no")
+
+
 def page_audio(files: DataFrame, lead_ms: int = 0, tail_ms: int = 0, keep_empty: bool = False) -> DataFrame:
     """All frames of each file in pages, widened by a lead and a tail: page_no, start_ms, end_ms, pcm."""
     start, end = f"greatest(k * {PAGE_MS} - {lead_ms}, 0)", f"(k + 1) * {PAGE_MS} + {tail_ms}"

@@ -1,18 +1,23 @@
-"""A diarizer that needs no pretrained model: find speech, describe it, cluster it, merge it into turns."""
+"""Finding turns and their unnamed speakers, with a built-in diarizer or with your own."""
+
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from turnwise.functions.literals import double
-from turnwise.operators.audio import PCM_COLUMNS, window_audio, with_format
+from turnwise.operators.audio import PCM_COLUMNS, dealt_windows, whole_audio, with_format
 from turnwise.operators.clustering import cluster_voices
 from turnwise.operators.frames import from_matrix, map_columns
 from turnwise.operators.segments import merge_touching
-from turnwise.operators.waveforms import Filterbank, common_bandwidth, to_waveforms
+from turnwise.operators.waveforms import Filterbank, Waveform, common_bandwidth, to_waveforms
 from turnwise.settings import ChunkLimits
 from turnwise.storage.scratch import checkpoint
 
+# Takes a whole recording and gives its turns as (start seconds, end seconds, speaker).
+Diarizer = Callable[[Waveform], Iterable[tuple[float, float, str]]]
+
 
 def diarize(
     recordings: DataFrame,
@@ -23,9 +28,10 @@ def diarize(
 ) -> DataFrame:
     """Turns with unnamed speakers: turn_id, recording_id, start_s, end_s, speaker.
 
-    Recordings are judged in steps of ``step_ms``. Steps quieter than ``silence_db`` below full scale are
-    pauses, and the others are grouped by the similarity of their spectra. Speakers are numbered in order
-    of appearance. Turns never overlap: where two people talk at once, one of them gets the step.
+    This needs no pretrained model. Recordings are judged in steps of ``step_ms``. Steps quieter than
+    ``silence_db`` below full scale are pauses, and the others are grouped by the similarity of their
+    spectra. Speakers are numbered in order of appearance. Turns never overlap: where two people talk at
+    once, one of them gets the step.
     """
     filterbank = filterbank or Filterbank(common_bandwidth(with_format(recordings)))
 
@@ -34,7 +40,7 @@ def diarize(
         power = [float(samples @ samples) / max(len(samples), 1) for samples, _ in waveforms]
         return [from_matrix(filterbank(waveforms)), pa.array(np.array(power))]
 
-    steps = window_audio(recordings.select("recording_id", "content"), ChunkLimits(step_ms, step_ms))
+    steps = dealt_windows(recordings, "recording_id", ChunkLimits(step_ms, step_ms))
     described = map_columns(
         steps.select("recording_id", "start_ms", *PCM_COLUMNS),
         PCM_COLUMNS,
@@ -51,3 +57,17 @@ def diarize(
         "end_ms / 1000 AS end_s",
         "format_string('SPEAKER_%02d', label) AS speaker",
     )
+
+
+def diarize_with(recordings: DataFrame, load: Callable[[], Diarizer]) -> DataFrame:
+    """Like ``diarize`` with your own model, which ``load`` sets up once per task."""
+    turn_list = pa.list_(pa.struct({"start_s": pa.float64(), "end_s": pa.float64(), "speaker": pa.string()}))
+
+    def prepare() -> Callable[[pa.RecordBatch], list[pa.Array]]:
+        diarizer = load()
+        return lambda batch: [pa.array([list(diarizer(sound)) for sound in to_waveforms(batch)], turn_list)]
+
+    readable = whole_audio(recordings.select("recording_id", "content")).where("sample_rate IS NOT NULL")
+    returns = "turns ARRAY<STRUCT<start_s: DOUBLE, end_s: DOUBLE, speaker: STRING>>"
+    found = map_columns(readable, PCM_COLUMNS, returns, prepare).selectExpr("recording_id", "posexplode(turns)")
+    return found.selectExpr("xxhash64(recording_id, pos) AS turn_id", "recording_id", "col.*")

@@ -13,6 +13,8 @@ from turnwise.functions import wav
 from turnwise.operators.audio import PCM_COLUMNS, whole_audio, with_format
 from turnwise.operators.frames import from_matrix, map_columns
 
+_SPEECH_TOP_HZ = 8000
+
 
 class Waveform(NamedTuple):
     """Mono samples between -1 and 1, and how many of them make a second."""
@@ -99,11 +101,8 @@ class Filterbank:
 
 
 def common_bandwidth(audio: DataFrame) -> float:
-    """The highest frequency that the most common ``sample_rate`` can carry; a filterbank's ``top_hz``."""
-    rate = audio.selectExpr("mode(sample_rate, true)").first()[0]
-    if rate is None:
-        raise ValueError("There is no readable audio")
-    return rate / 2
+    """A filterbank's ``top_hz``: as much of the range of speech as the most common ``sample_rate`` carries."""
+    return audio.selectExpr(f"least(mode(sample_rate, true) / 2, {_SPEECH_TOP_HZ})").first()[0]
 
 
 def with_features(cuts: DataFrame, filterbank: Filterbank) -> DataFrame:

@@ -115,9 +115,9 @@ FROM ({CHUNK_PREDICTIONS_SQL}) WHERE known AND conversation_id IS NOT NULL GROUP
 THRESHOLD_SWEEP_SQL = f"""
 SELECT threshold_pct::INT AS threshold_pct, count(*) FILTER (kept) AS n_kept,
        count(*) FILTER (kept AND true_label = pred_label) AS n_right,
-       n_kept / count(*) AS coverage, n_right / nullif(n_kept, 0) AS accuracy
+       n_kept / nullif(count(kept), 0) AS coverage, n_right / nullif(n_kept, 0) AS accuracy
 FROM (
     SELECT *, round(list_max(pred_scores), 9) >= threshold_pct / 100 AS kept
-    FROM (SELECT *, unnest(range(50, 100, 5)) AS threshold_pct FROM ({CHUNK_PREDICTIONS_SQL}) WHERE known)
+    FROM range(50, 100, 5) thresholds(threshold_pct) LEFT JOIN ({CHUNK_PREDICTIONS_SQL}) ON known
 ) GROUP BY threshold_pct
 """

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnwise.jobs.labeling import label_from_audio, label_from_scores, with_segment_start
 from turnwise.jobs.training import train_on_all_clips
+from turnwise.models.scoring import Classifier
 from turnwise.models.speaker_model import SpeakerModel
 from turnwise.operators.agreement import compare_modes, label_instants, match_annotations
 from turnwise.operators.audio import recording_formats
@@ -12,12 +13,12 @@ from turnwise.operators.dynamics import time_per_speaker, transitions
 from turnwise.operators.skew import Lookup
 from turnwise.operators.voting import turn_segments, window_segments
 from turnwise.plans.annotations import LATEST_MONOLOGUES_SQL
+from turnwise.plans.clips import read_clips
 from turnwise.plans.recordings import READABLE_RECORDINGS_SQL
 from turnwise.plans.turns import MERGED_RUNS_SQL, VOTED_TURNS_SQL
 from turnwise.session import side_by_side
 from turnwise.sources.annotations import TRANSCRIPT, latest_documents, timed_words, usable_monologues
-from turnwise.sources.clips import clips_under
-from turnwise.sources.tables import read_for_listening, read_table, stream_table
+from turnwise.sources.tables import read_table, stream_table
 from turnwise.storage.folders import Folder
 from turnwise.storage.scratch import checkpoint, scratch_folder
 from turnwise.streaming.monitoring import current_measures, follow_confidence
@@ -56,19 +57,19 @@ def stream_daily_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_measures(spark, output)
 
 
-def identify_turn_speakers_from_audio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the labeled clips, then name the speaker of every turn from its sound."""
+def identify_turn_speakers_from_audio(spark: SparkSession, data_dir: str, own: Classifier | None = None) -> DataFrame:
+    """Name the speaker of every turn from its sound, with a model trained on the clips or your ``own``."""
     output = scratch_folder(spark, "labels")
     recordings, turns = read_table(spark, data_dir, "recordings"), read_table(spark, data_dir, "diarized_turns")
-    _, votes = label_from_audio(recordings, _clip_model(spark, data_dir, output), output, "diarize", turns)
+    _, votes = label_from_audio(recordings, own or _clip_model(spark, data_dir, output), output, "diarize", turns)
     return votes.selectExpr("turn_id", "recording_id", "start_ms", "end_ms", "label", "score")
 
 
-def identify_window_speakers_from_audio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the labeled clips, then name the speaker of every window from its sound."""
+def identify_window_speakers_from_audio(spark: SparkSession, data_dir: str, own: Classifier | None = None) -> DataFrame:
+    """Name the speaker of every window from its sound, with a model trained on the clips or your ``own``."""
     output = scratch_folder(spark, "labels")
-    recordings = read_for_listening(spark, data_dir, "recordings")
-    segments, windows = label_from_audio(recordings, _clip_model(spark, data_dir, output), output, "naive")
+    recordings = read_table(spark, data_dir, "recordings")
+    segments, windows = label_from_audio(recordings, own or _clip_model(spark, data_dir, output), output, "naive")
     placed = with_segment_start(windows, segments)
     return placed.selectExpr("recording_id", "start_ms", "end_ms", "label", "score", "segment_start_ms")
 
@@ -76,7 +77,7 @@ def identify_window_speakers_from_audio(spark: SparkSession, data_dir: str) -> D
 def label_recordings_from_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who speaks when from sound alone: train on the labeled clips, diarize, vote within turns, and merge."""
     output = scratch_folder(spark, "labels")
-    recordings = read_for_listening(spark, data_dir, "recordings")
+    recordings = read_table(spark, data_dir, "recordings")
     model, turns = side_by_side(
         spark, lambda: _clip_model(spark, data_dir, output), lambda: checkpoint(diarize(recordings))
     )
@@ -126,7 +127,7 @@ def _with_recording_id(documents: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _clip_model(spark: SparkSession, data_dir: str, output: Folder) -> SpeakerModel:
-    train_on_all_clips(clips_under(read_for_listening(spark, data_dir, "labeled_clips")), output / "model")
+    train_on_all_clips(read_clips(spark, data_dir), output / "model")
     return SpeakerModel.load(output / "model")
 
 

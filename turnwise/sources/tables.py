@@ -46,15 +46,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 
 
-def read_for_listening(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of audio files for work that costs far more than reading them.
-
-    Spark splits a scan by its compressed size. If that would leave most cores idle, the files are dealt out.
-    """
-    files, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return files.repartition(cores, "path") if 2 * files.rdd.getNumPartitions() < cores else files
-
-
 def read_as(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Parquet, ORC, JSON lines or CSV with a header, read with the schema of the named table."""
     reader = spark.read.schema(SCHEMAS[name]).format(file_format)

@@ -17,6 +17,7 @@ def write_files(rows: DataFrame, folder: Folder, path: str, content: str = "cont
     The files are written when the result is computed, normally by storing it as their index. A task that
     runs again writes the same bytes to the same names.
     """
+    root = folder.for_tasks()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -25,7 +26,7 @@ def write_files(rows: DataFrame, folder: Folder, path: str, content: str = "cont
             for relative, data in zip(written, batch[content]):
                 parent, _, name = relative.rpartition("/")
                 if parent not in parents:
-                    parents[parent] = (folder / parent if parent else folder).create()
+                    parents[parent] = (root / parent if parent else root).create()
                 parents[parent].write_bytes(name, data.as_buffer())
             yield batch.set_column(batch.schema.get_field_index(path), path, pa.array(written)).drop_columns([content])
 

@@ -5,63 +5,65 @@ from __future__ import annotations
 import json
 import os
 import re
-import uuid
 from dataclasses import dataclass
 from typing import Any
 
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
-# Hadoop's URI schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+from turnwise.storage.filesystems import ArrowFiles, Entry, HadoopFiles
 
 _made_by_this_process: set[str] = set()
 
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder as Spark names it (``uri``) and as Arrow does (``filesystem`` and ``path``)."""
+    """A folder, by the full ``uri`` under which Spark knows it."""
 
     uri: str
-    filesystem: fs.FileSystem
-    path: str
+    files: HadoopFiles | ArrowFiles
 
     @staticmethod
     def at(spark: SparkSession, location: Location) -> Folder:
         """Resolve a path the way Spark does, so one without a scheme lies on the default file system."""
         if isinstance(location, Folder):
             return location
-        path = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(location))
-        uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-        scheme, authority, inner = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
-        filesystem, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-        return Folder(uri, filesystem, root.rstrip("/") + inner)
+        hadoop = HadoopFiles(spark, os.fspath(location))
+        uri = hadoop.qualify(os.fspath(location))
+        # On a mounted file system, Hadoop would start a process and leave a checksum file for each write.
+        return Folder(uri, ArrowFiles(uri) if uri.startswith("file:") else hadoop)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(f"{self.uri}/{name}", self.filesystem, f"{self.path}/{name}")
+        return Folder(f"{self.uri}/{name}", self.files)
 
-    def entries(self) -> list[fs.FileInfo]:
+    def for_tasks(self) -> Folder:
+        """The same folder in a form that can be sent to Python tasks, which have no JVM."""
+        if isinstance(self.files, ArrowFiles):
+            return self
+        uri = self.files.follow_mounts(self.create().uri)
+        return Folder(uri, ArrowFiles(uri))
+
+    def is_file(self) -> bool:
+        return self.files.is_file(self.uri)
+
+    def entries(self) -> list[Entry]:
         """What lies directly in the folder; nothing if it does not exist."""
-        return self.filesystem.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
+        return self.files.entries(self.uri) if self.files.exists(self.uri) else []
 
     def numbered(self, prefix: str) -> list[tuple[int, Folder]]:
         """The subfolders named ``prefix`` plus a number, highest number first."""
         pattern = re.compile(re.escape(prefix) + "([0-9]+)")
-        names = (pattern.fullmatch(entry.base_name) for entry in self.entries() if not entry.is_file)
+        names = (pattern.fullmatch(entry.name) for entry in self.entries() if not entry.is_file)
         found = [(int(name[1]), self / name[0]) for name in names if name]
         return sorted(found, key=lambda entry: entry[0], reverse=True)
 
-    def is_file(self) -> bool:
-        return self.filesystem.get_file_info(self.path).is_file
-
     def create(self) -> Folder:
         """Make the folder and its parents, if they are missing."""
-        self.filesystem.create_dir(self.path)
+        self.files.make_folder(self.uri)
         return self
 
     def create_disposable(self) -> Folder:
         """Make the folder and, if it is new, allow ``dispose`` to remove it."""
-        if self.filesystem.get_file_info(self.path).type == fs.FileType.NotFound:
+        if not self.files.exists(self.uri):
             _made_by_this_process.add(self.uri)
         return self.create()
 
@@ -69,25 +71,14 @@ class Folder:
         """Remove the folder if this process made it with ``create_disposable``; leave any other alone."""
         if self.uri in _made_by_this_process:
             _made_by_this_process.remove(self.uri)
-            self.filesystem.delete_dir(self.path)
+            self.files.remove_folder(self.uri)
 
     def write_bytes(self, name: str, data: bytes) -> None:
-        """Write a file into the existing folder, in place of an older one of that name.
-
-        Object stores publish a file when it is closed. On a mounted file system it is written under
-        another name first, so that a lost task never leaves half a file.
-        """
-        target = f"{self.path}/{name}"
-        mounted = self.filesystem.type_name == "local"
-        draft = f"{self.path}/.{uuid.uuid4().hex}.tmp" if mounted else target
-        with self.filesystem.open_output_stream(draft, compression=None) as stream:
-            stream.write(data)
-        if mounted:
-            self.filesystem.move(draft, target)
+        """Write a file into the existing folder, in place of an older one of that name."""
+        self.files.write(f"{self.uri}/{name}", data)
 
     def read_bytes(self, name: str) -> bytes:
-        with self.filesystem.open_input_stream(f"{self.path}/{name}", compression=None) as stream:
-            return stream.read()
+        return self.files.read(f"{self.uri}/{name}")
 
     def write_text(self, name: str, text: str) -> None:
         self.create().write_bytes(name, text.encode())
@@ -98,8 +89,8 @@ class Folder:
     def read_json(self, name: str) -> Any | None:
         """The file's value, or None if it is missing or was cut off."""
         try:
-            return json.loads(self.read_bytes(name))
-        except (FileNotFoundError, json.JSONDecodeError, UnicodeDecodeError):
+            return json.loads(self.read_bytes(name)) if (self / name).is_file() else None
+        except (json.JSONDecodeError, UnicodeDecodeError):
             return None
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,19 @@ from pyspark.sql.types import StructType
 from turnwise.session import side_by_side
 from turnwise.storage.folders import Folder, Location
 
+# After this many upserts a table is written anew, so that a stream does not make reading ever slower.
+UPSERTS_PER_COMPACTION = 200
+
 _MARKER = "_table.json"
 _VERSION = "_version"
 
 
+class _Version(NamedTuple):
+    uri: str
+    key: list[str]
+    schema: dict
+
+
 class StoredTable:
     """A folder of plain Parquet versions, ``_version=1``, ``_version=2`` and so on, with one writer.
 
@@ -29,7 +38,7 @@ class StoredTable:
         self.folder = Folder.at(spark, location)
 
     def exists(self) -> bool:
-        return any(version.read_json(_MARKER) for _, version in self._versions())
+        return bool(self._current_versions())
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
@@ -40,38 +49,44 @@ class StoredTable:
         """Let these rows take the place of all stored rows with the same key; doing so twice is harmless.
 
         Keys that occur in ``scope`` lose their stored rows even if ``rows`` has none for them. Only the
-        new rows are written, so the cost does not depend on the size of the table.
+        new rows are written, apart from an occasional ``compact``.
         """
-        if not self.exists():
+        n_versions = len(self._current_versions())
+        if not n_versions:
             self._write(rows, key=[])
             return
         update = rows.withColumn("_is_row", F.lit(True))
         if scope is not None:
             update = update.unionByName(scope.select(*key).distinct(), allowMissingColumns=True)
         self._write(update, key)
+        if n_versions >= UPSERTS_PER_COMPACTION:
+            self.compact()
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change what the returned DataFrame reads."""
-        updates, key = [], []
-        for _, version in self._versions():
-            marker = version.read_json(_MARKER)
-            if marker and marker["key"]:
-                updates.append(version.uri)
-                key = marker["key"]
-            elif marker:
-                whole = self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(version.uri)
-                return self._updated(whole, updates, key) if updates else whole
-        raise FileNotFoundError(f"No table at {self.folder.uri}")
+        versions = self._current_versions()
+        if not versions:
+            raise FileNotFoundError(f"No table at {self.folder.uri}")
+        *upserts, base = versions
+        whole = self.spark.read.schema(StructType.fromJson(base.schema)).parquet(base.uri)
+        return self._updated(whole, [upsert.uri for upsert in upserts], upserts[0].key) if upserts else whole
 
     def compact(self) -> None:
         """Fold the upserts into one version, which makes reading a plain scan again."""
         self.replace(self.read())
 
-    def _versions(self) -> list[tuple[int, Folder]]:
-        return self.folder.numbered(f"{_VERSION}=")
+    def _current_versions(self) -> list[_Version]:
+        """The complete versions, newest first, back to the one that holds the whole table."""
+        versions = []
+        for _, folder in self.folder.numbered(f"{_VERSION}="):
+            if marker := folder.read_json(_MARKER):
+                versions.append(_Version(folder.uri, **marker))
+                if not marker["key"]:
+                    break
+        return versions
 
     def _write(self, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-        number = max((number for number, _ in self._versions()), default=0) + 1
+        number = max((number for number, _ in self.folder.numbered(f"{_VERSION}=")), default=0) + 1
         version = self.folder / f"{_VERSION}={number}"
         rows.write.parquet(version.uri, partitionBy=list(partition_by) or None)
         version.write_json(_MARKER, {"key": list(key), "schema": rows.schema.jsonValue()})
