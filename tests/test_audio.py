@@ -16,7 +16,7 @@ from turnwise.operators.resampling import resample, to_readable
 from turnwise.operators.waveforms import Filterbank, Waveform
 from turnwise.plans import recordings as plans
 from turnwise.sources.clips import with_speaker
-from turnwise.sources.files import read_annotation_files, read_clip_folders, read_recordings
+from turnwise.sources.files import read_annotated_recordings, read_annotation_files, read_clip_folders, read_recordings
 from turnwise.storage.tables import Output, StoredTable
 
 STEREO = speech([("ada", 35), ("bo", 31.5)], rate=400, channels=2)
@@ -61,6 +61,9 @@ def test_turn_clips_are_filed_once_and_stay_inside_their_folder(spark, tmp_path)
     problems = Output.at(spark, tmp_path / "out").table("problems").read()
     assert tuples(problems, "recording_id", "status") == [(2, "audio_unreadable"), (7, "audio_missing")]
 
+    assert split_into_turn_clips(recordings, turns.where("turn_id > 0"), tmp_path / "out").count() == 2
+    assert tuples(StoredTable(spark, tmp_path / "out/stale").read()) == [("0/talk.v1/S_0/1234-65000.wav",)]
+
 
 def test_annotation_files_expand_into_playable_chunks(spark, tmp_path):
     write_file(tmp_path / "audio/town hall.wav", STEREO)
@@ -76,13 +79,21 @@ def test_annotation_files_expand_into_playable_chunks(spark, tmp_path):
         ("town hall-monologue_0-ada-chunk_0.wav", excerpt(STEREO, 29000, 31000)),
         ("town hall-monologue_0-ada-chunk_1.wav", excerpt(STEREO, 31000, 31500)),
     ]
-    assert tuples(chunks.problems(), "status", "n_bad") == [("audio_missing", 0), ("bad_monologues", 1)]
+    assert tuples(chunks.problems(), "status", "skipped") == [("audio_missing", []), ("bad_monologues", [1])]
     with pytest.raises(FileExistsError):
         expand_documents(saves, recordings, tmp_path / "out")
     with pytest.raises(NotADirectoryError):
         expand_documents(saves, recordings, tmp_path / "notes/lost.json", overwrite=True)
 
 
+def test_documents_can_be_paired_with_recordings_of_other_names(spark, tmp_path):
+    write_file(tmp_path / "take 2.wav", MONO)
+    write_file(tmp_path / "budget.json", document(("Émile", 0, 2)).encode())
+    saves, recordings = read_annotated_recordings(spark, {tmp_path / "budget.json": tmp_path / "take 2.wav"})
+    dataset = expand_documents(saves, recordings, tmp_path / "out").dataset()
+    assert tuples(dataset, "conversation_id", "audio") == [("budget", "take 2-monologue_0-émile-chunk_0.wav")]
+
+
 def test_clip_folders_expand_and_equal_names_stay_apart(spark, tmp_path):
     other = speech([("ada", 1)])
     files = {"one/Ada/1.wav": MONO, "two/Ada/1.wav": other, "two/Ada/2.wav": MONO[:50]}

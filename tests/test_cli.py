@@ -35,12 +35,14 @@ def test_from_clips_and_annotations_to_who_speaks_when(spark, tmp_path, run):
 
     run("expand-clips --clips ~/sorted/* --output ~/a")
     run("expand-annotations --annotations ~/notes --recordings ~/audio --output ~/b")
+    run("export-chunks --expansion ~/b --output ~/loose")
     run("prepare-holdout --chunks ~/a ~/b --output ~/splits")
     run("train --dataset ~/splits --audio ~/a ~/b --transformer --epochs 3 --output ~/base")
     run("train-clips --clips ~/sorted/* --base ~/base --epochs 1 --output ~/tuned")
     run("evaluate --dataset ~/splits --split test --audio ~/a ~/b --model ~/tuned/model --output ~/report")
     run("label-audio --recordings ~/new --model ~/tuned/model --output ~/labels")
 
+    assert len(list(tmp_path.glob("loose/files/*/meeting-monologue_*.wav"))) == 6
     assert json.loads((tmp_path / "tuned/model/model.json").read_text())["kind"] == "FrameTransformer"
     assert "| Accuracy | 100.00 % |" in (tmp_path / "report/results.md").read_text()
     assert tuples(StoredTable(spark, tmp_path / "labels/segments").read(), "start_ms", "end_ms", "label") == [
@@ -81,3 +83,26 @@ def test_turns_from_csv_and_settings_reach_the_jobs(spark, tmp_path, run):
         " --threshold 0.99 --output ~/labels"
     )
     assert fetch(StoredTable(spark, tmp_path / "labels/segments").read()).empty
+
+
+@pytest.mark.parametrize(
+    "line, table",
+    [
+        ("resample --recordings @/recordings.parquet --rate 100", ""),
+        ("update-annotations --annotations @/annotation_files.parquet", ""),
+        ("prepare-corpus --corpus @/corpus_files.parquet --cap 20", "examples"),
+        ("evaluate-chunks --chunks @/chunk_dataset.parquet --model @/model_classes.parquet", "confusion"),
+        ("follow-turns --source @/diarized_turns.parquet --recordings @/recordings.parquet --decode", "index"),
+        ("follow-clips --source @/labeled_clips.parquet", "chunks"),
+        ("follow-saves --source @/annotation_files.parquet", "documents"),
+        ("follow-turn-scores --source @/turn_scores.parquet --turns @/diarized_turns.parquet", "votes"),
+        ("follow-window-scores --source @/window_scores.parquet", "segments"),
+        ("follow-logits --source @/eval_logits.parquet --model @/model_classes.parquet", "measures"),
+        ("follow-confidence --source @/window_scores.parquet", "measures"),
+        ("query --name runs.latest_checkpoints --data @", ""),
+    ],
+    ids=lambda text: text.partition(" ")[0],
+)
+def test_a_command_leaves_plain_parquet(spark, tmp_path, run, line, table):
+    run(f"{line} --output ~")
+    assert not spark.read.parquet(str(tmp_path / table)).isEmpty()

@@ -95,7 +95,7 @@ def test_every_overlap_is_found_once(spark, drawn):
 
 
 def test_votes_at_the_threshold_in_ties_and_without_scores(spark):
-    turns = turn_log(spark, (1, 1, 0, 4), (2, 1, 4, 6), (3, 1, 6, 8.4), (4, 1, 9, 10))
+    turns = turn_log(spark, (1, 1, 0, 4), (2, 1, 4, 6), (3, 1, 6, 8.4), (4, 1, 9, 1e12))
     at_threshold = [(1, 0, "bo", 0.8), (1, 0, "bo", 0.8), (1, 1, "bo", 0.9), (1, 1, "ada", None)]
     tied = [(2, 0, "émile", 0.5), (2, 0, "zoe", 0.5)]
     short_tail = [(3, 0, "ada", 0.9), (3, 1, "ada", 0.0), (3, 1, "bo", 1.0)]

@@ -37,7 +37,7 @@ def test_upserts_replace_whole_keys_and_can_remove_them(spark, folder, tmp_path)
     assert tuples(table.read()) == [(1, "e"), (3, "d"), (4, "h")]
     assert len(tuples(first)) == 4
     table.compact()
-    assert tuples(spark.read.parquet(str(tmp_path / "a table/_version=4"))) == [(1, "e"), (3, "d"), (4, "h")]
+    assert tuples(spark.read.parquet(str(tmp_path / "a table/table_version=4"))) == [(1, "e"), (3, "d"), (4, "h")]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -59,7 +59,7 @@ def test_many_upserts_are_folded_into_one_version(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, tmp_path)
     for values in ("(1, 'a'), (2, 'b')", "(2, 'c')", "(3, 'd')"):
         table.upsert(pairs(spark, values), ["key"])
-    assert all("_version=4" in file for file in table.read().inputFiles())
+    assert all("table_version=4" in file for file in table.read().inputFiles())
     assert tuples(table.read()) == [(1, "a"), (2, "c"), (3, "d")]
 
 

@@ -21,7 +21,7 @@ from turnwise.models.speaker_model import SpeakerModel
 from turnwise.models.training import Recipe
 from turnwise.operators import clustering
 from turnwise.operators.labels import label_dictionary
-from turnwise.operators.runs import judged_predictions
+from turnwise.operators.runs import graded_predictions
 from turnwise.operators.trials import finished_trials, trial_summary
 from turnwise.storage.folders import Folder
 from turnwise.storage.tables import Output
@@ -210,7 +210,7 @@ def test_trial_tables_are_written_in_order(spark, tmp_path):
 def test_evaluating_an_epoch_again_replaces_its_entry(spark, tmp_path):
     def logged(*rows):
         log = frame(spark, "eval_logits", [(epoch, 1, epoch, "ada", logits, at(0)) for epoch, logits in rows])
-        return judged_predictions(log, ["ada", "bo"])
+        return graded_predictions(log, ["ada", "bo"])
 
     record_epoch_history(logged((1, [0, 1]), (2, [0, 1])), tmp_path)
     history = tuples(record_epoch_history(logged((1, [1, 0])), tmp_path), "epoch", "accuracy", "is_latest", "report")

@@ -1,6 +1,7 @@
 """The subcommands. A function's name is the command, and its docstring the help text."""
 
 from collections.abc import Callable, Sequence
+from importlib import import_module
 from typing import Any, NamedTuple
 
 from turnwise.cli.options import CORPUS, HOLDOUT, LIMITS, TRAINING, Arguments
@@ -41,10 +42,10 @@ def command(required: Sequence[str], optional: Sequence[str] = (), **defaults: A
 @command(["recordings"], ["rate"])
 def resample(args: Arguments) -> None:
     """Store recordings of any decodable format as pages of 16-bit mono WAV at one rate."""
-    clipping.store_standardized(args.read_recordings("*"), args.output, args.rate)
+    clipping.store_standardized(args.read_audio_files("*"), args.output, args.rate)
 
 
-@command(["recordings"], ["turns", "min-seconds"])
+@command(["recordings"], ["decode", "turns", "min-seconds"])
 def split_turns(args: Arguments) -> None:
     """Cut recordings into one WAV clip per turn, for labeling by hand. Without turns, diarize first."""
     turns = args.read_log(args.turns, "diarized_turns")
@@ -54,10 +55,11 @@ def split_turns(args: Arguments) -> None:
         clipping.split_into_turn_clips(args.read_recordings(), turns, args.output, args.min_seconds)
 
 
-@command(["annotations", "recordings"], ["overwrite", *LIMITS])
+@command(["annotations", "recordings"], ["decode", "overwrite", *LIMITS])
 def expand_annotations(args: Arguments) -> None:
     """Cut annotated recordings into labeled chunks."""
-    saves, recordings = args.read_annotations(), args.read_recordings()
+    recordings = args.read_recordings()
+    saves = args.read_annotations(recordings)
     expansion.expand_documents(saves, recordings, args.output, args.overwrite, args.limits())
 
 
@@ -67,6 +69,12 @@ def expand_clips(args: Arguments) -> None:
     expansion.expand_clips(args.read_clips(), args.output, args.overwrite, args.limits())
 
 
+@command(["expansion"], ["overwrite"])
+def export_chunks(args: Arguments) -> None:
+    """Write the chunks of an expansion as loose WAV files."""
+    expansion.Expansion.at(args.spark, args.expansion).export_files(args.output, args.overwrite)
+
+
 @command(["annotations"], LIMITS)
 def update_annotations(args: Arguments) -> None:
     """Bring a chunk table up to date with a table of annotation saves, and count what changed."""
@@ -145,7 +153,7 @@ def experiment(args: Arguments) -> None:
     experiments.run_experiment(chunks, args.output, sizes, args.trials, args.seed, args.equalize, recipe, width)
 
 
-@command(["scores"], ["mode", "turns", "recordings", "threshold", *LIMITS])
+@command(["scores"], ["mode", "turns", "recordings", "decode", "threshold", *LIMITS])
 def label_scores(args: Arguments) -> None:
     """Say who speaks when from logged scores: with --turns in mode diarize, with --recordings in mode naive."""
     scores = args.read_log(args.scores, "turn_scores" if args.mode == "diarize" else "window_scores")
@@ -153,7 +161,7 @@ def label_scores(args: Arguments) -> None:
     labeling.label_from_scores(scores, args.output, args.mode, turns, recordings, args.limits(), args.threshold)
 
 
-@command(["recordings", "model"], ["mode", "turns", "threshold", *LIMITS])
+@command(["recordings", "model"], ["decode", "mode", "turns", "threshold", *LIMITS])
 def label_audio(args: Arguments) -> None:
     """Say who speaks when by applying a saved audio model. Without turns, mode diarize finds its own."""
     recordings, turns = args.read_recordings(), args.read_log(args.turns, "diarized_turns")
@@ -161,7 +169,7 @@ def label_audio(args: Arguments) -> None:
     labeling.label_from_audio(recordings, model, args.output, args.mode, turns, args.limits(), args.threshold)
 
 
-@command(["source", "recordings"], ["min-seconds", "every"])
+@command(["source", "recordings"], ["decode", "min-seconds", "every"])
 def follow_turns(args: Arguments) -> None:
     """Cut clips as diarized turns arrive."""
     turns = stream_as(args.spark, args.source, "diarized_turns")
@@ -208,3 +216,11 @@ def follow_confidence(args: Arguments) -> None:
     """Follow day by day how often the deployed model is confident."""
     scores = stream_as(args.spark, args.source, "window_scores")
     monitoring.follow_confidence(scores, args.output, args.threshold, args.every).awaitTermination()
+
+
+@command(["name", "data"])
+def query(args: Arguments) -> None:
+    """Store the result of a ready-made query."""
+    module, _, name = args.name.partition(".")
+    plan = getattr(import_module(f"turnwise.plans.{module}"), name)
+    StoredTable(args.spark, args.output).replace(plan(args.spark, args.data))

@@ -12,6 +12,7 @@ from turnwise.jobs.preparation import CorpusSplit, Holdout
 from turnwise.jobs.training import Training
 from turnwise.models.speaker_model import SpeakerModel
 from turnwise.models.training import Recipe
+from turnwise.operators.resampling import MODEL_RATE, to_readable
 from turnwise.operators.trials import DATASET_SIZES, N_TRIALS
 from turnwise.settings import CHUNK_LIMITS, CONFIDENCE, DEFAULT_SEED, EMBEDDING_WIDTH, SPLITS, ChunkLimits
 from turnwise.sources import files
@@ -19,9 +20,11 @@ from turnwise.sources.chunks import read_chunk_dataset
 from turnwise.sources.clips import CLIP_ROOT, clips_under
 from turnwise.sources.tables import read_as
 from turnwise.storage.folders import Folder
+from turnwise.storage.scratch import checkpoint
 
 OPTIONS = {
     "recordings": {"help": "a .parquet table of recordings, or a folder of audio files"},
+    "decode": {"action": "store_true", "help": "first convert recordings that are no 8- or 16-bit WAV"},
     "turns": {"help": "diarized turns: a .parquet, .orc, .json or .csv file or folder"},
     "scores": {"help": "turn scores (mode diarize) or window scores (mode naive), in the same formats"},
     "annotations": {"help": "a .parquet table of saves, or a folder of JSON files named like their recordings"},
@@ -34,12 +37,15 @@ OPTIONS = {
     "model": {"help": "the folder of a saved model, or a .parquet table of model classes"},
     "model-name": {"default": "meeting", "help": "which model to take from a table of model classes"},
     "source": {"help": "the folder in which the stream's Parquet files land"},
+    "name": {"help": "a query of turnwise.plans, such as labeling.speaking_time"},
+    "data": {"help": "the folder that holds the input tables"},
+    "expansion": {"help": "the output folder of an expand command"},
     "output": {"help": "the folder for the results"},
     "overwrite": {"action": "store_true", "help": "replace existing output instead of failing"},
     "every": {"help": "keep running with this trigger interval, such as '1 minute'"},
     "mode": {"choices": ("diarize", "naive"), "default": "diarize", "help": "vote within turns, or score windows"},
     "split": {"choices": SPLITS, "default": "valid", "help": "the split to evaluate"},
-    "rate": {"type": int, "default": 16_000, "help": "frames per second"},
+    "rate": {"type": int, "default": MODEL_RATE, "help": "frames per second"},
     "min-seconds": {"type": float, "default": MIN_CLIP_SECONDS, "help": "the shortest turn that gets a clip"},
     "min-chunk-ms": {"type": int, "default": CHUNK_LIMITS.min_ms, "help": "the shortest chunk that is kept"},
     "max-chunk-ms": {"type": int, "default": CHUNK_LIMITS.max_ms, "help": "the length that chunks are cut to"},
@@ -91,15 +97,20 @@ class Arguments(argparse.Namespace):
         suffix = path.rstrip("/").rpartition(".")[2]
         return read_as(self.spark, path, name, suffix if suffix in ("orc", "json", "csv") else "parquet")
 
-    def read_recordings(self, pattern: str = "*.wav") -> DataFrame | None:
-        if self.recordings is None or _is_table(self.recordings):
-            return self.read_log(self.recordings, "recordings")
+    def read_audio_files(self, pattern: str) -> DataFrame:
+        if _is_table(self.recordings):
+            return read_as(self.spark, self.recordings, "recordings")
         return files.read_recordings(self.spark, self.recordings, pattern)
 
-    def read_annotations(self) -> DataFrame:
+    def read_recordings(self) -> DataFrame | None:
+        if self.recordings is None:
+            return None
+        return checkpoint(to_readable(self.read_audio_files("*"))) if self.decode else self.read_audio_files("*.wav")
+
+    def read_annotations(self, recordings: DataFrame) -> DataFrame:
         if _is_table(self.annotations):
             return read_as(self.spark, self.annotations, "annotation_files")
-        return files.read_annotation_files(self.spark, self.annotations, self.read_recordings())
+        return files.read_annotation_files(self.spark, self.annotations, recordings)
 
     def read_clips(self) -> DataFrame:
         if all(map(_is_table, self.clips)):

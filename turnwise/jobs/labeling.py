@@ -1,6 +1,6 @@
 """Who speaks when, from logged scores or from the audio itself.
 
-Mode ``diarize`` votes within diarized turns and keeps unsure turns with a null label. Mode ``naive`` judges
+Mode ``diarize`` votes within diarized turns and keeps unsure turns with a null label. Mode ``naive`` scores
 fixed windows, which is faster, and leaves gaps where it is unsure. Both store the table ``segments``
 (recording_id, label, start_ms, end_ms, first_id, n_parts), in which a rerun replaces the segments of the
 recordings that it is given and leaves all others.
@@ -62,17 +62,17 @@ def label_from_audio(
     """
     out = Output.at(recordings.sparkSession, output)
     if mode == "naive":
-        judged = checkpoint(_judge_windows(recordings, classifier, limits, threshold))
-        unreadable = judged.where("length_ms IS NULL").selectExpr("recording_id", "'audio_unreadable' AS status")
-        windows = judged.where("start_ms IS NOT NULL").drop("length_ms")
+        scored = checkpoint(_score_windows(recordings, classifier, limits, threshold))
+        unreadable = scored.where("length_ms IS NULL").selectExpr("recording_id", "'audio_unreadable' AS status")
+        windows = scored.where("start_ms IS NOT NULL").drop("length_ms")
         merged = merge_touching(windows.where("label IS NOT NULL"), "window_no")
-        return _store(merged, judged, out, problems=unreadable), windows
+        return _store(merged, scored, out, problems=unreadable), windows
     if mode != "diarize":
         raise ValueError(f"The mode must be 'diarize' or 'naive', got {mode!r}")
     if turns is None:
         turns = out.table("turns").replace(diarize(recordings))
     formats = recording_formats(recordings)
-    votes = checkpoint(_judge_turns(turns, recordings, formats, classifier, limits, threshold))
+    votes = checkpoint(_score_turns(turns, recordings, formats, classifier, limits, threshold))
     reports = {"problems": unusable_recordings(formats, turns), "invalid_turns": invalid_turns(turns)}
     return _store(merge_touching(votes, "turn_id"), formats.table, out, **reports), votes
 
@@ -84,14 +84,14 @@ def with_segment_start(windows: DataFrame, segments: DataFrame, limits: ChunkLim
     return windows.join(members.select(*key, "segment_start_ms").hint("merge"), key, "left")
 
 
-def _judge_windows(recordings: DataFrame, classifier: Classifier, limits: ChunkLimits, threshold: float) -> DataFrame:
+def _score_windows(recordings: DataFrame, classifier: Classifier, limits: ChunkLimits, threshold: float) -> DataFrame:
     windows = dealt_windows(recordings, "recording_id", limits, keep_empty=True)
     cuts = windows.selectExpr("recording_id", "chunk_no AS window_no", "start_ms", "end_ms", "length_ms", *PCM_COLUMNS)
     label = f"{confident('pred_label', 'score', threshold)} AS label"
     return score_audio(cuts, classifier).selectExpr("* EXCEPT (pred_label)", label)
 
 
-def _judge_turns(
+def _score_turns(
     turns: DataFrame,
     recordings: DataFrame,
     formats: Lookup,
@@ -100,15 +100,16 @@ def _judge_turns(
     threshold: float,
 ) -> DataFrame:
     heard = formats.attach(valid_turns(turns), "turn_id").where("length_ms IS NOT NULL")
-    audible = heard.selectExpr("* EXCEPT (end_ms)", "least(end_ms, length_ms) AS end_ms")
+    audible = heard.selectExpr("* EXCEPT (end_ms)", "end_ms AS logged_end_ms", "least(end_ms, length_ms) AS end_ms")
     cuts = cut_chunks(chunk_spans(audible, limits), recordings, limits).select("turn_id", "chunk_no", *PCM_COLUMNS)
     scores = (
         score_audio(cuts, classifier, all_scores=True)
         .selectExpr("turn_id", "chunk_no", "posexplode(pred_scores) AS (class_no, score)")
         .selectExpr("*", f"{texts(classifier.labels)}[class_no] AS label")
     )
-    spans = heard.select("turn_id", "recording_id", "start_ms", "end_ms")
-    return vote_turns(spans, scores, limits, threshold, classifier.labels)
+    spans = audible.select("turn_id", "recording_id", "start_ms", "end_ms", "logged_end_ms")
+    votes = vote_turns(spans, scores, limits, threshold, classifier.labels)
+    return votes.drop("end_ms").withColumnRenamed("logged_end_ms", "end_ms")
 
 
 def _store(segments: DataFrame, scope: DataFrame, out: Output, **reports: DataFrame) -> DataFrame:

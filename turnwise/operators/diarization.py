@@ -28,7 +28,7 @@ def diarize(
 ) -> DataFrame:
     """Turns with unnamed speakers: turn_id, recording_id, start_s, end_s, speaker.
 
-    This needs no pretrained model. Recordings are judged in steps of ``step_ms``. Steps quieter than
+    This needs no pretrained model. Recordings are heard in steps of ``step_ms``. Steps quieter than
     ``silence_db`` below full scale are pauses, and the others are grouped by the similarity of their
     spectra. Speakers are numbered in order of appearance. Turns never overlap: where two people talk at
     once, one of them gets the step.

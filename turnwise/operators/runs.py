@@ -20,7 +20,7 @@ def decode_logits(logged: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def judged_predictions(logged: DataFrame, labels: Sequence[str]) -> DataFrame:
+def graded_predictions(logged: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Each usable prediction of a known speaker once, with ``p_true``. Works on streams too.
 
     The logits are reduced to a few numbers before repeats are looked for, so they are never shuffled.

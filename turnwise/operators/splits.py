@@ -21,6 +21,8 @@ _DRAWS_PER_JOB = 20
 # Labels that the error of a failed search lists, rarest first.
 _LABELS_IN_ERROR = 100
 
+_CAN_BE_SPLIT = "conversation_id IS NOT NULL AND label IS NOT NULL"
+
 
 class NoValidSplit(ValueError):
     """No draw put every speaker into all three splits."""
@@ -33,23 +35,33 @@ def split_by_file(rows: DataFrame, key: str, held_out: float = 0.2, seed: int =
     return _with_split(rows, _place(row_ticket, key), cuts, ("test", "valid", "train"))
 
 
+def count_appearances(chunks: DataFrame) -> DataFrame:
+    """The ``count`` of each label's chunks in each conversation, computed once."""
+    return checkpoint(chunks.where(_CAN_BE_SPLIT).groupBy("conversation_id", "label").count())
+
+
 def split_by_conversation(
-    chunks: DataFrame, held_out: float = 0.4, draws: int = 100, seed: int = HOLDOUT_SEED
+    chunks: DataFrame,
+    held_out: float = 0.4,
+    draws: int = 100,
+    seed: int = HOLDOUT_SEED,
+    appearances: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``split`` so that no conversation spans two splits and every split has every label.
 
     A model then cannot pass the test by recognizing a microphone or a room. Of n conversations,
     h = ceil(held_out * n) are held out: ceil(h / 2) valid, the others test. The first of ``draws`` draws
-    that succeeds is used. Rows without a conversation or label are dropped.
+    that succeeds is used. Rows without a conversation or label are dropped. The search looks only at
+    ``count_appearances``, which you can pass in if you have it.
     """
-    rows = chunks.where("conversation_id IS NOT NULL AND label IS NOT NULL")
-    appearances = checkpoint(rows.groupBy("conversation_id", "label").count())
+    if appearances is None:
+        appearances = count_appearances(chunks)
     for first in range(0, draws, _DRAWS_PER_JOB):
         found = _covering_draws(appearances, first, min(first + _DRAWS_PER_JOB, draws) - 1, held_out, seed)
         if found:
             cuts = min(found, key=lambda draw: draw.attempt)
             place = _place(_holdout_ticket(seed, str(cuts.attempt)), "conversation_id")
-            return _with_split(rows, place, cuts, ("valid", "test", "train"))
+            return _with_split(chunks.where(_CAN_BE_SPLIT), place, cuts, ("valid", "test", "train"))
     raise NoValidSplit(
         f"None of {draws} draws put every speaker into train, test and valid; annotate more conversations."
         f" Rarest speakers first:\n{_describe_labels(appearances)}"

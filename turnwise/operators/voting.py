@@ -33,14 +33,16 @@ def vote_turns(
 
     Adds best_label (the first in code-point order wins a tie), score, n_chunks, n_scores and ``label``,
     which is null below the threshold. Scores of chunks that are too short do not count, and a lost score is
-    left out of its mean. Pass the ``labels`` that occur in the scores if you know them.
+    left out of its mean. Passing the ``labels`` that occur in the scores saves a look at them.
     """
     last = f"{chunk_count('end_ms - start_ms', limits)} - 1"
+    if labels is None:
+        labels, last_scored = _extent(scores)
+        # A turn with an absurd end must not cost more than the scores that there are.
+        last = f"least({last}, {last_scored})"
     chunks = explode_range(turns, "0", f"greatest({last}, 0)", "piece").selectExpr(
         "* EXCEPT (piece)", f"IF(piece <= {last}, try_cast(piece AS INT), NULL) AS chunk_no"
     )
-    if labels is None:
-        labels = [row.label for row in scores.select("label").distinct().take(PIVOTED_CLASSES + 1)]
     if 0 < len(labels) <= PIVOTED_CLASSES:
         votes = _elect_by_columns(chunks, scores, turns.columns, sorted(labels))
     else:
@@ -108,6 +110,13 @@ def score_vectors(scores: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
+def _extent(scores: DataFrame) -> tuple[list[str], int]:
+    """A log's labels, or enough of them to show that they cannot be pivoted, and its highest chunk_no."""
+    reach = summarize(scores, ["label"], "max(chunk_no) AS last").orderBy("last", ascending=False)
+    found = reach.take(PIVOTED_CLASSES + 1)
+    return [row.label for row in found], found[0].last if found else -1
+
+
 def _score_of(label: str) -> str:
     return f"max(IF(label = {text(label)}, score, NULL))"
 
@@ -149,6 +158,6 @@ def _elect_by_sets(chunks: DataFrame, scores: DataFrame, turn: Sequence[str]) ->
         turn,
         "sum(chunks_won) AS n_chunks",
         "sum(n_scores) AS n_scores",
-        "min_by(candidate, struct(-mean, candidate)) AS best_label",
+        "min_by(candidate, struct(-mean, candidate)) FILTER (WHERE mean IS NOT NULL) AS best_label",
         "max(mean) AS score",
     )

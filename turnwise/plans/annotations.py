@@ -28,7 +28,7 @@ def validate_annotation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each annotation file, the first thing that would make its expansion fail or lose monologues."""
     saves = read_table(spark, data_dir, "annotation_files")
     n_saves = summarize(saves, ["annotation_file"], "count(DISTINCT saved_at) AS n_saves")
-    return n_saves.join(document_status(_documents_with_formats(spark, data_dir)), "annotation_file")
+    return n_saves.join(document_status(_documents_with_formats(spark, data_dir)), "annotation_file").drop("skipped")
 
 
 def expand_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from turnwise.jobs.evaluation import record_epoch_history
-from turnwise.operators.runs import best_epochs, decode_logits, judged_predictions, last_epoch_by_speaker, resume_points
+from turnwise.operators.runs import best_epochs, decode_logits, graded_predictions, last_epoch_by_speaker, resume_points
 from turnwise.plans.evaluation import DECODED_LOGITS_SQL, MEETING_CLASSES_SQL, read_model
 from turnwise.sources.tables import read_table, stream_table
 from turnwise.storage.scratch import scratch_folder
@@ -49,7 +49,7 @@ def stream_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judged_predictions(read_table(spark, data_dir, "eval_logits"), read_model(spark, data_dir).labels)
+    return graded_predictions(read_table(spark, data_dir, "eval_logits"), read_model(spark, data_dir).labels)
 
 
 USABLE_LOGITS_SQL = f"""

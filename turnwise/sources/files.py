@@ -4,14 +4,14 @@ A file is opened only if a job uses its ``content``; listing, naming and splitti
 """
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turnwise.functions.names import stem
-from turnwise.operators.frames import summarize
+from turnwise.operators.frames import small_frame, summarize
 from turnwise.sources.chunks import resolve_audio
-from turnwise.storage.folders import Folder
+from turnwise.storage.folders import Folder, Location
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -19,7 +19,7 @@ Paths = str | os.PathLike | Sequence[str | os.PathLike]
 def read_recordings(spark: SparkSession, paths: Paths, pattern: str = "*.wav") -> DataFrame:
     """Audio files at any depth as ``recordings``. The id is a hash of the path, so reruns agree on it."""
     files = _scan(spark, paths, recursiveFileLookup="true", pathGlobFilter=pattern)
-    return files.selectExpr("xxhash64(path) AS recording_id", "path", "modified_at", "content")
+    return files.selectExpr("xxhash64(path) >>> 1 AS recording_id", "path", "modified_at", "content")
 
 
 def read_clip_folders(spark: SparkSession, conversations: Paths) -> DataFrame:
@@ -68,6 +68,15 @@ def read_annotation_files(
     return paired.select("annotation_file", "audio_file", "saved_at", "body")
 
 
+def read_annotated_recordings(spark: SparkSession, pairs: Mapping[Location, Location]) -> tuple[DataFrame, DataFrame]:
+    """``annotation_files`` and ``recordings`` for a mapping from each document to its audio file."""
+    documents, audio = ([Folder.at(spark, path).uri for path in paths] for paths in (pairs.keys(), pairs.values()))
+    records = [{"annotation_file": document, "audio_file": file} for document, file in zip(documents, audio)]
+    listed = small_frame(spark, records, "annotation_file STRING, audio_file STRING")
+    recordings = read_recordings(spark, sorted(set(audio)), "*")
+    return read_annotation_files(spark, documents, recordings, listed), recordings
+
+
 def _scan(spark: SparkSession, paths: Paths, **options: str) -> DataFrame:
     files = spark.read.format("binaryFile").options(**options).load(_as_list(paths))
     return files.selectExpr("path", "length AS size_bytes", "modificationTime AS modified_at", "content")

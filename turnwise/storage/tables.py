@@ -16,7 +16,7 @@ from turnwise.storage.folders import Folder, Location
 UPSERTS_PER_COMPACTION = 200
 
 _MARKER = "_table.json"
-_VERSION = "_version"
+_VERSION = "table_version"
 
 
 class _Version(NamedTuple):
@@ -26,7 +26,7 @@ class _Version(NamedTuple):
 
 
 class StoredTable:
-    """A folder of plain Parquet versions, ``_version=1``, ``_version=2`` and so on, with one writer.
+    """A folder of plain Parquet versions, ``table_version=1`` and so on, with one writer.
 
     Every write adds a version and ends with a marker file. Readers ignore versions without one, so a
     job that fails leaves the table as it was, and a job can read the table that it is about to change.

@@ -10,7 +10,7 @@ from turnwise.functions.numbers import finite
 from turnwise.functions.times import utc_date
 from turnwise.operators.frames import summarize
 from turnwise.operators.metrics import ACCURACY, LOSS
-from turnwise.operators.runs import judged_predictions
+from turnwise.operators.runs import graded_predictions
 from turnwise.settings import CONFIDENCE
 from turnwise.storage.folders import Location
 from turnwise.storage.tables import Output
@@ -22,7 +22,7 @@ def follow_logits(
 ) -> StreamingQuery:
     """Keep the table ``measures``: validation accuracy and loss of each run and epoch so far."""
     measures = summarize(
-        judged_predictions(logged, labels),
+        graded_predictions(logged, labels),
         ["run_id", "epoch"],
         "count(*) AS n_clips",
         f"{ACCURACY} AS accuracy",
