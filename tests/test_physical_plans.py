@@ -59,7 +59,8 @@ def test_scoring_reads_only_its_columns(spark, data_dir, explain):
 
 def test_a_header_and_a_document_are_parsed_once(spark, data_dir, explain):
     assert explain(clips.build_model_inputs(spark, data_dir)).count("array_repeat(") == 1
-    assert explain(annotations.read_annotation_monologues(spark, data_dir)).count("from_json(StructField(document") == 1
+    monologues = annotations.read_annotation_monologues(spark, data_dir)
+    assert explain(monologues).count("StructField(monologues,ArrayType(Struct") == 1
 
 
 def test_the_score_log_is_scanned_once(spark, data_dir, explain):

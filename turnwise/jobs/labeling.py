@@ -99,7 +99,7 @@ def _score_turns(
     limits: ChunkLimits,
     threshold: float,
 ) -> DataFrame:
-    heard = formats.attach(valid_turns(turns), "turn_id").where("length_ms IS NOT NULL")
+    heard = formats.attach(valid_turns(turns), "turn_id", log=turns).where("length_ms IS NOT NULL")
     audible = heard.selectExpr("* EXCEPT (end_ms)", "end_ms AS logged_end_ms", "least(end_ms, length_ms) AS end_ms")
     cuts = cut_chunks(chunk_spans(audible, limits), recordings, limits).select("turn_id", "chunk_no", *PCM_COLUMNS)
     scores = (

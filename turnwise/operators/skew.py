@@ -46,17 +46,19 @@ class Lookup:
         """Drop the rows whose key is not in the table, if that needs no shuffle; else keep them all."""
         return rows.join(F.broadcast(self.table), list(self.key), "left_semi") if self.is_small else rows
 
-    def attach(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    def attach(self, rows: DataFrame, spread_by: str, how: str = "inner", log: DataFrame | None = None) -> DataFrame:
         """Join the table to the rows, ``inner`` or ``left``.
 
         A small table is broadcast and the rows stay where they are. Otherwise the rows of busy keys are
         spread over several tasks by a hash of ``spread_by``, and only those keys' entries are copied.
+        If the rows are costly to compute, name the ``log`` they come from, and keys are counted there.
         """
         key = list(self.key)
         if self.is_small:
             return rows.join(F.broadcast(self.table), key, how)
 
-        busiest = rows.groupBy(*key).count().where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count"))
+        counts = (rows if log is None else log).groupBy(*key).count()
+        busiest = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count"))
         n_salts = f"least(ceil(count / {ROWS_PER_SALT}), {_MAX_SALTS}) AS n_salts"
         salts = F.broadcast(checkpoint(busiest.limit(_SALTED_KEYS).selectExpr(*key, n_salts)))
         salted = rows.join(salts, key, "left").selectExpr(

@@ -74,7 +74,7 @@ def window_segments(
         ["recording_id", "window_no"],
         f"max_by({confident('label', 'score', threshold)}, scored_at) AS label",
     )
-    windows = formats.attach(latest.where("label IS NOT NULL"), "window_no", "left").selectExpr(
+    windows = formats.attach(latest.where("label IS NOT NULL"), "window_no", "left", log=scores).selectExpr(
         "recording_id",
         "window_no",
         "label",

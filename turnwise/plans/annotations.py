@@ -66,9 +66,9 @@ def stream_annotation_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents_with_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    documents = latest_documents(read_table(spark, data_dir, "annotation_files"))
+    saves = read_table(spark, data_dir, "annotation_files")
     formats = recording_formats(read_table(spark, data_dir, "recordings"), "audio_file")
-    return formats.attach(documents, "annotation_file", "left")
+    return formats.attach(latest_documents(saves), "annotation_file", "left", log=saves)
 
 
 # Each file's first (ASC) or latest (DESC) save, in the place of {order}, with its list of monologues.

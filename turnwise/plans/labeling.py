@@ -17,7 +17,7 @@ from turnwise.plans.clips import read_clips
 from turnwise.plans.recordings import READABLE_RECORDINGS_SQL
 from turnwise.plans.turns import MERGED_RUNS_SQL, VOTED_TURNS_SQL
 from turnwise.session import side_by_side
-from turnwise.sources.annotations import TRANSCRIPT, latest_documents, timed_words, usable_monologues
+from turnwise.sources.annotations import SPEECH, TRANSCRIPT, latest_documents, timed_words, usable_monologues
 from turnwise.sources.tables import read_table, stream_table
 from turnwise.storage.folders import Folder
 from turnwise.storage.scratch import checkpoint, scratch_folder
@@ -97,8 +97,7 @@ def speaker_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_transcript_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timed word of the transcripts with the speaker that the model heard at its middle."""
-    documents = latest_documents(read_table(spark, data_dir, "annotation_files"), TRANSCRIPT)
-    words = timed_words(_with_recording_id(documents, data_dir)).selectExpr(
+    words = timed_words(_documents(spark, data_dir, TRANSCRIPT)).selectExpr(
         "annotation_file", "monologue_no", "term_no", "recording_id", "word", "mid_ms"
     )
     return label_instants(words, "mid_ms", _segments(spark, data_dir))
@@ -106,8 +105,7 @@ def attribute_transcript_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_labels_against_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per speaker, how much of their hand-annotated time the model labels rightly, wrongly or not at all."""
-    documents = latest_documents(read_table(spark, data_dir, "annotation_files"))
-    return match_annotations(usable_monologues(_with_recording_id(documents, data_dir)), _segments(spark, data_dir))
+    return match_annotations(usable_monologues(_documents(spark, data_dir, SPEECH)), _segments(spark, data_dir))
 
 
 def compare_labeling_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +119,11 @@ def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return turn_segments(read_table(spark, data_dir, "diarized_turns"), read_table(spark, data_dir, "turn_scores"))
 
 
-def _with_recording_id(documents: DataFrame, data_dir: str) -> DataFrame:
-    paths = read_table(documents.sparkSession, data_dir, "recordings").selectExpr("path AS audio_file", "recording_id")
-    return Lookup.of(paths, "audio_file").attach(documents, "annotation_file")
+def _documents(spark: SparkSession, data_dir: str, monologue: str) -> DataFrame:
+    """The latest documents that name a known recording, with its id."""
+    saves = read_table(spark, data_dir, "annotation_files")
+    paths = read_table(spark, data_dir, "recordings").selectExpr("path AS audio_file", "recording_id")
+    return Lookup.of(paths, "audio_file").attach(latest_documents(saves, monologue), "annotation_file", log=saves)
 
 
 def _clip_model(spark: SparkSession, data_dir: str, output: Folder) -> SpeakerModel:

@@ -70,15 +70,14 @@ def timed_words(documents: DataFrame) -> DataFrame:
 
 
 def _parse(saves: DataFrame, monologue: str) -> DataFrame:
-    # from_json returns what it could read of a cut-off document and ignores text after a complete one.
-    # A field placed behind the document is reached only if the document is whole and nothing follows it.
-    wrapped = """concat('{"document": ', body, ', "whole": true}')"""
-    schema = f"document STRUCT<monologues: ARRAY<{monologue}>>, whole BOOLEAN"
-    parsed = saves.selectExpr("*", f"from_json({wrapped}, '{schema}', map('allowSingleQuotes', 'false')) AS parsed")
+    # from_json reads on after a syntax error in a field that it was asked for, and ignores text after the
+    # document. So it is first asked to skip the document and find a field placed behind it.
+    wrapped = """concat('{"document": ', body, ', "reached": true}')"""
+    well_formed = f"from_json({wrapped}, 'reached BOOLEAN', map('allowSingleQuotes', 'false')).reached"
+    checked = saves.selectExpr("*", rf"({well_formed} AND body RLIKE r'^\s*[{{]') IS TRUE AS valid_json")
+
     # One element that is no object voids the whole list. Such a list is read again, element by element.
+    at_once = f"from_json(body, 'monologues ARRAY<{monologue}>').monologues"
     one_by_one = f"transform(from_json(body, 'monologues ARRAY<STRING>').monologues, m -> from_json(m, '{monologue}'))"
-    return parsed.selectExpr(
-        "* EXCEPT (body, parsed)",
-        "(parsed.whole AND parsed.document IS NOT NULL) IS TRUE AS valid_json",
-        f"IF(parsed.whole, coalesce(parsed.document.monologues, {one_by_one}), NULL) AS monologues",
-    )
+    monologues = f"IF(valid_json, coalesce({at_once}, {one_by_one}), NULL)"
+    return checked.selectExpr("* EXCEPT (body)", f"{monologues} AS monologues")
