@@ -58,15 +58,17 @@ def label_from_audio(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply a classifier along recordings. Returns the segments, and the turns or windows with scores.
 
-    Without ``turns``, mode ``diarize`` finds its own. Unusable recordings are listed in ``problems``.
+    Without ``turns``, mode ``diarize`` finds its own. The table ``paths`` tells each recording_id's file,
+    and ``problems`` lists the unusable ones.
     """
     out = Output.at(recordings.sparkSession, output)
+    paths = recordings.select("recording_id", "path")
     if mode == "naive":
         scored = checkpoint(_score_windows(recordings, classifier, limits, threshold))
         unreadable = scored.where("length_ms IS NULL").selectExpr("recording_id", "'audio_unreadable' AS status")
         windows = scored.where("start_ms IS NOT NULL").drop("length_ms")
         merged = merge_touching(windows.where("label IS NOT NULL"), "window_no")
-        return _store(merged, scored, out, problems=unreadable), windows
+        return _store(merged, scored, out, paths=paths, problems=unreadable), windows
     if mode != "diarize":
         raise ValueError(f"The mode must be 'diarize' or 'naive', got {mode!r}")
     if turns is None:
@@ -74,7 +76,7 @@ def label_from_audio(
     formats = recording_formats(recordings)
     votes = checkpoint(_score_turns(turns, recordings, formats, classifier, limits, threshold))
     reports = {"problems": unusable_recordings(formats, turns), "invalid_turns": invalid_turns(turns)}
-    return _store(merge_touching(votes, "turn_id"), formats.table, out, **reports), votes
+    return _store(merge_touching(votes, "turn_id"), formats.table, out, paths=paths, **reports), votes
 
 
 def with_segment_start(windows: DataFrame, segments: DataFrame, limits: ChunkLimits = CHUNK_LIMITS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from turnwise.functions.numbers import finite
 from turnwise.operators.frames import summarize
-from turnwise.operators.ranking import with_position
+from turnwise.operators.ranking import positions_by_range
 from turnwise.operators.skew import Lookup
 from turnwise.settings import SPLITS
 
@@ -14,7 +14,10 @@ from turnwise.settings import SPLITS
 def label_dictionary(rows: DataFrame) -> Lookup:
     """The distinct labels with ``label_id``, their position from 0 in code-point order."""
     labels = Lookup.of(rows.select("label").where("label IS NOT NULL").distinct(), "label")
-    placed = with_position(labels.table, [], "label", fits=labels.is_small)
+    if labels.is_small:
+        placed = labels.table.selectExpr("posexplode(sort_array(collect_list(label))) AS (position, label)")
+    else:
+        placed = positions_by_range(labels.table, [], "label")
     return replace(labels, table=placed.selectExpr("label", "CAST(position AS INT) AS label_id"))
 
 

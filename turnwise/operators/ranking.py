@@ -12,19 +12,19 @@ from turnwise.storage.scratch import checkpoint
 ROWS_PER_SORT = 100_000
 
 
-def with_position(rows: DataFrame, by: Sequence[str], order: str, fits: bool = False) -> DataFrame:
+def with_position(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Add ``position``, from 0, in order of the column ``order``, which is unique within each group.
 
-    If the caller knows (``fits``) or a count shows that all groups are small, this is a plain window.
+    If a count shows that all groups are small, this is a plain window.
     """
-    if fits or rows.groupBy(*by).count().where(f"count > {ROWS_PER_SORT}").isEmpty():
+    if rows.groupBy(*by).count().where(f"count > {ROWS_PER_SORT}").isEmpty():
         return rows.selectExpr("*", f"row_number() {over(by, order)} - 1L AS position")
     key = [*by, order]
-    return rows.join(_positions_by_range(rows.select(*key), by, order), key)
+    return rows.join(positions_by_range(rows.select(*key), by, order), key)
 
 
-def _positions_by_range(keys: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Sort the keys into balanced ranges, number each range, and add the rows of earlier ranges."""
+def positions_by_range(keys: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """The keys with their ``position``: sorted into balanced ranges, numbered there, and offset by earlier ones."""
     # Range bounds come from a sample. The checkpoint fixes them for both uses below.
     ranged = checkpoint(keys.repartitionByRange(*by, order).withColumn("part", F.spark_partition_id()))
     part = [*by, "part"]

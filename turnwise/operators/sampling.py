@@ -6,6 +6,7 @@ therefore depends neither on row order nor on partitioning, and a task that runs
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +38,8 @@ class Draw:
         self._rows = rows.selectExpr("*", f"{ticket} AS ticket", f"shiftright({ticket}, {64 - bits}) AS bucket")
         self._bucket = [*by, "bucket"]
         self._order = f"ticket, {key}"
-        so_far = f"sum(count) {over(by, 'bucket')}"
-        self.buckets = summarize(self._rows, self._bucket, "count(*) AS count").selectExpr(
-            *self._bucket,
-            f"{so_far} - count AS first_no",
-            f"{so_far} - 1 AS last_no",
-            f"sum(count) {over(by)} AS group_size",
+        self.buckets = _with_running_total(self._rows.groupBy(*self._bucket).count(), by).selectExpr(
+            *self._bucket, "so_far - count AS first_no", "so_far - 1 AS last_no", "group_size"
         )
 
     def number(self, buckets: DataFrame, bounded: bool) -> DataFrame:
@@ -118,3 +115,13 @@ def mark_equalized(rows: DataFrame, key: str, seed: int) -> DataFrame:
     rarest = summarize(sizes, [], *(f"min(count) FILTER (WHERE split = '{name}')" for name in SPLITS)).first()
     cases = " ".join(f"WHEN '{name}' THEN {count or 0}" for name, count in zip(SPLITS, rarest))
     return mark_per_label(rows, key, seed, f"CASE split {cases} END", within=["split"])
+
+
+def _with_running_total(sizes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add so_far and group_size to the counts of buckets, of which a group has at most 2**_MAX_BITS."""
+    if by:
+        return sizes.selectExpr("*", f"sum(count) {over(by, 'bucket')} so_far", f"sum(count) {over(by)} group_size")
+    histogram = sizes.toArrow().sort_by("bucket")
+    running = histogram.append_column("so_far", pc.cumulative_sum(histogram["count"]))
+    total = pc.sum(histogram["count"], min_count=0).as_py()
+    return sizes.sparkSession.createDataFrame(running).selectExpr("*", f"{total}L AS group_size")

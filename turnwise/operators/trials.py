@@ -51,15 +51,14 @@ def format_summary(summary: DataFrame, by: Sequence[str] = SETTING) -> DataFrame
     return summary.selectExpr(*by, *fractions, f"{seconds} AS mean_training_duration_seconds")
 
 
-def markdown_lines(formatted: DataFrame, *by: str) -> DataFrame:
-    """Formatted summaries as the ordered lines of one Markdown table per group, by dataset size."""
+def markdown_lines(formatted: DataFrame, table: str) -> DataFrame:
+    """Formatted summaries as ordered lines: a Markdown table, by dataset size, per value of the column ``table``."""
     names = formatted.columns
     head = text(f"\n| {' | '.join(names)} |\n|{' --- |' * len(names)}\n")
-    order = ["dataset_size", "equalized_data"]
-    opening = f"IF(row_number() {over(by, ', '.join(order))} = 1, {head}, '')"
     cells = ", ".join(f"string({name})" for name in names)
-    lines = formatted.selectExpr(*by, *order, f"concat({opening}, '| ', concat_ws(' | ', {cells}), ' |') AS line")
-    return lines.orderBy(*by, *order).select("line")
+    numbered = formatted.selectExpr("*", f"row_number() {over([table], 'dataset_size, equalized_data')} AS line_no")
+    line = f"concat(IF(line_no = 1, {head}, ''), '| ', concat_ws(' | ', {cells}), ' |') AS line"
+    return numbered.orderBy(table, "line_no").selectExpr(line)
 
 
 def unfinished_cells(
