@@ -1,6 +1,7 @@
 """Shared fixtures: one Spark session, the sample tables, and small tables full of odd rows."""
 
 import os
+import uuid
 
 import pytest
 
@@ -42,6 +43,14 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def remote_path(spark, tmp_path):
+    """The test's folder, reached through a file system that only Hadoop knows."""
+    mounts = f"m{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mounts}.link./shared", tmp_path.as_uri())
+    return f"viewfs://{mounts}/shared"
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Lower every size limit, so that small tables take the paths meant for large and skewed ones."""

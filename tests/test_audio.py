@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import at, document, fetch, frame, open_wav, riff, speech, tuples, write_file
-from turnwise.jobs.clipping import split_into_turn_clips, standardized_pages, store_windows
+from turnwise.jobs.clipping import export_clips, split_into_turn_clips, standardized_pages, store_windows
 from turnwise.jobs.expansion import AnnotationChunkTable, expand_clips, expand_documents
 from turnwise.jobs.labeling import label_from_audio
 from turnwise.models.scoring import CustomClassifier
@@ -65,6 +65,14 @@ def test_turn_clips_are_filed_once_and_stay_inside_their_folder(spark, tmp_path)
     assert tuples(StoredTable(spark, tmp_path / "out/stale").read()) == [("0/talk.v1/S_0/1234-65000.wav",)]
 
 
+def test_on_a_remote_store_clips_stay_in_their_table_until_exported(spark, tmp_path, remote_path):
+    turns = frame(spark, "diarized_turns", [(n, n, 1, 3, "A", "S 0", at(0)) for n in (0, 1)])
+    index = split_into_turn_clips(recording_table(spark, STEREO, MONO), turns, f"{remote_path}/out")
+    assert index.count() == 2 and not list(tmp_path.rglob("*.wav"))
+    export_clips(index.where("recording_id = 1"), tmp_path / "desk")
+    assert [open_wav(path.read_bytes()) for path in tmp_path.rglob("*.wav")] == [excerpt(MONO, 1000, 3000)]
+
+
 def test_annotation_files_expand_into_playable_chunks(spark, tmp_path):
     write_file(tmp_path / "audio/town hall.wav", STEREO)
     write_file(tmp_path / "notes/a/town hall.json", document(("Ada", 29, 31.5), indent=2).encode())

@@ -1,6 +1,5 @@
 """Stored tables, folders and the scratch folder."""
 
-import uuid
 from types import SimpleNamespace
 
 import pytest
@@ -18,14 +17,9 @@ def pairs(spark, values):
     return spark.sql(f"VALUES {values} AS t(key, value)")
 
 
-@pytest.fixture(params=["mounted", "hadoop"])
-def folder(request, spark, tmp_path):
-    """The test's folder, reached directly or through a file system that only Hadoop knows."""
-    if request.param == "mounted":
-        return Folder.at(spark, tmp_path)
-    mounts = f"m{uuid.uuid4().hex}"
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mounts}.link./shared", tmp_path.as_uri())
-    return Folder.at(spark, f"viewfs://{mounts}/shared")
+@pytest.fixture(params=["tmp_path", "remote_path"])
+def folder(request, spark):
+    return Folder.at(spark, request.getfixturevalue(request.param))
 
 
 def test_upserts_replace_whole_keys_and_can_remove_them(spark, folder, tmp_path):
@@ -66,7 +60,7 @@ def test_many_upserts_are_folded_into_one_version(spark, tmp_path, monkeypatch):
 def test_tasks_write_files_that_can_be_read_back(spark, folder):
     write_files(spark.sql("SELECT 'a b/é.json' AS file, binary('[1]') AS content"), folder / "files", "file").collect()
     written = folder / "files/a b"
-    assert written.entries() == [("é.json", True, 3)]
+    assert written.entries() == [("é.json", True)] and (folder / "files").size() == 3
     assert (written.read_json("é.json"), written.read_json("missing.json")) == ([1], None)
 
 

@@ -35,8 +35,7 @@ class Lookup:
         spark = table.sparkSession
         folder = scratch_folder(spark, "lookup")
         table.write.option("parquet.enable.dictionary", False).parquet(folder.uri, compression="none")
-        n_bytes = sum(entry.size for entry in folder.entries() if entry.is_file)
-        return Lookup(spark.read.schema(table.schema).parquet(folder.uri), key, n_bytes)
+        return Lookup(spark.read.schema(table.schema).parquet(folder.uri), key, folder.size())
 
     @property
     def is_small(self) -> bool:

@@ -103,12 +103,12 @@ def _covering_draws(appearances: DataFrame, first: int, last: int, held_out: flo
     attempts = f"explode(sequence({first}, {last})) AS attempt"
     row_ticket = _holdout_ticket(seed, "attempt")
     conversations = appearances.select("conversation_id").distinct().selectExpr("*", attempts)
-    cuts = _cut_points(conversations, "conversation_id", row_ticket, held_out, "attempt")
+    cuts = F.broadcast(_cut_points(conversations, "conversation_id", row_ticket, held_out, "attempt"))
     part = _part(_place(row_ticket, "conversation_id"), "first_cut", "second_cut")
-    draw = ["attempt", "first_cut", "second_cut"]
-    placed = appearances.selectExpr("*", attempts).join(F.broadcast(cuts), "attempt")
-    reached = summarize(placed, [*draw, "label"], f"bit_count(bit_or(shiftleft(1, {part}))) AS n_parts")
-    return summarize(reached, draw, "min(n_parts) AS fewest").where("fewest = 3").collect()
+    placed = appearances.selectExpr("*", attempts).join(cuts, "attempt")
+    reached = summarize(placed, ["attempt", "label"], f"bit_count(bit_or(shiftleft(1, {part}))) AS n_parts")
+    covering = summarize(reached, ["attempt"], "min(n_parts) AS fewest").where("fewest = 3")
+    return covering.join(cuts, "attempt").collect()
 
 
 def _cut_points(keys: DataFrame, key: str, row_ticket: str, held_out: float, *by: str) -> DataFrame:

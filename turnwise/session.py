@@ -18,6 +18,9 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The stages of one job often generate the same code; with these it is compiled once.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         **(config or {}),
     }
     builder = SparkSession.builder.appName("turnwise").config(map=settings)

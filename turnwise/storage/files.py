@@ -1,6 +1,7 @@
 """Loose files written by the executors, for people and tools that cannot open a table."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +11,9 @@ from turnwise.storage.folders import Folder
 # Paths come from the data. Parts that would lead out of the output folder are written in these forms.
 _UNSAFE_PARTS = {"": "%2F", ".": "%2E", "..": "%2E%2E"}
 
+# A remote store takes long to answer, so a task keeps this many writes going.
+_REMOTE_WRITES = 16
+
 
 def write_files(rows: DataFrame, folder: Folder, path: str, content: str = "content") -> DataFrame:
     """Store each row's ``content`` under its relative ``path``, and pass the rest on, with the path as written.
@@ -20,15 +24,15 @@ def write_files(rows: DataFrame, folder: Folder, path: str, content: str = "cont
     root = folder.for_tasks()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parents: dict[str, Folder] = {}
-            written = [_confine(relative) for relative in batch[path].to_pylist()]
-            for relative, data in zip(written, batch[content]):
-                parent, _, name = relative.rpartition("/")
-                if parent not in parents:
-                    parents[parent] = (root / parent if parent else root).create()
-                parents[parent].write_bytes(name, data.as_buffer())
-            yield batch.set_column(batch.schema.get_field_index(path), path, pa.array(written)).drop_columns([content])
+        with ThreadPoolExecutor(_REMOTE_WRITES) as pool:
+            each = map if root.is_mounted else pool.map
+            for batch in batches:
+                names = [_confine(relative) for relative in batch[path].to_pylist()]
+                parents = {name.rpartition("/")[0] for name in names}
+                list(each(Folder.create, (root / parent for parent in parents)))
+                list(each(root.write_bytes, names, (data.as_buffer() for data in batch[content])))
+                listed = batch.set_column(batch.schema.get_field_index(path), path, pa.array(names))
+                yield listed.drop_columns([content])
 
     return rows.mapInArrow(write, rows.drop(content).schema)
 

@@ -14,7 +14,6 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 class Entry(NamedTuple):
     name: str
     is_file: bool
-    size: int
 
 
 class HadoopFiles:
@@ -38,7 +37,10 @@ class HadoopFiles:
 
     def entries(self, uri: str) -> list[Entry]:
         found = self._files.listStatus(self._path(uri))
-        return [Entry(status.getPath().getName(), status.isFile(), status.getLen()) for status in found]
+        return [Entry(status.getPath().getName(), status.isFile()) for status in found]
+
+    def size(self, uri: str) -> int:
+        return self._files.getContentSummary(self._path(uri)).getLength()
 
     def make_folder(self, uri: str) -> None:
         self._files.mkdirs(self._path(uri))
@@ -78,7 +80,11 @@ class ArrowFiles:
 
     def entries(self, uri: str) -> list[Entry]:
         found = self._files.get_file_info(fs.FileSelector(self._path(uri)))
-        return [Entry(info.base_name, info.is_file, info.size or 0) for info in found]
+        return [Entry(info.base_name, info.is_file) for info in found]
+
+    def size(self, uri: str) -> int:
+        found = self._files.get_file_info(fs.FileSelector(self._path(uri), recursive=True))
+        return sum(info.size for info in found if info.is_file)
 
     def make_folder(self, uri: str) -> None:
         self._files.create_dir(self._path(uri))

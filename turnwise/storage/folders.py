@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 from turnwise.storage.filesystems import ArrowFiles, Entry, HadoopFiles
 
+_MOUNTED = "file:"
+
 _made_by_this_process: set[str] = set()
 
 
@@ -30,11 +32,16 @@ class Folder:
         hadoop = HadoopFiles(spark, os.fspath(location))
         uri = hadoop.qualify(os.fspath(location))
         # On a mounted file system, Hadoop would start a process and leave a checksum file for each write.
-        return Folder(uri, ArrowFiles(uri) if uri.startswith("file:") else hadoop)
+        return Folder(uri, ArrowFiles(uri) if uri.startswith(_MOUNTED) else hadoop)
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(f"{self.uri}/{name}", self.files)
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether it lies on a local or network disk, not in HDFS or an object store."""
+        return self.uri.startswith(_MOUNTED)
+
     def for_tasks(self) -> Folder:
         """The same folder in a form that can be sent to Python tasks, which have no JVM."""
         if isinstance(self.files, ArrowFiles):
@@ -49,6 +56,10 @@ class Folder:
         """What lies directly in the folder; nothing if it does not exist."""
         return self.files.entries(self.uri) if self.files.exists(self.uri) else []
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self.files.size(self.uri)
+
     def numbered(self, prefix: str) -> list[tuple[int, Folder]]:
         """The subfolders named ``prefix`` plus a number, highest number first."""
         pattern = re.compile(re.escape(prefix) + "([0-9]+)")
