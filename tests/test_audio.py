@@ -102,6 +102,12 @@ def test_documents_can_be_paired_with_recordings_of_other_names(spark, tmp_path)
     assert tuples(dataset, "conversation_id", "audio") == [("budget", "take 2-monologue_0-émile-chunk_0.wav")]
 
 
+def test_a_recording_that_is_listed_twice_gives_each_chunk_once(spark, tmp_path):
+    recordings = frame(spark, "recordings", [(n, "a.wav", at(0), MONO) for n in (1, 2)])
+    saves = frame(spark, "annotation_files", [("a.json", "a.wav", at(0), document(("Émile", 0, 2)))])
+    assert expand_documents(saves, recordings, tmp_path).dataset().count() == 1
+
+
 def test_clip_folders_expand_and_equal_names_stay_apart(spark, tmp_path):
     other = speech([("ada", 1)])
     files = {"one/Ada/1.wav": MONO, "two/Ada/1.wav": other, "two/Ada/2.wav": MONO[:50]}

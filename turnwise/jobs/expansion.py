@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from turnwise.operators.audio import as_wav, cut_chunks, recording_formats, window_audio
+from turnwise.operators.audio import as_wav, cut_chunks, formats_by_file, window_audio
 from turnwise.operators.datasets import annotation_chunks, chunk_changes, document_status, name_clip_chunks
 from turnwise.operators.frames import summarize
 from turnwise.operators.segments import chunk_spans
@@ -65,9 +65,7 @@ def expand_documents(
         latest = checkpoint(latest_documents(saves))
         return latest, Lookup.of(latest.selectExpr("audio_file AS path").distinct(), "path")
 
-    (latest, annotated), formats = side_by_side(
-        out.spark, read_documents, lambda: recording_formats(recordings, "audio_file")
-    )
+    (latest, annotated), formats = side_by_side(out.spark, read_documents, lambda: formats_by_file(recordings))
     documents = formats.attach(latest, "annotation_file", "left")
 
     def store_chunks() -> None:

@@ -28,10 +28,16 @@ def with_format(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", f"inline_outer({wav.readable_format('content')})")
 
 
-def recording_formats(recordings: DataFrame, key: str = "recording_id") -> Lookup:
-    """Every recording's id, path and format without its audio, keyed by recording_id or audio_file."""
-    named = recordings.selectExpr("recording_id", "path", "path AS audio_file", "content")
-    return Lookup.of(with_format(named).drop("content", "data_offset").hint("rebalance"), key)
+def recording_formats(recordings: DataFrame) -> Lookup:
+    """Every recording's path and format without its audio, by recording_id."""
+    return Lookup.of(_formats(recordings).hint("rebalance"), "recording_id")
+
+
+def formats_by_file(recordings: DataFrame) -> Lookup:
+    """The same by ``audio_file``, as documents name it. Of recordings with one path, the first counts."""
+    first = "min_by(struct(*), recording_id) AS recording"
+    chosen = summarize(_formats(recordings), ["path AS audio_file"], first)
+    return Lookup.of(chosen.selectExpr("audio_file", "recording.*"), "audio_file")
 
 
 def unusable_recordings(formats: Lookup, turns: DataFrame) -> DataFrame:
@@ -101,6 +107,10 @@ def as_wav(cuts: DataFrame) -> DataFrame:
     )
 
 
+def _formats(recordings: DataFrame) -> DataFrame:
+    return with_format(recordings.select("recording_id", "path", "content")).drop("content", "data_offset")
+
+
 def _slice(files: DataFrame, number: str, count: str, start: str, end: str, keep_empty: bool) -> DataFrame:
     """``count`` slices of each file; ``start`` and ``end`` give the bounds of slice ``k``."""
     pcm = wav.byte_range("file", f"data_offset + {wav.byte_at(start)}", f"data_offset + {wav.byte_at(end)}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from turnwise.jobs.expansion import AnnotationChunkTable, combine_sources, expand_documents
-from turnwise.operators.audio import recording_formats
+from turnwise.operators.audio import formats_by_file
 from turnwise.operators.datasets import annotation_chunks, clip_chunks, document_status
 from turnwise.operators.frames import summarize
 from turnwise.plans.clips import CUT_CLIPS_SQL, read_clips
@@ -67,7 +67,7 @@ def stream_annotation_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents_with_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     saves = read_table(spark, data_dir, "annotation_files")
-    formats = recording_formats(read_table(spark, data_dir, "recordings"), "audio_file")
+    formats = formats_by_file(read_table(spark, data_dir, "recordings"))
     return formats.attach(latest_documents(saves), "annotation_file", "left", log=saves)
 
 

@@ -10,6 +10,7 @@ from turnwise.operators.agreement import compare_modes, label_instants, match_an
 from turnwise.operators.audio import recording_formats
 from turnwise.operators.diarization import diarize
 from turnwise.operators.dynamics import time_per_speaker, transitions
+from turnwise.operators.frames import summarize
 from turnwise.operators.skew import Lookup
 from turnwise.operators.voting import turn_segments, window_segments
 from turnwise.plans.annotations import LATEST_MONOLOGUES_SQL
@@ -121,8 +122,8 @@ def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str, monologue: str) -> DataFrame:
     """The latest documents that name a known recording, with its id."""
-    saves = read_table(spark, data_dir, "annotation_files")
-    paths = read_table(spark, data_dir, "recordings").selectExpr("path AS audio_file", "recording_id")
+    saves, recordings = read_table(spark, data_dir, "annotation_files"), read_table(spark, data_dir, "recordings")
+    paths = summarize(recordings, ["path AS audio_file"], "min(recording_id) AS recording_id")
     return Lookup.of(paths, "audio_file").attach(latest_documents(saves, monologue), "annotation_file", log=saves)
 
 
