@@ -134,13 +134,17 @@ def test_tuning_starts_from_the_base_weights_by_label(dataset, tmp_path):
     assert base.parameters["bias"].tolist() == [1, 2, 3]
 
 
-def test_a_custom_classifier_scores_usable_rows_in_batches_of_any_size(spark, settings):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+@pytest.mark.parametrize("batch_size", [1, 2, 100])
+def test_a_custom_classifier_scores_usable_rows_in_batches_of_any_size(spark, batch_size):
+    def echo(embeddings):
+        assert 0 < len(embeddings) <= batch_size
+        return embeddings
+
     rows = spark.sql(
         "VALUES (1, 'b', array(.25F, .75F)), (2, 'b', NULL), (3, 'a', array(1F)), (4, 'a', array(1F, NULL)),"
         " (5, 'c', array(.5F, .5F)) AS t(id, true_label, embedding)"
     ).coalesce(1)
-    scored = score_embeddings(rows, CustomClassifier(["a", "b"], lambda: np.array, width=2), all_scores=True)
+    scored = score_embeddings(rows, CustomClassifier(["a", "b"], lambda: echo, 2, batch_size), all_scores=True)
     assert [row[2:] for row in tuples(scored)] == [
         ("b", 0.75, 0.75, [0.25, 0.75]),
         *[(None,) * 4] * 3,

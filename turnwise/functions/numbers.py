@@ -9,8 +9,8 @@ COMPARED_DECIMALS = 9
 
 
 def finite(value: str) -> str:
-    """True unless the value is null, NaN or infinite."""
-    return f"((abs({value}) < double('inf')) IS TRUE)"
+    """False if the value is null, infinite or NaN, which Spark orders above infinity."""
+    return f"({value} IS NOT NULL AND {value} > double('-inf') AND {value} < double('inf'))"
 
 
 def comparable(value: str) -> str:

@@ -19,7 +19,8 @@ def truncated_ms(seconds: str) -> str:
 def valid_span(start_s: str, end_s: str, allow_empty: bool = False) -> str:
     """True for finite seconds with 0 <= start < end, or start <= end with ``allow_empty``."""
     before = "<=" if allow_empty else "<"
-    return f"(({start_s} >= 0 AND {start_s} {before} {end_s} AND {end_s} <= {_LAST_SECOND}) IS TRUE)"
+    given = f"{start_s} IS NOT NULL AND {end_s} IS NOT NULL"
+    return f"({given} AND {start_s} >= 0 AND {start_s} {before} {end_s} AND {end_s} <= {_LAST_SECOND})"
 
 
 def chunk_count(length_ms: str, limits: ChunkLimits) -> str:

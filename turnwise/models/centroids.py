@@ -15,7 +15,7 @@ from turnwise.operators.skew import pack_groups, shard_count
 from turnwise.session import side_by_side
 from turnwise.settings import EMBEDDING_WIDTH
 
-SHARD_ROWS = 2048
+SHARD_ROWS = 512
 
 
 def mean_embeddings(chunks: DataFrame, *by: str, width: int = EMBEDDING_WIDTH) -> DataFrame:

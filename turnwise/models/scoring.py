@@ -23,12 +23,14 @@ class CustomClassifier:
 
     ``predictor`` is called once per task, which is the place to load weights. It returns a function from
     a batch to one row of probabilities per input, in the order of ``labels``. A batch is a matrix of
-    embeddings with ``width`` columns, or a list of ``Waveform`` in jobs on audio.
+    embeddings with ``width`` columns, or a list of ``Waveform`` in jobs on audio. It has at most
+    ``batch_size`` inputs.
     """
 
     labels: Sequence[str]
     predictor: Callable[[], Callable[[Any], np.ndarray]]
     width: int = EMBEDDING_WIDTH
+    batch_size: int = 256
 
 
 Classifier = SpeakerModel | CustomClassifier
@@ -40,8 +42,7 @@ def score_embeddings(rows: DataFrame, classifier: Classifier, all_scores: bool =
     Rows with a ``true_label`` also get ``p_true``, which is 0 for a speaker that the model lacks.
     ``all_scores`` adds ``pred_scores``, the probabilities in class order.
     """
-    width = classifier.width if isinstance(classifier, CustomClassifier) else classifier.network.width
-    checked = f"IF({usable_vector('embedding', width)}, embedding, NULL) AS embedding"
+    checked = f"IF({usable_vector('embedding', classifier.width)}, embedding, NULL) AS embedding"
     usable = rows.selectExpr("* EXCEPT (embedding)", checked)
     return _score(usable, classifier, ["embedding"], lambda batch: to_matrix(batch["embedding"]), all_scores)
 
@@ -86,4 +87,4 @@ def _score(
     returns = ["pred_label STRING", "score DOUBLE"]
     returns += ["p_true DOUBLE"] if has_truth else []
     returns += ["pred_scores ARRAY<DOUBLE>"] if all_scores else []
-    return map_columns(rows, reads, ", ".join(returns), prepare)
+    return map_columns(rows, reads, ", ".join(returns), prepare, classifier.batch_size)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row
 
 from turnwise.functions.literals import text
 from turnwise.models.networks import NETWORKS, LinearHead, Network, Parameters, softmax
+from turnwise.operators.frames import rows_that_fit
 from turnwise.operators.waveforms import Filterbank
 from turnwise.storage.folders import Folder
 
@@ -82,6 +83,14 @@ class SpeakerModel:
                 parameters[name] = value
         return replace(self, labels=tuple(labels), parameters=parameters)
 
+    @property
+    def width(self) -> int:
+        return self.network.width
+
+    @property
+    def batch_size(self) -> int:
+        return rows_that_fit(len(self.labels) + self.width)
+
     def probabilities(self, inputs: Any) -> np.ndarray:
         """One row per input: a matrix of embeddings, or a list of waveforms for an audio model."""
         embeddings = self.filterbank(inputs) if self.filterbank and isinstance(inputs, list) else inputs

@@ -1,5 +1,6 @@
 """Shorthands for DataFrame patterns that recur throughout the library."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 # Longest array that ``explode_range`` builds in its inner step.
 _RANGE_STEP = 65_536
 
+_MATRIX_VALUES = 4_000_000
+
 
 def summarize(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
     """``groupBy(...).agg(...)`` with SQL expressions."""
@@ -48,10 +51,12 @@ def map_columns(
     reads: Sequence[str],
     returns: str,
     prepare: Callable[[], Callable[[pa.RecordBatch], Sequence[pa.Array]]],
+    max_rows: int = sys.maxsize,
 ) -> DataFrame:
     """Replace the columns ``reads`` with the columns ``returns``, computed on Arrow batches.
 
     ``prepare`` runs once per task and gives the function that turns a batch into the new columns.
+    Spark limits a batch by its input; set ``max_rows`` if the work on a row takes far more memory.
     """
     kept = [field for field in rows.schema if field.name not in reads]
     schema = StructType([*kept, *StructType.fromDDL(returns)])
@@ -59,12 +64,24 @@ def map_columns(
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = prepare()
-        for batch in batches:
+        for batch in in_pieces(batches, max_rows):
             yield pa.record_batch([*(batch[field.name] for field in kept), *convert(batch)], names=names)
 
     return rows.mapInArrow(compute, schema)
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are not empty and not longer than ``max_rows``."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, max_rows):
+            yield batch.slice(first, min(max_rows, batch.num_rows - first))
+
+
+def rows_that_fit(values_per_row: int) -> int:
+    """How many rows make a matrix of comfortable size for one task."""
+    return max(_MATRIX_VALUES // values_per_row, 1)
+
+
 def to_matrix(vectors: pa.Array) -> np.ndarray:
     """An Arrow column of equally long arrays as a matrix of doubles."""
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from turnwise.functions.literals import text
+from turnwise.functions.literals import text, texts
 from turnwise.operators.frames import summarize
 from turnwise.operators.sampling import Draw, ticket
 from turnwise.settings import CHUNK_LIMITS, DEFAULT_SEED, HOLDOUT_SEED, SPLITS
@@ -139,7 +139,7 @@ def _with_split(rows: DataFrame, place: str, cuts: Row, names: tuple[str, str, s
         return _place(f"{cut.ticket}L", text(cut.key) if isinstance(cut.key, str) else f"{cut.key}L")
 
     part = _part(place, literal(cuts.first_cut), literal(cuts.second_cut))
-    return rows.selectExpr("*", f"array{names}[{part}] AS split")
+    return rows.selectExpr("*", f"{texts(names)}[{part}] AS split")
 
 
 def _describe_labels(appearances: DataFrame) -> str:

@@ -1,5 +1,6 @@
 """Sample bytes as numbers: waveforms, fixed-length model inputs and spectral features."""
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from turnwise.functions import wav
 from turnwise.operators.audio import PCM_COLUMNS, whole_audio, with_format
-from turnwise.operators.frames import from_matrix, map_columns
+from turnwise.operators.frames import from_matrix, map_columns, rows_that_fit
 
 _SPEECH_TOP_HZ = 8000
 
@@ -52,7 +53,7 @@ def fixed_length_inputs(files: DataFrame, length: int) -> DataFrame:
         f"n_frames > {length} AS truncated",
         f"{wav.byte_range('content', 'data_offset', f'data_offset + {n_real} * {wav.FRAME_BYTES}')} AS pcm",
     )
-    return map_columns(heads, PCM_COLUMNS, "input_values ARRAY<FLOAT>", lambda: pad)
+    return map_columns(heads, PCM_COLUMNS, "input_values ARRAY<FLOAT>", lambda: pad, rows_that_fit(length))
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ class Filterbank:
     def _spectra(self, clips: list[np.ndarray], rate: int) -> tuple[np.ndarray, np.ndarray]:
         """Band energies of all frames of clips with one rate, and each clip's number of frames."""
         size = max(rate * self.frame_ms // 1000, 2)
-        counts = np.array([-(-len(clip) // size) for clip in clips])
+        counts = np.array([math.ceil(len(clip) / size) for clip in clips])
         signal = np.zeros(counts.sum() * size, np.float32)
         for clip, start in zip(clips, (np.cumsum(counts) - counts) * size):
             signal[start : start + len(clip)] = clip
