@@ -12,7 +12,7 @@ from turnwise.jobs.evaluation import evaluate, record_epoch_history
 from turnwise.jobs.experiments import publish_trial_tables, run_experiment
 from turnwise.jobs.preparation import PreparedDataset, prepare_holdout
 from turnwise.jobs.training import Training, train
-from turnwise.models import speaker_model
+from turnwise.models import shards, speaker_model, training
 from turnwise.models.centroids import centroid_model, classify_leaving_conversation_out, mean_embeddings
 from turnwise.models.networks import FrameTransformer, LinearHead, softmax
 from turnwise.models.regression import fit_softmax
@@ -109,6 +109,14 @@ def test_a_resumed_run_ends_like_an_unbroken_one_on_another_cluster(dataset, unb
     assert same_weights(resumed.model, unbroken[1].model)
 
 
+def test_averaging_many_shards_learns_the_same_whether_or_not_spark_adds_them_up(dataset, tmp_path, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_ROWS", 16)
+    fetched = train(dataset, tmp_path / "a", Training(Recipe(epochs=3)))
+    monkeypatch.setattr(training, "FETCHED_VALUES", 0)
+    reduced = train(dataset, tmp_path / "b", Training(Recipe(epochs=3)))
+    assert same_weights(fetched.model, reduced.model) and fetched.history[-1]["accuracy"] > 0.9
+
+
 def test_a_fresh_start_never_resumes_the_earlier_run(spark, dataset, tmp_path):
     first = train(dataset, tmp_path, Training(Recipe(epochs=2)))
     fresh = train(dataset, tmp_path, Training(Recipe(epochs=2), seed=0, resume=False, stop_after=1))
