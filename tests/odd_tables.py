@@ -120,7 +120,7 @@ def annotation_files():
     def spoken(speaker, start, end):
         times = [(start + step, start + step + 0.3335) for step in range(min(int(end - start), 30))]
         terms = [{"start": a, "end": b, "text": "word", "type": "WORD"} for a, b in [*times, (end, end), (3, 2)]]
-        terms[1:1] = [{"text": ",", "type": "PUNCTUATION"}, {"text": "untimed", "type": "WORD"}, None]
+        terms[1:1] = [{"text": ",", "type": "PUNCTUATION"}, {"text": "untimed", "type": "WORD"}, None, 7, "um", []]
         return {"speaker": {"id": speaker, "name": None}, "start": start, "end": end, "terms": terms, "extra": [{}]}
 
     path = {n: name for n, name, _, _ in recordings()}

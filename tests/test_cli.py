@@ -64,7 +64,7 @@ def test_a_corpus_of_files_is_trained_on_and_evaluated_again_on_the_same_split(t
     assert float(first.split()[-2]) == pytest.approx(float(again.split()[-2]))
 
 
-def test_an_experiment_on_a_table_of_loose_chunk_files(spark, tmp_path, run):
+def test_experiment_and_evaluation_on_a_table_of_loose_chunk_files(spark, tmp_path, run):
     rows = [(n, str(n // 6), list(VOICES)[n % 3], f"c/{n} x.wav", None, 2.0, None) for n in range(30)]
     for n, _, label, audio, *_ in rows:
         write_file(tmp_path / "example" / audio, speech([(label, 2)], seed=n))
@@ -72,11 +72,16 @@ def test_an_experiment_on_a_table_of_loose_chunk_files(spark, tmp_path, run):
     run("experiment --chunks ~/dataset.parquet --audio ~/example --sizes 60-minutes --trials 2 --epochs 2 --output ~/x")
     assert tuples(StoredTable(spark, tmp_path / "x/summary").read(), "n_chunks", "mean_accuracy") == [(30, 1.0)]
 
+    model = "~/x/trained-example-60-minutes-equalized-false-iter-0"
+    run("prepare-holdout --chunks ~/dataset.parquet --output ~/splits")
+    run(f"evaluate --dataset ~/splits --audio ~/example --model {model} --output ~/report")
+    assert "| Accuracy | 100.00 % |" in (tmp_path / "report/results.md").read_text()
+
 
 def test_turns_from_csv_and_settings_reach_the_jobs(spark, tmp_path, run):
     header = "turn_id,recording_id,start_s,end_s,track,speaker,emitted_at"
     write_file(tmp_path / "turns.csv", f"{header}\n1,2,0,0.3,A,S 0,\n2,2,1,1.1,A,S 0,\n".encode())
-    run("split-turns --recordings @/recordings.parquet --turns ~/turns.csv --min-seconds 0.25 --output ~/clips")
+    run("split-turns --recordings @/recordings.parquet --decode --turns ~/turns.csv --min-seconds 0.25 --output ~/c")
     assert [path.name for path in tmp_path.rglob("*.wav")] == ["0-300.wav"]
     run(
         "label-scores --mode naive --scores @/window_scores.parquet --recordings @/recordings.parquet"
@@ -92,7 +97,7 @@ def test_turns_from_csv_and_settings_reach_the_jobs(spark, tmp_path, run):
         ("update-annotations --annotations @/annotation_files.parquet", ""),
         ("prepare-corpus --corpus @/corpus_files.parquet --cap 20", "examples"),
         ("evaluate-chunks --chunks @/chunk_dataset.parquet --model @/model_classes.parquet", "confusion"),
-        ("follow-turns --source @/diarized_turns.parquet --recordings @/recordings.parquet --decode", "index"),
+        ("follow-turns --source @/diarized_turns.parquet --recordings @/recordings.parquet", "index"),
         ("follow-clips --source @/labeled_clips.parquet", "chunks"),
         ("follow-saves --source @/annotation_files.parquet", "documents"),
         ("follow-turn-scores --source @/turn_scores.parquet --turns @/diarized_turns.parquet", "votes"),

@@ -1,13 +1,16 @@
 """Each stream is fed the odd tables in parts, stopped in between, and made to repeat a micro-batch."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_rows, connect, tuples
-from tests.odd_tables import LABELS
+from tests.helpers import assert_same_rows, at, connect, tuples, write_table
+from tests.odd_tables import FEED, LABELS, UNKNOWN_RECORDING
 from turnwise.plans import annotations, clips, labeling, recordings, runs, turns
 from turnwise.sources.clips import clips_under
 from turnwise.sources.tables import read_table, stream_as
+from turnwise.storage.tables import StoredTable
 from turnwise.streaming.annotations import broken_documents, current_monologues, follow_saves
 from turnwise.streaming.clips import folder_totals, follow_clips, follow_turns, streamed_chunks
 from turnwise.streaming.monitoring import current_measures, follow_confidence, follow_logits
@@ -46,7 +49,9 @@ def assert_matches(odd_dir):
 
 
 def test_turn_clips(spark, odd_dir, out, deliver, assert_matches):
-    deliver("diarized_turns", lambda stream: follow_turns(stream, read_table(spark, odd_dir, "recordings"), out))
+    stored = partial(read_table, spark, odd_dir, "recordings")
+    deliver("diarized_turns", lambda stream: follow_turns(stream, stored, out))
+    assert tuples(StoredTable(spark, out / "problems").read(), "recording_id") == [(FEED,), (12,), (UNKNOWN_RECORDING,)]
     assert_matches(folder_totals(spark, out), recordings.FOLDER_TOTALS_SQL)
     expected = connect(odd_dir).sql(recordings.TURN_CLIPS_SQL).df()
     files = {str(path.relative_to(out / "clips")) for path in (out / "clips").rglob("*") if path.is_file()}
@@ -68,10 +73,30 @@ def test_annotation_upserts(spark, out, deliver, assert_matches):
 
 
 def test_turn_votes(spark, odd_dir, out, deliver, assert_matches):
-    deliver("turn_scores", lambda stream: follow_turn_scores(stream, read_table(spark, odd_dir, "diarized_turns"), out))
+    stored = partial(read_table, spark, odd_dir, "diarized_turns")
+    deliver("turn_scores", lambda stream: follow_turn_scores(stream, stored, out))
     assert_matches(current_votes(spark, out), turns.SCORED_TURN_VOTES_SQL)
 
 
+def test_a_running_stream_sees_turns_that_were_stored_after_it_started(spark, tmp_path, out):
+    def log_turn(n):
+        turn, score = (n, 1, 2 * n, 2 * n + 2, "A", "S", at(0)), (1, n, 0, "ada", 0.9, at(0))
+        write_table(tmp_path / f"diarized_turns.parquet/{n}.parquet", "diarized_turns", [turn])
+        write_table(tmp_path / "inbox/.draft", "turn_scores", [score])
+        (tmp_path / "inbox/.draft").rename(tmp_path / f"inbox/{n}.parquet")
+
+    log_turn(0)
+    scores = stream_as(spark, str(tmp_path / "inbox"), "turn_scores")
+    query = follow_turn_scores(scores, partial(read_table, spark, tmp_path, "diarized_turns"), out, every="1 second")
+    try:
+        query.processAllAvailable()
+        log_turn(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(current_votes(spark, out), "turn_id", "label") == [(0, "ada"), (1, "ada")]
+
+
 def test_window_segments(spark, out, deliver, assert_matches):
     deliver("window_scores", lambda stream: follow_window_scores(stream, out))
     assert_matches(current_segments(spark, out).withColumnRenamed("n_parts", "n_windows"), labeling.LIVE_SEGMENTS_SQL)

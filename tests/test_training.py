@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import at, fetch, frame, tuples, write_file
 from turnwise.jobs.evaluation import evaluate, record_epoch_history
-from turnwise.jobs.experiments import publish_trial_tables, run_experiment
+from turnwise.jobs.experiments import Grid, publish_trial_tables, run_experiment
 from turnwise.jobs.preparation import PreparedDataset, prepare_holdout
 from turnwise.jobs.training import Training, train
 from turnwise.models import shards, speaker_model, training
@@ -197,15 +197,15 @@ def test_voices_of_a_large_conversation_are_merged_across_shards(chunks, monkeyp
 
 
 def test_an_experiment_resumes_and_publishes_its_summary(chunks, tmp_path):
-    options = {"sizes": {"small": 200, "all": None}, "n_trials": 2, "recipe": Recipe(epochs=2)}
-    first = run_experiment(chunks, tmp_path, **options)
+    grid = Grid({"small": 200, "all": None}, n_trials=2, recipe=Recipe(epochs=2))
+    first = run_experiment(chunks, tmp_path, grid)
     trials, summary = fetch(first.trials), fetch(first.summary).set_index("dataset_size").sort_index()
     assert summary.n_chunks.tolist() == [600, 200]
     assert summary.std_duration.tolist() == pytest.approx(trials.groupby("dataset_size").duration.std(ddof=0).tolist())
     assert (tmp_path / "trained-example-small-equalized-false-iter-1/results.md").exists()
     lines = (tmp_path / "summary.md").read_text().splitlines()
     assert [line.split()[1] for line in lines] == ["dataset_size", "---", "all", "small"]
-    assert tuples(run_experiment(chunks, tmp_path, **options).trials) == tuples(first.trials)
+    assert tuples(run_experiment(chunks, tmp_path, grid).trials) == tuples(first.trials)
 
 
 def test_trial_tables_are_written_in_order(spark, tmp_path):

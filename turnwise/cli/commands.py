@@ -1,6 +1,7 @@
 """The subcommands. A function's name is the command, and its docstring the help text."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
 from typing import Any, NamedTuple
 
@@ -8,11 +9,9 @@ from turnwise.cli.options import CORPUS, HOLDOUT, LIMITS, TRAINING, Arguments
 from turnwise.jobs import clipping, evaluation, expansion, experiments, labeling, preparation, training
 from turnwise.models.training import Recipe
 from turnwise.operators.trials import DATASET_SIZES
-from turnwise.operators.waveforms import Filterbank, embed_files
 from turnwise.settings import EXPERIMENT_SEED
 from turnwise.sources.clips import clips_under
 from turnwise.sources.tables import stream_as
-from turnwise.storage.scratch import checkpoint
 from turnwise.storage.tables import StoredTable
 from turnwise.streaming import annotations, clips, monitoring, votes, windows
 
@@ -122,7 +121,7 @@ def train_evaluate_corpus(args: Arguments) -> None:
 @command(["corpus", "model"], ["model-name", "split", *CORPUS, "seed"])
 def evaluate_corpus(args: Arguments) -> None:
     """Rebuild a corpus's splits from the seed, and evaluate a saved model on one of them."""
-    model = args.read_model(args.model)
+    model = args.read_classifier()
     _, measures = evaluation.evaluate_corpus(args.read_corpus(), model, args.output, args.split, args.corpus_split())
     measures.show()
 
@@ -132,25 +131,21 @@ def evaluate(args: Arguments) -> None:
     """Evaluate a saved model on one split of a prepared dataset."""
     dataset = preparation.PreparedDataset.at(args.spark, args.dataset)
     examples = dataset.examples(args.split, args.read_audio(dataset.examples(args.split)))
-    evaluation.evaluate(examples, args.read_model(args.model), args.output).show()
+    evaluation.evaluate(examples, args.read_classifier(), args.output).show()
 
 
 @command(["chunks", "model"], ["model-name"])
 def evaluate_chunks(args: Arguments) -> None:
     """Evaluate a saved model on all embeddings of a chunk dataset."""
-    evaluation.evaluate(args.read_chunks(), args.read_model(args.model), args.output).show()
+    evaluation.evaluate(args.read_chunks(), args.read_classifier(), args.output).show()
 
 
 @command(["chunks"], ["audio", "sizes", "trials", "seed", "equalize", "epochs", "width"], seed=EXPERIMENT_SEED)
 def experiment(args: Arguments) -> None:
     """Train and evaluate several models on each dataset size, and sum up the results."""
-    chunks, width = args.read_chunks(), args.width
-    if args.audio:
-        chunks = checkpoint(chunks.drop("embedding").join(embed_files(args.read_audio(chunks)), "chunk_id"))
-        width = Filterbank.bands
-    sizes = {name: DATASET_SIZES[name] for name in args.sizes}
-    recipe = Recipe(args.epochs)
-    experiments.run_experiment(chunks, args.output, sizes, args.trials, args.seed, args.equalize, recipe, width)
+    chunks, sizes = args.read_chunks(), {name: DATASET_SIZES[name] for name in args.sizes}
+    grid = experiments.Grid(sizes, args.trials, args.seed, args.equalize, Recipe(args.epochs), args.width)
+    experiments.run_experiment(chunks, args.output, grid, args.read_audio(chunks))
 
 
 @command(["scores"], ["mode", "turns", "recordings", "decode", "threshold", *LIMITS])
@@ -165,15 +160,15 @@ def label_scores(args: Arguments) -> None:
 def label_audio(args: Arguments) -> None:
     """Say who speaks when by applying a saved audio model. Without turns, mode diarize finds its own."""
     recordings, turns = args.read_recordings(), args.read_log(args.turns, "diarized_turns")
-    model = args.read_model(args.model)
+    model = args.read_classifier()
     labeling.label_from_audio(recordings, model, args.output, args.mode, turns, args.limits(), args.threshold)
 
 
-@command(["source", "recordings"], ["decode", "min-seconds", "every"])
+@command(["source", "recordings"], ["min-seconds", "every"], decode=False)
 def follow_turns(args: Arguments) -> None:
     """Cut clips as diarized turns arrive."""
     turns = stream_as(args.spark, args.source, "diarized_turns")
-    clips.follow_turns(turns, args.read_recordings(), args.output, args.min_seconds, args.every).awaitTermination()
+    clips.follow_turns(turns, args.read_recordings, args.output, args.min_seconds, args.every).awaitTermination()
 
 
 @command(["source"], ["clip-root", *LIMITS, "every"])
@@ -193,7 +188,8 @@ def follow_saves(args: Arguments) -> None:
 @command(["source", "turns"], ["threshold", *LIMITS, "every"])
 def follow_turn_scores(args: Arguments) -> None:
     """Keep each turn's speaker up to date as chunk scores arrive."""
-    scores, turns = stream_as(args.spark, args.source, "turn_scores"), args.read_log(args.turns, "diarized_turns")
+    scores = stream_as(args.spark, args.source, "turn_scores")
+    turns = partial(args.read_log, args.turns, "diarized_turns")
     votes.follow_turn_scores(scores, turns, args.output, args.limits(), args.threshold, args.every).awaitTermination()
 
 
@@ -208,7 +204,7 @@ def follow_window_scores(args: Arguments) -> None:
 def follow_logits(args: Arguments) -> None:
     """Follow the validation accuracy and loss of training runs as their outputs are logged."""
     logged = stream_as(args.spark, args.source, "eval_logits")
-    monitoring.follow_logits(logged, args.read_model(args.model).labels, args.output, args.every).awaitTermination()
+    monitoring.follow_logits(logged, args.read_classifier().labels, args.output, args.every).awaitTermination()
 
 
 @command(["source"], ["threshold", "every"])

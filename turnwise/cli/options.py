@@ -10,6 +10,8 @@ from turnwise.jobs.clipping import MIN_CLIP_SECONDS
 from turnwise.jobs.expansion import Expansion
 from turnwise.jobs.preparation import CorpusSplit, Holdout
 from turnwise.jobs.training import Training
+from turnwise.models.pretrained import GRAPH_FILE, PretrainedNetwork
+from turnwise.models.scoring import Classifier
 from turnwise.models.speaker_model import SpeakerModel
 from turnwise.models.training import Recipe
 from turnwise.operators.resampling import MODEL_RATE, to_readable
@@ -34,7 +36,7 @@ OPTIONS = {
     "audio": {"nargs": "+", "help": "where the chunks' sound is: output folders of the expand commands, or of files"},
     "corpus": {"help": "a .parquet listing with embeddings, or the root folder of the audio files"},
     "dataset": {"help": "the output folder of a prepare command"},
-    "model": {"help": "the folder of a saved model, or a .parquet table of model classes"},
+    "model": {"help": "the folder of a saved model or of an ONNX export, or a .parquet table of model classes"},
     "model-name": {"default": "meeting", "help": "which model to take from a table of model classes"},
     "source": {"help": "the folder in which the stream's Parquet files land"},
     "name": {"help": "a query of turnwise.plans, such as labeling.speaking_time"},
@@ -138,6 +140,11 @@ class Arguments(argparse.Namespace):
             return read_as(self.spark, self.corpus, "corpus_files")
         return files.read_corpus(self.spark, self.corpus)
 
+    def read_classifier(self) -> Classifier:
+        if not _is_table(self.model) and (Folder.at(self.spark, self.model) / GRAPH_FILE).is_file():
+            return PretrainedNetwork.load(self.spark, self.model).classifier()
+        return self.read_model(self.model)
+
     def read_model(self, path: str) -> SpeakerModel:
         if _is_table(path):
             return SpeakerModel.from_table(read_as(self.spark, path, "model_classes"), self.model_name)

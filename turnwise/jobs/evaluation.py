@@ -24,10 +24,10 @@ _MEASURES = (
 
 
 def predict(examples: DataFrame, classifier: Classifier, *keep: str) -> DataFrame:
-    """The columns ``keep``, true_label and the prediction, from ``embedding`` or else from ``content``."""
-    if "embedding" in examples.columns:
-        return score_embeddings(examples.selectExpr(*keep, "label AS true_label", "embedding"), classifier)
-    return score_audio(whole_audio(examples.selectExpr(*keep, "label AS true_label", "content")), classifier)
+    """The columns ``keep``, true_label and the prediction, from ``content`` or else from ``embedding``."""
+    if "content" in examples.columns:
+        return score_audio(whole_audio(examples.selectExpr(*keep, "label AS true_label", "content")), classifier)
+    return score_embeddings(examples.selectExpr(*keep, "label AS true_label", "embedding"), classifier)
 
 
 def predict_known(examples: DataFrame, classifier: Classifier, *keep: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """What more audio buys: repeated trials on samples of several sizes."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -12,10 +13,12 @@ from turnwise.jobs.preparation import Holdout
 from turnwise.models.networks import LinearHead
 from turnwise.models.shards import Shards
 from turnwise.models.training import Recipe, Run, train_runs
+from turnwise.operators.audio import readable_audio
 from turnwise.operators.frames import small_frame, summarize
 from turnwise.operators.sampling import shuffle
 from turnwise.operators.splits import audio_per_speaker
 from turnwise.operators.trials import DATASET_SIZES, N_TRIALS, format_summary, markdown_lines, trial_summary
+from turnwise.operators.waveforms import Filterbank, common_bandwidth, with_features
 from turnwise.session import side_by_side
 from turnwise.settings import EMBEDDING_WIDTH, EXPERIMENT_SEED, SPLITS
 from turnwise.sources.chunks import embedded
@@ -30,6 +33,18 @@ _TRIALS = (
 _SETTING = ("dataset_size", "equalized_data")
 
 
+@dataclass(frozen=True)
+class Grid:
+    """The trials to run. ``sizes`` names numbers of chunks; None takes all of them."""
+
+    sizes: Mapping[str, int | None] = field(default_factory=DATASET_SIZES.copy)
+    n_trials: int = N_TRIALS
+    seed: int = EXPERIMENT_SEED
+    equalize: bool = False
+    recipe: Recipe = Recipe()
+    width: int = EMBEDDING_WIDTH
+
+
 @dataclass(frozen=True)
 class Experiment:
     """One row per trial, and one row per dataset size."""
@@ -39,44 +54,25 @@ class Experiment:
 
 
 def run_experiment(
-    chunks: DataFrame,
-    output: Location,
-    sizes: Mapping[str, int | None] = DATASET_SIZES,
-    n_trials: int = N_TRIALS,
-    seed: int = EXPERIMENT_SEED,
-    equalize: bool = False,
-    recipe: Recipe = Recipe(),
-    width: int = EMBEDDING_WIDTH,
+    chunks: DataFrame, output: Location, grid: Grid = Grid(), audio: DataFrame | None = None
 ) -> Experiment:
-    """Sample and split each size once, train ``n_trials`` models on it, and measure them on its valid rows.
+    """Sample and split each size once, train several models on it, and measure them on its valid rows.
 
-    All models are trained in the same passes, and a trial's ``duration`` is its share of their time.
-    ``output`` gets a folder per model, the tables ``splits``, ``trials`` and ``summary``, and summary.md.
-    Run again after a stop, each trial goes on from its own checkpoint.
+    The models learn from the chunks' embeddings or, given ``audio`` (chunk_id and ``content``), from their
+    sound. ``output`` gets a folder per model, the tables ``splits``, ``trials`` and ``summary``, and
+    summary.md. Run again after a stop, each trial goes on from its own checkpoint.
     """
-    out = Output.at(chunks.sparkSession, output)
-    usable, holdout = embedded(chunks, "conversation_id", "label", width=width), Holdout(seed=seed, equalize=equalize)
-    samples = side_by_side(out.spark, *(partial(_split_sample, usable, *size, holdout) for size in sizes.items()))
+    out, filterbank = Output.at(chunks.sparkSession, output), None
+    if audio is not None:
+        heard = readable_audio(audio)
+        filterbank = Filterbank(common_bandwidth(heard))
+        chunks = checkpoint(chunks.drop("embedding").join(with_features(heard, filterbank).hint("merge"), "chunk_id"))
+        grid = replace(grid, width=filterbank.width)
+
+    usable = embedded(chunks, "conversation_id", "label", width=grid.width)
+    samples = side_by_side(out.spark, *(partial(_split_sample, usable, name, grid) for name in grid.sizes))
     examples = out.table("splits").replace(reduce(DataFrame.union, samples), ["split"])
-    shards = Shards.pack(examples.withColumnRenamed("dataset_size", "dataset"), "chunk_id", width, len(sizes))
-
-    cells = [(size, iteration) for size in sizes for iteration in range(n_trials)]
-    names = [TRIAL_NAME % (size, str(equalize).lower(), iteration) for size, iteration in cells]
-    runs = [Run(out.folder / name, LinearHead(width), size, seed + i) for name, (size, i) in zip(names, cells)]
-    records = [
-        {
-            **result.history[-1],
-            "dataset_size": size,
-            "equalized_data": equalize,
-            "iteration": iteration,
-            "model_name": name,
-            "n_train": shards.sizes[size, "train"],
-            "n_valid": shards.sizes[size, "valid"],
-            "duration": result.seconds,
-        }
-        for name, (size, iteration), result in zip(names, cells, train_runs(shards, runs, recipe))
-    ]
-    trials = small_frame(out.spark, records, _TRIALS)
+    trials = _train_trials(examples, grid, filterbank, out)
     summary = trial_summary(trials, _SETTING)
     tables, lines = side_by_side(
         out.spark,
@@ -94,12 +90,27 @@ def publish_trial_tables(summary: DataFrame, output: Location) -> DataFrame:
     return formatted
 
 
-def _split_sample(chunks: DataFrame, name: str, size: int | None, holdout: Holdout) -> DataFrame:
+def _split_sample(chunks: DataFrame, name: str, grid: Grid) -> DataFrame:
     columns = ["chunk_id", "conversation_id", "label", "embedding"]
     rows = chunks.select(*columns)
-    if size is not None:
-        rows = checkpoint(shuffle(rows, "chunk_id", holdout.seed, size))
-    return holdout.assign(rows).where("kept").selectExpr(f"{text(name)} AS dataset_size", *columns, "split")
+    if grid.sizes[name] is not None:
+        rows = checkpoint(shuffle(rows, "chunk_id", grid.seed, grid.sizes[name]))
+    kept = Holdout(seed=grid.seed, equalize=grid.equalize).assign(rows).where("kept")
+    return kept.selectExpr(f"{text(name)} AS dataset_size", *columns, "split")
+
+
+def _train_trials(examples: DataFrame, grid: Grid, filterbank: Filterbank | None, out: Output) -> DataFrame:
+    """Train all models in the same passes. A trial's ``duration`` is its share of their time."""
+    shards = Shards.pack(examples.withColumnRenamed("dataset_size", "dataset"), "chunk_id", grid.width, len(grid.sizes))
+    runs, records = [], []
+    for size, iteration in product(grid.sizes, range(grid.n_trials)):
+        name = TRIAL_NAME % (size, str(grid.equalize).lower(), iteration)
+        runs.append(Run(out.folder / name, LinearHead(grid.width), size, grid.seed + iteration, filterbank))
+        cell = {"dataset_size": size, "equalized_data": grid.equalize, "iteration": iteration, "model_name": name}
+        records.append({**cell, "n_train": shards.sizes[size, "train"], "n_valid": shards.sizes[size, "valid"]})
+    for record, result in zip(records, train_runs(shards, runs, grid.recipe)):
+        record.update(result.history[-1], duration=result.seconds)
+    return small_frame(out.spark, records, _TRIALS)
 
 
 def _audio_by_size(examples: DataFrame) -> DataFrame:

@@ -52,6 +52,11 @@ def whole_audio(files: DataFrame) -> DataFrame:
     return with_format(files).selectExpr("* EXCEPT (content, n_frames, length_ms, data_offset)", f"{pcm} AS pcm")
 
 
+def readable_audio(files: DataFrame) -> DataFrame:
+    """``whole_audio`` of the readable files only."""
+    return whole_audio(files).where("sample_rate IS NOT NULL")
+
+
 def window_audio(files: DataFrame, limits: ChunkLimits = CHUNK_LIMITS, keep_empty: bool = False) -> DataFrame:
     """Cut each file from its start into chunks, without a shuffle: chunk_no, start_ms, end_ms, pcm.
 

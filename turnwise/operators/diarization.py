@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from turnwise.functions.literals import double
-from turnwise.operators.audio import PCM_COLUMNS, dealt_windows, whole_audio, with_format
+from turnwise.operators.audio import PCM_COLUMNS, dealt_windows, readable_audio, with_format
 from turnwise.operators.clustering import cluster_voices
 from turnwise.operators.frames import from_matrix, map_columns
 from turnwise.operators.segments import merge_touching
@@ -67,7 +67,7 @@ def diarize_with(recordings: DataFrame, load: Callable[[], Diarizer]) -> DataFra
         diarizer = load()
         return lambda batch: [pa.array([list(diarizer(sound)) for sound in to_waveforms(batch)], turn_list)]
 
-    readable = whole_audio(recordings.select("recording_id", "content")).where("sample_rate IS NOT NULL")
+    readable = readable_audio(recordings.select("recording_id", "content"))
     returns = "turns ARRAY<STRUCT<start_s: DOUBLE, end_s: DOUBLE, speaker: STRING>>"
     found = map_columns(readable, PCM_COLUMNS, returns, prepare).selectExpr("recording_id", "posexplode(turns)")
     return found.selectExpr("xxhash64(recording_id, pos) AS turn_id", "recording_id", "col.*")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnwise.jobs.experiments import publish_trial_tables, run_experiment
+from turnwise.jobs.experiments import Grid, publish_trial_tables, run_experiment
 from turnwise.operators.trials import finished_trials, trial_summary, unfinished_cells
 from turnwise.sources.tables import read_table
 from turnwise.storage.scratch import scratch_folder
@@ -11,8 +11,8 @@ from turnwise.storage.tables import StoredTable
 
 def repeat_training_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train five models on one equalized split of all chunks, to see how much their results vary."""
-    chunks = read_table(spark, data_dir, "chunk_dataset")
-    experiment = run_experiment(chunks, scratch_folder(spark, "experiment"), {"60-minutes": None}, equalize=True)
+    chunks, grid = read_table(spark, data_dir, "chunk_dataset"), Grid({"60-minutes": None}, equalize=True)
+    experiment = run_experiment(chunks, scratch_folder(spark, "experiment"), grid)
     return experiment.trials.drop("dataset_size", "equalized_data")
 
 

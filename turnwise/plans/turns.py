@@ -55,7 +55,7 @@ def stream_turn_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each turn's speaker up to date as its scores arrive, and list the votes."""
     output = scratch_folder(spark, "votes")
     scores = stream_table(spark, data_dir, "turn_scores")
-    follow_turn_scores(scores, read_table(spark, data_dir, "diarized_turns"), output).awaitTermination()
+    follow_turn_scores(scores, lambda: read_table(spark, data_dir, "diarized_turns"), output).awaitTermination()
     return current_votes(spark, output).selectExpr("turn_id", "recording_id", "label", "score", "n_scores")
 
 

@@ -8,7 +8,10 @@ from turnwise.operators.frames import summarize
 
 # The schema of a monologue, as far as a job needs it. All other fields are skipped while parsing.
 SPEECH = "STRUCT<speaker: STRUCT<id: STRING>, start: DOUBLE, end: DOUBLE>"
-TRANSCRIPT = "STRUCT<terms: ARRAY<STRUCT<start: DOUBLE, end: DOUBLE, text: STRING, type: STRING>>>"
+TRANSCRIPT = "STRUCT<terms: ARRAY<STRING>>"
+
+# Terms are parsed one by one, so that a stray value among them does not void the others.
+_TERM = "STRUCT<start: DOUBLE, end: DOUBLE, text: STRING, type: STRING>"
 
 
 def latest_documents(saves: DataFrame, monologue: str = SPEECH) -> DataFrame:
@@ -58,9 +61,9 @@ def usable_monologues(documents: DataFrame) -> DataFrame:
 
 def timed_words(documents: DataFrame) -> DataFrame:
     """One row per timed word of documents read with ``TRANSCRIPT``, with its middle as ``mid_ms``."""
-    terms = documents.selectExpr(
-        "* EXCEPT (monologues)", "posexplode(monologues) AS (monologue_no, monologue)"
-    ).selectExpr("* EXCEPT (monologue)", "posexplode(monologue.terms) AS (term_no, term)")
+    monologues = documents.selectExpr("* EXCEPT (monologues)", "posexplode(monologues) AS (monologue_no, monologue)")
+    parsed = f"transform(monologue.terms, term -> from_json(term, '{_TERM}'))"
+    terms = monologues.selectExpr("* EXCEPT (monologue)", f"posexplode({parsed}) AS (term_no, term)")
     words = terms.where(f"term.type = 'WORD' AND {valid_span('term.start', 'term.end', allow_empty=True)}")
     return words.selectExpr(
         "* EXCEPT (term)",

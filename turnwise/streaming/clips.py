@@ -1,13 +1,16 @@
 """Cutting audio while turns and labeled clips keep arriving."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnwise.jobs.clipping import MIN_CLIP_SECONDS, clippable_turns, file_turn_clips
-from turnwise.operators.audio import as_wav, recording_formats, window_audio
+from turnwise.operators.audio import as_wav, recording_formats, unusable_recordings, window_audio
 from turnwise.operators.frames import summarize
 from turnwise.operators.skew import Lookup
+from turnwise.session import side_by_side
 from turnwise.settings import CHUNK_LIMITS, ChunkLimits
 from turnwise.sources.clips import with_speaker
 from turnwise.storage.folders import Location
@@ -20,17 +23,25 @@ LISTED_RECORDINGS = 2000
 
 def follow_turns(
     turns: DataFrame,
-    recordings: DataFrame,
+    read_recordings: Callable[[], DataFrame],
     output: Location,
     min_seconds: float = MIN_CLIP_SECONDS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """``split_into_turn_clips`` for a stream of turns. A micro-batch opens only the recordings it names."""
+    """``split_into_turn_clips`` for a stream of turns.
+
+    Each micro-batch calls ``read_recordings``, so that it sees new ones, and opens only those that it names.
+    """
     out = Output.at(turns.sparkSession, output)
 
     def store(batch: DataFrame) -> None:
-        named = _named_recordings(recordings, batch)
-        out.table("index").upsert(file_turn_clips(batch, named, recording_formats(named), out), ["turn_id"])
+        recordings = _named_recordings(read_recordings(), batch)
+        formats = recording_formats(recordings)
+        side_by_side(
+            out.spark,
+            lambda: out.table("index").upsert(file_turn_clips(batch, recordings, formats, out), ["turn_id"]),
+            lambda: out.table("problems").upsert(unusable_recordings(formats, batch), ["recording_id"]),
+        )
 
     return for_each_update(clippable_turns(turns, min_seconds), store, out, every, cached=True)
 

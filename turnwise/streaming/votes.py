@@ -1,5 +1,7 @@
 """Each turn's speaker, kept up to date as the scores of its chunks arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,13 +22,13 @@ CHUNKS_PER_BLOCK = 64
 
 def follow_turn_scores(
     scores: DataFrame,
-    turns: DataFrame,
+    read_turns: Callable[[], DataFrame],
     output: Location,
     limits: ChunkLimits = CHUNK_LIMITS,
     threshold: float = CONFIDENCE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``votes`` for the stored ``turns``; a micro-batch votes again on those it has scores for.
+    """Keep the table ``votes``. A micro-batch calls ``read_turns`` and votes again on those it has scores for.
 
     The state is the set of scores of each block of a turn. Nearly all turns are one block and are decided
     from the state alone. The blocks of longer ones are also kept in ``long_turns``, and read back from there.
@@ -36,7 +38,7 @@ def follow_turn_scores(
 
     def store(blocks: DataFrame) -> None:
         scored = Lookup.of(blocks.select("turn_id").distinct(), "turn_id")
-        touched = valid_turns(scored.narrow(turns)).drop("speaker")
+        touched = valid_turns(scored.narrow(read_turns())).drop("speaker")
         long = touched.where(f"{chunk_count('end_ms - start_ms', limits)} > {CHUNKS_PER_BLOCK}")
         if not long.isEmpty():
             long_turns.upsert(blocks.join(long, "turn_id", "left_semi"), ["turn_id", "block"])
