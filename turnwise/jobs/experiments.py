@@ -77,7 +77,7 @@ def run_experiment(
     tables, lines = side_by_side(
         out.spark,
         lambda: out.replace_all(trials=trials, summary=_audio_by_size(examples).join(summary, "dataset_size")),
-        lambda: markdown_lines(format_summary(summary, _SETTING), "equalized_data").take(len(sizes)),
+        lambda: markdown_lines(format_summary(summary, _SETTING), "equalized_data").take(len(grid.sizes)),
     )
     out.folder.write_text("summary.md", "".join(f"{row.line}\n" for row in lines).lstrip())
     return Experiment(*tables)
