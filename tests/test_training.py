@@ -119,6 +119,8 @@ def test_averaging_many_shards_learns_the_same_whether_or_not_spark_adds_them_up
 
 def test_a_fresh_start_never_resumes_the_earlier_run(spark, dataset, tmp_path):
     first = train(dataset, tmp_path, Training(Recipe(epochs=2)))
+    with pytest.raises(ValueError, match="other seed"):
+        train(dataset, tmp_path, Training(Recipe(epochs=2), seed=0))
     fresh = train(dataset, tmp_path, Training(Recipe(epochs=2), seed=0, resume=False, stop_after=1))
     assert same_weights(SpeakerModel.load(Folder.at(spark, tmp_path / "final_epoch_1")), fresh.model)
     second = train(dataset, tmp_path, Training(Recipe(epochs=2), seed=0))

@@ -134,6 +134,6 @@ def _cut_from_pages(spans: DataFrame, recordings: DataFrame, tail_ms: int) -> Da
     start = f"greatest({wav.byte_at('start_ms')} - {page_start}, 0)"
     pcm = wav.byte_range("page", start, f"{wav.byte_at('end_ms')} - {page_start}")
     # The hint keeps audio from being sorted, or broadcast because its compressed size looks small.
-    # A span beyond the end of its recording finds no page and is empty.
+    # Adaptive execution splits a page with very many spans. One past its recording's end finds no page.
     joined = spans.hint("shuffle_hash").join(pages, ["recording_id", "page_no"], "left")
     return joined.selectExpr("* EXCEPT (page)", f"coalesce({pcm}, X'') AS pcm")

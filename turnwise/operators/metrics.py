@@ -50,7 +50,7 @@ def overall_measures(confusion: DataFrame, *by: str) -> DataFrame:
 
 def full_confusion(confusion: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The counts spread over every cell of a model's matrix, with each cell's share of its true label."""
-    rows = confusion.sparkSession.range(1).selectExpr(f"explode({texts(labels)}) AS true_label")
+    rows = confusion.sparkSession.range(len(labels)).selectExpr(f"{texts(labels)}[id] AS true_label")
     cells = rows.selectExpr("true_label", f"explode({texts(labels)}) AS pred_label", "0L AS n")
     counts = summarize(
         confusion.drop("loss").unionByName(cells), ["true_label", "pred_label"], "sum(n) AS n_chunks"
