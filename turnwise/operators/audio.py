@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from turnwise.functions import wav
 from turnwise.functions.times import chunk_count
 from turnwise.operators.frames import explode_range, summarize
-from turnwise.operators.skew import Lookup
+from turnwise.operators.skew import Lookup, salted_join
 from turnwise.settings import CHUNK_LIMITS, ChunkLimits
 
 PCM_COLUMNS = ("pcm", "sample_rate", "channels", "sample_bits")
@@ -133,7 +133,8 @@ def _cut_from_pages(spans: DataFrame, recordings: DataFrame, tail_ms: int) -> Da
     page_start = wav.byte_at(f"page_no * {PAGE_MS}")
     start = f"greatest({wav.byte_at('start_ms')} - {page_start}, 0)"
     pcm = wav.byte_range("page", start, f"{wav.byte_at('end_ms')} - {page_start}")
-    # The hint keeps audio from being sorted, or broadcast because its compressed size looks small.
-    # Adaptive execution splits a page with very many spans. One past its recording's end finds no page.
-    joined = spans.hint("shuffle_hash").join(pages, ["recording_id", "page_no"], "left")
+    # Hashing the spans keeps audio from being sorted, or broadcast because its compressed size looks small.
+    # A span beyond the end of its recording finds no page and is empty.
+    key, whole_row = ["recording_id", "page_no"], ", ".join(spans.columns)
+    joined = salted_join(spans, pages, key, whole_row, "left", strategy="shuffle_hash")
     return joined.selectExpr("* EXCEPT (page)", f"coalesce({pcm}, X'') AS pcm")

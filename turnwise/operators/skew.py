@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.operators.frames import summarize
-from turnwise.storage.scratch import checkpoint, scratch_folder
+from turnwise.storage.scratch import scratch_folder
 
 # Largest lookup table, in uncompressed bytes, that is sent to every executor.
 BROADCAST_BYTES = 32 << 20
@@ -46,27 +46,42 @@ class Lookup:
         return rows.join(F.broadcast(self.table), list(self.key), "left_semi") if self.is_small else rows
 
     def attach(self, rows: DataFrame, spread_by: str, how: str = "inner", log: DataFrame | None = None) -> DataFrame:
-        """Join the table to the rows, ``inner`` or ``left``.
-
-        A small table is broadcast and the rows stay where they are. Otherwise the rows of busy keys are
-        spread over several tasks by a hash of ``spread_by``, and only those keys' entries are copied.
-        If the rows are costly to compute, name the ``log`` they come from, and keys are counted there.
-        """
-        key = list(self.key)
+        """Join the table to the rows: by broadcast if it is small, else with ``salted_join``."""
         if self.is_small:
-            return rows.join(F.broadcast(self.table), key, how)
-
-        counts = (rows if log is None else log).groupBy(*key).count()
-        busiest = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count"))
-        n_salts = f"least(ceil(count / {ROWS_PER_SALT}), {_MAX_SALTS}) AS n_salts"
-        salts = F.broadcast(checkpoint(busiest.limit(_SALTED_KEYS).selectExpr(*key, n_salts)))
-        salted = rows.join(salts, key, "left").selectExpr(
-            "* EXCEPT (n_salts)", f"pmod(xxhash64({spread_by}), coalesce(n_salts, 1)) AS salt"
-        )
-        copies = self.table.join(salts, key, "left").selectExpr(
-            "* EXCEPT (n_salts)", "explode(sequence(0L, coalesce(n_salts, 1) - 1)) AS salt"
-        )
-        return salted.join(copies, [*key, "salt"], how).drop("salt")
+            return rows.join(F.broadcast(self.table), list(self.key), how)
+        return salted_join(rows, self.table, list(self.key), spread_by, how, log)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: list[str],
+    spread_by: str,
+    how: str = "inner",
+    log: DataFrame | None = None,
+    strategy: str = "merge",
+) -> DataFrame:
+    """An ``inner`` or ``left`` shuffle join to a table with one row per key.
+
+    The rows of busy keys are spread over several tasks by a hash of ``spread_by``, and only those keys'
+    entries are copied. If the rows are costly to compute, name the ``log`` they come from, and keys are
+    counted there. ``strategy`` is the join hint for the side of the rows.
+    """
+    counts = (rows if log is None else log).groupBy(*key).count()
+    busiest = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count")).limit(_SALTED_KEYS)
+    n_salts = f"least(ceil(count / {ROWS_PER_SALT}), {_MAX_SALTS}) AS n_salts"
+    salts = busiest.selectExpr(*key, n_salts).toArrow()
+    if not salts.num_rows:
+        return rows.hint(strategy).join(table, key, how)
+
+    busy = F.broadcast(rows.sparkSession.createDataFrame(salts))
+    salted = rows.join(busy, key, "left").selectExpr(
+        "* EXCEPT (n_salts)", f"pmod(xxhash64({spread_by}), coalesce(n_salts, 1)) AS salt"
+    )
+    copies = table.join(busy, key, "left").selectExpr(
+        "* EXCEPT (n_salts)", "explode(sequence(0L, coalesce(n_salts, 1) - 1)) AS salt"
+    )
+    return salted.hint(strategy).join(copies, [*key, "salt"], how).drop("salt")
 
 
 def shard_count(n_rows: str, shard_rows: int) -> str:
