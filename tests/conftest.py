@@ -7,6 +7,7 @@ import pytest
 
 from tests.helpers import connect
 from tests.odd_tables import write_odd_tables
+from turnwise.cli import main
 from turnwise.models import centroids, training
 from turnwise.operators import ranking, skew, voting
 from turnwise.session import build_session
@@ -43,6 +44,13 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def run(spark, tmp_path, odd_dir):
+    """Run a command line in which ~ stands for the test's folder and @ for the folder of odd tables."""
+    folders = str.maketrans({"~": str(tmp_path), "@": odd_dir})
+    return lambda line: main([word.translate(folders) for word in line.split()])
+
+
 @pytest.fixture
 def remote_path(spark, tmp_path):
     """The test's folder, reached through a file system that only Hadoop knows."""

@@ -5,19 +5,13 @@ import json
 import pytest
 
 from tests.helpers import VOICES, document, fetch, speech, tuples, write_file, write_table
-from turnwise.cli import build_parser, main
+from turnwise.cli import build_parser
 from turnwise.cli.commands import COMMANDS
 from turnwise.storage.tables import StoredTable
 
 MEETING = [("ada", 4), ("émile", 6), (None, 2), ("bo", 2)]
 
 
-@pytest.fixture
-def run(spark, tmp_path, odd_dir):
-    """Run a command line in which ~ stands for the test's folder and @ for the folder of odd tables."""
-    return lambda line: main([word.replace("~", str(tmp_path)).replace("@", odd_dir) for word in line.split()])
-
-
 def test_every_command_has_help(capsys):
     for name in COMMANDS:
         with pytest.raises(SystemExit, match="0"):

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from turnwise.operators.audio import as_wav, window_audio
+from turnwise.operators.audio import as_wav, cut_chunks, recording_formats, window_audio
 from turnwise.operators.splits import split_by_conversation
 from turnwise.plans import annotations, clips, evaluation, experiments, labeling, recordings, runs, turns
 from turnwise.sources.tables import read_table
@@ -47,6 +47,13 @@ def test_audio_is_windowed_where_it_lies(spark, data_dir, explain):
     assert "Exchange" not in explain(as_wav(window_audio(read_table(spark, data_dir, "recordings"))))
 
 
+def test_pages_of_audio_are_shuffled_once_and_neither_sorted_nor_broadcast(spark, data_dir, explain):
+    files = read_table(spark, data_dir, "recordings")
+    chunks = recording_formats(files).table.selectExpr("*", "1000L AS start_ms", "3000L AS end_ms")
+    plan = explain(cut_chunks(chunks, files))
+    assert plan.count("Exchange") == 2 and not re.search("Sort|Broadcast", plan)
+
+
 def test_chunks_get_their_split_without_a_join_or_shuffle(spark, data_dir, explain):
     assert not re.search("Exchange|Join", explain(split_by_conversation(read_table(spark, data_dir, "chunk_dataset"))))
 

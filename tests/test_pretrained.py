@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from tests.helpers import VOICES, at, fetch, frame, riff, speech, tuples, write_file
-from turnwise.cli import main
 from turnwise.jobs.evaluation import evaluate
 from turnwise.models.centroids import centroid_model, mean_embeddings
 from turnwise.models.pretrained import PretrainedNetwork
@@ -67,9 +66,9 @@ def export(tmp_path):
     return folder
 
 
-def test_an_exported_classifier_labels_a_recording_of_another_rate(spark, tmp_path, export):
+def test_an_exported_classifier_labels_a_recording_of_another_rate(spark, tmp_path, export, run):
     write_file(tmp_path / "new/a.wav", speech([("émile", 40), (None, 2), ("bo", 3)], rate=250))
-    main(f"label-audio --mode naive --recordings {tmp_path}/new --model {export} --output {tmp_path}/out".split())
+    run("label-audio --mode naive --recordings ~/new --model ~/export --output ~/out")
     segments = StoredTable(spark, tmp_path / "out/segments").read()
     assert tuples(segments, "start_ms", "end_ms", "label") == [(0, 40_000, "émile"), (42_000, 45_000, "bo")]
 
@@ -84,3 +83,17 @@ def test_a_head_is_fitted_on_an_exported_encoder_that_hears_whole_clips(spark, t
     head = centroid_model(mean_embeddings(embedded, width=3))
     measures = evaluate(labeled, encoder.classifier(head), tmp_path / "report").first()
     assert (measures.n_clips, measures.n_skipped, measures.accuracy) == (4, 1, 1.0)
+
+
+def test_a_head_learns_new_names_from_the_command_line(spark, tmp_path, export, run):
+    for talk in range(3):
+        for voice, name in [("ada", "chair"), ("bo", "clerk")]:
+            write_file(tmp_path / f"sorted/{talk}/{name}/1.wav", speech([(voice, 8)], seed=talk))
+    write_file(tmp_path / "new/a.wav", speech([("bo", 4), ("ada", 2)]))
+    run("expand-clips --clips ~/sorted/* --output ~/a")
+    run("embed-chunks --chunks ~/a --audio ~/a --encoder ~/export --output ~/embedded")
+    run("prepare-holdout --chunks ~/embedded --output ~/splits")
+    run("train --dataset ~/splits --width 3 --epochs 2 --output ~/head")
+    run("label-audio --mode naive --recordings ~/new --encoder ~/export --model ~/head --output ~/out")
+    segments = StoredTable(spark, tmp_path / "out/segments").read()
+    assert tuples(segments, "start_ms", "end_ms", "label") == [(0, 4000, "clerk"), (4000, 6000, "chair")]

@@ -81,6 +81,13 @@ def update_annotations(args: Arguments) -> None:
     table.apply(args.read_log(args.annotations, "annotation_files")).groupBy("outcome").count().show()
 
 
+@command(["chunks", "audio", "encoder"])
+def embed_chunks(args: Arguments) -> None:
+    """Give chunks the embeddings of a pretrained voice encoder, for training a head on it."""
+    chunks = args.read_chunks()
+    expansion.store_embedded(chunks, args.read_encoder().embed(args.read_audio(chunks)), args.output)
+
+
 @command(["chunks"], HOLDOUT)
 def prepare_holdout(args: Arguments) -> None:
     """Split chunks by conversation, with every speaker in train, test and valid."""
@@ -156,7 +163,7 @@ def label_scores(args: Arguments) -> None:
     labeling.label_from_scores(scores, args.output, args.mode, turns, recordings, args.limits(), args.threshold)
 
 
-@command(["recordings", "model"], ["decode", "mode", "turns", "threshold", *LIMITS])
+@command(["recordings", "model"], ["encoder", "decode", "mode", "turns", "threshold", *LIMITS])
 def label_audio(args: Arguments) -> None:
     """Say who speaks when by applying a saved audio model. Without turns, mode diarize finds its own."""
     recordings, turns = args.read_recordings(), args.read_log(args.turns, "diarized_turns")
@@ -164,7 +171,7 @@ def label_audio(args: Arguments) -> None:
     labeling.label_from_audio(recordings, model, args.output, args.mode, turns, args.limits(), args.threshold)
 
 
-@command(["source", "recordings"], ["min-seconds", "every"], decode=False)
+@command(["source", "recordings"], ["min-seconds", "every"])
 def follow_turns(args: Arguments) -> None:
     """Cut clips as diarized turns arrive."""
     turns = stream_as(args.spark, args.source, "diarized_turns")

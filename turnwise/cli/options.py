@@ -32,11 +32,12 @@ OPTIONS = {
     "annotations": {"help": "a .parquet table of saves, or a folder of JSON files named like their recordings"},
     "clips": {"nargs": "+", "help": "a .parquet table of clips, or conversation folders with a folder per speaker"},
     "clip-root": {"default": CLIP_ROOT, "help": "the folder above the conversations in a table of clips"},
-    "chunks": {"nargs": "+", "help": ".parquet chunk datasets, or output folders of the expand commands"},
+    "chunks": {"nargs": "+", "help": ".parquet chunk datasets, or output folders of expand or embed commands"},
     "audio": {"nargs": "+", "help": "where the chunks' sound is: output folders of the expand commands, or of files"},
     "corpus": {"help": "a .parquet listing with embeddings, or the root folder of the audio files"},
     "dataset": {"help": "the output folder of a prepare command"},
     "model": {"help": "the folder of a saved model or of an ONNX export, or a .parquet table of model classes"},
+    "encoder": {"help": "the folder of an ONNX export that turns sound into embeddings"},
     "model-name": {"default": "meeting", "help": "which model to take from a table of model classes"},
     "source": {"help": "the folder in which the stream's Parquet files land"},
     "name": {"help": "a query of turnwise.plans, such as labeling.speaking_time"},
@@ -79,6 +80,10 @@ TRAINING = ("seed", "epochs", "batch-size", "learning-rate", "width", "base", "m
 class Arguments(argparse.Namespace):
     """Parsed options and the ``spark`` session. A path that ends in .parquet is a table, any other a folder."""
 
+    # For the commands that do not offer these options.
+    decode = False
+    encoder = None
+
     def limits(self) -> ChunkLimits:
         return ChunkLimits(self.min_chunk_ms, self.max_chunk_ms)
 
@@ -140,7 +145,12 @@ class Arguments(argparse.Namespace):
             return read_as(self.spark, self.corpus, "corpus_files")
         return files.read_corpus(self.spark, self.corpus)
 
+    def read_encoder(self) -> PretrainedNetwork:
+        return PretrainedNetwork.load(self.spark, self.encoder)
+
     def read_classifier(self) -> Classifier:
+        if self.encoder:
+            return self.read_encoder().classifier(self.read_model(self.model))
         if not _is_table(self.model) and (Folder.at(self.spark, self.model) / GRAPH_FILE).is_file():
             return PretrainedNetwork.load(self.spark, self.model).classifier()
         return self.read_model(self.model)

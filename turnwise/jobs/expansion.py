@@ -109,6 +109,12 @@ def expand_clips(
     return out
 
 
+def store_embedded(chunks: DataFrame, embeddings: DataFrame, output: Location) -> DataFrame:
+    """Store the table ``dataset``: the chunks with the ``embedding`` of their chunk_id, or null."""
+    joined = chunks.drop("embedding").join(embeddings.hint("merge"), "chunk_id", "left")
+    return Output.at(chunks.sparkSession, output).table("dataset").replace(joined)
+
+
 def combine_sources(from_documents: DataFrame, from_clips: DataFrame, output: Location) -> DataFrame:
     """Store the chunks of both routes as one table, and return what each route adds for each speaker."""
     united = from_documents.selectExpr(*DATASET_COLUMNS, "'annotation' AS route").union(
