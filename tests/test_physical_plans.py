@@ -74,7 +74,7 @@ def test_the_score_log_is_scanned_once(spark, data_dir, explain):
     assert explain(labeling.speaking_time(spark, data_dir)).count("chunk_no:int") == 1
 
 
-def test_checks_on_times_and_scores_reach_the_scan(spark, data_dir, explain, settings):
+def test_filters_on_times_and_scores_reach_the_scan(spark, data_dir, explain, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\]", explain(turns.vote_turn_speakers(spark, data_dir))))
     assert "GreaterThanOrEqual(start_s,0.0)" in pushed and "LessThan(score,Infinity)" in pushed
