@@ -2,8 +2,11 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -83,7 +86,8 @@ class ArrowFiles:
         return [Entry(info.base_name, info.is_file) for info in found]
 
     def size(self, uri: str) -> int:
-        found = self._files.get_file_info(fs.FileSelector(self._path(uri), recursive=True))
+        path = self._path(uri)
+        found = self._files.get_file_info([path] if self.is_file(uri) else fs.FileSelector(path, recursive=True))
         return sum(info.size for info in found if info.is_file)
 
     def make_folder(self, uri: str) -> None:
@@ -93,17 +97,26 @@ class ArrowFiles:
         self._files.delete_dir(self._path(uri))
 
     def read(self, uri: str) -> bytes:
-        with self._files.open_input_stream(self._path(uri), compression=None) as stream:
+        with self.reader(uri) as stream:
             return stream.read()
 
     def write(self, uri: str, data: bytes) -> None:
-        # Object stores publish a file when it is closed. On a mounted file system it is written under
-        # another name first, so that a lost task never leaves half a file.
-        target, mounted = self._path(uri), self._files.type_name == "local"
-        draft = f"{target.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp" if mounted else target
-        with self._files.open_output_stream(draft, compression=None) as stream:
+        with self.writer(uri) as stream:
             stream.write(data)
-        if mounted:
+
+    def reader(self, uri: str) -> pa.NativeFile:
+        """The file's bytes as they are stored, with random access."""
+        return self._files.open_input_file(self._path(uri))
+
+    @contextmanager
+    def writer(self, uri: str) -> Iterator[pa.NativeFile]:
+        # Object stores publish a file when it is closed. Elsewhere it is written under another name first,
+        # so that a lost task never leaves half a file.
+        target, can_rename = self._path(uri), self._files.type_name in ("local", "hdfs")
+        draft = f"{target.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp" if can_rename else target
+        with self._files.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        if can_rename:
             self._files.move(draft, target)
 
     def _path(self, uri: str) -> str:

@@ -24,6 +24,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: smaller, of known size, and readable column by column."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_root:
