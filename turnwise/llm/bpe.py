@@ -35,6 +35,9 @@ _LONGEST_REMEMBERED = 48
 
 _ID_TYPE = np.dtype("<u4")
 
+# What comes before the first token of a piece.
+_START = -1
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -151,7 +154,7 @@ class Encoder:
                 position, token = position - len(tokens[undone]), shorter[undone]
                 continue
             end = position + len(tokens[token])
-            if dead_end[end] or (chosen and not self._compatible(chosen[-1], token)):
+            if dead_end[end] or not self._compatible(chosen[-1] if chosen else _START, token):
                 token = shorter[token]
             else:
                 chosen.append(token)
@@ -164,9 +167,9 @@ class Encoder:
         return _remember(self._pairs, pair, self._stay_apart(left, right)) if known is None else known
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, ends with these same two."""
-        expected, rank_of, never = [self._tokens[left], self._tokens[right]], self._ids.get, len(self._tokens)
-        parts = list("".join(expected))
+        """Whether merging their bytes, lowest rank first, ends with the same tokens. The first stands alone."""
+        expected = [self._tokens[token] for token in (left, right) if token != _START]
+        parts, rank_of, never = list("".join(expected)), self._ids.get, len(self._tokens)
         while len(parts) > 1:
             ranks = [rank_of(first + second, never) for first, second in zip(parts, parts[1:])]
             lowest = min(ranks)

@@ -144,7 +144,8 @@ def _indexes(benchmark: DataFrame, budget: EditBudget) -> Iterator[Broadcast]:
         return cut
 
     cut = benchmark.select("item_id", column_function(prepare, "ARRAY<ARRAY<INT>>")(F.col("text")).alias("windows"))
-    windows = materialize(cut.selectExpr("bigint(item_id)", "posexplode(windows) AS (window_no, codes)").distinct(), "items")
+    windows = cut.selectExpr("bigint(item_id)", "posexplode(windows) AS (window_no, codes)").distinct()
+    windows = materialize(windows, "benchmark")
     n_shards = max(-(-windows.count() // SHARD_WINDOWS), 1)
     for shard in range(n_shards):
         table = windows.where(f"pmod(xxhash64(item_id, window_no, codes), {n_shards}) = {shard}").toArrow()
