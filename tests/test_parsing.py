@@ -50,6 +50,14 @@ def test_damaged_documents(spark):
     assert tuples(found) == [(body, *list_length(body)) for body in bodies]
 
 
+def test_text_behind_a_document_and_bare_constants_are_no_json(spark):
+    whole = document(("ada", 1, 2))
+    tails = [', "x": 1', ", {}", ', "end": true}', '], "end": true}', " {}"]
+    bodies = [*(whole + tail for tail in tails), *(whole.replace("1", word) for word in ("NaN", "-Infinity"))]
+    saves = frame(spark, "annotation_files", [(body, None, at(0), body) for body in [whole, *bodies]])
+    assert tuples(latest_documents(saves).where("valid_json"), "annotation_file") == [(whole,)]
+
+
 def test_damaged_audio_files(spark):
     whole = riff(bytes(range(13)), channels=2, bits=16, before=[(b"LIST", b"odd")])
     files = list(damaged(whole, [b"\x00", b"\x01", b"\x08", b"\x7f", b"\xff"]))

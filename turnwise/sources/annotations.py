@@ -74,9 +74,13 @@ def timed_words(documents: DataFrame) -> DataFrame:
 
 def _parse(saves: DataFrame, monologue: str) -> DataFrame:
     # from_json reads on after a syntax error in a field that it was asked for, and ignores text after the
-    # document. So it is first asked to skip the document and find a field placed behind it.
-    wrapped = """concat('{"document": ', body, ', "reached": true}')"""
-    well_formed = f"from_json({wrapped}, 'reached BOOLEAN', map('allowSingleQuotes', 'false')).reached"
+    # document. So it is first asked to skip the document and find a field placed behind it. More text after the
+    # document could pass for further fields or for further elements, but not for both.
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    well_formed = " AND ".join(
+        f"""from_json(concat('{{"body": {opening}', body, '{closing}, "end": true}}'), 'end BOOLEAN', {strict}).end"""
+        for opening, closing in [("", ""), ("[", "]")]
+    )
     checked = saves.selectExpr("*", rf"({well_formed} AND body RLIKE r'^\s*[{{]') IS TRUE AS valid_json")
 
     # One element that is no object voids the whole list. Such a list is read again, element by element.
