@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from turnwise.operators.frames import summarize
-from turnwise.operators.intervals import join_overlapping
+from turnwise.operators.intervals import computed_once, join_overlapping
 from turnwise.storage.scratch import checkpoint
 
 _SHARED_MS = "shared_end_ms - shared_start_ms"
@@ -15,13 +15,14 @@ def label_instants(rows: DataFrame, instant: str, segments: DataFrame) -> DataFr
     Where speakers overlap, the one who began last is taken.
     """
     points = rows.selectExpr("*", f"{instant} AS start_ms", f"{instant} + 1 AS end_ms")
-    covered = join_overlapping(points, segments.where("label IS NOT NULL"), "left")
+    covered = join_overlapping(*computed_once(points, segments.where("label IS NOT NULL")), "left")
     latest = "max_by(other_label, struct(other_start_ms, other_first_id)) AS label"
     return summarize(covered, rows.columns, latest)
 
 
 def match_annotations(monologues: DataFrame, segments: DataFrame) -> DataFrame:
     """Per annotated speaker: their time, and how much of it has the right, a wrong or no label."""
+    monologues, segments = computed_once(monologues["recording_id", "label", "start_ms", "end_ms"], segments)
     lengths = monologues.selectExpr("label", "'annotated' AS kind", "end_ms - start_ms AS ms")
     verdict = "CASE WHEN other_label IS NULL THEN 'unlabeled' WHEN other_label = label THEN 'right' ELSE 'wrong' END"
     shared = join_overlapping(monologues, segments).selectExpr("label", verdict, _SHARED_MS)

@@ -2,35 +2,64 @@
 
 Each stretch is listed under the short cells of its recording that it touches, and rows meet by equal
 cell. A long recording is thus spread over many tasks, and only rows close in time are compared.
+
+A pair counts in the cell where its common stretch begins, which is where one of the two begins. So a long
+stretch is listed only under the cells in which some row begins, and its length costs nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.operators.frames import explode_range
+from turnwise.session import side_by_side
+from turnwise.storage.scratch import checkpoint
 
 CELL_MS = 16_000
 
+_FIRST, _LAST = f"(start_ms DIV {CELL_MS})", f"((end_ms - 1) DIV {CELL_MS})"
+
+# A stretch is long if it has more cells than a coarse cell. It looks for beginnings by coarse cell, and those are
+# numbered in a circle, so it never needs more than one round of them.
+_COARSE_CELLS, _CIRCLE = 256, 1024
+_IS_LONG = f"{_LAST} - {_FIRST} > {_COARSE_CELLS}"
+
 
 def join_overlapping(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Each pair of rows of one recording that share at least a millisecond, once.
 
     Both sides have recording_id, start_ms and end_ms. The right side's columns get the prefix ``other_``,
     and the common stretch is ``shared_start_ms`` to ``shared_end_ms``. ``how="left"`` is meant for left
-    rows that lie in one cell, such as instants.
+    rows that lie in one cell, such as instants. Each side is read more than once; see ``computed_once``.
     """
-    others = _in_cells(right)
+    bounds = left["recording_id", "start_ms", "end_ms"].union(right["recording_id", "start_ms", "end_ms"])
+    beginnings = bounds.selectExpr("recording_id", f"{_FIRST} AS cell").distinct()
+    any_long = bounds.where(_IS_LONG).count() > 0
+    own, others = (_in_needed_cells(side, beginnings) if any_long else _in_cells(side) for side in (left, right))
     others = others.toDF(*(f"other_{name}" for name in others.columns))
     start, end = "greatest(start_ms, other_start_ms)", "least(end_ms, other_end_ms)"
-    # A pair may meet in several cells; it counts in the one where its common stretch begins.
     meet = f"recording_id = other_recording_id AND cell = other_cell AND cell = {start} DIV {CELL_MS}"
-    pairs = _in_cells(left).join(others, F.expr(f"{meet} AND {start} < {end}"), how)
-    return pairs.selectExpr(
+    return own.join(others, F.expr(f"{meet} AND {start} < {end}"), how).selectExpr(
         "* EXCEPT (cell, other_cell, other_recording_id)",
         f"{start} AS shared_start_ms",
         f"{end} AS shared_end_ms",
     )
 
 
+def computed_once(*sides: DataFrame) -> list[DataFrame]:
+    """Store the sides of a join that are costly to compute."""
+    return side_by_side(sides[0].sparkSession, *(partial(checkpoint, side) for side in sides))
+
+
 def _in_cells(spans: DataFrame) -> DataFrame:
-    return explode_range(spans, f"start_ms DIV {CELL_MS}", f"(end_ms - 1) DIV {CELL_MS}", "cell")
+    return explode_range(spans, _FIRST, _LAST, "cell")
+
+
+def _in_needed_cells(spans: DataFrame, beginnings: DataFrame) -> DataFrame:
+    first, last = f"{_FIRST} DIV {_COARSE_CELLS}", f"{_LAST} DIV {_COARSE_CELLS}"
+    coarse = explode_range(spans.where(_IS_LONG), first, f"least({last}, {first} + {_CIRCLE - 1})", "coarse")
+    sought = coarse.withColumn("coarse", F.pmod("coarse", F.lit(_CIRCLE)))
+    offered = beginnings.selectExpr("*", f"pmod(cell DIV {_COARSE_CELLS}, {_CIRCLE}) AS coarse")
+    long = sought.join(offered, ["recording_id", "coarse"]).where(f"cell BETWEEN {_FIRST} AND {_LAST}")
+    return _in_cells(spans.where(f"NOT {_IS_LONG}")).unionByName(long.drop("coarse"))
