@@ -1,12 +1,9 @@
 """Live who-speaks-when segments from window predictions that arrive late or are revised."""
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from turnwise.operators.frames import summarize
 from turnwise.operators.segments import merge_touching
 from turnwise.operators.voting import confident
 from turnwise.settings import CHUNK_LIMITS, CONFIDENCE
@@ -19,8 +16,6 @@ from turnwise.streaming.runner import keep_table
 WINDOWS_PER_BLOCK = 512
 
 _BLOCK = ["recording_id", "block"]
-_STATE = "window_nos ARRAY<BIGINT>, scored_at ARRAY<BIGINT>, labels ARRAY<STRING>"
-_RUNS = "recording_id BIGINT, block BIGINT, first_no ARRAY<BIGINT>, last_no ARRAY<BIGINT>, label ARRAY<STRING>"
 
 
 def follow_window_scores(
@@ -31,19 +26,16 @@ def follow_window_scores(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the table ``segments``: per recording and block, the runs of confident windows with one label."""
-    outcomes = scores.selectExpr(
-        "recording_id",
-        f"window_no DIV {WINDOWS_PER_BLOCK} AS block",
-        "window_no",
-        "unix_micros(scored_at) AS scored_at",
-        f"{confident('label', 'score', threshold)} AS label",
-    )
-    runs = outcomes.groupBy(*_BLOCK).applyInPandasWithState(
-        _revise_block, _RUNS, _STATE, "update", GroupStateTimeout.NoTimeout
+    outcome = f"struct(window_no, scored_at, {confident('label', 'score', threshold)} AS label)"
+    seen = summarize(
+        scores, ["recording_id", f"window_no DIV {WINDOWS_PER_BLOCK} AS block"], f"collect_set({outcome}) AS seen"
     )
-    segment = f"""struct(run.label AS label, run.first_no * {window_ms} AS start_ms,
-        (run.last_no + 1) * {window_ms} AS end_ms, run.last_no - run.first_no + 1 AS n_windows)"""
-    blocks = runs.selectExpr(*_BLOCK, f"transform(arrays_zip(first_no, last_no, label), run -> {segment}) AS segments")
+    holds = "w.label IS NOT NULL AND NOT get(ordered, i + 1).window_no <=> w.window_no"
+    kept = f"transform(array(sort_array(seen)), ordered -> filter(ordered, (w, i) -> {holds}))"
+    segment = f"""struct(a.label AS label, a.window_no * {window_ms} AS start_ms,
+        (b.window_no + 1) * {window_ms} AS end_ms, b.window_no - a.window_no + 1 AS n_windows)"""
+    runs = f"zip_with({_run_borders('- 1')}, {_run_borders('+ 1')}, (a, b) -> {segment})"
+    blocks = seen.selectExpr(*_BLOCK, f"transform({kept}, kept -> {runs})[0] AS segments")
     return keep_table(blocks, "segments", _BLOCK, output, every)
 
 
@@ -53,22 +45,8 @@ def current_segments(spark: SparkSession, output: Location) -> DataFrame:
     return merge_touching(blocks.selectExpr("recording_id", "inline(segments)"), "start_ms", weight="n_windows")
 
 
-def _revise_block(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in new predictions for one block, and emit all its runs as one row."""
-    latest = {number: (at, label) for number, at, label in zip(*state.get)} if state.exists else {}
-    for rows in arrivals:
-        for number, at, label in zip(*(rows[name].tolist() for name in ("window_no", "scored_at", "label"))):
-            if number not in latest or at > latest[number][0]:
-                latest[number] = (at, label if isinstance(label, str) else None)
-    times, labels = zip(*latest.values())
-    state.update((list(latest), list(times), list(labels)))
-
-    firsts, lasts, names = [], [], []
-    for number, (_, label) in sorted(latest.items()):
-        if names and (lasts[-1], names[-1]) == (number - 1, label):
-            lasts[-1] = number
-        elif label is not None:
-            firsts.append(number)
-            lasts.append(number)
-            names.append(label)
-    yield pd.DataFrame([(*key, firsts, lasts, names)], columns=[*_BLOCK, "first_no", "last_no", "label"])
+def _run_borders(side: str) -> str:
+    """Those of the ``kept`` windows that the neighbour on this side does not continue."""
+    neighbour = f"get(kept, i {side})"
+    continues = f"{neighbour}.window_no = w.window_no {side} AND {neighbour}.label = w.label"
+    return f"filter(kept, (w, i) -> ({continues}) IS NOT TRUE)"
