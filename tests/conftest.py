@@ -8,8 +8,8 @@ import pytest
 from tests.helpers import connect
 from tests.odd_tables import write_odd_tables
 from turnwise.cli import main
-from turnwise.models import centroids, training
-from turnwise.operators import ranking, skew, voting
+from turnwise.models import centroids, shards
+from turnwise.operators import audio, ranking, routing, skew, sums, voting
 from turnwise.session import build_session
 from turnwise.streaming import clips
 
@@ -67,7 +67,11 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(ranking, "ROWS_PER_SORT", 2)
     monkeypatch.setattr(voting, "PIVOTED_CLASSES", 0)
     monkeypatch.setattr(centroids, "SHARD_ROWS", 8)
-    monkeypatch.setattr(training, "FETCHED_VALUES", 0)
+    monkeypatch.setattr(sums, "FAN_IN", 1)
+    monkeypatch.setattr(shards, "VALUES_PER_TASK", (500, 2000))
+    monkeypatch.setattr(routing, "PORTION_BYTES", 500)
+    monkeypatch.setattr(audio, "TASKS_PER_CORE", 0)
+    monkeypatch.setattr(audio, "SLICED_BYTES", 3000)
     monkeypatch.setattr(clips, "LISTED_RECORDINGS", 1)
 
 

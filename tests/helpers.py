@@ -6,6 +6,7 @@ import math
 import struct
 import wave
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -63,7 +64,7 @@ def write_file(path, content):
 def connect(data_dir):
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
+    for name in SCHEMAS.keys() & {path.stem for path in Path(data_dir).iterdir()}:
         connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return connection
 
@@ -81,12 +82,12 @@ def riff(data, rate=250, channels=1, bits=8, tag=1, before=(), declared=None, fm
 
 
 def speech(script, rate=250, channels=1, bits=16, seed=0):
-    """A WAV file of (speaker, seconds) stretches; None is silence."""
+    """A WAV file of (speaker, seconds) stretches. A speaker is a name or a pair of tones, and None is silence."""
     noise = np.random.default_rng(seed)
     parts = []
     for speaker, seconds in script:
         time = np.arange(int(seconds * rate)) / rate
-        tones = sum(0.3 * np.sin(2 * np.pi * hertz * time) for hertz in VOICES.get(speaker, ()))
+        tones = sum(0.3 * np.sin(2 * np.pi * hertz * time) for hertz in VOICES.get(speaker, speaker or ()))
         parts.append(tones + noise.normal(0, 0.03 if speaker else 0, len(time)))
     samples = np.repeat(np.concatenate(parts), channels)
     stored = (samples * 127 + 128).astype("u1") if bits == 8 else (samples * 32767).astype("<i2")

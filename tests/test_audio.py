@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 
 from tests.helpers import at, document, fetch, frame, open_wav, riff, speech, tuples, write_file
-from turnwise.jobs.clipping import export_clips, split_into_turn_clips, standardized_pages, store_windows
+from turnwise.jobs.clipping import TurnClips, export_clips, split_into_turn_clips, standardized_pages, store_windows
 from turnwise.jobs.expansion import AnnotationChunkTable, expand_clips, expand_documents
 from turnwise.jobs.labeling import label_from_audio
 from turnwise.models.scoring import CustomClassifier
+from turnwise.operators import audio, diarization
 from turnwise.operators.diarization import diarize, diarize_with
 from turnwise.operators.resampling import resample, to_readable
 from turnwise.operators.waveforms import Filterbank, Waveform
@@ -44,35 +45,50 @@ def test_windows_are_wav_files_in_their_recordings_format(spark, tmp_path):
     assert all(open_wav(file) == excerpt([STEREO, MONO][n], start, end) for n, start, end, file in stored)
 
 
-def test_turn_clips_are_filed_once_and_stay_inside_their_folder(spark, tmp_path):
+@pytest.mark.parametrize("remote", [False, True])
+def test_turn_clips_are_filed_once_and_a_rerun_leaves_none_over(spark, tmp_path, remote_path, remote):
+    def current_files():
+        folder = tmp_path / "out/clips" / out.current_folder().uri.rpartition("/")[2]
+        paths = list(folder.rglob("*.wav"))
+        assert sorted(tmp_path / "out" / file for file in fetch(out.index()).file) == sorted(paths)
+        return {str(path.relative_to(folder)): open_wav(path.read_bytes()) for path in paths}
+
     recordings = recording_table(spark, STEREO, MONO, STEREO[:100])
     spoken = [(0, 1.2345, 65, "S 0"), (1, 1.2345, 65, "S 0"), (1, 0, 1, "../../.."), (2, 0, 1, "S"), (7, 0, 1, "S")]
     turns = frame(spark, "diarized_turns", [(n, r, a, b, "A", who, at(0)) for n, (r, a, b, who) in enumerate(spoken)])
+    out = TurnClips.at(spark, f"{remote_path if remote else tmp_path}/out")
     for _ in range(2):
-        index = split_into_turn_clips(recordings, turns.union(turns), tmp_path / "out")
-    clips = tmp_path / "out/clips"
-    files = {str(path.relative_to(clips)): open_wav(path.read_bytes()) for path in tmp_path.rglob("*.wav")}
-    assert files == {
+        split_into_turn_clips(recordings, turns.union(turns), out.folder)
+    assert current_files() == {
         "0/talk.v1/S_0/1234-65000.wav": excerpt(STEREO, 1234, 65000),
         "1/talk.v1/S_0/1234-65000.wav": excerpt(MONO, 1234, 65000),
         "1/talk.v1/%2E%2E/%2E%2E/%2E%2E/0-1000.wav": excerpt(MONO, 0, 1000),
     }
-    assert sorted(fetch(index).file) == sorted(files)
-    problems = Output.at(spark, tmp_path / "out").table("problems").read()
-    assert tuples(problems, "recording_id", "status") == [(2, "audio_unreadable"), (7, "audio_missing")]
+    assert tuples(out.problems(), "recording_id", "status") == [(2, "audio_unreadable"), (7, "audio_missing")]
 
-    assert split_into_turn_clips(recordings, turns.where("turn_id > 0"), tmp_path / "out").count() == 2
-    assert tuples(StoredTable(spark, tmp_path / "out/stale").read()) == [("0/talk.v1/S_0/1234-65000.wav",)]
+    split_into_turn_clips(recordings, turns.where("turn_id = 1").replace(65, 3.1, "end_s"), out.folder)
+    assert list(current_files()) == ["1/talk.v1/S_0/1234-3100.wav"]
 
 
-def test_on_a_remote_store_clips_stay_in_their_table_until_exported(spark, tmp_path, remote_path):
+def test_clips_can_stay_in_their_table_until_exported(spark, tmp_path, remote_path):
     turns = frame(spark, "diarized_turns", [(n, n, 1, 3, "A", "S 0", at(0)) for n in (0, 1)])
-    index = split_into_turn_clips(recording_table(spark, STEREO, MONO), turns, f"{remote_path}/out")
+    index = split_into_turn_clips(recording_table(spark, STEREO, MONO), turns, f"{remote_path}/out", loose=False)
     assert index.count() == 2 and not list(tmp_path.rglob("*.wav"))
     export_clips(index.where("recording_id = 1"), tmp_path / "desk")
     assert [open_wav(path.read_bytes()) for path in tmp_path.rglob("*.wav")] == [excerpt(MONO, 1000, 3000)]
 
 
+@pytest.mark.parametrize("busy_lists", [1, 200])
+def test_a_recording_with_very_many_spans_is_cut_like_any_other(spark, monkeypatch, as_if_huge, busy_lists):
+    monkeypatch.setattr(audio, "BUSY_LISTS", busy_lists)
+    files = [STEREO, MONO, None]
+    rows = [(n, start, start + 45_001) for n in (0, 2, 3) for start in range(0, 120_000, 2999)] + [(1, 7, 1234)]
+    spans = spark.createDataFrame(rows, "recording_id LONG, start_ms LONG, end_ms LONG")
+    cuts = tuples(audio.cut_spans(spans, recording_table(spark, *files)), "recording_id", "start_ms", "end_ms", "pcm")
+    expected = [(n, start, end, excerpt(files[n], start, end)[3]) for n, start, end in sorted(rows) if n < 2]
+    assert cuts[: len(expected)] == expected and set(cuts[len(expected) :]) == {(2, None, None, None)}
+
+
 def test_annotation_files_expand_into_playable_chunks(spark, tmp_path):
     write_file(tmp_path / "audio/town hall.wav", STEREO)
     write_file(tmp_path / "notes/a/town hall.json", document(("Ada", 29, 31.5), indent=2).encode())
@@ -188,8 +204,18 @@ def test_other_encodings_become_readable(spark):
     assert broken[-1] is None and missing[-1] is None
 
 
+def test_a_missing_decoder_is_told_from_a_broken_file(spark):
+    def decoder(content):
+        raise ModuleNotFoundError("No module named 'a_codec'")
+
+    files = [MONO, b"fLaC, made up", MONO[:99], riff(np.float32("nan").tobytes(), bits=32, tag=3), None]
+    pages = standardized_pages(recording_table(spark, *files), decoder=decoder)
+    problems = [problem for _, problem in tuples(pages, "recording_id", "problem")]
+    assert problems == [None, "decoder_missing", *["undecodable"] * 3]
+
+
 def test_features_do_not_depend_on_rate_loudness_or_batch():
-    filterbank = Filterbank(125)
+    filterbank = Filterbank()
     clips = [Waveform(tone(40, 250, 2), 250), Waveform(tone(40, 8000, 1) / 9, 8000), Waveform(tone(90, 250, 2), 250)]
     low, same, high, nothing = filterbank([*clips, Waveform(np.zeros(0), 250)])
     assert low @ same / filterbank.bands > 0.99 and low @ high / filterbank.bands < 0.1
@@ -197,14 +223,9 @@ def test_features_do_not_depend_on_rate_loudness_or_batch():
     assert filterbank(clips[2:])[0] == pytest.approx(high)
 
 
-def test_a_sequence_of_spectra_covers_a_whole_long_clip_and_pads_a_short_one():
-    long = Waveform(np.concatenate([tone(20, 250, 9), tone(100, 250, 3)]), 250)
-    spectra = Filterbank(125, frames=4)([long, Waveform(tone(20, 250, 0.4), 250)]).reshape(2, 4, -1)
-    assert spectra[0, 0].argmax() < 8 and spectra[0, 3].argmax() > 24
-    assert spectra[1].any(1).tolist() == [True, True, False, False]
-
-
-def test_the_diarizer_finds_pauses_and_returning_voices(spark):
+@pytest.mark.parametrize("page_steps", [600, 30])
+def test_the_diarizer_finds_pauses_and_returning_voices(spark, monkeypatch, page_steps):
+    monkeypatch.setattr(diarization, "PAGE_STEPS", page_steps)
     talk = speech([("bo", 100), (None, 1), ("ada", 2), ("émile", 60), ("bo", 1.5)])
     turns = fetch(diarize(recording_table(spark, talk, None, speech([(None, 3)])))).sort_values("start_s")
     assert turns[["start_s", "end_s", "speaker"]].values.tolist() == [
@@ -215,6 +236,19 @@ def test_the_diarizer_finds_pauses_and_returning_voices(spark):
     ]
 
 
+def test_the_diarizer_hears_a_recording_to_its_end(spark):
+    turns = diarize(recording_table(spark, *(speech([("ada", seconds)]) for seconds in (10.4, 3.004, 0.2))))
+    assert tuples(turns, "recording_id", "start_s", "end_s") == [(0, 0, 10.4), (1, 0, 3.004), (2, 0, 0.2)]
+
+
+def test_a_recordings_turns_do_not_depend_on_the_other_recordings(spark):
+    wide = speech([((300, 1200), 2), ((700, 3000), 2), ("ada", 1), ("bo", 1)], rate=16_000)
+    expected = [(0, 2, "SPEAKER_00"), (2, 4, "SPEAKER_01"), (4, 5, "SPEAKER_02"), (5, 6, "SPEAKER_03")]
+    for others in ([], [MONO, MONO]):
+        turns = diarize(recording_table(spark, wide, *others)).where("recording_id = 0")
+        assert tuples(turns, "start_s", "end_s", "speaker") == expected
+
+
 @pytest.mark.parametrize(
     "mode, expected",
     [
@@ -258,8 +292,14 @@ def test_diarized_recordings_agree_with_the_logged_turns(spark, data_dir, duck):
         assert hashlib.md5(excerpt(files[clip.recording_id], clip.start_ms, clip.end_ms)[3]).hexdigest() == clip.pcm_md5
 
 
-def test_resampled_recordings_keep_their_length(spark, data_dir, duck):
-    pages = fetch(plans.decode_and_resample_audio(spark, data_dir)).groupby("recording_id")
+def test_resampled_recordings_are_stored_and_keep_their_length(spark, data_dir, duck):
+    listed = plans.decode_and_resample_audio(spark, data_dir)
+    page = listed.where("n_frames > 0").first()
+    stored = StoredTable(spark, page.stored_in).read().where(f"pcm_md5 = '{page.pcm_md5}'").first()
+    *audio_format, samples = open_wav(stored.content)
+    assert audio_format == [16_000, 1, 16] and hashlib.md5(samples).hexdigest() == page.pcm_md5
+
+    pages = fetch(listed).groupby("recording_id")
     formats = duck.sql(plans.RECORDING_FORMATS_SQL).df().set_index("recording_id").sort_index()
     assert pages.decoded.all().tolist() == formats.readable.tolist()
     assert pages.n_frames.sum().tolist() == np.ceil(formats.n_frames * 16_000 / formats.sample_rate).fillna(0).tolist()

@@ -1,10 +1,12 @@
 """The command line, from loose files of made-up voices to who speaks when."""
 
 import json
+from itertools import product
 
+import numpy as np
 import pytest
 
-from tests.helpers import VOICES, document, fetch, speech, tuples, write_file, write_table
+from tests.helpers import VOICES, document, fetch, open_wav, riff, speech, tuples, write_file, write_table
 from turnwise.cli import build_parser
 from turnwise.cli.commands import COMMANDS
 from turnwise.storage.tables import StoredTable
@@ -19,7 +21,7 @@ def test_every_command_has_help(capsys):
         assert "--output" in capsys.readouterr().out
 
 
-def test_from_clips_and_annotations_to_who_speaks_when(spark, tmp_path, run):
+def test_from_clips_and_annotations_to_who_speaks_when(spark, tmp_path, run, data_dir):
     for talk, audio_format in enumerate([(250, 1, 8), (250, 2, 16), (250, 1, 16), (400, 1, 16)]):
         for name in VOICES:
             write_file(tmp_path / f"sorted/{talk}/{name.title()}/1.wav", speech([(name, 7)], *audio_format, talk))
@@ -31,13 +33,13 @@ def test_from_clips_and_annotations_to_who_speaks_when(spark, tmp_path, run):
     run("expand-annotations --annotations ~/notes --recordings ~/audio --output ~/b")
     run("export-chunks --expansion ~/b --output ~/loose")
     run("prepare-holdout --chunks ~/a ~/b --output ~/splits")
-    run("train --dataset ~/splits --audio ~/a ~/b --transformer --epochs 3 --output ~/base")
+    run(f"train --dataset ~/splits --audio ~/a ~/b --transformer {data_dir}/audio_model.parquet --output ~/base")
     run("train-clips --clips ~/sorted/* --base ~/base --epochs 1 --output ~/tuned")
     run("evaluate --dataset ~/splits --split test --audio ~/a ~/b --model ~/tuned/model --output ~/report")
     run("label-audio --recordings ~/new --model ~/tuned/model --output ~/labels")
 
     assert len(list(tmp_path.glob("loose/files/*/meeting-monologue_*.wav"))) == 6
-    assert json.loads((tmp_path / "tuned/model/model.json").read_text())["kind"] == "FrameTransformer"
+    assert json.loads((tmp_path / "tuned/model/model.json").read_text())["transformer"]
     assert "| Accuracy | 100.00 % |" in (tmp_path / "report/results.md").read_text()
     assert tuples(StoredTable(spark, tmp_path / "labels/segments").read(), "start_ms", "end_ms", "label") == [
         (0, 4000, "ada"),
@@ -84,6 +86,37 @@ def test_turns_from_csv_and_settings_reach_the_jobs(spark, tmp_path, run):
     assert fetch(StoredTable(spark, tmp_path / "labels/segments").read()).empty
 
 
+def halves():
+    """A made-up diarizer for the option that names one."""
+    return lambda sound: [(0, 1, "first"), (1, 2, "second")]
+
+
+def test_the_diarizer_can_be_set_and_clips_exported_from_their_table(spark, tmp_path, run):
+    write_file(tmp_path / "audio/meeting.wav", speech(MEETING))
+    run("split-turns --recordings ~/audio --similarity 0 --output ~/alike")
+    assert {path.parent.name for path in tmp_path.glob("alike/clips/run-1/*/*/*/*.wav")} == {"SPEAKER_00"}
+    run(f"split-turns --recordings ~/audio --diarizer {__name__}:halves --in-table --output ~/own")
+    run("export-clips --index ~/own --where start_ms>0 --output ~/desk")
+    assert [path.parts[-2:] for path in tmp_path.glob("[od]*/**/*.wav")] == [("second", "1000-2000.wav")]
+
+
+def test_wide_samples_are_decoded_and_documents_paired_by_a_list(spark, tmp_path, run):
+    for talk, name in product(range(5), VOICES):
+        samples = np.frombuffer(open_wav(speech([(name, 2)], seed=talk))[3], "<i2")
+        write_file(tmp_path / f"sorted/{talk}/{name}/1.wav", riff((samples.astype("<i4") << 16).tobytes(), bits=32))
+    run("expand-clips --clips ~/sorted/* --decode --output ~/a")
+    assert StoredTable(spark, tmp_path / "a/dataset").read().count() == 15
+
+    write_file(tmp_path / "notes/budget.json", document(("Bo", 0, 2)).encode())
+    write_file(tmp_path / "pairs.csv", b"annotation_file,audio_file\nbudget.json,3/bo/1.wav\n")
+    run("expand-annotations --annotations ~/notes --recordings ~/sorted --pairs ~/pairs.csv --decode --output ~/b")
+    assert tuples(StoredTable(spark, tmp_path / "b/dataset").read(), "conversation_id", "label") == [("budget", "bo")]
+
+    run("retrain --clips ~/sorted/* --epochs 2 --output ~/store")
+    run("label-audio --recordings ~/sorted/0/bo --decode --mode naive --model ~/store --output ~/labels")
+    assert tuples(StoredTable(spark, tmp_path / "labels/segments").read(), "label") == [("bo",)]
+
+
 @pytest.mark.parametrize(
     "line, table",
     [

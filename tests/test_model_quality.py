@@ -1,11 +1,20 @@
 """The queries that learn or estimate, judged on the sample tables by held-out accuracy or exact values."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from tests.helpers import fetch, tuples
+from turnwise.jobs.training import Training, train_from_clips
 from turnwise.models.networks import softmax
+from turnwise.models.speaker_model import SpeakerModel
+from turnwise.models.training import Recipe
+from turnwise.operators.waveforms import Waveform
 from turnwise.plans import annotations, clips, evaluation, experiments, labeling, recordings, training, turns
+from turnwise.sources.clips import with_speaker
+from turnwise.sources.tables import read_table
+from turnwise.storage.folders import Folder
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +86,50 @@ def test_training_on_sound(spark, data_dir, duck, query):
     assert held_out_accuracy(rows) > 0.93
 
 
+def test_the_saved_transformer_gives_the_logits_of_its_definition(spark, data_dir):
+    model = SpeakerModel.from_transformer(read_table(spark, data_dir, "audio_model"))
+    t = model.encoder.tensors
+
+    def normalized(rows):
+        return (rows - rows.mean(1, keepdims=True)) / np.sqrt(rows.var(1, keepdims=True) + 1e-5)
+
+    def logits(samples, rate):
+        size = rate // 5
+        steps = np.pad(samples, (0, -len(samples) % size)).reshape(-1, size)
+        spectra = np.log(1 + 100 * np.abs(np.fft.fft(steps)[:, 1:25]) / size)
+        state = spectra @ t["input"] + t["input_bias"] + t["position"][: len(steps)]
+        seen = normalized(state)
+        state = state + softmax(seen @ t["query"] @ (seen @ t["key"]).T / 4) @ seen @ t["value"] @ t["output"]
+        state = state + np.maximum(0, normalized(state) @ t["up"] + t["up_bias"]) @ t["down"] + t["down_bias"]
+        return normalized(state).mean(0) @ t["head"] + t["head_bias"][0]
+
+    noise = np.random.default_rng(0)
+    clips = [Waveform(noise.normal(0, 0.2, n), rate) for n, rate in [(750, 250), (130, 400), (1, 250), (333, 250)]]
+    assert model.probabilities(clips) == pytest.approx(softmax(np.array([logits(*clip) for clip in clips])), abs=1e-5)
+
+
+def test_tuning_the_saved_transformer_starts_from_its_weights_and_beats_them(spark, data_dir, tmp_path):
+    saved = SpeakerModel.from_transformer(read_table(spark, data_dir, "audio_model"))
+    labeled = clips.read_clips(spark, data_dir)
+    names = sorted(set(fetch(with_speaker(labeled)).label))
+    base = replace(saved, labels=(*names, *saved.labels[len(names) :]))
+    unmoved = train_from_clips(labeled, tmp_path / "a", Training(Recipe(1, learning_rate=1e-12), base=base))
+    tuned = train_from_clips(labeled, tmp_path / "b", Training(base=base))
+    assert unmoved.model.head == pytest.approx(base.head[: len(names)], abs=1e-6)
+    assert tuned.history[-1]["accuracy"] > 0.9 > unmoved.history[-1]["accuracy"]
+    reloaded = SpeakerModel.load(Folder.at(spark, tmp_path / "b/model"))
+    assert all(np.array_equal(reloaded.encoder.tensors[name], value) for name, value in saved.encoder.tensors.items())
+
+
+def test_retrain_and_publish_model(spark, data_dir, duck):
+    rows = fetch(training.retrain_and_publish_model(spark, data_dir))
+    old, new, chunks = rows[~rows.is_new], rows[rows.is_new], duck.sql(clips.CLIP_DATASET_SQL).df()
+    assert len(old) == len(chunks) == len(old.merge(chunks)) and not rows.duplicated(["path", "chunk_no"]).any()
+    assert_held_out_by_conversation(rows)
+    assert held_out_accuracy(rows, "pred_before") > 0.9 and held_out_accuracy(rows, "pred_after") > 0.9
+    assert (new.pred_after == new.label).mean() > 0.9 and set(rows.serving_version) == {2}
+
+
 def test_few_shot_identification(spark, data_dir, embedded):
     rows = fetch(training.few_shot_identification(spark, data_dir))
     assert len(rows) == embedded.label.count() and (rows.groupby("label").is_example.sum() == 10).all()

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import at, frame, tuples
 from turnwise.jobs.labeling import label_from_scores
+from turnwise.operators import voting
 from turnwise.operators.frames import explode_range, small_frame
 from turnwise.operators.intervals import CELL_MS, join_overlapping
 from turnwise.operators.segments import BLOCK_MS, chunk_spans, merge_touching, valid_turns, with_previous
@@ -85,21 +86,23 @@ def test_the_previous_segment_is_found_across_blocks(spark, drawn):
     assert tuples(with_previous(spans(spark, rows)), "first_id", "previous.end_ms") == sorted(expected)
 
 
+@pytest.mark.parametrize("unit", [CELL_MS // 2, 100 * CELL_MS, 10**14])
 @few_examples
-@given(random_spans)
-def test_every_overlap_is_found_once(spark, drawn):
-    rows = scaled(drawn, CELL_MS // 2)
+@given(drawn=random_spans)
+def test_every_overlap_is_found_once_however_long_the_stretches_are(spark, unit, drawn):
+    rows = scaled(drawn, unit)
     expected = [(a[3], b[3]) for a in rows for b in rows if a[0] == b[0] and max(a[1], b[1]) < min(a[2], b[2])]
     pairs = join_overlapping(spans(spark, rows), spans(spark, rows))
     assert tuples(pairs, "first_id", "other_first_id") == sorted(expected)
 
 
-def test_votes_at_the_threshold_in_ties_and_without_scores(spark):
+@pytest.mark.parametrize("labels", [None, ["zoe", "émile", "bo", "ada"]])
+def test_votes_at_the_threshold_in_ties_and_without_scores(spark, labels):
     turns = turn_log(spark, (1, 1, 0, 4), (2, 1, 4, 6), (3, 1, 6, 8.4), (4, 1, 9, 1e12))
     at_threshold = [(1, 0, "bo", 0.8), (1, 0, "bo", 0.8), (1, 1, "bo", 0.9), (1, 1, "ada", None)]
     tied = [(2, 0, "émile", 0.5), (2, 0, "zoe", 0.5)]
     short_tail = [(3, 0, "ada", 0.9), (3, 1, "ada", 0.0), (3, 1, "bo", 1.0)]
-    votes = vote_turns(valid_turns(turns), score_log(spark, *at_threshold, *tied, *short_tail))
+    votes = vote_turns(valid_turns(turns), score_log(spark, *at_threshold, *tied, *short_tail), labels=labels)
     assert tuples(votes, "turn_id", "n_chunks", "best_label", "score", "label") == [
         (1, 2, "bo", 0.85, "bo"),
         (2, 1, "zoe", 0.5, None),
@@ -108,6 +111,15 @@ def test_votes_at_the_threshold_in_ties_and_without_scores(spark):
     ]
 
 
+@pytest.mark.parametrize("pivoted", [0, 48])
+def test_score_vectors_are_averaged_per_turn(spark, monkeypatch, pivoted):
+    monkeypatch.setattr(voting, "PIVOTED_CLASSES", pivoted)
+    rows = [(1, [0.3, 0.7]), (1, [0.1, 0.9]), (2, [0.5, 0.5]), (3, None), (4, [0.4, 0.3])]
+    chunks = spark.createDataFrame(rows, "turn_id LONG, pred_scores ARRAY<DOUBLE>")
+    votes = voting.vote_vectors(chunks, ["turn_id"], ["zoe", "ada"], 0.5)
+    assert tuples(votes) == [(1, 0.8, "ada"), (2, 0.5, "ada"), (3, None, None), (4, 0.4, None)]
+
+
 @pytest.mark.parametrize("k, kept", [(2, 2), (None, 3), (9, 3)])
 def test_top_speakers_come_best_first(spark, k, kept):
     scores = score_log(spark, (1, 0, "zoe", 0.4), (1, 0, "bo", 0.2), (1, 0, "ada", 0.4), (1, 0, "ada", 0.4))

@@ -1,11 +1,13 @@
 """Each stream is fed the odd tables in parts, stopped in between, and made to repeat a micro-batch."""
 
+import re
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_rows, at, connect, tuples, write_table
+from tests.helpers import assert_same_rows, at, connect, speech, tuples, write_table
 from tests.odd_tables import FEED, LABELS, UNKNOWN_RECORDING
 from turnwise.plans import annotations, clips, labeling, recordings, runs, turns
 from turnwise.sources.clips import clips_under
@@ -48,13 +50,17 @@ def assert_matches(odd_dir):
     return compare
 
 
+def scratch_entries(spark):
+    return {path.name for path in Path(spark.conf.get("spark.checkpoint.dir")).iterdir()}
+
+
 def test_turn_clips(spark, odd_dir, out, deliver, assert_matches):
     stored = partial(read_table, spark, odd_dir, "recordings")
     deliver("diarized_turns", lambda stream: follow_turns(stream, stored, out))
     assert tuples(StoredTable(spark, out / "problems").read(), "recording_id") == [(FEED,), (12,), (UNKNOWN_RECORDING,)]
     assert_matches(folder_totals(spark, out), recordings.FOLDER_TOTALS_SQL)
     expected = connect(odd_dir).sql(recordings.TURN_CLIPS_SQL).df()
-    files = {str(path.relative_to(out / "clips")) for path in (out / "clips").rglob("*") if path.is_file()}
+    files = {str(path.relative_to(out / "clips/live")) for path in (out / "clips").rglob("*") if path.is_file()}
     assert files == set(expected.recording_id.astype(str) + "/" + expected.clip_path)
 
 
@@ -97,6 +103,40 @@ def test_a_running_stream_sees_turns_that_were_stored_after_it_started(spark, tm
     assert tuples(current_votes(spark, out), "turn_id", "label") == [(0, "ada"), (1, "ada")]
 
 
+def test_a_turn_that_is_stored_after_its_scores_gets_its_vote(spark, tmp_path, out):
+    scores = [(1, n, chunk, "ada", 0.9, at(0)) for n in (0, 1) for chunk in range(100 * n + 1)]
+    write_table(tmp_path / "inbox/0.parquet", "turn_scores", scores)
+    stored, scratch = partial(read_table, spark, tmp_path, "diarized_turns"), scratch_entries(spark)
+    for n in (0, 1):
+        write_table(tmp_path / f"diarized_turns.parquet/{n}", "diarized_turns", [(n, 1, 0, 500, "A", "S", at(0))])
+        follow_turn_scores(stream_as(spark, f"{tmp_path}/inbox", "turn_scores"), stored, out).awaitTermination()
+    assert tuples(current_votes(spark, out), "turn_id", "label", "n_scores") == [(0, "ada", 1), (1, "ada", 101)]
+    assert StoredTable(spark, out / "pending").read().isEmpty() and scratch_entries(spark) == scratch
+
+
+def test_a_recording_that_is_stored_or_mended_after_its_turns_gets_its_clips(spark, tmp_path, out):
+    sound, stored = speech([("ada", 3)]), partial(read_table, spark, tmp_path, "recordings")
+    deliveries = [
+        ([(0, sound, 0), (1, sound[:50], 0)], range(4)),
+        ([(0, sound, 0), (1, sound, 5), (2, sound, 5)], [4]),
+    ]
+    for part, (files, turn_ids) in enumerate(deliveries):
+        write_table(tmp_path / "recordings.parquet", "recordings", [(n, "a.wav", at(t), wav) for n, wav, t in files])
+        write_table(tmp_path / f"inbox/{part}", "diarized_turns", [(n, n % 4, 0, 1, "A", "S", at(0)) for n in turn_ids])
+        follow_turns(stream_as(spark, f"{tmp_path}/inbox", "diarized_turns"), stored, out).awaitTermination()
+    assert tuples(folder_totals(spark, out), "recording_id", "n_clips") == [(0, 2), (1, 1), (2, 1)]
+    for name in ("pending", "problems"):
+        assert tuples(StoredTable(spark, out / name).read(), "recording_id") == [(3,)]
+
+
+def test_window_segments_need_no_python(spark, odd_dir, out, capsys):
+    query = follow_window_scores(stream_as(spark, f"{odd_dir}/window_scores.parquet", "window_scores"), out)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and not re.search("Python|Pandas|Arrow", plan)
+
+
 def test_window_segments(spark, out, deliver, assert_matches):
     deliver("window_scores", lambda stream: follow_window_scores(stream, out))
     assert_matches(current_segments(spark, out).withColumnRenamed("n_parts", "n_windows"), labeling.LIVE_SEGMENTS_SQL)

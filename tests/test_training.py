@@ -5,6 +5,8 @@ import re
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import at, fetch, frame, tuples, write_file
@@ -13,13 +15,20 @@ from turnwise.jobs.experiments import Grid, publish_trial_tables, run_experiment
 from turnwise.jobs.preparation import PreparedDataset, prepare_holdout
 from turnwise.jobs.training import Training, train
 from turnwise.models import shards, speaker_model, training
-from turnwise.models.centroids import centroid_model, classify_leaving_conversation_out, mean_embeddings
-from turnwise.models.networks import FrameTransformer, LinearHead, softmax
+from turnwise.models.centroids import (
+    centroid_classes,
+    centroid_model,
+    classify_leaving_conversation_out,
+    mean_embeddings,
+)
+from turnwise.models.networks import softmax
+from turnwise.models.optimizer import loss_sums
 from turnwise.models.regression import fit_softmax
 from turnwise.models.scoring import CustomClassifier, score_embeddings
 from turnwise.models.speaker_model import SpeakerModel
 from turnwise.models.training import Recipe
 from turnwise.operators import clustering
+from turnwise.operators.frames import from_matrix
 from turnwise.operators.labels import label_dictionary
 from turnwise.operators.runs import graded_predictions
 from turnwise.operators.trials import finished_trials, trial_summary
@@ -55,27 +64,43 @@ def same_weights(a, b):
     return all(np.allclose(a.parameters[name], b.parameters[name], atol=1e-9) for name in a.parameters)
 
 
-@pytest.mark.parametrize("network", [LinearHead(12), FrameTransformer(frames=4, bands=3, hidden=5, layers=2)])
-def test_gradients_match_finite_differences(network):
-    random = np.random.default_rng(1)
-    parameters = {name: random.normal(0, 0.5, value.shape) for name, value in network.initial(3, random).items()}
-    inputs, classes = random.normal(size=(4, 12)), np.array([0, 1, 2, 1])
-    inputs[0, 6:] = 0
+def checkpoint_numbers(folder):
+    return sorted(json.loads(path.read_text())["epoch"] for path in folder.glob("checkpoint-*/state.json"))
 
-    def loss(name, place, step):
-        moved = {**parameters, name: parameters[name].copy()}
-        moved[name][place] += step
-        return -np.log(softmax(network.logits(moved, inputs))[range(4), classes]).mean()
 
-    for name, gradient in network.gradients(parameters, inputs, classes).items():
-        for place in np.ndindex(gradient.shape):
-            slope = (loss(name, place, 1e-6) - loss(name, place, -1e-6)) / 2e-6
-            assert gradient[place] == pytest.approx(slope, abs=1e-6)
+def test_gradients_match_finite_differences():
+    random = np.random.default_rng(1)
+    head, inputs, classes = random.normal(0, 0.5, (3, 13)), random.normal(size=(4, 12)), np.array([0, 1, 2, 1])
+
+    def loss(place, step):
+        moved = head.copy()
+        moved[place] += step
+        return -np.log(softmax(inputs @ moved[:, :-1].T + moved[:, -1])[range(4), classes]).sum()
+
+    (sums,) = loss_sums(head[None], inputs, classes)
+    assert sums[:, -1].sum() == pytest.approx(loss(0, 0))
+    for place in np.ndindex(head.shape):
+        assert sums[place] == pytest.approx((loss(place, 1e-6) - loss(place, -1e-6)) / 2e-6, abs=1e-6)
+
+
+def test_a_rare_speaker_is_learned_alike_in_one_and_in_a_hundred_partitions(spark, tmp_path, monkeypatch):
+    random = np.random.default_rng(2)
+    voices, classes = random.normal(0, 1.5, (12, 16)), np.append(random.integers(1, 12, 399_600), [0] * 400)
+    inputs = (voices[classes] + random.normal(size=(len(classes), 16))).astype(np.float32)
+    pq.write_table(pa.table({"label": classes.astype(str), "embedding": from_matrix(inputs)}), tmp_path / "rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows").selectExpr("*", "'' AS dataset", "'train' AS split")
+    unheard, recalls = voices[0] + random.normal(size=(2000, 16)), []
+    for n_partitions in (1, 100):
+        monkeypatch.setattr(shards, "VALUES_PER_TASK", (inputs.size // n_partitions,) * 2)
+        run = training.Run(Folder.at(spark, tmp_path / str(n_partitions)))
+        (progress,) = training.train_runs(shards.Shards.pack(rows, "label", 16), [run], Recipe(epochs=5))
+        recalls.append((progress.model.probabilities(unheard).argmax(1) == 0).mean())
+    assert min(recalls) > 0.9 and recalls[0] == pytest.approx(recalls[1], abs=0.001)
 
 
 def test_a_run_leaves_checkpoints_archives_and_a_model(spark, unbroken):
     folder, run = unbroken
-    assert sorted(path.name for path in folder.glob("checkpoint-*")) == ["checkpoint-3", "checkpoint-4", "checkpoint-5"]
+    assert checkpoint_numbers(folder) == [3, 4, 5]
     for measures in run.history:
         report = (folder / f"final_epoch_{measures['epoch']}/results.md").read_text()
         assert f"| Accuracy | {100 * measures['accuracy']:.2f} % |" in report
@@ -99,22 +124,32 @@ def test_a_resumed_run_ends_like_an_unbroken_one_on_another_cluster(dataset, unb
     train(dataset, tmp_path, replace(SHORT, stop_after=2))
     assert not (tmp_path / "model.json").exists()
     # Made-up leftovers of a crash.
-    write_file(tmp_path / "checkpoint-10/state.json", b'{"attempt": "')
-    write_file(tmp_path / "checkpoint-best/state.json", b"{}")
+    write_file(tmp_path / "checkpoint-c/state.json", b'{"epoch": 3, "attempt": "')
+    write_file(tmp_path / "checkpoint-c/optimizer.npz", b"PK")
     archived_at = (tmp_path / "final_epoch_2/results.md").stat().st_mtime_ns
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
     resumed = train(dataset, tmp_path, SHORT)
     assert [measures["sitting"] for measures in resumed.history] == [1, 1, 2, 2, 2]
     assert (tmp_path / "final_epoch_2/results.md").stat().st_mtime_ns == archived_at
-    assert same_weights(resumed.model, unbroken[1].model)
+    assert same_weights(resumed.model, unbroken[1].model) and checkpoint_numbers(tmp_path) == [3, 4, 5]
+
 
+def test_the_batch_size_bounds_what_a_task_holds_and_leaves_the_result_alone(dataset, unbroken, tmp_path):
+    small = train(dataset, tmp_path, Training(replace(SHORT.recipe, batch_size=7)))
+    assert same_weights(small.model, unbroken[1].model)
+    shard = {"classes": bytes(4 * 16), "inputs": bytes(4 * 32)}
+    assert [inputs.shape for inputs, _ in shards.unpack(shard, 7)] == [(7, 2), (7, 2), (2, 2)]
 
-def test_averaging_many_shards_learns_the_same_whether_or_not_spark_adds_them_up(dataset, tmp_path, monkeypatch):
-    monkeypatch.setattr(shards, "SHARD_ROWS", 16)
-    fetched = train(dataset, tmp_path / "a", Training(Recipe(epochs=3)))
-    monkeypatch.setattr(training, "FETCHED_VALUES", 0)
-    reduced = train(dataset, tmp_path / "b", Training(Recipe(epochs=3)))
-    assert same_weights(fetched.model, reduced.model) and fetched.history[-1]["accuracy"] > 0.9
+
+def test_relabeled_data_never_resumes_the_old_run(spark, dataset, tmp_path):
+    before = train(dataset, tmp_path / "model", Training(Recipe(epochs=2)))
+    rows = dataset.examples().drop("label_id").replace({"ada": "bo", "bo": "ada"}, subset="label")
+    swapped = PreparedDataset.at(spark, tmp_path / "splits").save(rows, "chunk_id", label_dictionary(rows))
+    after = train(swapped, tmp_path / "model", Training(Recipe(epochs=2)))
+    voice = 2 * np.eye(16)[:1]
+    assert [run.model.probabilities(voice).argmax() for run in (before, after)] == [0, 1]
+    with pytest.raises(ValueError, match="other weight_decay, base"):
+        train(swapped, tmp_path / "model", Training(Recipe(epochs=2, weight_decay=9), base=before.model))
 
 
 def test_a_fresh_start_never_resumes_the_earlier_run(spark, dataset, tmp_path):
@@ -175,10 +210,14 @@ def test_saved_centroids_pick_the_nearest_mean(spark, chunks, tmp_path):
     assert SpeakerModel.load(Folder.at(spark, tmp_path)).probabilities(points) == pytest.approx(softmax(-distances))
 
 
-def test_the_number_of_classes_is_checked(chunks, monkeypatch):
-    monkeypatch.setattr(speaker_model, "MAX_CLASSES", 2)
-    with pytest.raises(ValueError, match="at most 2"):
-        centroid_model(mean_embeddings(chunks))
+def test_the_number_of_classes_is_checked_but_a_table_of_centroids_has_no_limit(chunks, monkeypatch):
+    with monkeypatch.context() as limited:
+        limited.setattr(speaker_model, "MAX_CLASSES", 2)
+        with pytest.raises(ValueError, match="at most 2"):
+            centroid_model(mean_embeddings(chunks))
+        table = centroid_classes(mean_embeddings(chunks), "many")
+        assert table.count() == 3
+    assert SpeakerModel.from_table(table, "many").head == pytest.approx(centroid_model(mean_embeddings(chunks)).head)
 
 
 def test_one_conversation_has_no_held_out_centroids_and_one_speaker_needs_no_fit(chunks):
@@ -198,6 +237,12 @@ def test_voices_of_a_large_conversation_are_merged_across_shards(chunks, monkeyp
     assert len(clustered) == 600 and (clustered.cluster_no == clustered.chunk_id % 3).all()
 
 
+def test_a_hundred_distinct_voices_give_a_hundred_clusters(spark):
+    embedding = "transform(sequence(0, 99), i -> float(i = id % 100)) AS embedding"
+    clustered = fetch(clustering.cluster_voices(spark.range(700).selectExpr("1 talk", "id", embedding), "talk", "id"))
+    assert len(clustered) == 700 and (clustered.cluster_no == clustered.id % 100).all()
+
+
 def test_an_experiment_resumes_and_publishes_its_summary(chunks, tmp_path):
     grid = Grid({"small": 200, "all": None}, n_trials=2, recipe=Recipe(epochs=2))
     first = run_experiment(chunks, tmp_path, grid)

@@ -5,8 +5,8 @@ from functools import partial
 from importlib import import_module
 from typing import Any, NamedTuple
 
-from turnwise.cli.options import CORPUS, HOLDOUT, LIMITS, TRAINING, Arguments
-from turnwise.jobs import clipping, evaluation, expansion, experiments, labeling, preparation, training
+from turnwise.cli.options import CORPUS, DIARIZER, HOLDOUT, LIMITS, TRAINING, Arguments
+from turnwise.jobs import clipping, evaluation, expansion, experiments, labeling, preparation, publishing, training
 from turnwise.models.training import Recipe
 from turnwise.operators.trials import DATASET_SIZES
 from turnwise.settings import EXPERIMENT_SEED
@@ -44,17 +44,26 @@ def resample(args: Arguments) -> None:
     clipping.store_standardized(args.read_audio_files("*"), args.output, args.rate)
 
 
-@command(["recordings"], ["decode", "turns", "min-seconds"])
+@command(["recordings"], ["decode", "turns", "min-seconds", "in-table", *DIARIZER])
 def split_turns(args: Arguments) -> None:
     """Cut recordings into one WAV clip per turn, for labeling by hand. Without turns, diarize first."""
-    turns = args.read_log(args.turns, "diarized_turns")
+    recordings, turns, loose = args.read_recordings(), args.read_log(args.turns, "diarized_turns"), not args.in_table
     if turns is None:
-        clipping.diarize_and_split(args.read_recordings(), args.output, args.min_seconds)
+        clipping.diarize_and_split(recordings, args.output, args.min_seconds, loose, args.find_turns)
     else:
-        clipping.split_into_turn_clips(args.read_recordings(), turns, args.output, args.min_seconds)
+        clipping.split_into_turn_clips(recordings, turns, args.output, args.min_seconds, loose)
+    if loose:
+        print("The clips are in", clipping.TurnClips.at(args.spark, args.output).current_folder().uri)
 
 
-@command(["annotations", "recordings"], ["decode", "overwrite", *LIMITS])
+@command(["index"], ["where", "overwrite"])
+def export_clips(args: Arguments) -> None:
+    """Write turn clips that are kept in a table as WAV files, for labeling by hand."""
+    chosen = clipping.TurnClips.at(args.spark, args.index).index().where(args.where)
+    clipping.export_clips(chosen, args.output, args.overwrite)
+
+
+@command(["annotations", "recordings"], ["pairs", "decode", "overwrite", *LIMITS])
 def expand_annotations(args: Arguments) -> None:
     """Cut annotated recordings into labeled chunks."""
     recordings = args.read_recordings()
@@ -62,7 +71,7 @@ def expand_annotations(args: Arguments) -> None:
     expansion.expand_documents(saves, recordings, args.output, args.overwrite, args.limits())
 
 
-@command(["clips"], ["clip-root", "overwrite", *LIMITS])
+@command(["clips"], ["clip-root", "decode", "overwrite", *LIMITS])
 def expand_clips(args: Arguments) -> None:
     """Cut hand-sorted clips into labeled chunks."""
     expansion.expand_clips(args.read_clips(), args.output, args.overwrite, args.limits())
@@ -100,19 +109,28 @@ def prepare_corpus(args: Arguments) -> None:
     preparation.prepare_corpus(args.read_corpus(), args.output, args.corpus_split())
 
 
-@command(["dataset"], ["audio", *TRAINING])
+@command(["dataset"], ["audio", "decode", *TRAINING])
 def train(args: Arguments) -> None:
     """Train on a prepared dataset: on its embeddings, or on the sound that --audio points to."""
     dataset = preparation.PreparedDataset.at(args.spark, args.dataset)
     training.train(dataset, args.output, args.training(), args.read_audio(dataset.examples()))
 
 
-@command(["clips"], ["clip-root", *HOLDOUT, *TRAINING])
+@command(["clips"], ["clip-root", "decode", *HOLDOUT, *TRAINING])
 def train_clips(args: Arguments) -> None:
     """Go from clip folders to chunks, held-out splits and a validated model."""
     training.train_from_clips(args.read_clips(), args.output, args.training(), args.holdout())
 
 
+@command(["clips"], ["clip-root", "min-accuracy", *HOLDOUT, *TRAINING])
+def retrain(args: Arguments) -> None:
+    """Add clips in any WAV encoding to the model store in --output, train again, and publish a good enough model."""
+    arrived, how = args.read_clips(), args.training()
+    version = publishing.retrain_and_publish(arrived, args.output, args.min_accuracy, how, args.holdout())
+    outcome = "published" if version.published else "not published"
+    print(f"Version {version.number} has a valid accuracy of {version.accuracy} and is {outcome}")
+
+
 @command(["corpus"], [*CORPUS, *TRAINING])
 def train_corpus(args: Arguments) -> None:
     """Split a corpus and train on it."""
@@ -133,7 +151,7 @@ def evaluate_corpus(args: Arguments) -> None:
     measures.show()
 
 
-@command(["dataset", "model"], ["model-name", "split", "audio"])
+@command(["dataset", "model"], ["model-name", "split", "audio", "decode"])
 def evaluate(args: Arguments) -> None:
     """Evaluate a saved model on one split of a prepared dataset."""
     dataset = preparation.PreparedDataset.at(args.spark, args.dataset)
@@ -163,19 +181,20 @@ def label_scores(args: Arguments) -> None:
     labeling.label_from_scores(scores, args.output, args.mode, turns, recordings, args.limits(), args.threshold)
 
 
-@command(["recordings", "model"], ["encoder", "decode", "mode", "turns", "threshold", *LIMITS])
+@command(["recordings", "model"], ["encoder", "decode", "mode", "turns", "threshold", *LIMITS, *DIARIZER])
 def label_audio(args: Arguments) -> None:
     """Say who speaks when by applying a saved audio model. Without turns, mode diarize finds its own."""
     recordings, turns = args.read_recordings(), args.read_log(args.turns, "diarized_turns")
-    model = args.read_classifier()
-    labeling.label_from_audio(recordings, model, args.output, args.mode, turns, args.limits(), args.threshold)
+    model, limits = args.read_classifier(), args.limits()
+    labeling.label_from_audio(recordings, model, args.output, args.mode, turns, limits, args.threshold, args.find_turns)
 
 
-@command(["source", "recordings"], ["min-seconds", "every"])
+@command(["source", "recordings"], ["min-seconds", "in-table", "every"])
 def follow_turns(args: Arguments) -> None:
     """Cut clips as diarized turns arrive."""
     turns = stream_as(args.spark, args.source, "diarized_turns")
-    clips.follow_turns(turns, args.read_recordings, args.output, args.min_seconds, args.every).awaitTermination()
+    loose = not args.in_table
+    clips.follow_turns(turns, args.read_recordings, args.output, args.min_seconds, args.every, loose).awaitTermination()
 
 
 @command(["source"], ["clip-root", *LIMITS, "every"])

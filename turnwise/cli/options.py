@@ -1,19 +1,23 @@
 """The options that commands share, and how they become DataFrames and settings."""
 
 import argparse
+import logging
 from collections.abc import Iterable
 from functools import reduce
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
 from turnwise.jobs.clipping import MIN_CLIP_SECONDS
 from turnwise.jobs.expansion import Expansion
 from turnwise.jobs.preparation import CorpusSplit, Holdout
+from turnwise.jobs.publishing import MIN_ACCURACY, ModelStore
 from turnwise.jobs.training import Training
 from turnwise.models.pretrained import GRAPH_FILE, PretrainedNetwork
 from turnwise.models.scoring import Classifier
 from turnwise.models.speaker_model import SpeakerModel
 from turnwise.models.training import Recipe
+from turnwise.operators.diarization import SAME_SPECTRUM, SILENCE_DB, diarize, diarize_with
 from turnwise.operators.resampling import MODEL_RATE, to_readable
 from turnwise.operators.trials import DATASET_SIZES, N_TRIALS
 from turnwise.settings import CHUNK_LIMITS, CONFIDENCE, DEFAULT_SEED, EMBEDDING_WIDTH, SPLITS, ChunkLimits
@@ -22,27 +26,37 @@ from turnwise.sources.chunks import read_chunk_dataset
 from turnwise.sources.clips import CLIP_ROOT, clips_under
 from turnwise.sources.tables import read_as
 from turnwise.storage.folders import Folder
-from turnwise.storage.scratch import checkpoint
+from turnwise.storage.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 OPTIONS = {
     "recordings": {"help": "a .parquet table of recordings, or a folder of audio files"},
-    "decode": {"action": "store_true", "help": "first convert recordings that are no 8- or 16-bit WAV"},
+    "decode": {"action": "store_true", "help": "first convert audio files that are no 8- or 16-bit WAV"},
     "turns": {"help": "diarized turns: a .parquet, .orc, .json or .csv file or folder"},
     "scores": {"help": "turn scores (mode diarize) or window scores (mode naive), in the same formats"},
     "annotations": {"help": "a .parquet table of saves, or a folder of JSON files named like their recordings"},
+    "pairs": {"help": "a .csv file with the header annotation_file,audio_file that gives each document's recording"},
     "clips": {"nargs": "+", "help": "a .parquet table of clips, or conversation folders with a folder per speaker"},
     "clip-root": {"default": CLIP_ROOT, "help": "the folder above the conversations in a table of clips"},
     "chunks": {"nargs": "+", "help": ".parquet chunk datasets, or output folders of expand or embed commands"},
     "audio": {"nargs": "+", "help": "where the chunks' sound is: output folders of the expand commands, or of files"},
     "corpus": {"help": "a .parquet listing with embeddings, or the root folder of the audio files"},
     "dataset": {"help": "the output folder of a prepare command"},
-    "model": {"help": "the folder of a saved model or of an ONNX export, or a .parquet table of model classes"},
+    "model": {"help": "a saved model, a model store, an ONNX export, or a .parquet table of model classes"},
     "encoder": {"help": "the folder of an ONNX export that turns sound into embeddings"},
     "model-name": {"default": "meeting", "help": "which model to take from a table of model classes"},
     "source": {"help": "the folder in which the stream's Parquet files land"},
     "name": {"help": "a query of turnwise.plans, such as labeling.speaking_time"},
     "data": {"help": "the folder that holds the input tables"},
     "expansion": {"help": "the output folder of an expand command"},
+    "index": {"help": "the output folder of split-turns or follow-turns with --in-table"},
+    "where": {"default": "true", "help": "a SQL condition that chooses clips, such as 'recording_id = 7'"},
+    "in-table": {"action": "store_true", "help": "keep the clips in their index table instead of writing files"},
+    "diarizer": {"help": "module:function that sets up your own diarizer, once per task"},
+    "similarity": {"type": float, "default": SAME_SPECTRUM, "help": "how alike the built-in diarizer wants one voice"},
+    "silence-db": {"type": float, "default": SILENCE_DB, "help": "the level under which it hears a pause"},
+    "min-accuracy": {"type": float, "default": MIN_ACCURACY, "help": "the least valid accuracy of a published model"},
     "output": {"help": "the folder for the results"},
     "overwrite": {"action": "store_true", "help": "replace existing output instead of failing"},
     "every": {"help": "keep running with this trigger interval, such as '1 minute'"},
@@ -62,19 +76,22 @@ OPTIONS = {
     "cap": {"type": int, "help": "use only this many randomly drawn files"},
     "sizes": {"nargs": "+", "choices": DATASET_SIZES, "default": list(DATASET_SIZES), "help": "dataset sizes"},
     "trials": {"type": int, "default": N_TRIALS, "help": "models to train per size"},
-    "epochs": {"type": int, "default": Recipe.epochs, "help": "passes over the train split"},
-    "batch-size": {"type": int, "default": Recipe.batch_size, "help": "examples per step"},
-    "learning-rate": {"type": float, "help": "the first step size; by default the network's own"},
+    "epochs": {"type": int, "default": Recipe.epochs, "help": "how often to validate and checkpoint"},
+    "steps-per-epoch": {"type": int, "default": Recipe.steps_per_epoch, "help": "passes over the train split in each"},
+    "batch-size": {"type": int, "default": Recipe.batch_size, "help": "examples that a task works on at a time"},
+    "learning-rate": {"type": float, "default": Recipe.learning_rate, "help": "a factor for the step lengths"},
     "width": {"type": int, "default": EMBEDDING_WIDTH, "help": "values per embedding"},
     "base": {"help": "a saved model to start from instead of random weights"},
-    "transformer": {"action": "store_true", "help": "on audio, train a small transformer, not a linear head"},
+    "transformer": {"help": "a .parquet table with the matrices of an audio transformer to start from"},
     "afresh": {"action": "store_true", "help": "ignore existing checkpoints"},
 }
 
 LIMITS = ("min-chunk-ms", "max-chunk-ms")
 HOLDOUT = ("held-out", "draws", "split-seed", "equalize")
 CORPUS = ("min-conversations", "cap")
-TRAINING = ("seed", "epochs", "batch-size", "learning-rate", "width", "base", "model-name", "transformer", "afresh")
+DIARIZER = ("diarizer", "similarity", "silence-db")
+RECIPE = ("epochs", "steps-per-epoch", "batch-size", "learning-rate")
+TRAINING = ("seed", *RECIPE, "width", "base", "model-name", "transformer", "afresh")
 
 
 class Arguments(argparse.Namespace):
@@ -83,6 +100,7 @@ class Arguments(argparse.Namespace):
     # For the commands that do not offer these options.
     decode = False
     encoder = None
+    pairs = None
 
     def limits(self) -> ChunkLimits:
         return ChunkLimits(self.min_chunk_ms, self.max_chunk_ms)
@@ -94,9 +112,27 @@ class Arguments(argparse.Namespace):
         return CorpusSplit(self.min_conversations, self.cap, self.seed)
 
     def training(self) -> Training:
-        recipe = Recipe(self.epochs, self.learning_rate, self.batch_size)
+        recipe = Recipe(self.epochs, self.learning_rate, self.batch_size, steps_per_epoch=self.steps_per_epoch)
+        if self.base and self.transformer:
+            raise ValueError("Start from --base or from --transformer, not from both")
         base = self.base and self.read_model(self.base)
-        return Training(recipe, self.seed, base, self.transformer, self.width, resume=not self.afresh)
+        if self.transformer:
+            base = SpeakerModel.from_transformer(read_as(self.spark, self.transformer, "audio_model"))
+        return Training(recipe, self.seed, base, self.width, resume=not self.afresh)
+
+    def find_turns(self, recordings: DataFrame) -> DataFrame:
+        if self.diarizer:
+            return diarize_with(recordings, resolve_name(self.diarizer))
+        return diarize(recordings, silence_db=self.silence_db, similarity=self.similarity)
+
+    def decoded(self, audio: DataFrame) -> DataFrame:
+        """With --decode, the files converted once for all later steps."""
+        if not self.decode:
+            return audio
+        converted = materialize(to_readable(audio), "decoded")
+        if n_files := converted.where("problem = 'decoder_missing'").count():
+            log.warning("%d files are left out because the executors lack the soundfile package", n_files)
+        return converted
 
     def read_log(self, path: str | None, name: str) -> DataFrame | None:
         if path is None:
@@ -112,18 +148,20 @@ class Arguments(argparse.Namespace):
     def read_recordings(self) -> DataFrame | None:
         if self.recordings is None:
             return None
-        return checkpoint(to_readable(self.read_audio_files("*"))) if self.decode else self.read_audio_files("*.wav")
+        return self.decoded(self.read_audio_files("*" if self.decode or self.pairs else "*.wav"))
 
     def read_annotations(self, recordings: DataFrame) -> DataFrame:
         if _is_table(self.annotations):
             return read_as(self.spark, self.annotations, "annotation_files")
-        return files.read_annotation_files(self.spark, self.annotations, recordings)
+        audio_root = None if _is_table(self.recordings) else self.recordings
+        pairs = self.pairs and files.read_pairs(self.spark, self.pairs, self.annotations, audio_root)
+        return files.read_annotation_files(self.spark, self.annotations, recordings, pairs)
 
     def read_clips(self) -> DataFrame:
         if all(map(_is_table, self.clips)):
             tables = (read_as(self.spark, path, "labeled_clips") for path in self.clips)
-            return clips_under(_unite(tables), self.clip_root)
-        return files.read_clip_folders(self.spark, self.clips)
+            return self.decoded(clips_under(_unite(tables), self.clip_root))
+        return self.decoded(files.read_clip_folders(self.spark, self.clips))
 
     def read_chunks(self) -> DataFrame:
         return _unite(
@@ -135,10 +173,11 @@ class Arguments(argparse.Namespace):
         if self.audio is None:
             return None
         stores = {path: Expansion.at(self.spark, path) for path in self.audio}
-        return _unite(
+        parts = (
             store.audio() if store.table("audio").exists() else files.read_chunk_audio(chunks, path)
             for path, store in stores.items()
         )
+        return self.decoded(_unite(parts))
 
     def read_corpus(self) -> DataFrame:
         if _is_table(self.corpus):
@@ -158,7 +197,8 @@ class Arguments(argparse.Namespace):
     def read_model(self, path: str) -> SpeakerModel:
         if _is_table(path):
             return SpeakerModel.from_table(read_as(self.spark, path, "model_classes"), self.model_name)
-        return SpeakerModel.load(Folder.at(self.spark, path))
+        store = ModelStore.at(self.spark, path)
+        return store.serving_model() if store.table("chunks").exists() else SpeakerModel.load(store.folder)
 
 
 def _is_table(path: str) -> bool:

@@ -5,7 +5,7 @@ CLIP_PATH = "%s/%s/%d-%d.wav"
 CHUNK_NAME = "%s-monologue_%d-%s-chunk_%d.wav"
 TRIAL_NAME = "trained-example-%s-equalized-%s-iter-%d"
 
-# A training run's folder holds checkpoints and archived epochs under these prefixes and a number.
+# Logged training runs hold checkpoints and archived epochs under these prefixes and a number.
 CHECKPOINT_PREFIX = "checkpoint-"
 ARCHIVE_PREFIX = "final_epoch_"
 

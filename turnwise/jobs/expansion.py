@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from turnwise.operators.audio import as_wav, cut_chunks, formats_by_file, window_audio
-from turnwise.operators.datasets import annotation_chunks, chunk_changes, document_status, name_clip_chunks
+from turnwise.functions.names import chunk_name
+from turnwise.operators.audio import as_wav, chunk_cuts, cut_spans, ids_by_file, window_audio
+from turnwise.operators.datasets import DURATION, chunk_changes, document_status, name_clip_chunks
 from turnwise.operators.frames import summarize
 from turnwise.operators.segments import chunk_spans
-from turnwise.operators.skew import Lookup
 from turnwise.session import side_by_side
 from turnwise.settings import CHUNK_LIMITS, ChunkLimits
 from turnwise.sources.annotations import latest_documents, usable_monologues
@@ -58,26 +58,35 @@ def expand_documents(
     overwrite: bool = False,
     limits: ChunkLimits = CHUNK_LIMITS,
 ) -> Expansion:
-    """Cut the monologues of each annotation file's latest save into labeled chunks."""
-    out = Expansion.at(saves.sparkSession, output).claim(overwrite)
-
-    def read_documents() -> tuple[DataFrame, Lookup]:
-        latest = checkpoint(latest_documents(saves))
-        return latest, Lookup.of(latest.selectExpr("audio_file AS path").distinct(), "path")
-
-    (latest, annotated), formats = side_by_side(out.spark, read_documents, lambda: formats_by_file(recordings))
-    documents = formats.attach(latest, "annotation_file", "left")
+    """Cut the monologues of each annotation file's latest save into labeled chunks.
 
-    def store_chunks() -> None:
-        cuts = as_wav(cut_chunks(annotation_chunks(documents, limits), annotated.narrow(recordings), limits))
-        chunks = cuts.selectExpr(
-            "*", "annotation_file AS source", "concat(annotation_file, '#', monologue_no, '-', chunk_no) AS chunk_id"
-        )
-        audio = out.table("audio").replace(chunks.selectExpr(*_LISTED, "content"))
-        out.table("dataset").replace(audio.drop("content"))
-
-    problems = document_status(documents).where("status <> 'ok'")
-    side_by_side(out.spark, store_chunks, lambda: out.table("problems").replace(problems))
+    The monologues travel to the audio, which is read once and not shuffled.
+    """
+    out = Expansion.at(saves.sparkSession, output).claim(overwrite)
+    latest, paths = side_by_side(
+        out.spark,
+        lambda: checkpoint(latest_documents(saves)),
+        lambda: ids_by_file(recordings),
+    )
+    documents = paths.attach(latest, "annotation_file", "left")
+    monologues = usable_monologues(documents.where("recording_id IS NOT NULL")).select(
+        "recording_id", "annotation_file", "conversation_id", "monologue_no", "label", "start_ms", "end_ms"
+    )
+    chunks = as_wav(chunk_cuts(cut_spans(monologues, recordings), limits)).selectExpr(
+        "* EXCEPT (chunk_no)",
+        "int(chunk_no) AS chunk_no",
+        "annotation_file AS source",
+        "concat(annotation_file, '#', monologue_no, '-', chunk_no) AS chunk_id",
+        f"{chunk_name('path', 'label')} AS audio",
+        DURATION,
+    )
+    # As with clips, rows without a chunk_id tell which recordings could not be read.
+    audio = out.table("audio").replace(chunks.select(*_LISTED, "recording_id", "length_ms", "content"))
+    unreadable = audio.where("length_ms IS NULL").selectExpr("recording_id", "true AS unreadable").distinct()
+    problem = "CASE WHEN recording_id IS NULL THEN 'audio_missing' WHEN unreadable THEN 'audio_unreadable' END"
+    statuses = document_status(documents.join(unreadable, "recording_id", "left"), problem)
+    dataset = audio.where("chunk_id IS NOT NULL").select(*_LISTED)
+    out.replace_all(dataset=dataset, problems=statuses.where("status <> 'ok'"))
     return out
 
 

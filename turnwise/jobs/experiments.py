@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from turnwise.functions.literals import text
 from turnwise.functions.names import TRIAL_NAME
 from turnwise.jobs.preparation import Holdout
-from turnwise.models.networks import LinearHead
 from turnwise.models.shards import Shards
 from turnwise.models.training import Recipe, Run, train_runs
 from turnwise.operators.audio import readable_audio
@@ -18,7 +17,7 @@ from turnwise.operators.frames import small_frame, summarize
 from turnwise.operators.sampling import shuffle
 from turnwise.operators.splits import audio_per_speaker
 from turnwise.operators.trials import DATASET_SIZES, N_TRIALS, format_summary, markdown_lines, trial_summary
-from turnwise.operators.waveforms import Filterbank, common_bandwidth, with_features
+from turnwise.operators.waveforms import Filterbank, with_features
 from turnwise.session import side_by_side
 from turnwise.settings import EMBEDDING_WIDTH, EXPERIMENT_SEED, SPLITS
 from turnwise.sources.chunks import embedded
@@ -64,13 +63,12 @@ def run_experiment(
     """
     out, filterbank = Output.at(chunks.sparkSession, output), None
     if audio is not None:
-        heard = readable_audio(audio)
-        filterbank = Filterbank(common_bandwidth(heard))
+        heard, filterbank = readable_audio(audio.select("chunk_id", "content")), Filterbank()
         chunks = checkpoint(chunks.drop("embedding").join(with_features(heard, filterbank).hint("merge"), "chunk_id"))
         grid = replace(grid, width=filterbank.width)
 
     usable = embedded(chunks, "conversation_id", "label", width=grid.width)
-    samples = side_by_side(out.spark, *(partial(_split_sample, usable, name, grid) for name in grid.sizes))
+    samples = _split_samples(usable.select("chunk_id", "conversation_id", "label", "embedding"), grid)
     examples = out.table("splits").replace(reduce(DataFrame.union, samples), ["split"])
     trials = _train_trials(examples, grid, filterbank, out)
     summary = trial_summary(trials, _SETTING)
@@ -90,13 +88,21 @@ def publish_trial_tables(summary: DataFrame, output: Location) -> DataFrame:
     return formatted
 
 
-def _split_sample(chunks: DataFrame, name: str, grid: Grid) -> DataFrame:
-    columns = ["chunk_id", "conversation_id", "label", "embedding"]
-    rows = chunks.select(*columns)
-    if grid.sizes[name] is not None:
-        rows = checkpoint(shuffle(rows, "chunk_id", grid.seed, grid.sizes[name]))
-    kept = Holdout(seed=grid.seed, equalize=grid.equalize).assign(rows).where("kept")
-    return kept.selectExpr(f"{text(name)} AS dataset_size", *columns, "split")
+def _split_samples(chunks: DataFrame, grid: Grid) -> list[DataFrame]:
+    """The split rows of each size. The largest sample is drawn once, and the smaller ones are its start."""
+    sampled = {name: size for name, size in grid.sizes.items() if size is not None}
+
+    def split(name: str, rows: DataFrame) -> DataFrame:
+        kept = Holdout(seed=grid.seed, equalize=grid.equalize).assign(rows).where("kept")
+        return kept.selectExpr(f"{text(name)} AS dataset_size", *chunks.columns, "split")
+
+    def split_sampled() -> DataFrame:
+        drawn = checkpoint(shuffle(chunks, "chunk_id", grid.seed, max(sampled.values())))
+        parts = (partial(split, name, drawn.where(f"draw_no < {size}")) for name, size in sampled.items())
+        return reduce(DataFrame.union, side_by_side(chunks.sparkSession, *parts))
+
+    wholes = [partial(split, name, chunks) for name in grid.sizes if name not in sampled]
+    return side_by_side(chunks.sparkSession, *wholes, *([split_sampled] if sampled else []))
 
 
 def _train_trials(examples: DataFrame, grid: Grid, filterbank: Filterbank | None, out: Output) -> DataFrame:
@@ -105,7 +111,7 @@ def _train_trials(examples: DataFrame, grid: Grid, filterbank: Filterbank | None
     runs, records = [], []
     for size, iteration in product(grid.sizes, range(grid.n_trials)):
         name = TRIAL_NAME % (size, str(grid.equalize).lower(), iteration)
-        runs.append(Run(out.folder / name, LinearHead(grid.width), size, grid.seed + iteration, filterbank))
+        runs.append(Run(out.folder / name, size, grid.seed + iteration, filterbank))
         cell = {"dataset_size": size, "equalized_data": grid.equalize, "iteration": iteration, "model_name": name}
         records.append({**cell, "n_train": shards.sizes[size, "train"], "n_valid": shards.sizes[size, "valid"]})
     for record, result in zip(records, train_runs(shards, runs, grid.recipe)):

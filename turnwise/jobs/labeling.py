@@ -10,13 +10,19 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from turnwise.functions.literals import texts
 from turnwise.models.scoring import Classifier, score_audio
-from turnwise.operators.audio import PCM_COLUMNS, cut_chunks, dealt_windows, recording_formats, unusable_recordings
-from turnwise.operators.diarization import diarize
+from turnwise.operators.audio import (
+    PCM_COLUMNS,
+    chunk_cuts,
+    cut_spans,
+    deal_out,
+    dealt_windows,
+    recording_formats,
+    unusable_recordings,
+)
+from turnwise.operators.diarization import FindTurns, diarize
 from turnwise.operators.segments import chunk_spans, invalid_turns, merge_touching, valid_turns
-from turnwise.operators.skew import Lookup
-from turnwise.operators.voting import confident, turn_segments, vote_turns, window_segments
+from turnwise.operators.voting import confident, turn_segments, vote_vectors, window_segments
 from turnwise.session import side_by_side
 from turnwise.settings import CHUNK_LIMITS, CONFIDENCE, ChunkLimits
 from turnwise.storage.folders import Location
@@ -55,11 +61,12 @@ def label_from_audio(
     turns: DataFrame | None = None,
     limits: ChunkLimits = CHUNK_LIMITS,
     threshold: float = CONFIDENCE,
+    find_turns: FindTurns = diarize,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply a classifier along recordings. Returns the segments, and the turns or windows with scores.
 
-    Without ``turns``, mode ``diarize`` finds its own. The table ``paths`` tells each recording_id's file,
-    and ``problems`` lists the unusable ones.
+    Without ``turns``, mode ``diarize`` calls ``find_turns``. The table ``paths`` tells each recording_id's
+    file, and ``problems`` lists the unusable ones.
     """
     out = Output.at(recordings.sparkSession, output)
     paths = recordings.select("recording_id", "path")
@@ -72,11 +79,11 @@ def label_from_audio(
     if mode != "diarize":
         raise ValueError(f"The mode must be 'diarize' or 'naive', got {mode!r}")
     if turns is None:
-        turns = out.table("turns").replace(diarize(recordings))
-    formats = recording_formats(recordings)
-    votes = checkpoint(_score_turns(turns, recordings, formats, classifier, limits, threshold))
-    reports = {"problems": unusable_recordings(formats, turns), "invalid_turns": invalid_turns(turns)}
-    return _store(merge_touching(votes, "turn_id"), formats.table, out, paths=paths, **reports), votes
+        turns = out.table("turns").replace(find_turns(recordings))
+    scored = checkpoint(_score_turns(turns, recordings, classifier, limits, threshold))
+    votes, unreadable = scored.where("turn_id IS NOT NULL"), scored.where("turn_id IS NULL")
+    reports = {"problems": unusable_recordings(recordings, unreadable, turns), "invalid_turns": invalid_turns(turns)}
+    return _store(merge_touching(votes, "turn_id"), recordings, out, paths=paths, **reports), votes
 
 
 def with_segment_start(windows: DataFrame, segments: DataFrame, limits: ChunkLimits = CHUNK_LIMITS) -> DataFrame:
@@ -94,24 +101,16 @@ def _score_windows(recordings: DataFrame, classifier: Classifier, limits: ChunkL
 
 
 def _score_turns(
-    turns: DataFrame,
-    recordings: DataFrame,
-    formats: Lookup,
-    classifier: Classifier,
-    limits: ChunkLimits,
-    threshold: float,
+    turns: DataFrame, recordings: DataFrame, classifier: Classifier, limits: ChunkLimits, threshold: float
 ) -> DataFrame:
-    heard = formats.attach(valid_turns(turns), "turn_id", log=turns).where("length_ms IS NOT NULL")
-    audible = heard.selectExpr("* EXCEPT (end_ms)", "end_ms AS logged_end_ms", "least(end_ms, length_ms) AS end_ms")
-    cuts = cut_chunks(chunk_spans(audible, limits), recordings, limits).select("turn_id", "chunk_no", *PCM_COLUMNS)
-    scores = (
-        score_audio(cuts, classifier, all_scores=True)
-        .selectExpr("turn_id", "chunk_no", "posexplode(pred_scores) AS (class_no, score)")
-        .selectExpr("*", f"{texts(classifier.labels)}[class_no] AS label")
-    )
-    spans = audible.select("turn_id", "recording_id", "start_ms", "end_ms", "logged_end_ms")
-    votes = vote_turns(spans, scores, limits, threshold, classifier.labels)
-    return votes.drop("end_ms").withColumnRenamed("logged_end_ms", "end_ms")
+    """The vote of each turn, heard as far as its recording goes, and a row without a turn per unreadable one."""
+    cuts = cut_spans(valid_turns(turns).drop("speaker"), recordings)
+    bounded = cuts.selectExpr("*", "start_ms AS turn_start_ms", "end_ms AS turn_end_ms")
+    turn = ["turn_id", "recording_id", "turn_start_ms", "turn_end_ms"]
+    chunks = chunk_cuts(bounded, limits, "least(end_ms, length_ms)").select(*turn, "chunk_no", *PCM_COLUMNS)
+    scored = score_audio(deal_out(chunks, recordings, "turn_id", "chunk_no"), classifier, all_scores=True)
+    votes = vote_vectors(scored, turn, classifier.labels, threshold)
+    return votes.withColumnsRenamed({"turn_start_ms": "start_ms", "turn_end_ms": "end_ms"})
 
 
 def _store(segments: DataFrame, scope: DataFrame, out: Output, **reports: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from turnwise.functions.literals import text
 from turnwise.functions.numbers import COMPARED_DECIMALS
 from turnwise.models.networks import softmax
 from turnwise.models.speaker_model import SpeakerModel, collect_classes
 from turnwise.operators.frames import map_columns, summarize, to_matrix
+from turnwise.operators.labels import label_dictionary
 from turnwise.operators.skew import pack_groups, shard_count
 from turnwise.session import side_by_side
 from turnwise.settings import EMBEDDING_WIDTH
@@ -31,6 +33,17 @@ def centroid_model(centroids: DataFrame) -> SpeakerModel:
     return SpeakerModel.linear([row.label for row in rows], 2 * points, -(points**2).sum(1))
 
 
+def centroid_classes(centroids: DataFrame, name: str) -> DataFrame:
+    """The same model as a table for ``SpeakerModel.from_table``. It can be made for any number of speakers."""
+    return centroids.join(label_dictionary(centroids).table, "label").selectExpr(
+        f"{text(name)} AS model_name",
+        "label_id AS class_no",
+        "label",
+        "transform(centroid, value -> float(2 * value)) AS weights",
+        "float(-aggregate(centroid, 0D, (total, value) -> total + value * value)) AS bias",
+    )
+
+
 def classify_leaving_conversation_out(chunks: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
     """Give every chunk the nearest centroid made from other conversations only: pred_label and score.
 

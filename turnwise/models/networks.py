@@ -1,12 +1,23 @@
-"""The functions that training tasks differentiate. Each ends in ``weights`` and ``bias``, a row per class."""
+"""A saved audio transformer as a frozen voice encoder. Only the head on top of it is ever trained."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
 
 import numpy as np
+from pyspark.sql import DataFrame
+
+from turnwise.operators.waveforms import Waveform, frames_by_rate
 
 Parameters = dict[str, np.ndarray]
 
+# The model goes to every task, so it may have this many weights.
+MAX_WEIGHTS = 10_000_000
+
+# It hears five steps a second, each as the strength of the multiples of this frequency.
+_STEPS_PER_SECOND, _LOWEST_HZ = 5, 5
+
 
 def softmax(logits: np.ndarray) -> np.ndarray:
     powers = np.exp(logits - logits.max(-1, keepdims=True))
@@ -14,99 +25,49 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class LinearHead:
-    """Softmax regression on an embedding of ``width`` values."""
-
-    LEARNING_RATE: ClassVar[float] = 0.05
-
-    width: int
-
-    def initial(self, n_classes: int, random: np.random.Generator) -> Parameters:
-        return {"weights": random.normal(0, 0.01, (n_classes, self.width)), "bias": np.zeros(n_classes)}
-
-    def logits(self, p: Parameters, inputs: np.ndarray) -> np.ndarray:
-        return inputs @ p["weights"].T + p["bias"]
-
-    def gradients(self, p: Parameters, inputs: np.ndarray, classes: np.ndarray) -> Parameters:
-        """Of the mean log loss over a batch."""
-        error = _logit_error(self.logits(p, inputs), classes)
-        return {"weights": error.T @ inputs, "bias": error.sum(0)}
-
-
-@dataclass(frozen=True)
-class FrameTransformer:
-    """A small transformer encoder (Vaswani et al. 2017) over a clip's sequence of spectra.
+class AudioTransformer:
+    """One pre-norm encoder layer (Vaswani et al. 2017), whose mean state describes a clip.
 
-    Inputs are ``frames`` spectra of ``bands`` values; frames of zeros are padding and are masked out.
+    A clip with more steps than the model has positions is heard in several windows.
     """
 
-    LEARNING_RATE: ClassVar[float] = 0.005
+    tensors: Parameters
 
-    frames: int
-    bands: int
-    hidden: int = 32
-    layers: int = 1
+    @staticmethod
+    def from_table(matrices: DataFrame) -> AudioTransformer:
+        """From rows of tensor, n_rows, n_columns and weights."""
+        if not 0 < (matrices.selectExpr("sum(size(weights))").first()[0] or 0) <= MAX_WEIGHTS:
+            raise ValueError(f"An audio model must have from 1 to {MAX_WEIGHTS} weights")
+        rows = sorted(matrices.select("tensor", "weights", "n_rows", "n_columns").collect())
+        return AudioTransformer({name: np.reshape(weights, shape) for name, weights, *shape in rows})
 
     @property
     def width(self) -> int:
-        return self.frames * self.bands
-
-    def initial(self, n_classes: int, random: np.random.Generator) -> Parameters:
-        p = LinearHead(self.hidden).initial(n_classes, random)
-        p["embed"] = random.normal(0, self.bands**-0.5, (self.bands, self.hidden))
-        p["position"] = random.normal(0, 0.02, (self.frames, self.hidden))
-        for name in ("query", "key", "value", "expand", "reduce"):
-            p[name] = random.normal(0, 0.5 * self.hidden**-0.5, (self.layers, self.hidden, self.hidden))
-        return p
-
-    def logits(self, p: Parameters, inputs: np.ndarray) -> np.ndarray:
-        return self._encode(p, inputs)[0] @ p["weights"].T + p["bias"]
-
-    def gradients(self, p: Parameters, inputs: np.ndarray, classes: np.ndarray) -> Parameters:
-        """Of the mean log loss over a batch."""
-        pooled, share, trace = self._encode(p, inputs)
-        error = _logit_error(pooled @ p["weights"].T + p["bias"], classes)
-        grad = {name: np.empty_like(value) for name, value in p.items()}
-        grad["weights"], grad["bias"] = error.T @ pooled, error.sum(0)
-        back = share * (error @ p["weights"])[:, None]
-        for layer, (state, query, key, value, attention, mixed, active) in reversed(list(enumerate(trace))):
-            back_active = (back @ p["reduce"][layer].T) * (active > 0)
-            grad["reduce"][layer], grad["expand"][layer] = _outer(active, back), _outer(mixed, back_active)
-            back = back + back_active @ p["expand"][layer].T
-            pull = back @ value.mT
-            back_scores = attention * (pull - (pull * attention).sum(2, keepdims=True)) * self.hidden**-0.5
-            inner = {"query": back_scores @ key, "key": back_scores.mT @ query, "value": attention.mT @ back}
-            for name, back_inner in inner.items():
-                grad[name][layer] = _outer(state, back_inner)
-                back = back + back_inner @ p[name][layer].T
-        grad["embed"], grad["position"] = _outer(inputs.reshape(-1, self.bands), back), back.sum(0)
-        return grad
-
-    def _encode(self, p: Parameters, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
-        spectra = inputs.reshape(-1, self.frames, self.bands)
-        real = spectra.any(2, keepdims=True)
-        state, trace = spectra @ p["embed"] + p["position"], []
-        for layer in range(self.layers):
-            query, key, value = (state @ p[name][layer] for name in ("query", "key", "value"))
-            attention = softmax(np.where(real.mT, query @ key.mT * self.hidden**-0.5, -1e9))
-            mixed = state + attention @ value
-            active = np.maximum(mixed @ p["expand"][layer], 0)
-            trace.append((state, query, key, value, attention, mixed, active))
-            state = mixed + active @ p["reduce"][layer]
-        share = real / np.maximum(real.sum(1, keepdims=True), 1)
-        return (share * state).sum(1), share, trace
-
-
-Network = LinearHead | FrameTransformer
-
-NETWORKS = {"LinearHead": LinearHead, "FrameTransformer": FrameTransformer}
-
-
-def _logit_error(logits: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    error = softmax(logits)
-    error[np.arange(len(classes)), classes] -= 1
-    return error / len(classes)
-
-
-def _outer(inputs: np.ndarray, back: np.ndarray) -> np.ndarray:
-    return inputs.reshape(-1, inputs.shape[-1]).T @ back.reshape(-1, back.shape[-1])
+        return self.tensors["input"].shape[1]
+
+    def __call__(self, waveforms: Sequence[Waveform]) -> np.ndarray:
+        pooled, n_positions = np.zeros((len(waveforms), self.width)), len(self.tensors["position"])
+        hertz = _LOWEST_HZ * np.arange(1, len(self.tensors["input"]) + 1)
+        for rate, clip, steps in frames_by_rate(waveforms, lambda rate: -(-rate // _STEPS_PER_SECOND)):
+            waves = np.exp(-2j * np.pi * np.outer(np.arange(steps.shape[1]), hertz) / rate)
+            spectra = np.log1p(100 * np.abs(steps @ waves) / steps.shape[1])
+            position = (np.arange(len(clip)) - np.searchsorted(clip, clip)) % n_positions
+            states = self._states(spectra, np.cumsum(position == 0) - 1, position)
+            np.add.at(pooled, clip, states / np.bincount(clip)[clip, None])
+        return pooled.astype(np.float32)
+
+    def _states(self, spectra: np.ndarray, window: np.ndarray, position: np.ndarray) -> np.ndarray:
+        t = self.tensors
+        state = np.zeros((window[-1] + 1, *t["position"].shape))
+        hidden = np.full(state.shape[:2], -np.inf)
+        state[window, position] = spectra @ t["input"] + t["input_bias"] + t["position"][position]
+        hidden[window, position] = 0
+        query, key, value = (_normalized(state) @ t[name] for name in ("query", "key", "value"))
+        state += softmax(query @ key.mT / self.width**0.5 + hidden[:, None]) @ value @ t["output"]
+        state = state[window, position]
+        state += np.maximum(_normalized(state) @ t["up"] + t["up_bias"], 0) @ t["down"] + t["down_bias"]
+        return _normalized(state)
+
+
+def _normalized(state: np.ndarray) -> np.ndarray:
+    return (state - state.mean(-1, keepdims=True)) / np.sqrt(state.var(-1, keepdims=True) + 1e-5)

@@ -49,7 +49,7 @@ def score_embeddings(rows: DataFrame, classifier: Classifier, all_scores: bool =
 
 def score_audio(cuts: DataFrame, classifier: Classifier, all_scores: bool = False) -> DataFrame:
     """Like ``score_embeddings`` for cut audio; the classifier sees nothing but the sound."""
-    if isinstance(classifier, SpeakerModel) and classifier.filterbank is None:
+    if isinstance(classifier, SpeakerModel) and classifier.encoder is None:
         raise ValueError("This model was trained on embeddings and cannot score audio")
     return _score(cuts, classifier, PCM_COLUMNS, to_waveforms, all_scores)
 

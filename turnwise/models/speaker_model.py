@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from turnwise.functions.literals import text
-from turnwise.models.networks import NETWORKS, LinearHead, Network, Parameters, softmax
+from turnwise.models.networks import AudioTransformer, Parameters, softmax
 from turnwise.operators.frames import rows_that_fit
 from turnwise.operators.waveforms import Filterbank
 from turnwise.storage.folders import Folder
@@ -19,23 +20,25 @@ from turnwise.storage.folders import Folder
 # A model is sent to every task, so its size is bounded. It depends on the speakers, not on their audio.
 MAX_CLASSES = 50_000
 
+# Turns waveforms into embeddings.
+Encoder = Filterbank | AudioTransformer
+
 
 @dataclass(frozen=True)
 class SpeakerModel:
-    """Class ``i`` is the speaker ``labels[i]``. With a ``filterbank`` it takes audio, else embeddings."""
+    """A softmax head whose class ``i`` is the speaker ``labels[i]``. With an ``encoder`` it takes audio too."""
 
     labels: tuple[str, ...]
-    network: Network
     parameters: Parameters
-    filterbank: Filterbank | None = None
+    encoder: Encoder | None = None
 
     @staticmethod
-    def linear(labels: Sequence[str], weights: Any, bias: Any) -> SpeakerModel:
+    def linear(labels: Sequence[str], weights: Any, bias: Any, encoder: Encoder | None = None) -> SpeakerModel:
         """The model whose logits are weights dot embedding plus bias."""
         if not labels:
             raise ValueError("A model needs at least one class")
         parameters = {"weights": np.array(weights, np.float64), "bias": np.array(bias, np.float64)}
-        return SpeakerModel(tuple(labels), LinearHead(parameters["weights"].shape[1]), parameters)
+        return SpeakerModel(tuple(labels), parameters, encoder)
 
     @staticmethod
     def from_table(classes: DataFrame, name: str) -> SpeakerModel:
@@ -47,45 +50,56 @@ class SpeakerModel:
         _, labels, weights, bias = zip(*rows)
         return SpeakerModel.linear(labels, weights, bias)
 
+    @staticmethod
+    def from_transformer(matrices: DataFrame) -> SpeakerModel:
+        """A saved audio transformer with its own head, whose classes have numbers for names."""
+        encoder = AudioTransformer.from_table(matrices)
+        weights, (bias,) = encoder.tensors["head"].T, encoder.tensors["head_bias"]
+        return SpeakerModel.linear([f"class {number}" for number in range(len(bias))], weights, bias, encoder)
+
     @staticmethod
     def load(folder: Folder) -> SpeakerModel:
         config = folder.read_json("model.json")
         if config is None:
             raise FileNotFoundError(f"No model at {folder.uri}")
-        network = NETWORKS[config["kind"]](**config["network"])
-        filterbank = Filterbank(**config["filterbank"]) if config["filterbank"] else None
-        parameters = dict(np.load(io.BytesIO(folder.read_bytes("parameters.npz"))))
-        return SpeakerModel(tuple(config["labels"]), network, parameters, filterbank)
+        encoder = config["filterbank"] and Filterbank(**config["filterbank"])
+        if config["transformer"]:
+            encoder = AudioTransformer(read_arrays(folder, "transformer.npz"))
+        return SpeakerModel(tuple(config["labels"]), read_arrays(folder, "parameters.npz"), encoder)
 
     def save(self, folder: Folder) -> None:
-        """Write parameters.npz, then model.json with the architecture and the label dictionary."""
-        packed = io.BytesIO()
-        np.savez(packed, **self.parameters)
-        folder.create().write_bytes("parameters.npz", packed.getvalue())
+        """Write the weights, then model.json with the kind of encoder and the label dictionary."""
         config = {
-            "kind": type(self.network).__name__,
-            "network": asdict(self.network),
-            "filterbank": self.filterbank and asdict(self.filterbank),
+            "filterbank": asdict(self.encoder) if isinstance(self.encoder, Filterbank) else None,
+            "transformer": isinstance(self.encoder, AudioTransformer),
             "labels": self.labels,
             "label_ids": {label: number for number, label in enumerate(self.labels)},
         }
+        write_arrays(folder, "parameters.npz", self.parameters)
+        if config["transformer"]:
+            write_arrays(folder, "transformer.npz", self.encoder.tensors)
         folder.write_json("model.json", config)
 
-    def for_labels(self, labels: Sequence[str], random: np.random.Generator) -> SpeakerModel:
+    def for_labels(self, labels: Sequence[str], fresh_weights: np.ndarray) -> SpeakerModel:
         """A starting point for tuning: known speakers keep their class weights, new ones get fresh ones."""
-        parameters = self.network.initial(len(labels), random)
-        known = {label: number for number, label in enumerate(self.labels)}
-        shared = [number for number, label in enumerate(labels) if label in known]
-        for name, value in self.parameters.items():
-            if name in ("weights", "bias"):
-                parameters[name][shared] = value[[known[labels[number]] for number in shared]]
-            else:
-                parameters[name] = value
-        return replace(self, labels=tuple(labels), parameters=parameters)
+        known = dict(zip(self.labels, self.head))
+        head = np.array([known.get(label, np.append(fresh, 0)) for label, fresh in zip(labels, fresh_weights)])
+        return SpeakerModel.linear(labels, head[:, :-1], head[:, -1], self.encoder)
+
+    def with_head(self, head: np.ndarray) -> SpeakerModel:
+        return SpeakerModel.linear(self.labels, head[:, :-1], head[:, -1], self.encoder)
+
+    def fingerprint(self) -> str:
+        return hashlib.sha256(repr(self.labels).encode() + self.head.tobytes()).hexdigest()
+
+    @property
+    def head(self) -> np.ndarray:
+        """A row per class: its weights, then its bias."""
+        return np.column_stack([self.parameters["weights"], self.parameters["bias"]])
 
     @property
     def width(self) -> int:
-        return self.network.width
+        return self.parameters["weights"].shape[1]
 
     @property
     def batch_size(self) -> int:
@@ -93,13 +107,23 @@ class SpeakerModel:
 
     def probabilities(self, inputs: Any) -> np.ndarray:
         """One row per input: a matrix of embeddings, or a list of waveforms for an audio model."""
-        embeddings = self.filterbank(inputs) if self.filterbank and isinstance(inputs, list) else inputs
-        return softmax(self.network.logits(self.parameters, embeddings))
+        embeddings = self.encoder(inputs) if self.encoder and isinstance(inputs, list) else inputs
+        return softmax(embeddings @ self.parameters["weights"].T + self.parameters["bias"])
 
     def predictor(self) -> Callable[[Any], np.ndarray]:
         return self.probabilities
 
 
+def write_arrays(folder: Folder, name: str, arrays: Parameters) -> None:
+    packed = io.BytesIO()
+    np.savez(packed, **arrays)
+    folder.create().write_bytes(name, packed.getvalue())
+
+
+def read_arrays(folder: Folder, name: str) -> Parameters:
+    return dict(np.load(io.BytesIO(folder.read_bytes(name))))
+
+
 def collect_classes(per_class: DataFrame, rows_per_class: int = 1) -> list[Row]:
     """Fetch a table with a fixed number of rows per speaker, unless there are too many for one model."""
     rows = per_class.take(MAX_CLASSES * rows_per_class + 1)

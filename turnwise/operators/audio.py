@@ -3,21 +3,34 @@
 Cut audio travels as ``pcm``, its unchanged sample bytes, beside sample_rate, channels and sample_bits.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from turnwise.functions import wav
 from turnwise.functions.times import chunk_count
-from turnwise.operators.frames import explode_range, summarize
+from turnwise.operators.frames import explode_range, over, summarize
+from turnwise.operators.routing import attach_in_place
 from turnwise.operators.skew import Lookup, salted_join
 from turnwise.settings import CHUNK_LIMITS, ChunkLimits
 
 PCM_COLUMNS = ("pcm", "sample_rate", "channels", "sample_bits")
 
-# Recordings go through shuffles in pages of this length, never whole.
+# Where a recording has to be spread over tasks, it travels in pages of this length.
 PAGE_MS = 30_000
 
+# One row holds the slices of about this many bytes, or the spans of about this much time.
+SLICED_BYTES = 64 << 20
+_LISTED_MS = 600_000
+
+# A recording with more lists of spans than this is cut by many tasks. Only the busiest are looked for: any other
+# has less than a thousandth of all spans.
+BUSY_LISTS = 200
+_BUSY_RECORDINGS = 1000
+
 # With more tasks than this per core, one slow task no longer decides how long a stage takes.
-_TASKS_PER_CORE = 4
+TASKS_PER_CORE = 4
 
 # What is wrong with the recording of a row that was left-joined to ``recording_formats``; else null.
 AUDIO_PROBLEM = "CASE WHEN path IS NULL THEN 'audio_missing' WHEN length_ms IS NULL THEN 'audio_unreadable' END"
@@ -40,10 +53,18 @@ def formats_by_file(recordings: DataFrame) -> Lookup:
     return Lookup.of(chosen.selectExpr("audio_file", "recording.*"), "audio_file")
 
 
-def unusable_recordings(formats: Lookup, turns: DataFrame) -> DataFrame:
-    """The recordings that are unreadable, or that turns name but are missing, with their ``status``."""
-    known = formats.table.join(turns.select("recording_id").distinct(), "recording_id", "full")
-    return known.where("length_ms IS NULL").selectExpr("recording_id", "path", f"{AUDIO_PROBLEM} AS status")
+def ids_by_file(recordings: DataFrame) -> Lookup:
+    """Only the recording_id of each ``audio_file``, for which no audio is read."""
+    return Lookup.of(summarize(recordings, ["path AS audio_file"], "min(recording_id) AS recording_id"), "audio_file")
+
+
+def unusable_recordings(recordings: DataFrame, unreadable: DataFrame, turns: DataFrame) -> DataFrame:
+    """The ``unreadable`` recordings and those that turns name but are missing, with path and ``status``."""
+    paths = recordings.select("recording_id", "path")
+    broken = paths.join(unreadable.select("recording_id").distinct(), "recording_id", "left_semi")
+    missing = turns.select("recording_id").distinct().join(paths, "recording_id", "left_anti")
+    reported = broken.selectExpr("*", "'audio_unreadable' AS status")
+    return reported.union(missing.selectExpr("*", "NULL", "'audio_missing'"))
 
 
 def whole_audio(files: DataFrame) -> DataFrame:
@@ -63,43 +84,65 @@ def window_audio(files: DataFrame, limits: ChunkLimits = CHUNK_LIMITS, keep_empt
     With ``keep_empty``, a file that is unreadable or too short keeps one row whose ``chunk_no`` is null.
     """
     start, end = f"k * {limits.max_ms}", f"least((k + 1) * {limits.max_ms}, length_ms)"
-    return _slice(files, "chunk_no", chunk_count("length_ms", limits), start, end, keep_empty)
+    slices = _Slices("chunk_no", chunk_count("length_ms", limits), start, end, limits.max_ms)
+    return slices.of(with_format(files), "content", keep_empty)
 
 
-def dealt_windows(files: DataFrame, key: str, limits: ChunkLimits, keep_empty: bool = False) -> DataFrame:
-    """``window_audio`` of the files with this ``key``, for work that costs far more than cutting them.
+def deal_out(cuts: DataFrame, files: DataFrame, *key: str) -> DataFrame:
+    """The cuts of some files, for work that costs far more than cutting them.
 
     In a large scan, long files even out among the many tasks, and the audio stays where it is. In a small
-    one a single file could keep one task busy while the other cores wait, so the windows are dealt out.
+    one a single file could keep one task busy while the other cores wait, so the cuts are dealt out.
     """
-    windows = window_audio(files.select(key, "content"), limits, keep_empty)
     cores = files.sparkSession.sparkContext.defaultParallelism
-    is_large = files.rdd.getNumPartitions() > _TASKS_PER_CORE * cores
-    return windows if is_large else windows.repartition(cores, key, "chunk_no")
+    return cuts if files.rdd.getNumPartitions() > TASKS_PER_CORE * cores else cuts.repartition(cores, *key)
 
 
-def page_audio(files: DataFrame, lead_ms: int = 0, tail_ms: int = 0, keep_empty: bool = False) -> DataFrame:
-    """All frames of each file in pages, widened by a lead and a tail: page_no, start_ms, end_ms, pcm."""
-    start, end = f"greatest(k * {PAGE_MS} - {lead_ms}, 0)", f"(k + 1) * {PAGE_MS} + {tail_ms}"
-    count = f"greatest(n_frames - 1, 0) DIV (sample_rate * {PAGE_MS // 1000}L) + 1"
-    return _slice(files, "page_no", count, start, end, keep_empty)
+def dealt_windows(files: DataFrame, key: str, limits: ChunkLimits, keep_empty: bool = False) -> DataFrame:
+    """``window_audio`` of the files with this ``key``, dealt out."""
+    return deal_out(window_audio(files.select(key, "content"), limits, keep_empty), files, key, "chunk_no")
+
+
+def page_audio(files: DataFrame, context_ms: int = 0, keep_empty: bool = False, page_ms: int = PAGE_MS) -> DataFrame:
+    """All frames of each file in pages, widened by some context each way: page_no, start_ms, end_ms, pcm."""
+    start, end = f"greatest(k * {page_ms} - {context_ms}, 0)", f"(k + 1) * {page_ms} + {context_ms}"
+    count = f"(greatest(n_frames * 1000 - 1, 0) DIV (sample_rate * {page_ms}L) + 1)"
+    return _Slices("page_no", count, start, end, page_ms).of(with_format(files), "content", keep_empty)
 
 
-def cut_chunks(chunks: DataFrame, recordings: DataFrame, limits: ChunkLimits = CHUNK_LIMITS) -> DataFrame:
-    """Add ``pcm`` to chunks that carry their recording's id and format.
+def cut_spans(spans: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Add the path and format of their recording, and ``pcm``, to distinct rows (recording_id, start_ms, end_ms).
 
-    Pages overlap by the length of a chunk, so each chunk lies in one page and audio is shuffled once.
+    The spans travel to the audio, which is read once, then probed and cut where it lies. A span beyond the end
+    of its recording is empty. The spans of missing and unreadable recordings are dropped, and an unreadable
+    recording leaves rows of its own, in which all but its id and path is null.
     """
-    located = chunks.selectExpr("*", f"start_ms DIV {PAGE_MS} AS page_no")
-    return _cut_from_pages(located, recordings, limits.max_ms).drop("page_no")
+    lists = Lookup.of(_span_lists(spans), "recording_id")
+    counts = lists.table.groupBy("recording_id").count().where(f"count > {BUSY_LISTS}")
+    busy = [row.recording_id for row in counts.orderBy(F.desc("count")).take(_BUSY_RECORDINGS)]
+    files, is_busy = recordings.select("recording_id", "path", "content"), F.col("recording_id").isin(busy)
+    if not busy:
+        return _cut_in_place(lists, files)
+    ordinary = _cut_in_place(replace(lists, table=lists.table.where(~is_busy)), files.where(~is_busy))
+    crowded = lists.table.where(is_busy).selectExpr("recording_id", "inline(spans)")
+    return ordinary.unionByName(_cut_from_pages(crowded, files.where(is_busy)))
 
 
-def cut_spans(spans: DataFrame, recordings: DataFrame) -> DataFrame:
-    """Like ``cut_chunks`` for distinct rows of any length, which are put together from their pages."""
-    first = f"start_ms DIV {PAGE_MS}"
-    last = f"greatest({first}, least(end_ms - 1, length_ms) DIV {PAGE_MS})"
-    pieces = _cut_from_pages(explode_range(spans, first, last, "page_no"), recordings, 0)
-    return summarize(pieces, spans.columns, "listagg(pcm) WITHIN GROUP (ORDER BY page_no) AS pcm")
+def chunk_cuts(cuts: DataFrame, limits: ChunkLimits = CHUNK_LIMITS, end_ms: str = "end_ms") -> DataFrame:
+    """Cut the rows of ``cut_spans`` from their start up to ``end_ms`` into chunks, as ``chunk_spans`` does.
+
+    A row that gives no chunk is kept, with null for chunk_no, start_ms, end_ms and pcm.
+    """
+    spans = cuts.selectExpr(
+        "* EXCEPT (start_ms, end_ms, pcm)",
+        "start_ms AS from_ms",
+        f"{end_ms} AS to_ms",
+        "pcm AS samples",
+        f"-{wav.byte_at('start_ms')} AS data_offset",
+    )
+    start, end = f"from_ms + k * {limits.max_ms}", f"least(from_ms + (k + 1) * {limits.max_ms}, to_ms)"
+    slices = _Slices("chunk_no", chunk_count("to_ms - from_ms", limits), start, end, limits.max_ms)
+    return slices.of(spans, "samples", keep_empty=True).drop("from_ms", "to_ms")
 
 
 def as_wav(cuts: DataFrame) -> DataFrame:
@@ -116,25 +159,68 @@ def _formats(recordings: DataFrame) -> DataFrame:
     return with_format(recordings.select("recording_id", "path", "content")).drop("content", "data_offset")
 
 
-def _slice(files: DataFrame, number: str, count: str, start: str, end: str, keep_empty: bool) -> DataFrame:
-    """``count`` slices of each file; ``start`` and ``end`` give the bounds of slice ``k``."""
-    pcm = wav.byte_range("file", f"data_offset + {wav.byte_at(start)}", f"data_offset + {wav.byte_at(end)}")
-    piece = f"named_struct('{number}', k, 'start_ms', {start}, 'end_ms', {end}, 'pcm', {pcm})"
-    pieces = f"transform(array(content), file -> transform(sequence(0L, {count} - 1), k -> {piece}))[0]"
-    unnest = "inline_outer" if keep_empty else "inline"
-    return with_format(files).selectExpr(
-        "* EXCEPT (content, data_offset)", f"{unnest}(IF(length_ms IS NOT NULL AND {count} > 0, {pieces}, NULL))"
+@dataclass(frozen=True)
+class _Slices:
+    """``count`` slices of about ``length_ms``, numbered as ``name``; ``start`` and ``end`` bound slice ``k``."""
+
+    name: str
+    count: str
+    start: str
+    end: str
+    length_ms: int
+
+    def of(self, rows: DataFrame, data: str, keep_empty: bool) -> DataFrame:
+        pcm = _samples(self.start, self.end)
+        piece = f"named_struct('{self.name}', k, 'start_ms', {self.start}, 'end_ms', {self.end}, 'pcm', {pcm})"
+        step = f"greatest({SLICED_BYTES * 1000}L DIV ({self.length_ms}L * sample_rate) DIV {wav.FRAME_BYTES}, 1)"
+        numbers = f"sequence(first_k, least(first_k + {step}, {self.count}) - 1)"
+        pieces = f"transform(array({data}), file -> transform({numbers}, k -> {piece}))[0]"
+        unnest = "inline_outer" if keep_empty else "inline"
+        grouped = rows.selectExpr("*", f"explode(sequence(0L, greatest({self.count} - 1, 0), {step})) AS first_k")
+        return grouped.selectExpr(
+            f"* EXCEPT ({data}, data_offset, first_k)",
+            f"{unnest}(IF(length_ms IS NOT NULL AND {self.count} > 0, {pieces}, NULL))",
+        )
+
+
+def _samples(start_ms: str, end_ms: str) -> str:
+    return wav.byte_range("file", f"data_offset + {wav.byte_at(start_ms)}", f"data_offset + {wav.byte_at(end_ms)}")
+
+
+def _span_lists(spans: DataFrame) -> DataFrame:
+    """(recording_id, spans) in lists of bounded length and time. No task sorts more than an hour of a recording."""
+    fields = [name for name in spans.columns if name != "recording_id"]
+    in_hour = over(["recording_id", "hour"], f"start_ms, xxhash64({', '.join(fields)})")
+    so_far = f"sum(least(end_ms - start_ms + 100, {_LISTED_MS})) {in_hour}"
+    numbered = spans.selectExpr("*", "start_ms DIV 3600000 AS hour").selectExpr("*", f"{so_far} DIV {_LISTED_MS} AS no")
+    listed = summarize(numbered, ["recording_id", "hour", "no"], f"collect_list(struct({', '.join(fields)})) AS spans")
+    return listed.select("recording_id", "spans")
+
+
+def _cut_in_place(lists: Lookup, files: DataFrame) -> DataFrame:
+    piece = f"named_struct('span', s, 'pcm', {_samples('s.start_ms', 's.end_ms')})"
+    pieces = f"transform(array(content), file -> transform(spans, s -> {piece}))[0]"
+    cuts = with_format(attach_in_place(files, lists)).selectExpr(
+        "* EXCEPT (content, data_offset, spans)", f"inline_outer(IF(length_ms IS NULL, NULL, {pieces}))"
     )
+    return cuts.where("span IS NOT NULL OR length_ms IS NULL").selectExpr("span.*", "* EXCEPT (span)")
 
 
-def _cut_from_pages(spans: DataFrame, recordings: DataFrame, tail_ms: int) -> DataFrame:
-    pages = page_audio(recordings.select("recording_id", "content"), tail_ms=tail_ms)
-    pages = pages.selectExpr("recording_id", "page_no", "pcm AS page")
+def _cut_from_pages(spans: DataFrame, files: DataFrame) -> DataFrame:
+    """For a few recordings with very many spans: their pages are spread over tasks, and the spans meet them there."""
+    formats = recording_formats(files).table
+    readable = spans.join(F.broadcast(formats.where("length_ms IS NOT NULL")), "recording_id")
+    first = f"start_ms DIV {PAGE_MS}"
+    last = f"greatest({first}, least(end_ms - 1, length_ms) DIV {PAGE_MS})"
+    located = explode_range(readable, first, last, "page_no")
+    pages = page_audio(files.drop("path")).selectExpr("recording_id", "page_no", "pcm AS page")
+    # Hashing the spans keeps audio from being sorted, or broadcast because its compressed size looks small.
+    key, whole_row = ["recording_id", "page_no"], ", ".join(spans.columns)
+    joined = salted_join(located, pages, key, whole_row, "left", strategy="shuffle_hash")
+
     page_start = wav.byte_at(f"page_no * {PAGE_MS}")
     start = f"greatest({wav.byte_at('start_ms')} - {page_start}, 0)"
     pcm = wav.byte_range("page", start, f"{wav.byte_at('end_ms')} - {page_start}")
-    # Hashing the spans keeps audio from being sorted, or broadcast because its compressed size looks small.
-    # A span beyond the end of its recording finds no page and is empty.
-    key, whole_row = ["recording_id", "page_no"], ", ".join(spans.columns)
-    joined = salted_join(spans, pages, key, whole_row, "left", strategy="shuffle_hash")
-    return joined.selectExpr("* EXCEPT (page)", f"coalesce({pcm}, X'') AS pcm")
+    pieces = joined.selectExpr("* EXCEPT (page)", f"coalesce({pcm}, X'') AS pcm")
+    cuts = summarize(pieces, readable.columns, "listagg(pcm) WITHIN GROUP (ORDER BY page_no) AS pcm")
+    return cuts.unionByName(formats.where("length_ms IS NULL"), allowMissingColumns=True)

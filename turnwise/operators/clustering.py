@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from turnwise.operators.frames import map_columns, over, summarize, to_matrix
+from turnwise.operators.frames import map_columns, over, rows_that_fit, summarize, to_matrix
 from turnwise.operators.skew import Lookup, pack_groups
 from turnwise.storage.scratch import checkpoint
 
@@ -16,24 +16,22 @@ FAN_IN = 16
 SAME_VOICE = 0.4
 
 
-def cluster_voices(
-    rows: DataFrame, group: str, row_id: str, similarity: float = SAME_VOICE, max_voices: int = 64
-) -> DataFrame:
+def cluster_voices(rows: DataFrame, group: str, row_id: str, similarity: float = SAME_VOICE) -> DataFrame:
     """group, row_id and ``cluster_no``, counted from 0 in each group in order of the smallest row id.
 
     This is average-linkage clustering on the cosine of ``embedding``. Clusters merge while their mean
-    similarity reaches ``similarity``, or while there are more than ``max_voices``. A cluster is fully
+    similarity reaches ``similarity``, and there may be any number of them. A cluster is fully
     described by its sum and count, so each shard of a group is clustered by itself and the summaries
     are merged in a tree. Every row then goes to the nearest of its group's voices.
     """
 
     def summarize_rows(batch: pa.RecordBatch) -> list[pa.Array]:
         singles = (np.column_stack([units, np.ones(len(units))]) for units in _directions(batch))
-        return [_as_column([_agglomerate(clusters, similarity, max_voices) for clusters in singles])]
+        return [_as_column([_agglomerate(clusters, similarity) for clusters in singles])]
 
     def merge_summaries(batch: pa.RecordBatch) -> list[pa.Array]:
         gathered = _matrices(batch["voices"], batch["voices"].flatten())
-        return [_as_column([_agglomerate(clusters, similarity, max_voices) for clusters in gathered])]
+        return [_as_column([_agglomerate(clusters, similarity) for clusters in gathered])]
 
     shards = checkpoint(pack_groups(rows.select(group, row_id, "embedding"), group, row_id, SHARD_ROWS))
     returns = "voices ARRAY<ARRAY<DOUBLE>>"
@@ -55,27 +53,46 @@ def cluster_voices(
     return Lookup.of(numbers, group, "voice").attach(assigned, row_id).select(group, row_id, "cluster_no")
 
 
-def _agglomerate(clusters: np.ndarray, similarity: float, max_voices: int) -> np.ndarray:
+def group_voices(embeddings: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a few rows inside a task: each voice's direction, and each row's voice in order of appearance."""
+    units = _unit(embeddings)
+    voices = _unit(_agglomerate(np.column_stack([units, np.ones(len(units))]), similarity)[:, :-1])
+    used, first_rows, nearest = np.unique(_closest(units, voices)[0], return_index=True, return_inverse=True)
+    order = np.argsort(first_rows)
+    return voices[used[order]].astype(np.float32), np.argsort(order)[nearest]
+
+
+def _agglomerate(clusters: np.ndarray, similarity: float) -> np.ndarray:
     """Merge clusters, given as rows of summed unit vectors plus a count; mutual nearest pairs go at once."""
+    # Embeddings of zeros resemble nothing. One of them stands for all.
+    clusters = np.delete(clusters, np.flatnonzero(~clusters[:, :-1].any(1))[1:], axis=0)
     while len(clusters) > 1:
         means = clusters[:, :-1] / clusters[:, -1:]
-        linkage = means @ means.T
-        np.fill_diagonal(linkage, -np.inf)
-        own, nearest = np.arange(len(means)), linkage.argmax(1)
-        closeness = linkage[own, nearest]
+        own, (nearest, closeness) = np.arange(len(means)), _closest(means, means)
+        if closeness.max() < similarity:
+            break
         merging = own[(nearest[nearest] == own) & (own < nearest) & (closeness >= similarity)]
-        if not len(merging):
-            if len(clusters) <= max_voices:
-                break
-            merging = closeness.argmax(keepdims=True)
+        # Among near ties, rounding may leave no pair mutual.
+        merging = merging if len(merging) else closeness.argmax(keepdims=True)
         clusters[merging] += clusters[nearest[merging]]
         clusters = np.delete(clusters, nearest[merging], axis=0)
     return clusters
 
 
+def _closest(rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the other with the highest dot product, and that product. A row is never its own other."""
+    nearest, closeness, step = np.empty(len(rows), int), np.empty(len(rows)), rows_that_fit(len(others))
+    for first in range(0, len(rows), step):
+        products = rows[first : first + step] @ others.T
+        if rows is others:
+            np.fill_diagonal(products[:, first:], -np.inf)
+        nearest[first : first + step], closeness[first : first + step] = products.argmax(1), products.max(1)
+    return nearest, closeness
+
+
 def _nearest_voices(batch: pa.RecordBatch) -> list[pa.Array]:
     voices = _matrices(batch["voices"], batch["voices"].flatten())
-    nearest = [(units @ _unit(sums[:, :-1]).T).argmax(1) for units, sums in zip(_directions(batch), voices)]
+    nearest = [_closest(units, _unit(sums[:, :-1]))[0] for units, sums in zip(_directions(batch), voices)]
     return [pa.array(nearest, pa.list_(pa.int64()))]
 
 

@@ -1,61 +1,96 @@
 """Finding turns and their unnamed speakers, with a built-in diarizer or with your own."""
 
 from collections.abc import Callable, Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from turnwise.functions.literals import double
-from turnwise.operators.audio import PCM_COLUMNS, dealt_windows, readable_audio, with_format
-from turnwise.operators.clustering import cluster_voices
-from turnwise.operators.frames import from_matrix, map_columns
+from turnwise.operators.audio import PCM_COLUMNS, deal_out, page_audio, readable_audio
+from turnwise.operators.clustering import cluster_voices, group_voices
+from turnwise.operators.frames import map_columns
 from turnwise.operators.segments import merge_touching
-from turnwise.operators.waveforms import Filterbank, Waveform, common_bandwidth, to_waveforms
-from turnwise.settings import ChunkLimits
-from turnwise.storage.scratch import checkpoint
+from turnwise.operators.waveforms import Filterbank, Waveform, to_waveforms
+from turnwise.storage.scratch import materialize
 
 # Takes a whole recording and gives its turns as (start seconds, end seconds, speaker).
 Diarizer = Callable[[Waveform], Iterable[tuple[float, float, str]]]
 
+# Takes recordings and gives their turns, as ``diarize`` and ``diarize_with`` do.
+FindTurns = Callable[[DataFrame], DataFrame]
+
+# The level under which a step is a pause, and the mean cosine that the spectra of one voice reach.
+SILENCE_DB = -40.0
+SAME_SPECTRUM = 0.82
+
+# Steps whose voices are grouped together, in the task that reads them.
+PAGE_STEPS = 600
+_STEPS_AT_ONCE = 128
+
+_FOUND = "voices ARRAY<ARRAY<FLOAT>>, turns ARRAY<STRUCT<start_ms: BIGINT, end_ms: BIGINT, voice: BIGINT>>"
+_TURNS = pa.list_(pa.struct(dict.fromkeys(["start_ms", "end_ms", "voice"], pa.int64())))
+
 
 def diarize(
     recordings: DataFrame,
-    filterbank: Filterbank | None = None,
+    filterbank: Filterbank = Filterbank(),
     step_ms: int = 500,
-    silence_db: float = -40.0,
-    similarity: float = 0.82,
+    silence_db: float = SILENCE_DB,
+    similarity: float = SAME_SPECTRUM,
 ) -> DataFrame:
     """Turns with unnamed speakers: turn_id, recording_id, start_s, end_s, speaker.
 
-    This needs no pretrained model. Recordings are heard in steps of ``step_ms``. Steps quieter than
-    ``silence_db`` below full scale are pauses, and the others are grouped by the similarity of their
-    spectra. Speakers are numbered in order of appearance. Turns never overlap: where two people talk at
-    once, one of them gets the step.
+    This needs no pretrained model. Recordings are heard to their very end in steps of ``step_ms``. Steps
+    quieter than ``silence_db`` below full scale are pauses, and the others are grouped by the similarity of
+    their spectra. Speakers are numbered in order of appearance. Turns never overlap: where two people talk at
+    once, one of them gets the step. A recording's turns do not depend on any other recording.
+
+    The audio is read once. A recording of one page is finished where it is read. Of longer ones, only each
+    page's turns and a mean spectrum per voice go on, to be matched across pages.
     """
-    filterbank = filterbank or Filterbank(common_bandwidth(with_format(recordings)))
-
-    def describe(batch: pa.RecordBatch) -> list[pa.Array]:
-        waveforms = to_waveforms(batch)
-        power = [float(samples @ samples) / max(len(samples), 1) for samples, _ in waveforms]
-        return [from_matrix(filterbank(waveforms)), pa.array(np.array(power))]
-
-    steps = dealt_windows(recordings, "recording_id", ChunkLimits(step_ms, step_ms))
-    described = map_columns(
-        steps.select("recording_id", "start_ms", *PCM_COLUMNS),
-        PCM_COLUMNS,
-        "embedding ARRAY<FLOAT>, power DOUBLE",
-        lambda: describe,
+
+    def hear(sound: Waveform, start_ms: int, end_ms: int) -> tuple[list, list]:
+        size = max(sound.rate * step_ms // 1000, 1)
+        bounds = [*range(start_ms, end_ms, step_ms), end_ms]
+        # The last step may be too short to tell a voice by, so it is judged with the sound just before it.
+        ends = [min((ms + step_ms - start_ms) * sound.rate // 1000, len(sound.samples)) for ms in bounds[:-1]]
+        steps = [Waveform(sound.samples[max(end - size, 0) : end], sound.rate) for end in ends]
+        power = np.array([samples @ samples / max(len(samples), 1) for samples in np.split(sound.samples, ends)[:-1]])
+        spoken = np.flatnonzero(power >= 10 ** (silence_db / 10))
+        if not len(spoken):
+            return [], []
+        some = np.array_split(spoken, len(spoken) // _STEPS_AT_ONCE + 1)
+        voice = np.full(len(steps), -1)
+        means, voice[spoken] = group_voices(np.vstack([filterbank([steps[i] for i in at]) for at in some]), similarity)
+        changes = [0, *np.flatnonzero(np.diff(voice)) + 1, len(voice)]
+        return list(means), [(bounds[a], bounds[b], voice[a]) for a, b in pairwise(changes) if voice[a] >= 0]
+
+    def hear_all(batch: pa.RecordBatch) -> list[pa.Array]:
+        bounds = (batch[name].to_pylist() for name in ("start_ms", "end_ms"))
+        voices, turns = zip(*map(hear, to_waveforms(batch), *bounds))
+        return [pa.array(voices, pa.list_(pa.list_(pa.float32()))), pa.array(turns, _TURNS)]
+
+    page_ms = PAGE_STEPS * step_ms
+    pages = page_audio(recordings.select("recording_id", "content"), page_ms=page_ms).selectExpr(
+        "recording_id",
+        f"page_no * {PAGE_STEPS} AS first_voice",
+        f"length_ms > {page_ms} AS is_long",
+        "start_ms",
+        "least(end_ms, length_ms) AS end_ms",
+        *PCM_COLUMNS,
     )
-    speech = checkpoint(described.where(f"power >= {double(10 ** (silence_db / 10))}"))
-    voiced = cluster_voices(speech, "recording_id", "start_ms", similarity)
-    turns = merge_touching(voiced.selectExpr("*", f"start_ms + {step_ms} AS end_ms"), "start_ms", "cluster_no")
+    pages = deal_out(pages, recordings, "recording_id", "first_voice")
+    heard = materialize(map_columns(pages, [*PCM_COLUMNS, "start_ms", "end_ms"], _FOUND, lambda: hear_all), "pages")
+    turns = heard.where("NOT is_long").selectExpr("recording_id", "inline(turns)")
+    if not (long := heard.where("is_long")).isEmpty():
+        turns = turns.unionByName(_join_pages(long, similarity))
     return turns.selectExpr(
         "xxhash64(recording_id, start_ms) AS turn_id",
         "recording_id",
         "start_ms / 1000 AS start_s",
         "end_ms / 1000 AS end_s",
-        "format_string('SPEAKER_%02d', label) AS speaker",
+        "format_string('SPEAKER_%02d', voice) AS speaker",
     )
 
 
@@ -71,3 +106,13 @@ def diarize_with(recordings: DataFrame, load: Callable[[], Diarizer]) -> DataFra
     returns = "turns ARRAY<STRUCT<start_s: DOUBLE, end_s: DOUBLE, speaker: STRING>>"
     found = map_columns(readable, PCM_COLUMNS, returns, prepare).selectExpr("recording_id", "posexplode(turns)")
     return found.selectExpr("xxhash64(recording_id, pos) AS turn_id", "recording_id", "col.*")
+
+
+def _join_pages(pages: DataFrame, similarity: float) -> DataFrame:
+    """The turns of long recordings, with one number for a voice on all its pages."""
+    voices = pages.selectExpr("*", "posexplode(voices) AS (voice, embedding)")
+    turns = pages.selectExpr("recording_id", "first_voice", "inline(turns)")
+    voices, turns = (rows.selectExpr("*", "first_voice + voice AS voice_id") for rows in (voices, turns))
+    named = turns.join(cluster_voices(voices, "recording_id", "voice_id", similarity), ["recording_id", "voice_id"])
+    merged = merge_touching(named, "start_ms", "cluster_no")
+    return merged.selectExpr("recording_id", "start_ms", "end_ms", "label AS voice")

@@ -109,9 +109,13 @@ def equalize(rows: DataFrame, key: str, seed: int) -> DataFrame:
     return draw_per_label(labeled, key, seed, rarest)
 
 
-def mark_equalized(rows: DataFrame, key: str, seed: int) -> DataFrame:
-    """Add ``kept``: within each split, as many rows of every label as its rarest label has."""
-    sizes = rows.groupBy("split", "label").count()
+def mark_equalized(rows: DataFrame, key: str, seed: int, counts: DataFrame | None = None) -> DataFrame:
+    """Add ``kept``: within each split, as many rows of every label as its rarest label has.
+
+    ``counts`` (split, label, count), which add up to those of the rows, save a scan.
+    """
+    counts = rows.selectExpr("split", "label", "1 AS count") if counts is None else counts
+    sizes = summarize(counts, ["split", "label"], "sum(count) AS count")
     rarest = summarize(sizes, [], *(f"min(count) FILTER (WHERE split = '{name}')" for name in SPLITS)).first()
     cases = " ".join(f"WHEN '{name}' THEN {count or 0}" for name, count in zip(SPLITS, rarest))
     return mark_per_label(rows, key, seed, f"CASE split {cases} END", within=["split"])

@@ -4,6 +4,7 @@ Two cut points in the order of tickets define a split. Once they are known, a ro
 own key, so the rows are neither joined nor shuffled, however large one conversation is.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Row
@@ -41,27 +42,25 @@ def count_appearances(chunks: DataFrame) -> DataFrame:
 
 
 def split_by_conversation(
-    chunks: DataFrame,
-    held_out: float = 0.4,
-    draws: int = 100,
-    seed: int = HOLDOUT_SEED,
-    appearances: DataFrame | None = None,
+    chunks: DataFrame, held_out: float = 0.4, draws: int = 100, seed: int = HOLDOUT_SEED
 ) -> DataFrame:
     """Add ``split`` so that no conversation spans two splits and every split has every label.
 
     A model then cannot pass the test by recognizing a microphone or a room. Of n conversations,
     h = ceil(held_out * n) are held out: ceil(h / 2) valid, the others test. The first of ``draws`` draws
-    that succeeds is used. Rows without a conversation or label are dropped. The search looks only at
-    ``count_appearances``, which you can pass in if you have it.
+    that succeeds is used. Rows without a conversation or label are dropped.
     """
-    if appearances is None:
-        appearances = count_appearances(chunks)
+    return find_holdout(count_appearances(chunks), held_out, draws, seed)(chunks)
+
+
+def find_holdout(appearances: DataFrame, held_out: float, draws: int, seed: int) -> Callable[[DataFrame], DataFrame]:
+    """The search behind ``split_by_conversation``. Returns the function that gives rows their split."""
     for first in range(0, draws, _DRAWS_PER_JOB):
         found = _covering_draws(appearances, first, min(first + _DRAWS_PER_JOB, draws) - 1, held_out, seed)
         if found:
             cuts = min(found, key=lambda draw: draw.attempt)
             place = _place(_holdout_ticket(seed, str(cuts.attempt)), "conversation_id")
-            return _with_split(chunks.where(_CAN_BE_SPLIT), place, cuts, ("valid", "test", "train"))
+            return lambda rows: _with_split(rows.where(_CAN_BE_SPLIT), place, cuts, ("valid", "test", "train"))
     raise NoValidSplit(
         f"None of {draws} draws put every speaker into train, test and valid; annotate more conversations."
         f" Rarest speakers first:\n{_describe_labels(appearances)}"

@@ -7,11 +7,12 @@ its first shuffle, which drops the repeats and spreads an endless turn over many
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from turnwise.functions.literals import double, text, texts
 from turnwise.functions.numbers import comparable, finite
 from turnwise.functions.times import chunk_count
-from turnwise.operators.frames import explode_range, summarize
+from turnwise.operators.frames import summarize
 from turnwise.operators.segments import merge_touching, valid_turns
 from turnwise.operators.skew import Lookup
 from turnwise.settings import CHUNK_LIMITS, CONFIDENCE, ChunkLimits
@@ -21,6 +22,10 @@ PIVOTED_CLASSES = 48
 
 _CHUNK = ["turn_id", "chunk_no"]
 
+# A turn meets its chunks in lanes, to which they are dealt this many at a time. Most turns need one lane, and
+# none more than there are, however absurd its end.
+_LANE_CHUNKS, _LANES = 256, 4096
+
 
 def vote_turns(
     turns: DataFrame,
@@ -33,23 +38,32 @@ def vote_turns(
 
     Adds best_label (the first in code-point order wins a tie), score, n_chunks, n_scores and ``label``,
     which is null below the threshold. Scores of chunks that are too short do not count, and a lost score is
-    left out of its mean. Passing the ``labels`` that occur in the scores saves a look at them.
+    left out of its mean. The scores are read once. If you know all ``labels`` that occur in them, passing
+    those makes the vote faster.
     """
-    last = f"{chunk_count('end_ms - start_ms', limits)} - 1"
-    if labels is None:
-        labels, last_scored = _extent(scores)
-        # A turn with an absurd end must not cost more than the scores that there are.
-        last = f"least({last}, {last_scored})"
-    chunks = explode_range(turns, "0", f"greatest({last}, 0)", "piece").selectExpr(
-        "* EXCEPT (piece)", f"IF(piece <= {last}, try_cast(piece AS INT), NULL) AS chunk_no"
-    )
-    if 0 < len(labels) <= PIVOTED_CLASSES:
-        votes = _elect_by_columns(chunks, scores, turns.columns, sorted(labels))
+    n_counting = chunk_count("end_ms - start_ms", limits)
+    last_lane = f"least(greatest({n_counting} - 1, 0) DIV {_LANE_CHUNKS}, {_LANES - 1})"
+    lanes = turns.selectExpr("*", f"{n_counting} AS n_counting", f"explode(sequence(0L, {last_lane})) AS lane")
+    if labels and len(labels) <= PIVOTED_CLASSES:
+        votes = _elect_by_columns(lanes, scores, turns.columns, sorted(labels))
     else:
-        votes = _elect_by_sets(chunks, scores, turns.columns)
+        votes = _elect_by_sets(lanes, scores, turns.columns)
     return votes.selectExpr("*", f"{confident('best_label', 'score', threshold)} AS label")
 
 
+def vote_vectors(chunks: DataFrame, turn: Sequence[str], labels: Sequence[str], threshold: float) -> DataFrame:
+    """The ``turn`` columns, score and label, from chunks with ``pred_scores`` in the order of ``labels``, or null."""
+    if len(labels) <= PIVOTED_CLASSES:
+        means = (comparable(f"avg(pred_scores[{number}])") for number in range(len(labels)))
+        offers = ", ".join(f"struct(-{mean} AS cost, {text(label)} AS name)" for mean, label in zip(means, labels))
+        votes = summarize(chunks, turn, f"array_min(array({offers})) AS best")
+    else:
+        scores = chunks.selectExpr(*turn, "posexplode_outer(pred_scores)")
+        means = summarize(scores, [*turn, "pos"], f"-{comparable('avg(col)')} AS cost")
+        votes = summarize(means, turn, f"min(struct(cost, get({texts(labels)}, pos) AS name)) AS best")
+    return votes.selectExpr(*turn, "-best.cost AS score", f"{confident('best.name', '-best.cost', threshold)} AS label")
+
+
 def turn_segments(
     turns: DataFrame, scores: DataFrame, limits: ChunkLimits = CHUNK_LIMITS, threshold: float = CONFIDENCE
 ) -> DataFrame:
@@ -110,11 +124,13 @@ def score_vectors(scores: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def _extent(scores: DataFrame) -> tuple[list[str], int]:
-    """A log's labels, or enough of them to show that they cannot be pivoted, and its highest chunk_no."""
-    reach = summarize(scores, ["label"], "max(chunk_no) AS last").orderBy("last", ascending=False)
-    found = reach.take(PIVOTED_CLASSES + 1)
-    return [row.label for row in found], found[0].last if found else -1
+def _with_chunks(lanes: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Each lane of a turn with those of its chunks that count, or once without any."""
+    dealt = chunks.selectExpr(
+        "* EXCEPT (turn_id)", "turn_id AS of_turn", f"chunk_no DIV {_LANE_CHUNKS} % {_LANES} AS of_lane"
+    )
+    counts = "turn_id = of_turn AND lane = of_lane AND chunk_no >= 0 AND chunk_no < n_counting"
+    return lanes.join(dealt, F.expr(counts), "left")
 
 
 def _score_of(label: str) -> str:
@@ -126,12 +142,12 @@ def _ranked_sets(scores: DataFrame) -> DataFrame:
     return summarize(scores.where(finite("score")), _CHUNK, ranked)
 
 
-def _elect_by_columns(chunks: DataFrame, scores: DataFrame, turn: Sequence[str], labels: Sequence[str]) -> DataFrame:
+def _elect_by_columns(lanes: DataFrame, scores: DataFrame, turn: Sequence[str], labels: Sequence[str]) -> DataFrame:
     columns = [f"score_{number}" for number in range(len(labels))]
     cells = (f"{_score_of(label)} AS {column}" for label, column in zip(labels, columns))
     pivoted = summarize(scores.where(finite("score")), _CHUNK, "count(*) AS n_rows", *cells)
     tallies = summarize(
-        chunks.join(pivoted, _CHUNK, "left"),
+        _with_chunks(lanes, pivoted),
         turn,
         f"array({', '.join(comparable(f'avg({column})') for column in columns)}) AS means",
         "count(n_rows) AS n_chunks",
@@ -144,8 +160,8 @@ def _elect_by_columns(chunks: DataFrame, scores: DataFrame, turn: Sequence[str],
     )
 
 
-def _elect_by_sets(chunks: DataFrame, scores: DataFrame, turn: Sequence[str]) -> DataFrame:
-    cast = chunks.join(_ranked_sets(scores), _CHUNK, "left").selectExpr(*turn, "posexplode_outer(ranked)")
+def _elect_by_sets(lanes: DataFrame, scores: DataFrame, turn: Sequence[str]) -> DataFrame:
+    cast = _with_chunks(lanes, _ranked_sets(scores)).selectExpr(*turn, "posexplode_outer(ranked)")
     means = summarize(
         cast,
         [*turn, "col.label AS candidate"],

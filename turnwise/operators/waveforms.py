@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,8 +14,6 @@ from turnwise.functions import wav
 from turnwise.operators.audio import PCM_COLUMNS, with_format
 from turnwise.operators.frames import from_matrix, map_columns, rows_that_fit
 
-_SPEECH_TOP_HZ = 8000
-
 
 class Waveform(NamedTuple):
     """Mono samples between -1 and 1, and how many of them make a second."""
@@ -56,64 +54,59 @@ def fixed_length_inputs(files: DataFrame, length: int) -> DataFrame:
     return map_columns(heads, PCM_COLUMNS, "input_values ARRAY<FLOAT>", lambda: pad, rows_that_fit(length))
 
 
+def frames_by_rate(
+    waveforms: Sequence[Waveform], frame_size: Callable[[int], int]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each rate with any samples: the number of each frame's waveform, and the frames, padded with zeros."""
+    by_rate = defaultdict(list)
+    for row, waveform in enumerate(waveforms):
+        if len(waveform.samples):
+            by_rate[waveform.rate].append(row)
+    for rate, rows in by_rate.items():
+        size, clips = frame_size(rate), [waveforms[row].samples for row in rows]
+        counts = np.array([math.ceil(len(clip) / size) for clip in clips])
+        signal = np.zeros(counts.sum() * size, np.float32)
+        for clip, start in zip(clips, ((np.cumsum(counts) - counts) * size).tolist()):
+            signal[start : start + len(clip)] = clip
+        yield rate, np.repeat(rows, counts), signal.reshape(-1, size)
+
+
 @dataclass(frozen=True)
 class Filterbank:
-    """Describes sound by how its energy is shared among mel bands up to ``top_hz``.
+    """Describes a clip by how its energy is shared among bands, which widen with frequency above ``corner_hz``.
 
-    Bands are fixed in hertz and frames in time, so loudness, rate, sample width and channels do not matter.
-    With ``frames=None`` a clip gives one spectrum, the mean over all of it. Otherwise it gives a sequence
-    of that many, padded with zeros; a longer clip is averaged down to fit.
+    The bands are the same for all audio and cover the range of speech; those beyond a file's rate stay empty.
+    So loudness, rate, sample width and channels do not matter, and neither do other files.
     """
 
-    top_hz: float
-    bands: int = 32
+    top_hz: float = 8000
+    bands: int = 128
+    corner_hz: float = 60
     frame_ms: int = 250
-    frames: int | None = None
 
     @property
     def width(self) -> int:
-        return self.bands * (self.frames or 1)
+        return self.bands
 
     def __call__(self, waveforms: Sequence[Waveform]) -> np.ndarray:
-        steps = self.frames or 1
-        energy = np.zeros((len(waveforms), steps, self.bands))
-        by_rate = defaultdict(list)
-        for row, waveform in enumerate(waveforms):
-            by_rate[waveform.rate].append(row)
-        for rate, rows in by_rate.items():
-            spectra, counts = self._spectra([waveforms[row].samples for row in rows], rate)
-            place = np.arange(len(spectra)) - np.repeat(np.cumsum(counts) - counts, counts)
-            step = place * steps // np.repeat(np.maximum(counts, steps), counts)
-            np.add.at(energy, (np.repeat(rows, counts), step), spectra)
-        shares = energy / np.maximum(energy.mean(2, keepdims=True), np.finfo(float).tiny)
-        return np.sqrt(shares).reshape(len(waveforms), self.width).astype(np.float32)
-
-    def _spectra(self, clips: list[np.ndarray], rate: int) -> tuple[np.ndarray, np.ndarray]:
-        """Band energies of all frames of clips with one rate, and each clip's number of frames."""
-        size = max(rate * self.frame_ms // 1000, 2)
-        counts = np.array([math.ceil(len(clip) / size) for clip in clips])
-        signal = np.zeros(counts.sum() * size, np.float32)
-        for clip, start in zip(clips, (np.cumsum(counts) - counts) * size):
-            signal[start : start + len(clip)] = clip
-        power = np.abs(np.fft.rfft(signal.reshape(-1, size) * np.hamming(size), 2 * size)) ** 2
-        band_of_bin = _mel(np.fft.rfftfreq(2 * size, 1 / rate)) / _mel(self.top_hz) * (self.bands + 1)
-        triangles = np.maximum(1 - np.abs(band_of_bin[:, None] - np.arange(1, self.bands + 1)), 0)
-        return power @ triangles, counts
-
+        energy = np.zeros((len(waveforms), self.bands))
+        for rate, clip, frames in frames_by_rate(waveforms, lambda rate: max(rate * self.frame_ms // 1000, 2)):
+            size, (rows, firsts) = frames.shape[1], np.unique(clip, return_index=True)
+            power = np.abs(np.fft.rfft(frames * np.hamming(size).astype(np.float32), 2 * size)) ** 2
+            pitch = np.log1p(np.fft.rfftfreq(2 * size, 1 / rate) / self.corner_hz)
+            band_of_bin = pitch / math.log1p(self.top_hz / self.corner_hz) * (self.bands + 1)
+            triangles = np.maximum(1 - np.abs(band_of_bin[:, None] - np.arange(1, self.bands + 1)), 0)
+            energy[rows] = np.add.reduceat(power, firsts) @ triangles
+        shares = energy / np.maximum(energy.mean(1, keepdims=True), np.finfo(float).tiny)
+        return np.sqrt(shares).astype(np.float32)
 
-def common_bandwidth(audio: DataFrame) -> float:
-    """A filterbank's ``top_hz``: as much of the range of speech as the most common ``sample_rate`` carries."""
-    return audio.selectExpr(f"least(mode(sample_rate, true) / 2, {_SPEECH_TOP_HZ})").first()[0]
 
-
-def with_features(cuts: DataFrame, filterbank: Filterbank) -> DataFrame:
-    """Replace the ``PCM_COLUMNS`` with the filterbank's ``embedding``."""
+def with_features(cuts: DataFrame, encoder: Callable[[list[Waveform]], np.ndarray]) -> DataFrame:
+    """Replace the ``PCM_COLUMNS`` with the encoder's ``embedding``, which is null for a row without audio."""
 
     def describe(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [from_matrix(filterbank(to_waveforms(batch)))]
+        heard = batch["pcm"].is_valid().to_numpy(zero_copy_only=False)
+        embeddings = from_matrix(encoder(to_waveforms(batch.filter(heard))))
+        return [embeddings.take(pa.array(np.cumsum(heard) - 1, mask=~heard))]
 
     return map_columns(cuts, PCM_COLUMNS, "embedding ARRAY<FLOAT>", lambda: describe)
-
-
-def _mel(hertz: np.ndarray | float) -> np.ndarray:
-    return np.log1p(hertz / 700)

@@ -7,11 +7,9 @@ from turnwise.jobs.training import train_on_all_clips
 from turnwise.models.scoring import Classifier
 from turnwise.models.speaker_model import SpeakerModel
 from turnwise.operators.agreement import compare_modes, label_instants, match_annotations
-from turnwise.operators.audio import recording_formats
+from turnwise.operators.audio import ids_by_file, recording_formats
 from turnwise.operators.diarization import diarize
 from turnwise.operators.dynamics import time_per_speaker, transitions
-from turnwise.operators.frames import summarize
-from turnwise.operators.skew import Lookup
 from turnwise.operators.voting import turn_segments, window_segments
 from turnwise.plans.annotations import LATEST_MONOLOGUES_SQL
 from turnwise.plans.clips import read_clips
@@ -123,8 +121,7 @@ def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def _documents(spark: SparkSession, data_dir: str, monologue: str) -> DataFrame:
     """The latest documents that name a known recording, with its id."""
     saves, recordings = read_table(spark, data_dir, "annotation_files"), read_table(spark, data_dir, "recordings")
-    paths = summarize(recordings, ["path AS audio_file"], "min(recording_id) AS recording_id")
-    return Lookup.of(paths, "audio_file").attach(latest_documents(saves, monologue), "annotation_file", log=saves)
+    return ids_by_file(recordings).attach(latest_documents(saves, monologue), "annotation_file", log=saves)
 
 
 def _clip_model(spark: SparkSession, data_dir: str, output: Folder) -> SpeakerModel:

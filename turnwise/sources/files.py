@@ -6,7 +6,8 @@ A file is opened only if a job uses its ``content``; listing, naming and splitti
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnwise.functions.names import stem
 from turnwise.operators.frames import small_frame, summarize
@@ -68,6 +69,16 @@ def read_annotation_files(
     return paired.select("annotation_file", "audio_file", "saved_at", "body")
 
 
+def read_pairs(spark: SparkSession, path: str, annotation_root: str, audio_root: str | None) -> DataFrame:
+    """``pairs`` from a CSV file whose paths are relative to the two roots. Without a root they stay as they are."""
+
+    def under(root: str | None, name: str) -> Column:
+        return F.concat(F.lit(f"{Folder.at(spark, root).uri}/" if root else ""), name).alias(name)
+
+    pairs = spark.read.csv(path, "annotation_file STRING, audio_file STRING", header=True, enforceSchema=False)
+    return pairs.select(under(annotation_root, "annotation_file"), under(audio_root, "audio_file"))
+
+
 def read_annotated_recordings(spark: SparkSession, pairs: Mapping[Location, Location]) -> tuple[DataFrame, DataFrame]:
     """``annotation_files`` and ``recordings`` for a mapping from each document to its audio file."""
     documents, audio = ([Folder.at(spark, path).uri for path in paths] for paths in (pairs.keys(), pairs.values()))

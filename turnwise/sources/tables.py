@@ -30,6 +30,8 @@ SCHEMAS = {
         " accuracy DOUBLE, weighted_precision DOUBLE, weighted_recall DOUBLE, duration DOUBLE,"
         " finished_at TIMESTAMP"
     ),
+    "imported_audio": "recording_id BIGINT, path STRING, modified_at TIMESTAMP, content BINARY",
+    "audio_model": "tensor STRING, n_rows INT, n_columns INT, weights ARRAY<FLOAT>",
 }
 
 # A micro-batch takes this much input per core, so that a backlog is worked off in bounded steps.

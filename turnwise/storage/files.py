@@ -19,7 +19,7 @@ def write_files(rows: DataFrame, folder: Folder, path: str, content: str = "cont
     """Store each row's ``content`` under its relative ``path``, and pass the rest on, with the path as written.
 
     The files are written when the result is computed, normally by storing it as their index. A task that
-    runs again writes the same bytes to the same names.
+    runs again writes the same bytes to the same names. A row without a path writes nothing.
     """
     root = folder.for_tasks()
 
@@ -27,11 +27,12 @@ def write_files(rows: DataFrame, folder: Folder, path: str, content: str = "cont
         with ThreadPoolExecutor(_REMOTE_WRITES) as pool:
             each = map if root.is_mounted else pool.map
             for batch in batches:
-                names = [_confine(relative) for relative in batch[path].to_pylist()]
-                parents = {name.rpartition("/")[0] for name in names}
+                names = [relative and _confine(relative) for relative in batch[path].to_pylist()]
+                files = {name: data.as_buffer() for name, data in zip(names, batch[content]) if name}
+                parents = {name.rpartition("/")[0] for name in files}
                 list(each(Folder.create, (root / parent for parent in parents)))
-                list(each(root.write_bytes, names, (data.as_buffer() for data in batch[content])))
-                listed = batch.set_column(batch.schema.get_field_index(path), path, pa.array(names))
+                list(each(root.write_bytes, files, files.values()))
+                listed = batch.set_column(batch.schema.get_field_index(path), path, pa.array(names, pa.string()))
                 yield listed.drop_columns([content])
 
     return rows.mapInArrow(write, rows.drop(content).schema)

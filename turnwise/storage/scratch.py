@@ -5,17 +5,33 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turnwise.storage.folders import Folder
 
 _choosing_root = threading.Lock()
+_passing_root: ContextVar[Folder | None] = ContextVar("passing_root", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, unused folder under ``spark.checkpoint.dir``."""
-    return Folder.at(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    return (_passing_root.get() or Folder.at(spark, _shared_root(spark))) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch folders of a piece of work, such as a micro-batch, in a new one that is removed after it."""
+    folder = scratch_folder(spark, "batch").create_disposable()
+    outer = _passing_root.set(folder)
+    try:
+        yield
+    finally:
+        _passing_root.reset(outer)
+        folder.dispose()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

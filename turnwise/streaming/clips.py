@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turnwise.jobs.clipping import MIN_CLIP_SECONDS, clippable_turns, file_turn_clips
-from turnwise.operators.audio import as_wav, recording_formats, unusable_recordings, window_audio
+from turnwise.jobs.clipping import MIN_CLIP_SECONDS, TurnClips, clippable_turns, file_turn_clips
+from turnwise.operators.audio import as_wav, unusable_recordings, window_audio
 from turnwise.operators.frames import summarize
 from turnwise.operators.skew import Lookup
 from turnwise.session import side_by_side
 from turnwise.settings import CHUNK_LIMITS, ChunkLimits
 from turnwise.sources.clips import with_speaker
 from turnwise.storage.folders import Location
+from turnwise.storage.scratch import materialize
 from turnwise.storage.tables import Output
-from turnwise.streaming.runner import for_each_update, start
+from turnwise.streaming.runner import for_each_update, retry_pending, start
 
 # Up to this many recordings of a micro-batch are picked by a filter, which the Parquet scan can use.
 LISTED_RECORDINGS = 2000
@@ -27,28 +28,42 @@ def follow_turns(
     output: Location,
     min_seconds: float = MIN_CLIP_SECONDS,
     every: str | None = None,
+    loose: bool = True,
 ) -> StreamingQuery:
-    """``split_into_turn_clips`` for a stream of turns.
+    """``split_into_turn_clips`` for a stream of turns, whose files all go to ``clips/live``.
 
     Each micro-batch calls ``read_recordings``, so that it sees new ones, and opens only those that it names.
+    Turns whose recording is missing or unreadable wait in ``pending``. Once it is stored or changed, the next
+    batch or start cuts them.
     """
-    out = Output.at(turns.sparkSession, output)
+    out = TurnClips.at(turns.sparkSession, output)
+    pending, problems = out.table("pending"), out.table("problems")
 
     def store(batch: DataFrame) -> None:
-        recordings = _named_recordings(read_recordings(), batch)
-        formats = recording_formats(recordings)
+        stored = read_recordings()
+        versions = stored.select("recording_id", "modified_at")
+        if problems.exists() and pending.exists():
+            changed = versions.join(problems.read(), ["recording_id", "modified_at"], "left_anti")
+            due = pending.read().join(changed, "recording_id", "left_semi")
+            batch = materialize(batch.unionByName(due).distinct(), "turns")
+        recordings = _named_recordings(stored, batch)
+        clips = materialize(file_turn_clips(batch, recordings, out, "live", loose), "clips")
+        unusable = unusable_recordings(recordings, clips.where("turn_id IS NULL"), batch)
         side_by_side(
             out.spark,
-            lambda: out.table("index").upsert(file_turn_clips(batch, recordings, formats, out), ["turn_id"]),
-            lambda: out.table("problems").upsert(unusable_recordings(formats, batch), ["recording_id"]),
+            lambda: out.table("index").upsert(clips.where("turn_id IS NOT NULL"), ["turn_id"]),
+            lambda: problems.upsert(unusable.join(versions, "recording_id", "left"), ["recording_id"], scope=batch),
         )
+        pending.upsert(batch.join(clips, "turn_id", "left_anti"), ["turn_id"], scope=batch)
 
-    return for_each_update(clippable_turns(turns, min_seconds), store, out, every, cached=True)
+    arriving = clippable_turns(turns, min_seconds)
+    retry_pending(arriving, store, out)
+    return for_each_update(arriving, store, out, every, cached=True)
 
 
 def folder_totals(spark: SparkSession, output: Location) -> DataFrame:
     """The number and total length of the clips in each speaker folder of each recording."""
-    index = Output.at(spark, output).table("index").read()
+    index = TurnClips.at(spark, output).index()
     return summarize(index, ["recording_id", "folder"], "count(*) AS n_clips", "sum(end_ms - start_ms) AS total_ms")
 
 

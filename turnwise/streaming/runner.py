@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from turnwise.storage.folders import Location
+from turnwise.storage.scratch import passing_scratch
 from turnwise.storage.tables import Output
 
 # State never expires, so it belongs on disk and not on the heap. A session's own settings come first.
@@ -42,18 +43,26 @@ def for_each_update(
 ) -> StreamingQuery:
     """Hand each micro-batch's changed rows to ``store``, which may see a batch again after a failure.
 
-    Ask for them ``cached`` if ``store`` reads them more than once.
+    Ask for them ``cached`` if ``store`` reads them more than once. Its scratch folders go when it is done.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
         try:
-            store(batch.persist() if cached else batch)
+            with passing_scratch(out.spark):
+                store(batch.persist() if cached else batch)
         finally:
             batch.unpersist()
 
     return start(updates.writeStream.outputMode("update").foreachBatch(handle), out, every)
 
 
+def retry_pending(updates: DataFrame, store: Callable[[DataFrame], object], out: Output) -> None:
+    """Give ``store`` an empty batch, so that a restart takes up its table ``pending`` even if nothing arrives."""
+    if out.table("pending").exists():
+        with passing_scratch(out.spark):
+            store(out.spark.createDataFrame([], updates.schema).limit(0))
+
+
 def keep_table(
     updates: DataFrame, name: str, key: Sequence[str], output: Location, every: str | None
 ) -> StreamingQuery:

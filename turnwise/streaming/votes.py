@@ -13,8 +13,9 @@ from turnwise.operators.skew import Lookup
 from turnwise.operators.voting import vote_turns
 from turnwise.settings import CHUNK_LIMITS, CONFIDENCE, ChunkLimits
 from turnwise.storage.folders import Location
+from turnwise.storage.scratch import materialize
 from turnwise.storage.tables import Output
-from turnwise.streaming.runner import for_each_update
+from turnwise.streaming.runner import for_each_update, retry_pending
 
 # The state of a turn is kept in blocks of this many chunks, so that no entry grows without bound.
 CHUNKS_PER_BLOCK = 64
@@ -32,25 +33,33 @@ def follow_turn_scores(
 
     The state is the set of scores of each block of a turn. Nearly all turns are one block and are decided
     from the state alone. The blocks of longer ones are also kept in ``long_turns``, and read back from there.
+    Blocks whose turn is not stored yet wait in ``pending``, and are tried again with each batch and each start.
     """
     out = Output.at(scores.sparkSession, output)
-    long_turns = out.table("long_turns")
+    long_turns, pending, key = out.table("long_turns"), out.table("pending"), ["turn_id", "block"]
 
-    def store(blocks: DataFrame) -> None:
-        scored = Lookup.of(blocks.select("turn_id").distinct(), "turn_id")
-        touched = valid_turns(scored.narrow(read_turns())).drop("speaker")
+    def vote(blocks: DataFrame, touched: DataFrame) -> None:
         long = touched.where(f"{chunk_count('end_ms - start_ms', limits)} > {CHUNKS_PER_BLOCK}")
         if not long.isEmpty():
-            long_turns.upsert(blocks.join(long, "turn_id", "left_semi"), ["turn_id", "block"])
+            long_turns.upsert(blocks.join(long, "turn_id", "left_semi"), key)
             blocks = blocks.unionByName(long_turns.read().join(long, "turn_id", "left_semi"))
         votes = vote_turns(touched, blocks.selectExpr("turn_id", "inline(scores)"), limits, threshold)
         out.table("votes").upsert(votes.where("n_scores > 0"), ["turn_id"])
 
+    def store(blocks: DataFrame) -> None:
+        if pending.exists():
+            blocks = blocks.unionByName(pending.read().join(blocks, key, "left_anti"))
+        scored = Lookup.of(blocks.select("turn_id").distinct(), "turn_id")
+        logged = materialize(scored.attach(read_turns(), "turn_id"), "turns")
+        vote(blocks, valid_turns(logged).drop("speaker"))
+        pending.replace(blocks.join(logged, "turn_id", "left_anti"))
+
     state = summarize(
         scores.where(f"chunk_no >= 0 AND {finite('score')}"),
         ["turn_id", f"chunk_no DIV {CHUNKS_PER_BLOCK} AS block"],
         "collect_set(struct(chunk_no, label, score)) AS scores",
     )
+    retry_pending(state, store, out)
     return for_each_update(state, store, out, every, cached=True)
 
 
