@@ -31,7 +31,7 @@ def test_overlapping_classes_are_cut_near_the_best_boundary(spark):
     features = np.zeros((len(good), N_FEATURES), np.float32)
     features[:, 0], features[:, 1] = 1, draw.normal(np.where(good, 1.5, -1.5))
     table = pa.table({"features": from_matrix(features), "trusted": good & (draw.random(len(good)) < 0.3)})
-    model = fit_quality(spark.createDataFrame(table))
+    model = fit_quality(spark.createDataFrame(table).selectExpr("*", "xxhash64(features) < 0 AS first_half"))
     assert model.prior == pytest.approx(0.6, abs=0.05)
     assert ((features @ model.weights > 0) == good).mean() > 0.92
 

@@ -33,6 +33,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MEMO_ENTRIES = 1 << 19
 _LONGEST_REMEMBERED = 48
 
+# The pieces of a longer text are not all held at once.
+_SPLIT_AT_ONCE = 1 << 19
+
 _ID_TYPE = np.dtype("<u4")
 
 # What comes before the first token of a piece.
@@ -125,12 +128,13 @@ class Encoder:
     def __init__(self, tables: dict, pattern: str = SPLIT_PATTERN) -> None:
         self._ids, self._tokens, self._shorter = tables["ids"], tables["tokens"], tables["shorter"]
         self._automaton, self._pieces, self._pairs = tables["automaton"], tables["pieces"], tables["pairs"]
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text."""
-        known = self._pieces.get
-        return b"".join([known(piece) or self._learn(piece) for piece in self._split(text)])
+        known, pattern = self._pieces.get, self._pattern
+        pieces = pattern.findall(text) if len(text) < _SPLIT_AT_ONCE else (match[0] for match in pattern.finditer(text))
+        return b"".join([known(piece) or self._learn(piece) for piece in pieces])
 
     def _learn(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")

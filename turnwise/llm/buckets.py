@@ -19,6 +19,8 @@ from turnwise.storage.scratch import materialize
 
 TILE_KEY = ("bucket", "tile_no")
 
+ROWS_PER_SALT = 1000
+
 Compare = Callable[[pa.RecordBatch], Sequence[np.ndarray] | None]
 
 
@@ -33,12 +35,19 @@ class Buckets:
         shared = summarize(keys, ["bucket"], "count(*) AS size").where("size > 1")
         self.members = materialize(Lookup.of(shared, "bucket").attach(keys, "id"), "members")
 
-    def pivots(self) -> DataFrame:
-        """(id, pivot): among the items that share a bucket with this one, that with the fullest buckets."""
+    def with_pivots(self, contents: DataFrame) -> DataFrame:
+        """Add ``pivot``, and its content as ``center``, to the rows (id, content) that have one.
+
+        An item's pivot is, among those that share a bucket with it, the one with the fullest buckets.
+        """
         ranked = self.members.selectExpr("bucket", "id", "sum(size) OVER (PARTITION BY id) AS reach")
-        centers = Lookup.of(summarize(ranked, ["bucket"], "max(struct(reach, id)) AS center"), "bucket")
-        offers = centers.attach(self.members.select("bucket", "id"), "id")
-        return summarize(offers, ["id"], "max(center).id AS pivot").where("id <> pivot")
+        best = Lookup.of(summarize(ranked, ["bucket"], "max(struct(reach, id)) AS best"), "bucket")
+        chosen = summarize(best.attach(self.members.select("bucket", "id"), "id"), ["id"], "max(best) AS best")
+        # A pivot has no more followers than its reach, so this many salts keep each share of them small.
+        salt = f"pmod(xxhash64(id), ceil(best.reach / {ROWS_PER_SALT})) AS salt"
+        pairs = materialize(chosen.where("id <> best.id").selectExpr("id", "best.id AS pivot", salt), "pivots")
+        centers = pairs.select("pivot", "salt").distinct().join(contents.toDF("pivot", "center"), "pivot")
+        return pairs.join(contents, "id").join(centers, ["pivot", "salt"]).drop("salt")
 
     def tiles(self, groups: DataFrame, capacity: int) -> DataFrame:
         """Places for all pairs of a bucket that ``groups`` (id, pivot) does not put into the same group.

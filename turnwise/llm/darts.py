@@ -22,6 +22,7 @@ _NO_DART = np.iinfo(np.uint64).max
 _RANK_BITS, _NAME_BITS = 32, 12
 
 _POISSON_BITS = 16
+_ELEMENTS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,10 @@ class DartMinHash:
         totals = sets.totals()
         wanted, unfinished = self._k * (math.log(self._k) + 2), totals > 0
         while unfinished.any():
-            self._throw(sets, np.where(unfinished, wanted / np.maximum(totals, 1), 0), earliest.reshape(-1))
+            chosen = np.flatnonzero(unfinished[sets.owner])
+            for some in np.array_split(chosen, len(chosen) // _ELEMENTS_AT_ONCE + 1):
+                part = WeightedSets(sets.owner[some], sets.elements[some], sets.weights[some], sets.n_sets)
+                self._throw(part, wanted / np.maximum(totals, 1), earliest.reshape(-1))
             wanted, unfinished = 2 * wanted, unfinished & (earliest == _NO_DART).any(axis=1)
         return mix(earliest)
 

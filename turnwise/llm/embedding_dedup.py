@@ -95,8 +95,8 @@ def link_near_vectors(
     )
     items = materialize(hashed, "hashed")
     buckets = Buckets(items)
-    balls = _balls(buckets.pivots(), items, threshold)
-    tiles = Lookup.of(items.drop("load"), "id").attach(buckets.tiles(balls, BLOCK_VALUES), "tile_no")
+    balls = _balls(buckets, items, threshold)
+    tiles = buckets.tiles(balls, BLOCK_VALUES).join(items.drop("load"), "id")
     found = materialize(_compare(tiles, threshold), "found")
 
     links = found.select("id", "other").union(balls)
@@ -122,7 +122,7 @@ def link_near_vectors(
     )
 
 
-def _balls(pivots: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+def _balls(buckets: Buckets, items: DataFrame, threshold: float) -> DataFrame:
     """The pairs (id, pivot) within half the linking angle. All vectors that close to one pivot link pairwise."""
 
     def cosines(vectors: pa.Array, centers: pa.Array) -> pa.Array:
@@ -131,8 +131,7 @@ def _balls(pivots: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
             values[rows] = (_units(vectors.take(rows)) * _units(centers.take(rows))).sum(axis=1)
         return pa.array(values)
 
-    centers = items.selectExpr("id AS pivot", "vector AS center")
-    pairs = Lookup.of(centers, "pivot").attach(materialize(pivots, "pivots").join(items, "id"), "id")
+    pairs = buckets.with_pivots(items.select("id", "vector"))
     cosine = column_function(lambda: cosines, "DOUBLE")(F.col("vector"), F.col("center"))
     measured = pairs.where("size(vector) = size(center)").withColumn("cosine", cosine)
     close = measured.where(F.col("cosine") > math.cos(math.acos(threshold) / 2) + 1e-12)

@@ -3,7 +3,7 @@
 A text is the multiset of its shingles, runs of a few words in lower case. The similarity of two texts is their
 weighted Jaccard similarity, with a shingle's count as its weight.
 
-The corpus is scanned twice and never grouped by text. The first scan makes signatures, and the second sets
+The corpus is scanned twice and never shuffled. The first scan makes signatures, and the second sets
 aside the texts that share a bucket with a different one.
 """
 
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from turnwise.llm.buckets import Buckets, Compare, first_meeting, map_tiles, open_pairs
 from turnwise.llm.components import LINKS, connected_components, spanning_links
 from turnwise.llm.darts import DartMinHash, WeightedSets
-from turnwise.llm.tasks import column_function, structs, unused_name, with_fields
+from turnwise.llm.tasks import column_function, structs, with_fields
 from turnwise.llm.text import Scanner, combine, expand, offsets_of, runs, strings
 from turnwise.operators.frames import from_matrix, summarize
+from turnwise.operators.routing import attach_in_place
 from turnwise.operators.skew import Lookup
 from turnwise.storage.scratch import materialize
 
@@ -67,9 +68,9 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
     items = _distinct_sketches(sketches)
     buckets = Buckets(items)
-    suspects = Lookup.of(buckets.members.select("id").distinct(), "id").attach(docs, "text")
-    texts = materialize(suspects.distinct(), "suspects")
-    groups = materialize(_check_pivots(materialize(buckets.pivots(), "pivots"), texts, likeness), "groups")
+    suspects = Lookup.of(buckets.members.selectExpr("id", "true AS suspect").distinct(), "id")
+    texts = materialize(attach_in_place(docs, suspects).where("suspect").select("id", "text").distinct(), "suspects")
+    groups = materialize(_check_pivots(buckets.with_pivots(texts), likeness), "groups")
     tiles = buckets.tiles(groups, BLOCK_SHINGLES).join(items.drop("load"), "id")
     links = _check_tiles(_screen_tiles(tiles, likeness).join(texts, "id"), likeness)
 
@@ -81,16 +82,14 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Of each class one row stays, with the smallest doc_id and all its columns. Rows without an id stay too."""
-    kept, key = unused_name(), unused_name()
-    classes = near_duplicate_classes(docs, likeness).where("NOT kept OR n_rows > 1")
-    surplus = Lookup.of(classes.selectExpr(f"doc_id AS {key}", f"kept AS {kept}"), key)
+    classes = near_duplicate_classes(docs, likeness)
+    surplus = Lookup.of(classes.where("NOT kept OR n_rows > 1").select("doc_id", "kept"), "doc_id")
     # The caller's columns travel in a struct, out of the way of the join's own.
-    rows = docs.select(F.col("doc_id").alias(key), F.struct("*").alias("row"))
-    marked = surplus.attach(rows.where(f"{key} IS NOT NULL"), "row.text", "left")
-    staying = marked.where(f"{kept} IS NULL").select("row.*").union(docs.where("doc_id IS NULL"))
-    if surplus.table.where(kept).isEmpty():
+    marked = attach_in_place(docs.select("doc_id", F.struct("*").alias("row")), surplus)
+    staying = marked.where("kept IS NULL").select("row.*")
+    if surplus.table.where("kept").isEmpty():
         return staying
-    firsts = summarize(marked.where(kept), [key], "min_by(row, to_json(row)) AS row")
+    firsts = summarize(marked.where("kept"), ["doc_id"], "min_by(row, to_json(row)) AS row")
     return staying.union(firsts.select("row.*"))
 
 
@@ -139,7 +138,7 @@ def _distinct_sketches(sketches: DataFrame) -> DataFrame:
     return materialize(firsts.selectExpr("* EXCEPT (digest)", f"n_shingles + {_TEXT_OVERHEAD} AS load"), "distinct")
 
 
-def _check_pivots(pivots: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _check_pivots(pairs: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs (id, pivot) that are near copies."""
 
     def prepare():
@@ -152,8 +151,6 @@ def _check_pivots(pivots: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
 
         return are_alike
 
-    centers = texts.selectExpr("id AS pivot", "text AS center").join(pivots.select("pivot").distinct(), "pivot")
-    pairs = Lookup.of(centers, "pivot").attach(pivots.join(texts, "id"), "id", log=pivots)
     alike = column_function(prepare, "BOOLEAN")(F.col("text"), F.col("center"))
     return pairs.withColumn("alike", alike).where("alike").select("id", "pivot")
 

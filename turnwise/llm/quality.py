@@ -2,9 +2,10 @@
 
 No document has to be labeled as bad. Let p and u be the mean scores of trusted and of unlabeled documents.
 
-1. A first model minimizes (1 - p) + u. This ranks good documents above bad ones whatever their shares are.
-2. Above a high enough score of that model, nearly all unlabeled documents are good. How many of them get there,
-   against how many trusted ones, estimates the share of good ones, the *prior* (Garg et al. 2021).
+1. A first model minimizes (1 - p) + u on half of the documents. This ranks good documents above bad ones
+   whatever their shares are.
+2. Above a high enough score of that model, nearly all unlabeled documents are good. How many of the other half get
+   there, against how many trusted ones, estimates the share of good ones, the *prior* (Garg et al. 2021).
 3. The classifier minimizes the non-negative risk prior * (1 - p) + max(0, u - prior * p). Its second term is an
    unbiased estimate of the loss on bad documents, kept from going below zero so that it cannot be overfitted.
 
@@ -12,8 +13,8 @@ Features are computed once. Each step of training is then one Spark job over the
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,13 @@ N_FEATURES = 1 + 2 * 12
 # In one pass, each direction is tried with these step lengths.
 _STEP_LENGTHS = np.array([0.05, 0.25, 1.0, 3.0])
 
-_BINS_PER_LOGIT, _LARGEST_LOGIT = 20, 30
+# Thresholds for the prior are few, since the lowest of many noisy estimates would be too low.
+_BINS_PER_LOGIT, _LARGEST_LOGIT = 2, 30
 _PRIOR_CONFIDENCE = 0.1
 
+# Copies of a text fall into the same half.
+_HALF = "xxhash64(text) < 0 AS first_half"
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -69,12 +74,12 @@ def score_quality(docs: DataFrame, trusted: DataFrame, prior: float | None = Non
     """Learn from documents (doc_id, text), of which those with an id in ``trusted`` are known to be good.
 
     Returns the model, and doc_id and score for each row. All rows count as unlabeled, repeated ones as often
-    as they occur. Without any trusted text nothing can be learned, and every text that is not blank scores 0.5.
+    as they occur. Unless both halves hold a trusted text nothing is learned, and all but blank texts score 0.5.
     """
     marks = trusted.selectExpr("doc_id", "true AS trusted").distinct()
-    described = docs.select("doc_id", quality_features(F.col("text")).alias("features"))
+    described = docs.select("doc_id", quality_features(F.col("text")).alias("features"), F.expr(_HALF))
     examples = materialize(described.join(marks, "doc_id", "left").fillna(False, "trusted"), "quality")
-    model = fit_quality(examples.where("features[0] > 0").select("features", "trusted"), prior)
+    model = fit_quality(examples.where("features[0] > 0"), prior)
     return model, examples.select("doc_id", model.score(F.col("features")).alias("score"))
 
 
@@ -86,20 +91,17 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 
 
 def fit_quality(examples: DataFrame, prior: float | None = None, n_steps: int = 6) -> QualityModel:
-    """Train on stored rows (features, trusted), in twice ``n_steps`` passes and a few more."""
-    n_rows, n_trusted = examples.selectExpr("count(*)", "count_if(trusted)").first()
-    if not n_trusted:
+    """Train on stored rows (features, trusted, first_half), in twice ``n_steps`` passes and a few more."""
+    first, second = examples.where("first_half"), examples.where("NOT first_half")
+    counts = summarize(examples, ["first_half"], "count_if(trusted) AS n", "count(*)").where("n > 0").collect()
+    sizes = {is_first: np.array(size) for is_first, *size in counts}
+    if len(sizes) < 2:
         return QualityModel((0.0,) * N_FEATURES, prior or 1.0)
-    sums, ridge = VectorSums(examples), 1e-5 + 0.02 / n_trusted
-
-    def mean_scores(candidates: np.ndarray) -> np.ndarray:
-        totals = sums(lambda batch: _score_sums(batch, candidates), (len(candidates), 2, N_FEATURES + 2, N_FEATURES))
-        return totals / np.array([n_trusted, n_rows])[:, None, None]
 
-    ranking = _descend(mean_scores, np.array([[1.0, -1.0, 1.0]]), np.zeros(N_FEATURES), ridge, n_steps)
-    prior = prior or estimate_prior(examples, QualityModel(tuple(ranking.tolist()), 1.0))
+    ranking = _descend(first, sizes[True], np.array([[1.0, -1.0, 1.0]]), np.zeros(N_FEATURES), n_steps)
+    prior = prior or estimate_prior(second, QualityModel(tuple(ranking.tolist()), 1.0))
     risk = np.array([[prior, -prior, 0.0], [prior, -2 * prior, 1.0]])
-    return QualityModel(tuple(_descend(mean_scores, risk, ranking, ridge, n_steps).tolist()), prior)
+    return QualityModel(tuple(_descend(examples, sum(sizes.values()), risk, ranking, n_steps).tolist()), prior)
 
 
 def estimate_prior(examples: DataFrame, ranking: QualityModel) -> float:
@@ -114,18 +116,18 @@ def estimate_prior(examples: DataFrame, ranking: QualityModel) -> float:
     return float(unlabeled[best] / trusted[best])
 
 
-def _descend(
-    mean_scores: Callable[[np.ndarray], np.ndarray], risk: np.ndarray, weights: np.ndarray, ridge: float, n_steps: int
-) -> np.ndarray:
+def _descend(examples: DataFrame, sizes: np.ndarray, risk: np.ndarray, weights: np.ndarray, n_steps: int) -> np.ndarray:
     """Minimize the largest of the terms a + b * p + c * u, given as the rows of ``risk``, plus a ridge.
 
     Where two terms meet, the way down is a blend of their Gauss-Newton directions. A pass tries several blends
-    and step lengths at once, and the best goes on.
+    and step lengths at once, and the best goes on. ``sizes`` counts the trusted examples and all of them.
     """
+    sums, ridge = VectorSums(examples.select("features", "trusted")), 1e-5 + 0.02 / sizes[0]
     blends = np.unique(np.linspace(risk[0, 1:], risk[-1, 1:], 5), axis=0)
     candidates = weights[None]
     for _ in range(n_steps + 1):
-        means = mean_scores(candidates)
+        shape = (len(candidates), 2, N_FEATURES + 2, N_FEATURES)
+        means = sums(partial(_score_sums, candidates=candidates), shape) / sizes[:, None, None]
         values = (risk[:, 0] + means[:, :, 0, 0] @ risk[:, 1:].T).max(axis=1) + ridge / 2 * (candidates**2).sum(axis=1)
         weights, here = candidates[values.argmin()], means[values.argmin()]
         candidates = [weights[None]]

@@ -14,7 +14,7 @@ from turnwise.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel, fit_chain
 from turnwise.llm.secret_examples import Example, planted_example
 from turnwise.llm.secret_features import Features, Tokens
 from turnwise.llm.tasks import column_function
-from turnwise.llm.text import Scanner, strings
+from turnwise.llm.text import Scanner, offsets_of, strings
 
 # Per kind: its pattern, the group that is the secret, and the fewest characters that this group must have.
 PATTERNS = {
@@ -31,6 +31,9 @@ TAGGED = "tagged"
 # Every match holds one of these. Arrow looks for them far faster than the patterns can be run.
 _PATTERN_HINTS = "(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{32}"
 
+# A long text is tagged in sections, each seen with some context on both sides.
+SECTION_CHARS, _CONTEXT_CHARS = 1 << 18, 1 << 14
+
 _LEXICON_WORDS = 400
 _EXCERPT_CHARS = 200
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -66,16 +69,24 @@ class SecretTagger:
         """The spans of some texts, inside a task."""
         hinted = pc.match_substring_regex(pa.array(texts, pa.large_string()), _PATTERN_HINTS).to_pylist()
         found = [pattern_spans(text) if hint else [] for text, hint in zip(texts, hinted)]
-        tokens = Tokens.of(scanner, texts)
-        words, bounds = tokens.words, tokens.chars.bounds
+        bounds = offsets_of([len(text) for text in texts])
         matched = _coverage([[span[1:] for span in spans] for spans in found], bounds)
+        for first in range(0, max(map(len, texts)), SECTION_CHARS):
+            rows, offset = np.flatnonzero(np.diff(bounds) > first), max(first - _CONTEXT_CHARS, 0)
+            sections = [texts[row][offset : first + SECTION_CHARS + _CONTEXT_CHARS] for row in rows]
+            for section, start, end in self._tag(scanner, sections, [paths[row] for row in rows]):
+                row, start, end = rows[section], start + offset, end + offset
+                if first <= start < first + SECTION_CHARS and not matched[bounds[row] :][start:end].all():
+                    found[row].append((TAGGED, start, end))
+        return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
-        tags = self.chain.decode(self.features(tokens, paths)[0], tokens.is_break)
+    def _tag(self, scanner: Scanner, texts: list[str], paths: list[str]) -> list[list[int]]:
+        """The text, start and end of each stretch that the chain tags as a secret."""
+        tokens = Tokens.of(scanner, texts)
+        words, tags = tokens.words, self.chain.decode(self.features(tokens, paths)[0], tokens.is_break)
         firsts, lasts = np.flatnonzero(tags == BEGIN), np.flatnonzero((tags[:-1] != OUTSIDE) & (tags[1:] != INSIDE))
-        for text, start, end in zip(words.text[firsts], words.starts[firsts], words.ends[lasts]):
-            if not matched[start:end].all():
-                found[text].append((TAGGED, int(start - bounds[text]), int(end - bounds[text])))
-        return [sorted(spans, key=lambda span: span[1]) for spans in found]
+        origins = tokens.chars.bounds[words.text[firsts]]
+        return np.transpose([words.text[firsts], words.starts[firsts] - origins, words.ends[lasts] - origins]).tolist()
 
     def _scan(self, text: Column, path: Column | None, convert: Callable[..., pa.Array], returns: str) -> Column:
         def prepare():

@@ -11,6 +11,7 @@ SPACE, NEWLINE, SYMBOL, DIGIT, LOWER, UPPER = range(6)
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
+_HASHED_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -77,13 +78,20 @@ class Scanner:
             first, last, inside = first | alone, last | alone, inside | alone
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
 
-        if len(self._powers) < len(inside):
-            self._powers = np.cumprod(np.full(len(inside), _BASE, np.uint64))
-            self._inverse_powers = np.cumprod(np.full(len(inside), _INVERSE_BASE, np.uint64))
-        terms = ((chars.folded + 1) * inside) * self._powers[: len(inside)]
-        hashes = mix(np.add.reduceat(terms, starts) * self._inverse_powers[starts])
+        hashes = np.empty(len(starts), np.uint64)
+        for word, n in zip(*runs(starts // _HASHED_AT_ONCE)):
+            span = slice(starts[word], ends[word + n - 1])
+            values = (chars.folded[span] + 1) * inside[span]
+            hashes[word : word + n] = self._hashes(values, starts[word : word + n] - span.start)
         return Words(starts, ends, chars.text_of(starts), hashes)
 
+    def _hashes(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """A polynomial hash of the values from each start to the next."""
+        if len(self._powers) < len(values):
+            self._powers = np.cumprod(np.full(len(values), _BASE, np.uint64))
+            self._inverse_powers = np.cumprod(np.full(len(values), _INVERSE_BASE, np.uint64))
+        return mix(np.add.reduceat(values * self._powers[: len(values)], starts) * self._inverse_powers[starts])
+
 
 def strings(column: pa.Array | pa.ChunkedArray) -> list[str]:
     """A text column as Python strings. Null is empty, and bytes that are not UTF-8 become U+FFFD."""

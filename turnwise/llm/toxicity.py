@@ -20,6 +20,7 @@ from turnwise.llm.tasks import column_function, lists, structs
 from turnwise.llm.text import Scanner, combine, find, runs, strings
 from turnwise.models.lbfgs import minimize
 from turnwise.operators.frames import summarize
+from turnwise.operators.routing import attach_in_place
 from turnwise.operators.skew import Lookup
 from turnwise.storage.scratch import materialize
 
@@ -87,8 +88,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, evidence: Evidence = Eviden
 
     Null labels are ignored, and of conflicting ones toxic wins. Without toxic examples all scores are below 0.5.
     """
-    verdicts = summarize(labels.where("toxic IS NOT NULL"), ["doc_id"], "max(int(toxic)) > 0 AS toxic")
-    labeled = Lookup.of(verdicts, "doc_id").attach(docs.select("doc_id", "text"), "text")
+    verdicts = summarize(labels.select("doc_id", "toxic").dropna(), ["doc_id"], "max(int(toxic)) > 0 AS toxic")
+    labeled = attach_in_place(docs.select("doc_id", "text"), Lookup.of(verdicts, "doc_id")).where("toxic IS NOT NULL")
     expressions = _telling_expressions(labeled, evidence)
     vocabulary = docs.sparkSession.sparkContext.broadcast(expressions)
 

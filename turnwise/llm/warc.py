@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from turnwise.llm import warc_format
 from turnwise.llm.tasks import limit_batches
 from turnwise.operators.frames import summarize
+from turnwise.operators.routing import attach_in_place
 from turnwise.operators.skew import Lookup
 from turnwise.storage.filesystems import ArrowFiles
 from turnwise.storage.folders import Folder, Location
@@ -62,12 +63,12 @@ def write_archives(
     target = Folder.at(pages.sparkSession, folder).create().for_tasks()
     rows = pages.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload")
     # Different payloads with the same SHA-1 exist, so equality is judged by a stronger hash.
-    rows = rows.withColumn("sha256", F.unhex(F.sha2("payload", 256)))
+    rows = rows.selectExpr("*", "unhex(sha2(payload, 256)) AS sha256", "xxhash64(payload) AS key")
     large = rows.where(f"page_id IS NOT NULL AND length(payload) >= {min_revisit_bytes}")
-    firsts = summarize(large.drop("payload"), ["sha256"], "min(struct(page_id, url)) AS first", "count(*) AS n")
-    marked = Lookup.of(firsts.where("n > 1").drop("n"), "sha256").attach(rows, "page_id", "left").selectExpr(
-        "page_id", "url", "payload", "if(page_id > first.page_id, first, NULL) AS original"
-    )
+    firsts = summarize(large, ["key", "sha256"], "min(struct(page_id, url)) AS first", "count(*) AS n").where("n > 1")
+    shared = Lookup.of(summarize(firsts, ["key"], "collect_list(struct(sha256, first)) AS shared"), "key")
+    original = "get(filter(shared, s -> s.sha256 = sha256 AND s.first.page_id < page_id), 0).first AS original"
+    marked = attach_in_place(rows, shared).selectExpr("page_id", "url", "payload", original)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         records = (warc_format.page_record(page, collection, date) for page in _rows(batches))

@@ -1,4 +1,4 @@
-"""Bringing a light table to heavy rows, such as recordings, when it is too large to be broadcast."""
+"""Bringing a light table to heavy rows, such as recordings or texts, when it is too large to be broadcast."""
 
 import math
 
@@ -41,12 +41,14 @@ def attach_in_place(rows: DataFrame, lookup: Lookup) -> DataFrame:
                 table = pq.read_table(pa.BufferReader(part.read_bytes(name))).cast(schema)
                 found.append(table.filter(pc.is_in(table[key], keys)))
         table = pa.concat_tables(found).sort_by(key)
-        first, end = (np.searchsorted(table[key].to_numpy(), keys.to_numpy(), side) for side in ("left", "right"))
+        sought, given = keys.fill_null(0).to_numpy(), keys.is_valid().to_numpy(zero_copy_only=False)
+        first, end = (np.searchsorted(table[key].to_numpy(), sought, side) * given for side in ("left", "right"))
         values = table[value].take(np.concatenate([*map(np.arange, first, end)])).combine_chunks()
         return pa.ListArray.from_arrays(np.cumsum([0, *(end - first)], dtype=np.int32), values)
 
-    fetched = F.arrow_udf(fetch, ArrayType(lookup.table.schema[value].dataType))(portion, F.col(key))
-    return rows.withColumn(value, fetched).withColumn(value, F.explode_outer(value))
+    fetched = F.arrow_udf(fetch, ArrayType(lookup.table.schema[value].dataType))
+    wanted = F.col(key).cast(lookup.table.schema[key].dataType)
+    return rows.withColumn(value, fetched(portion, wanted)).withColumn(value, F.explode_outer(value))
 
 
 def _origin(rows: DataFrame, key: str) -> Column:
