@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnwise.llm.bpe import Tokenizer
+from turnwise.llm.bpe import Tokenizer, with_token_ids
 from turnwise.llm.decontamination import drop_contaminated
 from turnwise.llm.near_dedup import drop_near_duplicates
 from turnwise.llm.quality import drop_low_quality, score_quality
@@ -43,9 +43,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add token_ids and n_tokens to each row, in place of columns of these names. A null text has no tokens."""
-    encoded = docs.withColumn("token_ids", Tokenizer.load(spark).encode(F.col("text")))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Add token_ids and n_tokens to each row, and whether the ids decode to its text. A null text has no tokens."""
+    return with_token_ids(docs, Tokenizer.load(spark))
 
 
 STAGES = [

@@ -79,6 +79,13 @@ def test_odd_rows_make_the_round_trip_in_both_forms(spark, tokenizer, expected_i
         assert row.ids_back == row.packed_back == (row.text or "").encode()
 
 
+def test_only_bytes_that_are_not_utf8_fail_the_round_trip(spark, tokenizer):
+    # The last text is deliberately corrupted, made up for the test.
+    docs = spark.sql("SELECT * FROM VALUES (1, NULL), (2, 'a b'), (3, string(X'61FF')) AS docs(doc_id, text)")
+    encoded = bpe.with_token_ids(with_clashing_columns(docs), tokenizer)["doc_id", "n_tokens", "round_trips"]
+    assert sorted(map(tuple, encoded.collect())) == [(1, 0, True), (2, 2, True), (3, 2, False)]
+
+
 def test_null_ids_decode_to_nothing_and_unknown_ones_fail(spark, tokenizer):
     assert spark.range(1).select(tokenizer.decode(F.lit(None).cast("array<int>"))).first()[0] == b""
     with pytest.raises(PythonException):

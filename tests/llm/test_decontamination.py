@@ -70,7 +70,9 @@ def test_a_leak_at_the_end_of_a_long_text_is_located(spark, benchmark):
     assert row.edits == 0 and text[row.start : row.end] == leak.strip(". -\n")
 
 
-def test_reports_and_filters_on_odd_rows(spark, benchmark):
+@pytest.mark.parametrize("shard_windows", [decontamination.SHARD_WINDOWS, 4])
+def test_reports_and_filters_on_odd_rows(spark, benchmark, shard_windows, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_WINDOWS", shard_windows)
     texts, ids = [*ODD_TEXTS, ITEMS[1], ITEMS[1], ITEMS[0][50:180], prose(9)], [*range(7), 7, 7, None, 8]
     docs = with_clashing_columns(documents(spark, texts, ids))
     report = contamination_report(docs, benchmark)

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, bag, by_id, documents, with_clashing_columns, words
-from turnwise.llm import queries
+from turnwise.llm import queries, toxicity
 from turnwise.llm.tables import is_held_out
-from turnwise.llm.toxicity import DISCOUNT, ToxicityModel, fit_toxicity, kneser_ney
+from turnwise.llm.toxicity import DISCOUNT, KneserNey, fit_toxicity
 
 # Harmless words, made up to stand in for insults.
 INSULTS = ["grok", "blarg", "snarfle", "snarfing"]
@@ -38,7 +38,7 @@ def test_the_tables_give_the_probabilities_of_the_definition(spark, as_if_huge):
     rows = [(*pair, toxic[pair], ordinary[pair]) for pair in toxic | ordinary]
     counts = spark.createDataFrame(rows, "context LONG, token LONG, toxic LONG, ordinary LONG")
     pairs = spark.range(42).selectExpr("id AS doc_id", "id DIV 6 AS context", "id % 6 AS token", "1L AS n")
-    found = sorted(ToxicityModel(None, *kneser_ney(counts, 6)).likelihoods(pairs, "doc_id").collect())
+    found = sorted(KneserNey.of(counts).likelihoods(pairs, "doc_id").collect())
     for name, own in [("toxic", toxic), ("ordinary", ordinary)]:
         values = [math.exp(row[f"{name}_log_likelihood"]) for row in found]
         assert values == pytest.approx([probability(own, toxic | ordinary, 6, *divmod(i, 6)) for i in range(42)])
@@ -59,6 +59,16 @@ def test_insults_are_learned_and_copies_of_one_text_teach_nothing(spark):
     assert again == pytest.approx({7: scores[7], None: scores[7]})
 
 
+def test_no_insult_is_lost_when_there_are_more_of_them_than_bits(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CELL_BITS", 1)
+    insults, draw = [f"{n}ish" for n in range(150)], random.Random(0)
+    rude = [" ".join(f"{word} {draw.choice(insults)}" for word in words(i, 40)) for i in range(120)]
+    docs = documents(spark, rude + [text_of(i, False) for i in range(120)])
+    model = fit_toxicity(docs, spark.range(240).selectExpr("id AS doc_id", "int(id < 120) AS toxic"))
+    scored = model.score(documents(spark, insults)).collect()
+    assert len(scored) == 150 and all(row.toxic_log_likelihood > row.ordinary_log_likelihood for row in scored)
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, [text_of(1, True), None])
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id LONG, toxic INT"))

@@ -19,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnwise.llm.tasks import column_function
 from turnwise.llm.text import offsets_of, strings
@@ -106,6 +107,18 @@ class Tokenizer:
         return column_function(prepare, returns)
 
 
+def with_token_ids(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add token_ids, n_tokens and round_trips, which says whether the ids decode to the very bytes of ``text``.
+
+    Only a text that is not valid UTF-8 fails that. Texts of any length are encoded whole, and null is empty. Each
+    row stays, repeated or not, with its other columns, unless they have one of these three names. An empty table
+    stays empty.
+    """
+    encoded = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
+    round_trips = tokenizer.decode(F.col("token_ids")) == F.expr("binary(coalesce(text, ''))")
+    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips})
+
+
 def encoder_tables(ranks: dict[bytes, int]) -> dict:
     """What an ``Encoder`` needs. Bytes are held as Latin-1 characters, since the automaton matches strings.
 

@@ -49,14 +49,14 @@ class Buckets:
         centers = pairs.select("pivot", "salt").distinct().join(contents.toDF("pivot", "center"), "pivot")
         return pairs.join(contents, "id").join(centers, ["pivot", "salt"]).drop("salt")
 
-    def tiles(self, groups: DataFrame, capacity: int) -> DataFrame:
+    def tiles(self, groups: Lookup, capacity: int) -> DataFrame:
         """Places for all pairs of a bucket that ``groups`` (id, pivot) does not put into the same group.
 
         The rows are bucket, tile_no, band, id, group_id, on_left and on_right. Each such pair meets in
         exactly one tile of the bucket, one item on each side. If a block meets itself, its items are on
         both sides. The blocks of a bucket's largest group never meet one another.
         """
-        grouped = self.members.join(groups, "id", "left").selectExpr(
+        grouped = groups.attach(self.members, "bucket", "left").selectExpr(
             "bucket", "band", "id", "load", "coalesce(pivot, id) AS group_id"
         )
         loads = summarize(grouped, ["bucket", "group_id"], "sum(load) AS load")

@@ -23,9 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     loops, and those with a null are ignored. Every step is stored, so a lost executor costs only its tasks.
     """
     downward = links.where("id <> other").selectExpr("greatest(id, other) AS id", "least(id, other) AS other")
-    links = _contract(downward)
+    links = materialize(downward, "links")
+    links = _contract(links, links.count())
     while not _are_stars(links):
-        links = _contract(_small_star(materialize(_large_star(links), "links")))
+        links = _contract(_small_star(materialize(_large_star(links), "links")), links.count())
     return links.withColumnRenamed("other", "component_id")
 
 
@@ -43,13 +44,15 @@ def spanning_links(ids: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[moved], nodes[root[moved]]
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, n_links: int) -> DataFrame:
+    """The more links a task has, the more paths it can shorten, so tasks are filled up to their limit."""
+
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _gather(batches, LOCAL_LINKS):
             fewer = spanning_links(table["id"].to_numpy(), table["other"].to_numpy())
             yield pa.record_batch(list(fewer), names=["id", "other"])
 
-    return materialize(links.distinct().mapInArrow(contract, LINKS), "links")
+    return materialize(links.distinct().coalesce(n_links // LOCAL_LINKS + 1).mapInArrow(contract, LINKS), "links")
 
 
 def _gather(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:

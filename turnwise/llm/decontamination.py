@@ -10,6 +10,7 @@ diagonals, and only bands that reach this bound are aligned. The filter never lo
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from turnwise.llm.tasks import column_function, lists, structs
 from turnwise.llm.text import Scanner, expand, runs, strings
 from turnwise.operators.frames import from_matrix, summarize
+from turnwise.operators.routing import attach_in_place
+from turnwise.operators.skew import Lookup
 from turnwise.storage.scratch import materialize
 
 # Windows that are indexed together and sent to every executor. A larger benchmark takes one scan per shard.
@@ -60,7 +63,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditB
     """For each row of documents (doc_id, text), the best match of each window of the items (item_id, text).
 
     The columns are doc_id, item_id, window_no, start, end and edits. Positions count code points of the original
-    text, and the start may be off by the number of edits. A null text is empty and matches nothing.
+    text, and the start may be off by the number of edits. Of matches that tie in edits, the first counts.
+
+    Texts of any length are searched whole. Null texts, on either side, are empty and match nothing, while a null
+    id is reported as it is. Repeated documents repeat their matches, and repeated items count once. Other
+    columns are ignored. If either table is empty, there are no matches.
     """
     return _scan(docs, benchmark, budget).where("window_no IS NOT NULL")
 
@@ -84,21 +91,24 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, budget: EditBudg
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget()) -> DataFrame:
-    """The rows whose text has no leak, with all their columns. Nothing is shuffled."""
-    for shard_no, index in enumerate(_indexes(benchmark, budget)):
-        if shard_no:
-            docs = materialize(docs, "clean")
-        docs = docs.where(F.size(_leaks(F.col("text"), index, budget)) == 0)
-    return docs
+    """The rows in which ``find_leaks`` finds nothing, with all their columns. No text is shuffled or rewritten.
+
+    The first shard of the benchmark filters the rows as they pass. Any others list the digests of their finds.
+    """
+    first, *others = (F.size(_leaks(F.col("text"), index, budget)) > 0 for index in _indexes(benchmark, budget))
+    if others:
+        digests = "xxhash64(text) AS key", "sha2(text, 256) AS digest"
+        leaky = reduce(DataFrame.union, (docs.where(has_leak).selectExpr(*digests) for has_leak in others))
+        listed = Lookup.of(summarize(leaky, ["key"], "collect_set(digest) AS leaky"), "key")
+        marked = attach_in_place(docs.selectExpr("struct(*) AS row", *digests), listed)
+        docs = marked.where("array_contains(leaky, digest) IS NOT TRUE").select("row.*")
+    return docs.where(~first)
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, budget: EditBudget) -> DataFrame:
-    found = None
-    for index in _indexes(benchmark, budget):
-        leaks = docs.select("doc_id", _leaks(F.col("text"), index, budget).alias("leaks"))
-        rows = leaks.select("doc_id", F.inline_outer("leaks"))
-        found = rows if found is None else found.union(rows)
-    return found
+    per_shard = (_leaks(F.col("text"), index, budget).alias("leaks") for index in _indexes(benchmark, budget))
+    found = reduce(DataFrame.union, (docs.select("doc_id", leaks) for leaks in per_shard))
+    return found.select("doc_id", F.inline_outer("leaks"))
 
 
 @dataclass(frozen=True)

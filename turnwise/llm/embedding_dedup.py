@@ -75,7 +75,8 @@ def link_near_vectors(
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or has a null
     or non-finite component. Vectors of different lengths never link. Repeated rows link like any copies, and
-    rows that share an id are one node, so they need to share their vector for n_links to be meaningful.
+    rows that share an id are one node, so they need to share their vector for n_links to be meaningful. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold < 1 or not 0 < miss_rate < 1:
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
@@ -99,8 +100,8 @@ def link_near_vectors(
     tiles = buckets.tiles(balls, BLOCK_VALUES).join(items.drop("load"), "id")
     found = materialize(_compare(tiles, threshold), "found")
 
-    links = found.select("id", "other").union(balls)
-    grouped = distinct.join(balls, "id", "left").selectExpr("digest", "id", "n", "coalesce(pivot, id) AS ball")
+    links = found.select("id", "other").union(balls.table)
+    grouped = balls.attach(distinct, "digest", "left").selectExpr("digest", "id", "n", "coalesce(pivot, id) AS ball")
     ball_sizes = Lookup.of(summarize(grouped, ["ball"], "sum(n) AS in_ball").where("in_ball > 1"), "ball")
     outcomes = (
         ball_sizes.attach(grouped, "id", "left")
@@ -122,7 +123,7 @@ def link_near_vectors(
     )
 
 
-def _balls(buckets: Buckets, items: DataFrame, threshold: float) -> DataFrame:
+def _balls(buckets: Buckets, items: DataFrame, threshold: float) -> Lookup:
     """The pairs (id, pivot) within half the linking angle. All vectors that close to one pivot link pairwise."""
 
     def cosines(vectors: pa.Array, centers: pa.Array) -> pa.Array:
@@ -135,7 +136,7 @@ def _balls(buckets: Buckets, items: DataFrame, threshold: float) -> DataFrame:
     cosine = column_function(lambda: cosines, "DOUBLE")(F.col("vector"), F.col("center"))
     measured = pairs.where("size(vector) = size(center)").withColumn("cosine", cosine)
     close = measured.where(F.col("cosine") > math.cos(math.acos(threshold) / 2) + 1e-12)
-    return materialize(close.select("id", "pivot"), "balls")
+    return Lookup.of(close.select("id", "pivot"), "id")
 
 
 def _compare(tiles: DataFrame, threshold: float) -> DataFrame:

@@ -56,25 +56,24 @@ class Likeness:
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row per doc_id: class_id, the smallest doc_id reachable through near copies, kept, and n_rows.
 
-    A document is kept if it names its class. A null text is empty. A text shorter than a shingle is one
-    shingle, and texts without words match only their exact copies. The n_rows rows that share an id count as
-    one document, and rows without an id are left out.
+    A document is kept if it names its class, and a pair that ties with the threshold is linked. Texts of any length
+    are compared whole, and null is empty. A text shorter than a shingle is one shingle, and texts without words
+    match only their exact copies. The n_rows rows that share an id count as one document, and rows without an
+    id are left out. Other columns are ignored, and an empty table gives no rows.
     """
     docs = docs.selectExpr("bigint(doc_id) AS id", "coalesce(text, '') AS text").where("id IS NOT NULL")
     digested = docs.withColumn("digest", F.unhex(F.sha2("text", 256)))
     sketches = materialize(with_fields(digested, _sketch(F.col("text"), likeness)).drop("text"), "sketches")
-    repeated = summarize(sketches, ["digest"], "min(id) AS other", "count(*) AS n").where("n > 1").drop("n")
-    copies = materialize(Lookup.of(repeated, "digest").attach(sketches["digest", "id"], "id")["id", "other"], "copies")
+    items, copies = _collapse_copies(sketches)
 
-    items = _distinct_sketches(sketches)
     buckets = Buckets(items)
     suspects = Lookup.of(buckets.members.selectExpr("id", "true AS suspect").distinct(), "id")
     texts = materialize(attach_in_place(docs, suspects).where("suspect").select("id", "text").distinct(), "suspects")
-    groups = materialize(_check_pivots(buckets.with_pivots(texts), likeness), "groups")
+    groups = Lookup.of(_check_pivots(buckets.with_pivots(texts), likeness), "id")
     tiles = buckets.tiles(groups, BLOCK_SHINGLES).join(items.drop("load"), "id")
     links = _check_tiles(_screen_tiles(tiles, likeness).join(texts, "id"), likeness)
 
-    classes = connected_components(links.union(groups).union(copies))
+    classes = connected_components(links.union(groups.table).union(copies))
     return summarize(sketches, ["id"], "count(*) AS n_rows").join(classes, "id", "left").selectExpr(
         "id AS doc_id", "coalesce(component_id, id) AS class_id", "component_id IS NULL AS kept", "n_rows"
     )
@@ -132,10 +131,13 @@ def _sketch(text: Column, likeness: Likeness) -> Column:
     return column_function(prepare, returns, row_size=16 * likeness.n_coordinates)(text)
 
 
-def _distinct_sketches(sketches: DataFrame) -> DataFrame:
-    """One sketch per different text, under the smallest id of its copies."""
-    firsts = summarize(sketches.where("n_shingles > 0"), ["digest", "n_shingles", "buckets", "marks"], "min(id) AS id")
-    return materialize(firsts.selectExpr("* EXCEPT (digest)", f"n_shingles + {_TEXT_OVERHEAD} AS load"), "distinct")
+def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One sketch per different text that has words, under its smallest id; and a link to that id from each copy."""
+    sketch = ["n_shingles", "buckets", "marks"]
+    firsts = materialize(summarize(sketches, ["digest", *sketch], "min(id) AS id", "count(*) AS n"), "distinct")
+    repeated = Lookup.of(firsts.where("n > 1").selectExpr("digest", "id AS other"), "digest")
+    items = firsts.where("n_shingles > 0").selectExpr("id", *sketch, f"n_shingles + {_TEXT_OVERHEAD} AS load")
+    return items, repeated.attach(sketches["digest", "id"], "id")["id", "other"]
 
 
 def _check_pivots(pairs: DataFrame, likeness: Likeness) -> DataFrame:

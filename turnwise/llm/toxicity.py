@@ -8,7 +8,7 @@ that training shows to lean toxic beyond doubt. All other words share one token
 rare in a class backs off to that class's continuation counts, and those back off to the counts of both classes.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,13 @@ STEM_CHARS = 4
 _CLASSES = ("toxic", "ordinary")
 _DIFFERENCE = "toxic_log_likelihood - ordinary_log_likelihood"
 
+# A token is the hash of its expression. These two stand for all other words, and for the start of a text.
+_SHARED, _OPENING = 0, 1
+
+# The vocabulary travels as one bit per expression, in at most 2**CELL_BITS cells of 64 bits: 32 MB with their
+# numbers. Any number of expressions fits. A word that hits a set bit by chance merely gets counts of its own too.
+CELL_BITS = 21
+
 # The words seen before an expression are kept as 64 bits. With this many set, they are taken to be countless.
 _MANY_CONTEXTS = 48
 
@@ -39,49 +46,71 @@ _BIN, _LARGEST_DIFFERENCE = 0.001, 1
 
 @dataclass(frozen=True)
 class Evidence:
-    """What an expression needs for a token of its own: a G statistic, and a ratio of toxic to ordinary rates.
-
-    The vocabulary goes to every executor, so it holds the ``max_tokens`` best-attested expressions at most.
-    """
+    """What an expression needs for a token of its own: a G statistic, and a ratio of toxic to ordinary rates."""
 
     g_statistic: float = 14.0
     rate_ratio: float = 8.0
-    max_tokens: int = 1_000_000
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Per class: each token's backoff probability, each context's backoff weight and each bigram's own probability."""
+class KneserNey:
+    """Per class: each token's backoff probability, each context's backoff weight and each bigram's own probability.
+
+    ``unseen`` has each class's backoff probability for a token that training never saw.
+    """
 
-    vocabulary: Broadcast
     unigrams: Lookup
     contexts: Lookup
     bigrams: Lookup
-    intercept: float = 0.0
-    slope: float = 1.0
+    unseen: dict[str, float]
+
+    @staticmethod
+    def of(counts: DataFrame) -> "KneserNey":
+        """From stored bigram counts (context, token, toxic, ordinary)."""
+        totals = summarize(counts, ["context"], *_per_class("sum({0}) AS {0}_total", "count_if({0} > 0) AS {0}_kinds"))
+        rest = f"try_divide({DISCOUNT}D * {{0}}_kinds, {{0}}_total) AS {{0}}_rest"
+        contexts = Lookup.of(totals.selectExpr("context", *_per_class("{0}_total", rest)), "context")
+        own = f"try_divide(greatest({{0}} - {DISCOUNT}D, 0), {{0}}_total) AS {{0}}_own"
+        bigrams = contexts.attach(counts, "token").selectExpr("context", "token", *_per_class(own))
+        unigrams, unseen = _continuation_probabilities(counts)
+        return KneserNey(Lookup.of(unigrams, "token"), contexts, Lookup.of(bigrams, "context", "token"), unseen)
+
+    def likelihoods(self, pairs: DataFrame, *by: str) -> DataFrame:
+        """n_words and each class's log-likelihood per word, from bigram counts (doc_id, context, token, n)."""
+        tables = (self.unigrams, self.contexts, self.bigrams)
+        joined = pairs = pairs if all(table.is_small for table in tables) else materialize(pairs, "pairs")
+        for table in tables:
+            joined = table.attach(joined, "doc_id", "left", log=pairs)
+
+        def mean(name: str) -> str:
+            backoff = f"coalesce({name}_rest, 1) * coalesce({name}_backoff, {self.unseen[name]}D)"
+            return f"sum(n * ln(coalesce({name}_own, 0) + {backoff})) / sum(n) AS {name}_log_likelihood"
+
+        return summarize(joined, by, "coalesce(sum(n), 0) AS n_words", *map(mean, _CLASSES))
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The two language models, and the logistic curve that turns their difference into a score."""
+
+    vocabulary: Broadcast
+    models: KneserNey
+    intercept: float
+    slope: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per doc_id of (doc_id, text): n_words, the two log-likelihoods per word, and score from 0 to 1.
 
-        A null text is empty. A text without words has no log-likelihoods and scores 0. Rows that share an id,
-        null included, are scored as one text.
+        Texts of any length are scored whole, and null is empty. A text without words has no log-likelihoods and
+        scores 0. Equal texts tie. Rows that share an id, null included, are scored as one text. Other columns
+        are ignored, and an empty table gives no rows.
         """
         pairs = docs.select("doc_id", _bigram_counts(F.col("text"), self.vocabulary).alias("pairs"))
         logit = f"{self.intercept}D + {self.slope}D * ({_DIFFERENCE})"
-        return self.likelihoods(pairs.select("doc_id", F.inline_outer("pairs")), "doc_id").selectExpr(
+        return self.models.likelihoods(pairs.select("doc_id", F.inline_outer("pairs")), "doc_id").selectExpr(
             "*", f"coalesce(1 / (1 + exp(-({logit}))), 0) AS score"
         )
 
-    def likelihoods(self, pairs: DataFrame, *by: str) -> DataFrame:
-        """From bigram counts (doc_id, context, token, n)."""
-        if not (self.unigrams.is_small and self.contexts.is_small and self.bigrams.is_small):
-            pairs = materialize(pairs, "pairs")
-        joined = pairs
-        for table in (self.unigrams, self.contexts, self.bigrams):
-            joined = table.attach(joined, "doc_id", "left", log=pairs)
-        mean = "sum(n * ln(coalesce({0}_own, 0) + coalesce({0}_rest, 1) * {0}_backoff)) / sum(n) AS {0}_log_likelihood"
-        return summarize(joined, by, "coalesce(sum(n), 0) AS n_words", *_per_class(mean))
-
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, evidence: Evidence = Evidence()) -> ToxicityModel:
     """Count over all documents (doc_id, text) that have a label (doc_id, toxic), 1 or 0.
@@ -90,45 +119,35 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, evidence: Evidence = Eviden
     """
     verdicts = summarize(labels.select("doc_id", "toxic").dropna(), ["doc_id"], "max(int(toxic)) > 0 AS toxic")
     labeled = attach_in_place(docs.select("doc_id", "text"), Lookup.of(verdicts, "doc_id")).where("toxic IS NOT NULL")
-    expressions = _telling_expressions(labeled, evidence)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(expressions)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(_as_bits(_telling_expressions(labeled, evidence)))
 
     counted = labeled.select("doc_id", "toxic", _bigram_counts(F.col("text"), vocabulary).alias("pairs"))
     pairs = materialize(counted.select("doc_id", "toxic", F.inline("pairs")), "pairs")
     counts = summarize(pairs, ["context", "token"], "sum(if(toxic, n, 0)) AS toxic", "sum(if(toxic, 0, n)) AS ordinary")
-    model = ToxicityModel(vocabulary, *kneser_ney(materialize(counts, "bigrams"), len(expressions) + 1))
-    intercept, slope = _calibrate(model.likelihoods(pairs, "doc_id", "toxic"))
-    return replace(model, intercept=intercept, slope=slope)
-
+    models = KneserNey.of(materialize(counts, "bigrams"))
+    return ToxicityModel(vocabulary, models, *_calibrate(models.likelihoods(pairs, "doc_id", "toxic")))
 
-def kneser_ney(counts: DataFrame, n_tokens: int) -> tuple[Lookup, Lookup, Lookup]:
-    """The tables of ``ToxicityModel`` from bigram counts (context, token, toxic, ordinary)."""
-    totals = summarize(counts, ["context"], *_per_class("sum({0}) AS {0}_total", "count_if({0} > 0) AS {0}_kinds"))
-    rest = f"try_divide({DISCOUNT}D * {{0}}_kinds, {{0}}_total) AS {{0}}_rest"
-    contexts = Lookup.of(totals.selectExpr("context", *_per_class("{0}_total", rest)), "context")
-    own = f"try_divide(greatest({{0}} - {DISCOUNT}D, 0), {{0}}_total) AS {{0}}_own"
-    bigrams = contexts.attach(counts, "token").selectExpr("context", "token", *_per_class(own))
 
+def _continuation_probabilities(counts: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Of each token and of an unseen one. What a class discounts is dealt out by the counts of both classes."""
     continued = summarize(counts, ["token"], "count(*) AS shared", *_per_class("count_if({0} > 0) AS {0}"))
-    continued = counts.sparkSession.range(n_tokens).toDF("token").join(continued, "token", "left").fillna(0)
     sums = _per_class("sum({0}) AS {0}", "count_if({0} > 0) AS {0}_kinds")
-    total = continued.selectExpr("sum(shared) AS shared", *sums).first()
-    shared = f"(shared + 0.5D) / {total.shared + n_tokens / 2}D"
-
-    def backoff(name: str) -> str:
-        mixed = f"(greatest({name} - {DISCOUNT}D, 0) + {DISCOUNT * total[f'{name}_kinds']}D * {shared}) / {total[name]}"
-        return f"{mixed if total[name] else shared} AS {name}_backoff"
-
-    unigrams = continued.selectExpr("token", *map(backoff, _CLASSES))
-    return Lookup.of(unigrams, "token"), contexts, Lookup.of(bigrams, "context", "token")
+    total = continued.selectExpr("coalesce(sum(shared + 0.5D), 0) + 0.5D AS shared", *sums).first()
+    backoffs, unseen = [], {}
+    for name in _CLASSES:
+        per_count = (DISCOUNT * total[f"{name}_kinds"] / total[name] if total[name] else 1) / total.shared
+        own = f"greatest({name} - {DISCOUNT}D, 0) / {total[name] or 1}"
+        backoffs.append(f"{own} + (shared + 0.5D) * {per_count}D AS {name}_backoff")
+        unseen[name] = 0.5 * per_count
+    return continued.selectExpr("token", *backoffs), unseen
 
 
 def _per_class(*expressions: str) -> list[str]:
     return [expression.format(name) for name in _CLASSES for expression in expressions]
 
 
-def _telling_expressions(labeled: DataFrame, evidence: Evidence) -> np.ndarray:
-    """The sorted hashes of the words and stems that lean toxic.
+def _telling_expressions(labeled: DataFrame, evidence: Evidence) -> DataFrame:
+    """The ``hash`` of every word and stem that leans toxic.
 
     An expression is sighted once per document, but no more often than after different words. So neither one text
     that dwells on a word nor a thousand copies of a text count as evidence.
@@ -140,12 +159,22 @@ def _telling_expressions(labeled: DataFrame, evidence: Evidence) -> np.ndarray:
     counts = materialize(counts, "sightings")
     toxic, ordinary = counts.selectExpr("sum(t)", "sum(o)").first()
     if not toxic or not ordinary:
-        return np.empty(0, np.uint64)
+        return counts.limit(0)
     share = toxic / (toxic + ordinary)
     g = f"2 * (t * ln(t / (t + o) / {share}D) + if(o > 0, o * ln(o / (t + o) / {1 - share}D), 0)) AS g"
     leaning = counts.where(f"t / {toxic} >= {evidence.rate_ratio}D * (o + 0.5D) / {ordinary}").selectExpr("hash", g)
-    best = leaning.where(F.col("g") >= evidence.g_statistic).orderBy(F.desc("g"), "hash").limit(evidence.max_tokens)
-    return np.sort(best.toArrow()["hash"].to_numpy().view(np.uint64))
+    return leaning.where(F.col("g") >= evidence.g_statistic)
+
+
+def _as_bits(expressions: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending numbers of the cells that are in use, and their bits, followed by an empty cell."""
+    cell = f"shiftrightunsigned(hash, {64 - CELL_BITS}) AS cell"
+    used = summarize(expressions, [cell], "bit_or(shiftleft(1L, int(hash & 63))) AS bits").toArrow().sort_by("cell")
+    return used["cell"].to_numpy().view(np.uint64), np.append(used["bits"].to_numpy(), 0).view(np.uint64)
+
+
+def _in_vocabulary(hashes: np.ndarray, cells: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return (bits[find(cells, hashes >> (64 - CELL_BITS))] >> (hashes & 63) & 1).astype(bool)
 
 
 def _calibrate(likelihoods: DataFrame) -> tuple[float, float]:
@@ -198,21 +227,21 @@ def _sightings(text: Column) -> Column:
 
 
 def _bigram_counts(text: Column, vocabulary: Broadcast) -> Column:
-    """A text's bigrams of tokens. After the vocabulary come the shared token and the context at a text's start."""
+    """How often a text has each bigram of tokens."""
 
     def prepare():
         scanner, known = Scanner(), vocabulary.value
-        shared, opening = len(known), len(known) + 1
 
         def count(texts: pa.Array) -> pa.Array:
-            owner, words, stems = _expressions(scanner, texts)
-            tokens = find(known, words)
-            tokens = np.where(tokens == shared, find(known, stems), tokens)
-            contexts = np.where(np.diff(owner, prepend=-1) == 0, np.roll(tokens, 1), opening)
-            sizes = (len(texts), opening + 1, opening)
-            keys, counts = np.unique(np.ravel_multi_index((owner, contexts, tokens), sizes), return_counts=True)
-            owner, contexts, tokens = np.unravel_index(keys, sizes)
-            return lists(structs({"context": contexts, "token": tokens, "n": counts}), owner, len(texts))
+            owner, *forms = _expressions(scanner, texts)
+            tokens = np.select([_in_vocabulary(hashes, *known) for hashes in forms], forms, _SHARED).view(np.int64)
+            contexts = np.where(np.diff(owner, prepend=-1) == 0, np.roll(tokens, 1), _OPENING)
+            names = np.union1d(tokens[tokens != _SHARED], [_SHARED, _OPENING])
+            places = owner, np.searchsorted(names, contexts), np.searchsorted(names, tokens)
+            sizes = len(texts), len(names), len(names)
+            keys, counts = np.unique(np.ravel_multi_index(places, sizes), return_counts=True)
+            owner, context, token = np.unravel_index(keys, sizes)
+            return lists(structs({"context": names[context], "token": names[token], "n": counts}), owner, len(texts))
 
         return count
 
