@@ -39,8 +39,9 @@ def scan_licenses(files: DataFrame, templates: Templates = TEMPLATES, threshold:
     last name. Otherwise the origin is "none" and the rest is null. A license file that matches no template has
     the license NOASSERTION, and hides those further up like any other.
 
-    A null text has no notice, and a file without a path inherits nothing. Rows that are equal in doc_id and path,
-    nulls included, count as one file.
+    Texts of any length are searched whole. A null or empty one has no notice, and a file without a path inherits
+    nothing. Rows that are equal in doc_id and path, nulls included, count as one file. Other columns are
+    ignored, and an empty table gives no rows.
     """
     files = files.select("doc_id", "path", "text").withColumns({
         "file": F.struct("doc_id", "path"),

@@ -74,7 +74,9 @@ def score_quality(docs: DataFrame, trusted: DataFrame, prior: float | None = Non
     """Learn from documents (doc_id, text), of which those with an id in ``trusted`` are known to be good.
 
     Returns the model, and doc_id and score for each row. All rows count as unlabeled, repeated ones as often
-    as they occur. Unless both halves hold a trusted text nothing is learned, and all but blank texts score 0.5.
+    as they occur, and equal texts tie. Texts of any length are scored whole; null, empty and blank ones score 0.
+    A row without an id is scored but never trusted. Other columns are ignored, and an empty table gives no rows.
+    Unless both halves hold a trusted text nothing is learned, and all but blank texts score 0.5.
     """
     marks = trusted.selectExpr("doc_id", "true AS trusted").distinct()
     described = docs.select("doc_id", quality_features(F.col("text")).alias("features"), F.expr(_HALF))
@@ -92,6 +94,8 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 
 def fit_quality(examples: DataFrame, prior: float | None = None, n_steps: int = 6) -> QualityModel:
     """Train on stored rows (features, trusted, first_half), in twice ``n_steps`` passes and a few more."""
+    if prior is not None and not 0 < prior <= 1:
+        raise ValueError("The prior must lie in (0, 1]")
     first, second = examples.where("first_half"), examples.where("NOT first_half")
     counts = summarize(examples, ["first_half"], "count_if(trusted) AS n", "count(*)").where("n > 0").collect()
     sizes = {is_first: np.array(size) for is_first, *size in counts}
@@ -100,6 +104,7 @@ def fit_quality(examples: DataFrame, prior: float | None = None, n_steps: int =
 
     ranking = _descend(first, sizes[True], np.array([[1.0, -1.0, 1.0]]), np.zeros(N_FEATURES), n_steps)
     prior = prior or estimate_prior(second, QualityModel(tuple(ranking.tolist()), 1.0))
+    # The non-negative risk is the larger of prior * (1 - p) and prior * (1 - p) + (u - prior * p).
     risk = np.array([[prior, -prior, 0.0], [prior, -2 * prior, 1.0]])
     return QualityModel(tuple(_descend(examples, sum(sizes.values()), risk, ranking, n_steps).tolist()), prior)
 

@@ -43,7 +43,11 @@ Span = tuple[str, int, int]
 
 @dataclass(frozen=True)
 class SecretTagger:
-    """Column functions of a text and, if known, its file's path. Null is empty."""
+    """Column functions of a text and, if known, its file's path.
+
+    Texts of any length are scanned whole. Null is empty, and an empty text has no secrets. Each row is judged by
+    itself, so repeated rows get the same spans.
+    """
 
     features: Features
     chain: ChainModel
@@ -129,7 +133,11 @@ def fit_tagger(examples: Sequence[Example], ridge: float = 0.3, n_calls: int = 6
 
 
 def redact_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
-    """All rows, with secrets masked in ``text`` and ``n_chars`` to match. Rows without secrets stay as they are."""
+    """All rows, with secrets masked in ``text`` and ``n_chars`` to match.
+
+    Rows without secrets stay as they are, nulls included, and so do other columns, whatever their names. An empty
+    table stays empty.
+    """
     marked = docs.select(F.struct("*").alias("row"), tagger.redacted(F.col("text")).alias("redacted"))
     changed = F.col("row").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:

@@ -20,7 +20,7 @@ BLOCK_LENGTHS = 1 << 14
 
 
 def length_histogram(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """One row per encoded length of the column ``text``. Every row counts, and a null text has no tokens.
+    """One row per encoded length of the column ``text``.
 
     n_tokens, n_docs        a length, and how many documents have it
     docs_at_least           documents of this length or more
@@ -29,7 +29,8 @@ def length_histogram(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     first_limit             the next shorter length plus one; the row answers for limits from here to n_tokens
     total_docs, total_tokens
 
-    An empty table gives no rows.
+    Every row counts, repeated or not, and rows that tie in length share a row here. Texts of any length are encoded
+    whole, and a null or empty one has no tokens. Other columns are ignored, and an empty table gives no rows.
     """
     lengths = docs.select(tokenizer.count(F.col("text")).alias("n_tokens"))
     return with_suffix_sums(materialize(summarize(lengths, ["n_tokens"], "count(*) AS n_docs"), "lengths"))

@@ -56,7 +56,8 @@ def write_archives(
 
     The payload is the html in UTF-8; null is empty, and a missing url becomes about:blank. Of pages with equal
     payloads of at least ``min_revisit_bytes``, that with the smallest id is the response and the others revisit
-    it. A row without an id, or one that repeats the response's id, is a response too.
+    it. A row without an id, or one that repeats the response's id, is a response too. A page of any length is one
+    record. Other columns are ignored, and an empty table gives no archives.
 
     Only the returned files count. A task that was lost may have left others, and its retry writes new ones.
     """
