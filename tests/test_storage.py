@@ -34,6 +34,16 @@ def test_upserts_replace_whole_keys_and_can_remove_them(spark, folder, tmp_path)
     assert tuples(spark.read.parquet(str(tmp_path / "a table/table_version=4"))) == [(1, "e"), (3, "d"), (4, "h")]
 
 
+def test_the_rows_of_a_busy_key_are_read_by_many_tasks_after_an_upsert(spark, tmp_path, as_if_huge, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = StoredTable(spark, tmp_path)
+    table.replace(spark.range(500).selectExpr("IF(id < 490, 0, id) AS key", "string(id) AS value"))
+    table.upsert(pairs(spark, "(499L, 'new')"), ["key"])
+    rows = table.read().selectExpr("*", "spark_partition_id() AS task").collect()
+    assert {row.value for row in rows} == {*map(str, range(499)), "new"}
+    assert len(rows) == 500 and len({row.task for row in rows if row.key == 0}) == 8
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.replace(spark.range(3))

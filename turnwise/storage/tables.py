@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from turnwise.operators.skew import Lookup
 from turnwise.session import side_by_side
 from turnwise.storage.folders import Folder, Location
 
@@ -92,13 +93,13 @@ class StoredTable:
         version.write_json(_MARKER, {"key": list(key), "schema": rows.schema.jsonValue()})
 
     def _updated(self, whole: DataFrame, uris: list[str], key: list[str]) -> DataFrame:
+        """The rows from each key's newest version. One key, such as an endless recording, may have most of them."""
         schema = StructType(list(whole.schema)).add("_is_row", "boolean").add(_VERSION, "long")
         updates = self.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*uris)
-        touched = updates.select(*key, _VERSION).distinct()
-        newest = touched.groupBy(*key).agg(F.max(_VERSION).alias(_VERSION))
-        current = updates.where("_is_row").join(newest, [*key, _VERSION], "left_semi")
-        untouched = whole.join(touched, key, "left_anti")
-        return untouched.select(*whole.columns).union(current.select(*whole.columns))
+        newest = Lookup.of(updates.groupBy(*key).agg(F.max(_VERSION).alias("_newest")), *key)
+        rows = whole.withColumn(_VERSION, F.lit(0)).unionByName(updates.where("_is_row").drop("_is_row"))
+        light = ", ".join(name for name, kind in whole.dtypes if kind != "binary" and "<" not in kind)
+        return newest.attach(rows, light, "left").where(f"{_VERSION} = coalesce(_newest, 0)").select(*whole.columns)
 
 
 @dataclass(frozen=True)
