@@ -12,7 +12,7 @@ from turnwise.storage.scratch import materialize
 
 LINKS = "id BIGINT, other BIGINT"
 
-# A task contracts this many links at a time before they are shuffled.
+# A task merges about this many links at a time before they are shuffled.
 LOCAL_LINKS = 500_000
 
 

@@ -117,8 +117,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, evidence: Evidence = Eviden
 
     Null labels are ignored, and of conflicting ones toxic wins. Without toxic examples all scores are below 0.5.
     """
-    verdicts = summarize(labels.select("doc_id", "toxic").dropna(), ["doc_id"], "max(int(toxic)) > 0 AS toxic")
-    labeled = attach_in_place(docs.select("doc_id", "text"), Lookup.of(verdicts, "doc_id")).where("toxic IS NOT NULL")
+    classes = summarize(labels.select("doc_id", "toxic").dropna(), ["doc_id"], "max(int(toxic)) > 0 AS toxic")
+    labeled = attach_in_place(docs.select("doc_id", "text"), Lookup.of(classes, "doc_id")).where("toxic IS NOT NULL")
     vocabulary = docs.sparkSession.sparkContext.broadcast(_as_bits(_telling_expressions(labeled, evidence)))
 
     counted = labeled.select("doc_id", "toxic", _bigram_counts(F.col("text"), vocabulary).alias("pairs"))
