@@ -96,7 +96,9 @@ class StoredTable:
         """The rows from each key's newest version. One key, such as an endless recording, may have most of them."""
         schema = StructType(list(whole.schema)).add("_is_row", "boolean").add(_VERSION, "long")
         updates = self.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*uris)
-        newest = Lookup.of(updates.groupBy(*key).agg(F.max(_VERSION).alias("_newest")), *key)
+        versions = updates.groupBy(*key).agg(F.max(_VERSION).alias("_newest"))
+        # They are measured without being stored, so that a reader who polls the table leaves nothing behind.
+        newest = Lookup(versions, key, versions.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0)
         rows = whole.withColumn(_VERSION, F.lit(0)).unionByName(updates.where("_is_row").drop("_is_row"))
         light = ", ".join(name for name, kind in whole.dtypes if kind != "binary" and "<" not in kind)
         return newest.attach(rows, light, "left").where(f"{_VERSION} = coalesce(_newest, 0)").select(*whole.columns)
