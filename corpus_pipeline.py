@@ -9,7 +9,6 @@ works on all the documents it is given and hands on all their columns. An empty
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from turnwise.llm.bpe import Tokenizer, with_token_ids
 from turnwise.llm.decontamination import drop_contaminated

@@ -86,6 +86,11 @@ def test_only_bytes_that_are_not_utf8_fail_the_round_trip(spark, tokenizer):
     assert sorted(map(tuple, encoded.collect())) == [(1, 0, True), (2, 2, True), (3, 2, False)]
 
 
+def test_one_worker_per_task_encodes_and_decodes(spark, tokenizer, capsys):
+    bpe.with_token_ids(documents(spark, TEXTS), tokenizer).explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+
+
 def test_null_ids_decode_to_nothing_and_unknown_ones_fail(spark, tokenizer):
     assert spark.range(1).select(tokenizer.decode(F.lit(None).cast("array<int>"))).first()[0] == b""
     with pytest.raises(PythonException):

@@ -13,6 +13,7 @@ import os
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnwise.llm.tasks import column_function
+from turnwise.llm.tasks import column_function, structs, unused_name
 from turnwise.llm.text import offsets_of, strings
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -59,50 +60,37 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """The ids of a text's tokens, as an array."""
-
-        def as_lists(packed: list[bytes]) -> pa.Array:
-            ids, bounds = _unpack(packed)
-            return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
-
-        return self._encoded(as_lists, "ARRAY<INT>")(text)
+        return self._encoded(lambda packed, _: _as_lists(packed), "ARRAY<INT>")(text)
 
     def encode_packed(self, text: Column) -> Column:
         """The ids as little-endian unsigned 32-bit integers, the form that training shards have."""
-        return self._encoded(lambda packed: pa.array(packed, pa.binary()), "BINARY")(text)
+        return self._encoded(lambda packed, _: pa.array(packed), "BINARY")(text)
 
     def count(self, text: Column) -> Column:
         """The number of tokens. The ids never leave the task."""
-        return self._encoded(lambda packed: pa.array([len(ids) // _ID_TYPE.itemsize for ids in packed]), "BIGINT")(text)
+        return self._encoded(lambda packed, _: pa.array(np.diff(_unpack(packed)[1])), "BIGINT")(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of ids, given as an array or packed. Null gives no bytes, and an unknown id is an error."""
         tables = self.tables
+        return column_function(lambda: partial(_decode, tables.value["bytes"]), "BINARY")(ids)
 
-        def prepare():
-            tokens = pa.array([token and token.encode("latin-1") for token in tables.value["tokens"]], pa.binary())
-
-            def decode(column: pa.Array) -> pa.Array:
-                if pa.types.is_nested(column.type):
-                    flat, bounds = column.flatten(), offsets_of(column.value_lengths().fill_null(0).to_numpy())
-                else:
-                    flat, bounds = _unpack(column.fill_null(b"").to_pylist())
-                parts = tokens.take(flat)
-                if parts.null_count:
-                    raise ValueError("An id is null or not in the vocabulary")
-                _, ends, data = parts.buffers()
-                offsets = pa.py_buffer(np.frombuffer(ends, np.int32)[bounds])
-                return pa.Array.from_buffers(pa.binary(), len(column), [None, offsets, data])
+    def round_trip(self, text: Column, as_packed: bool = False) -> Column:
+        """A struct of the ``ids`` and what they are ``decoded`` to. Two separate calls would take two workers."""
 
-            return decode
+        def there_and_back(packed: list[bytes], token_bytes: pa.Array) -> pa.Array:
+            ids = pa.array(packed) if as_packed else _as_lists(packed)
+            return structs({"ids": ids, "decoded": _decode(token_bytes, ids)})
 
-        return column_function(prepare, "BINARY")(ids)
+        returns = f"STRUCT<ids: {'BINARY' if as_packed else 'ARRAY<INT>'}, decoded: BINARY>"
+        return self._encoded(there_and_back, returns)(text)
 
-    def _encoded(self, convert: Callable[[list[bytes]], pa.Array], returns: str) -> Callable[[Column], Column]:
+    def _encoded(self, convert: Callable[[list[bytes], pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
         tables, pattern = self.tables, self.pattern
 
         def prepare():
             encoder = Encoder(tables.value, pattern)
-            return lambda texts: convert([encoder.encode(text) for text in strings(texts)])
+            return lambda texts: convert([encoder.encode(text) for text in strings(texts)], tables.value["bytes"])
 
         return column_function(prepare, returns)
 
@@ -114,9 +102,13 @@ def with_token_ids(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     row stays, repeated or not, with its other columns, unless they have one of these three names. An empty table
     stays empty.
     """
-    encoded = docs.withColumn("token_ids", tokenizer.encode(F.col("text")))
-    round_trips = tokenizer.decode(F.col("token_ids")) == F.expr("binary(coalesce(text, ''))")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips})
+    trip = unused_name()
+    added = {
+        "token_ids": F.col(f"{trip}.ids"),
+        "n_tokens": F.expr(f"bigint(size({trip}.ids))"),
+        "round_trips": F.expr(f"{trip}.decoded = binary(coalesce(text, ''))"),
+    }
+    return docs.withColumn(trip, tokenizer.round_trip(F.col("text"))).withColumns(added).drop(trip)
 
 
 def encoder_tables(ranks: dict[bytes, int]) -> dict:
@@ -134,7 +126,8 @@ def encoder_tables(ranks: dict[bytes, int]) -> dict:
         tokens[rank] = token
         shorter[rank] = next((ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ids), None)
     automaton.make_automaton()
-    return {"ids": ids, "tokens": tokens, "shorter": shorter, "automaton": automaton, "pieces": {}, "pairs": {}}
+    token_bytes, memos = pa.array([token and token.encode("latin-1") for token in tokens]), {"pieces": {}, "pairs": {}}
+    return {"ids": ids, "tokens": tokens, "bytes": token_bytes, "shorter": shorter, "automaton": automaton, **memos}
 
 
 class Encoder:
@@ -208,3 +201,22 @@ def _remember(memo: dict, key, value):
 
 def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(packed), _ID_TYPE), offsets_of([len(ids) for ids in packed]) // _ID_TYPE.itemsize
+
+
+def _as_lists(packed: list[bytes]) -> pa.Array:
+    ids, bounds = _unpack(packed)
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
+
+
+def _decode(token_bytes: pa.Array, column: pa.Array) -> pa.Array:
+    """The bytes of all tokens lie end to end once they are looked up, so each row only needs its bounds."""
+    if pa.types.is_nested(column.type):
+        ids, bounds = column.flatten(), offsets_of(column.value_lengths().fill_null(0).to_numpy())
+    else:
+        ids, bounds = _unpack(column.fill_null(b"").to_pylist())
+    parts = token_bytes.take(ids)
+    if parts.null_count:
+        raise ValueError("An id is null or not in the vocabulary")
+    _, ends, data = parts.buffers()
+    offsets = pa.py_buffer(np.frombuffer(ends, np.int32)[bounds])
+    return pa.Array.from_buffers(pa.binary(), len(column), [None, offsets, data])

@@ -116,12 +116,11 @@ FROM reached GROUP BY vec_id
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, a digest of their ids, and a digest of what they decode to."""
     tokenizer, docs = Tokenizer.load(spark), read_corpus_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", tokenizer.encode_packed(F.col("text")).alias("ids"))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("ids"))).selectExpr(
+    return docs.select("doc_id", tokenizer.round_trip(F.col("text"), as_packed=True).alias("trip")).selectExpr(
         "doc_id",
-        "length(ids) DIV 4 AS n_tokens",
-        "sha2(ids, 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
+        "length(trip.ids) DIV 4 AS n_tokens",
+        "sha2(trip.ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 
