@@ -11,9 +11,11 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -40,8 +42,8 @@ _SPLIT_AT_ONCE = 1 << 19
 
 _ID_TYPE = np.dtype("<u4")
 
-# What comes before the first token of a piece.
-_START = -1
+# What comes before the first token of a piece, and what is shorter than a single byte.
+_NONE = -1
 
 
 @dataclass(frozen=True)
@@ -120,21 +122,30 @@ def encoder_tables(ranks: dict[bytes, int]) -> dict:
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
     ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    tokens, shorter = [None] * (max(ids.values()) + 1), {}
+    tokens = [None] * (max(ids.values()) + 1)
+    lengths, shorter = array("i", [0] * len(tokens)), array("i", [_NONE] * len(tokens))
     for token, rank in ids.items():
         automaton.add_word(token, rank)
-        tokens[rank] = token
-        shorter[rank] = next((ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ids), None)
+        tokens[rank], lengths[rank] = token, len(token)
+        shorter[rank] = next((ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ids), _NONE)
     automaton.make_automaton()
-    token_bytes, memos = pa.array([token and token.encode("latin-1") for token in tokens]), {"pieces": {}, "pairs": {}}
-    return {"ids": ids, "tokens": tokens, "bytes": token_bytes, "shorter": shorter, "automaton": automaton, **memos}
+    return {
+        "ids": ids,
+        "tokens": tokens,
+        "bytes": pa.array([token and token.encode("latin-1") for token in tokens]),
+        "lengths": lengths,
+        "shorter": shorter,
+        "automaton": automaton,
+        "pieces": {},
+        "pairs": {},
+    }
 
 
 class Encoder:
     def __init__(self, tables: dict, pattern: str = SPLIT_PATTERN) -> None:
         self._ids, self._tokens, self._shorter = tables["ids"], tables["tokens"], tables["shorter"]
         self._automaton, self._pieces, self._pairs = tables["automaton"], tables["pieces"], tables["pairs"]
-        self._pattern = regex.compile(pattern)
+        self._lengths, self._pattern = tables["lengths"], regex.compile(pattern)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text."""
@@ -149,44 +160,43 @@ class Encoder:
         return _remember(self._pieces, piece, packed) if len(data) <= _LONGEST_REMEMBERED else packed
 
     def _backtrack(self, data: str) -> list[int]:
-        tokens, shorter = self._tokens, self._shorter
+        lengths, shorter, known, size = self._lengths, self._shorter, self._pairs.get, len(data)
         # Matches come in order of their ends, so the last one for a start is the longest.
-        longest = [None] * (len(data) + 1)
+        longest = [_NONE] * (size + 1)
         for last, token in self._automaton.iter(data):
-            longest[last + 1 - len(tokens[token])] = token
+            longest[last + 1 - lengths[token]] = token
 
-        chosen, dead_end = [], bytearray(len(data) + 1)
+        chosen, dead_end = [_NONE], bytearray(size + 1)
         position, token = 0, longest[0]
-        while position < len(data):
-            if token is None:
+        while position < size:
+            if token == _NONE:
                 dead_end[position] = True
                 undone = chosen.pop()
-                position, token = position - len(tokens[undone]), shorter[undone]
+                position, token = position - lengths[undone], shorter[undone]
                 continue
-            end = position + len(tokens[token])
-            if dead_end[end] or not self._compatible(chosen[-1] if chosen else _START, token):
-                token = shorter[token]
-            else:
+            end, pair = position + lengths[token], chosen[-1] * len(lengths) + token
+            if (fits := known(pair)) is None:
+                fits = _remember(self._pairs, pair, self._compatible(chosen[-1], token))
+            if fits and not dead_end[end]:
                 chosen.append(token)
                 position, token = end, longest[end]
-        return chosen
+            else:
+                token = shorter[token]
+        return chosen[1:]
 
     def _compatible(self, left: int, right: int) -> bool:
-        pair = left * len(self._tokens) + right
-        known = self._pairs.get(pair)
-        return _remember(self._pairs, pair, self._stay_apart(left, right)) if known is None else known
-
-    def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging their bytes, lowest rank first, ends with the same tokens. The first stands alone."""
-        expected = [self._tokens[token] for token in (left, right) if token != _START]
+        expected = [self._tokens[token] for token in (left, right) if token != _NONE]
         parts, rank_of, never = list("".join(expected)), self._ids.get, len(self._tokens)
-        while len(parts) > 1:
-            ranks = [rank_of(first + second, never) for first, second in zip(parts, parts[1:])]
-            lowest = min(ranks)
-            if lowest == never:
-                break
+        ranks = [rank_of(first + second, never) for first, second in pairwise(parts)]
+        while ranks and (lowest := min(ranks)) < never:
             at = ranks.index(lowest)
-            parts[at : at + 2] = [self._tokens[lowest]]
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], never)
+            if at < len(ranks):
+                ranks[at] = rank_of(parts[at] + parts[at + 1], never)
         return parts == expected
 
 
