@@ -18,23 +18,27 @@ def plain(text):
     return " ".join(re.findall(r"[^\W_]+", (text or "").lower()))
 
 
-def fewest_edits(pattern, text):
+def fewest_edits(patterns, text):
+    """For each of some patterns of equal length."""
     codes, steps = np.array([*map(ord, text)]), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for letter in pattern:
-        costs = np.minimum(costs + 1, np.append(len(pattern), costs[:-1] + (codes != ord(letter))))
-        costs = np.minimum.accumulate(costs - steps) + steps
-    return int(costs.min())
+    costs = np.zeros((len(patterns), len(text) + 1), int)
+    for letters in np.array([[*map(ord, pattern)] for pattern in patterns]).T:
+        replaced = costs[:, :-1] + (codes != letters[:, None])
+        costs += 1
+        costs[:, 1:] = np.minimum(costs[:, 1:], replaced)
+        costs = np.minimum.accumulate(costs - steps, axis=1) + steps
+    return costs.min(axis=1).tolist()
 
 
 def leaks_by_full_alignment(texts):
     for item_id, item in enumerate(map(plain, ITEMS)):
-        last = max(len(item) - 80, 0)
-        for number, start in enumerate([*range(0, last, 40), last] if len(item) >= 24 else []):
-            window = item[start : start + 80]
-            for doc_id, text in enumerate(texts):
-                if (edits := fewest_edits(window, plain(text))) <= min(len(window) // 10, len(window) // 8 - 1):
-                    yield doc_id, item_id, number, edits
+        size = min(len(item), 80)
+        windows = [item[start : start + size] for start in range(len(item) - size + 1)]
+        for doc_id, text in enumerate(map(plain, texts)):
+            if size >= 24:
+                for number, edits in enumerate(fewest_edits(windows, text)):
+                    if edits <= min(size // 10, size // 8 - 1):
+                        yield doc_id, item_id, number, edits
 
 
 def garbled(text, rate, draw):
@@ -51,7 +55,8 @@ def benchmark(spark):
 @pytest.mark.parametrize("huge", [False, True])
 def test_exactly_the_windows_within_the_budget_are_found(spark, benchmark, huge, monkeypatch):
     if huge:
-        monkeypatch.setattr(decontamination, "SHARD_WINDOWS", 4)
+        monkeypatch.setattr(decontamination, "SHARD_CHARS", 160)
+        monkeypatch.setattr(decontamination, "PIECE_WINDOWS", 50)
         monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 50)
     draw, texts = random.Random(2), [*ODD_TEXTS[:-1], "long line " * 40, ITEMS[1][:40], ITEMS[1][40:]]
     for i in range(150):
@@ -62,6 +67,14 @@ def test_exactly_the_windows_within_the_budget_are_found(spark, benchmark, huge,
     assert {row.edits for row in found} == set(range(9))
 
 
+def test_an_excerpt_is_found_wherever_it_starts_in_the_item(spark, benchmark):
+    item = plain(ITEMS[0])
+    docs = documents(spark, [f"{'0' * 30}{item[start : start + 80]}{'0' * 30}" for start in range(len(item) - 79)])
+    verbatim = find_leaks(docs, benchmark).where("edits = 0")
+    assert by_id(verbatim, "window_no") == {start: start for start in range(len(item) - 79)}
+    assert drop_contaminated(docs, benchmark).count() == 0
+
+
 def test_a_leak_at_the_end_of_a_long_text_is_located(spark, benchmark):
     leak = ITEMS[1][:60].upper().replace(" ", " --\n")
     text = prose(8, 60_000) + " 😀 " + leak
@@ -70,9 +83,9 @@ def test_a_leak_at_the_end_of_a_long_text_is_located(spark, benchmark):
     assert row.edits == 0 and text[row.start : row.end] == leak.strip(". -\n")
 
 
-@pytest.mark.parametrize("shard_windows", [decontamination.SHARD_WINDOWS, 4])
-def test_reports_and_filters_on_odd_rows(spark, benchmark, shard_windows, monkeypatch):
-    monkeypatch.setattr(decontamination, "SHARD_WINDOWS", shard_windows)
+@pytest.mark.parametrize("shard_chars", [decontamination.SHARD_CHARS, 160])
+def test_reports_and_filters_on_odd_rows(spark, benchmark, shard_chars, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_CHARS", shard_chars)
     texts, ids = [*ODD_TEXTS, ITEMS[1], ITEMS[1], ITEMS[0][50:180], prose(9)], [*range(7), 7, 7, None, 8]
     docs = with_clashing_columns(documents(spark, texts, ids))
     report = contamination_report(docs, benchmark)

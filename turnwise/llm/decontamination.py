@@ -1,11 +1,12 @@
 """Finding benchmark passages in documents by q-gram filtering (Rasmussen, Stoye and Myers 2006).
 
 Texts are compared in lower case, with each run of other characters than letters and digits as one blank.
-Benchmark items are cut into overlapping windows, so that a part of an item is found as well as the whole.
+A window starts at every character of a benchmark item, so that any part of an item is found as well as the whole.
 
 By the q-gram lemma, a window of m characters that occurs with at most k edits keeps m + 1 - q (k + 1) of its
-q-grams, and they lie on k + 1 neighbouring diagonals. Shared q-grams are counted in overlapping bands of
-diagonals, and only bands that reach this bound are aligned. The filter never loses a match.
+q-grams, and they lie on k + 1 neighbouring diagonals. An item's q-grams are indexed with their offsets. Shared
+ones are counted in overlapping bands of diagonals, over a window that slides along the item, and only windows
+that reach this bound are aligned. The filter never loses a match.
 """
 
 from collections.abc import Iterator
@@ -19,14 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.llm.tasks import column_function, lists, structs
-from turnwise.llm.text import Scanner, expand, runs, strings
-from turnwise.operators.frames import from_matrix, summarize
+from turnwise.llm.text import Scanner, expand, offsets_of, runs, strings
+from turnwise.operators.frames import summarize
 from turnwise.operators.routing import attach_in_place
 from turnwise.operators.skew import Lookup
 from turnwise.storage.scratch import materialize
 
-# Windows that are indexed together and sent to every executor. A larger benchmark takes one scan per shard.
-SHARD_WINDOWS = 25_000
+# Characters that are indexed together and sent to every executor. A larger benchmark takes one scan per shard.
+SHARD_CHARS = 1_000_000
+
+# A long item is indexed in overlapping pieces of this many windows, so that it can be dealt over shards.
+PIECE_WINDOWS = 1024
 
 # A task handles this many shared q-grams, and aligns this many bands, at a time.
 HITS_AT_ONCE = 1 << 20
@@ -39,7 +43,7 @@ _LEAK = "item_id BIGINT, window_no INT, start BIGINT, end BIGINT, edits INT"
 class EditBudget:
     """A leak is a window of an item that a document holds with at most ``error_rate`` edits per character.
 
-    Windows overlap by half, and an item shorter than one is taken whole. It gets fewer edits if the lemma
+    A window starts at every offset, and an item shorter than one is taken whole. It gets fewer edits if the lemma
     could not promise it a single q-gram. Items under ``min_chars`` characters would match by chance, and are
     not looked for.
     """
@@ -62,8 +66,9 @@ class EditBudget:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget()) -> DataFrame:
     """For each row of documents (doc_id, text), the best match of each window of the items (item_id, text).
 
-    The columns are doc_id, item_id, window_no, start, end and edits. Positions count code points of the original
-    text, and the start may be off by the number of edits. Of matches that tie in edits, the first counts.
+    The columns are doc_id, item_id, window_no, start, end and edits. A window's number is its offset in the item
+    as compared. Positions count code points of the original text, and the start may be off by the number of edits.
+    Of matches that tie in edits, the first counts.
 
     Texts of any length are searched whole. Null texts, on either side, are empty and match nothing, while a null
     id is reported as it is. Repeated documents repeat their matches, and repeated items count once. Other
@@ -137,48 +142,52 @@ class _Plain:
 
 
 def _indexes(benchmark: DataFrame, budget: EditBudget) -> Iterator[Broadcast]:
-    """The benchmark as q-gram indexes of about ``SHARD_WINDOWS`` windows each; at least one."""
+    """The benchmark as q-gram indexes of about ``SHARD_CHARS`` characters each; at least one."""
 
     def prepare():
-        scanner, size, stride = Scanner(), budget.window, max(budget.window // 2, 1)
+        scanner = Scanner()
 
         def cut(texts: pa.Array) -> pa.Array:
             plain = _Plain.of(scanner, texts)
             lengths = plain.ends - plain.bounds[:-1]
-            spare = np.maximum(lengths - size, 0)
-            item, number = expand(np.where(lengths < budget.min_chars, 0, -(-spare // stride) + 1))
-            places = (plain.bounds[item] + np.minimum(number * stride, spare[item]))[:, None] + np.arange(size)
-            codes = plain.codes.take(places, mode="clip") * (places < plain.ends[item, None])
-            return lists(from_matrix(codes.astype(np.int32)), item, len(texts))
+            spare = np.maximum(lengths - budget.window, 0)
+            item, number = expand(np.where(lengths < budget.min_chars, 0, spare // PIECE_WINDOWS + 1))
+            first = number * PIECE_WINDOWS
+            piece, offset = expand(np.minimum(lengths[item] - first, PIECE_WINDOWS + budget.window - 1))
+            codes = plain.codes[(plain.bounds[item] + first)[piece] + offset].astype(np.int32)
+            fields = {"first_window": first.astype(np.int32), "codes": lists(codes, piece, len(item))}
+            return lists(structs(fields), item, len(texts))
 
         return cut
 
-    cut = benchmark.select("item_id", column_function(prepare, "ARRAY<ARRAY<INT>>")(F.col("text")).alias("windows"))
-    windows = cut.selectExpr("bigint(item_id)", "posexplode(windows) AS (window_no, codes)").distinct()
-    windows = materialize(windows, "benchmark")
-    n_shards = max(-(-windows.count() // SHARD_WINDOWS), 1)
+    cut = column_function(prepare, "ARRAY<STRUCT<first_window: INT, codes: ARRAY<INT>>>")(F.col("text"))
+    pieces = benchmark.select("item_id", cut.alias("pieces")).selectExpr("bigint(item_id)", "inline(pieces)")
+    pieces = materialize(pieces.distinct(), "benchmark")
+    n_shards = -(-(pieces.selectExpr("sum(size(codes))").first()[0] or 1) // SHARD_CHARS)
     for shard in range(n_shards):
-        table = windows.where(f"pmod(xxhash64(item_id, window_no, codes), {n_shards}) = {shard}").toArrow()
+        table = pieces.where(f"pmod(xxhash64(item_id, first_window, codes), {n_shards}) = {shard}").toArrow()
         yield benchmark.sparkSession.sparkContext.broadcast(_index(table, budget))
 
 
-def _index(windows: pa.Table, budget: EditBudget) -> dict:
-    """The windows' q-grams in a hash table. Q-grams that merely share a slot add hits, which loses nothing."""
-    codes = windows["codes"].combine_chunks().flatten().to_numpy().view(np.uint32)
-    lengths = np.count_nonzero(codes.reshape(-1, budget.window), axis=1)
-    window, offset = expand(lengths - budget.q + 1)
-    bits = min(len(window).bit_length() + 4, 23)
-    slots = _slots(codes, budget.q, bits)[window * budget.window + offset]
+def _index(pieces: pa.Table, budget: EditBudget) -> dict:
+    """The pieces' q-grams in a hash table. Q-grams that merely share a slot add hits, which loses nothing."""
+    listed = pieces["codes"].combine_chunks()
+    codes, lengths = listed.flatten().to_numpy().view(np.uint32), listed.value_lengths().to_numpy().astype(np.int64)
+    starts = offsets_of(lengths)[:-1]
+    piece, offset = expand(lengths - budget.q + 1)
+    bits = min(len(piece).bit_length() + 4, 23)
+    slots = _slots(codes, budget.q, bits)[starts[piece] + offset]
     order = np.argsort(slots, kind="stable")
     firsts = np.searchsorted(slots[order], np.arange((1 << bits) + 1, dtype=np.uint32)).astype(np.int32)
     return {
-        "names": structs({name: windows[name].combine_chunks() for name in ("item_id", "window_no")}),
-        "codes": codes.reshape(-1, budget.window),
+        "names": structs({name: pieces[name].combine_chunks() for name in ("item_id", "first_window")}),
+        "codes": codes,
+        "starts": starts,
         "lengths": lengths,
         "bits": bits,
         "firsts": firsts,
         "used": firsts[1:] > firsts[:-1],
-        "window": window[order].astype(np.int32),
+        "piece": piece[order].astype(np.int32),
         "offset": offset[order].astype(np.int16),
     }
 
@@ -202,29 +211,31 @@ def _leaks(text: Column, index: Broadcast, budget: EditBudget) -> Column:
 
 
 class _Matcher:
-    """A diagonal is the text position at which a window would start. A band is two cells of k + 1 diagonals."""
+    """A diagonal is the text position at which a piece would start. A band is two cells of k + 1 diagonals."""
 
     def __init__(self, index: dict, budget: EditBudget) -> None:
-        self._index, self._size, self._q = index, budget.window, budget.q
-        self._edits = budget.edits(index["lengths"])
-        self._needed = index["lengths"] + 1 - budget.q * (self._edits + 1)
+        self._index, self._q = index, budget.q
+        self._sizes = np.minimum(index["lengths"], budget.window)
+        self._edits = budget.edits(self._sizes)
+        self._needed = self._sizes + 1 - budget.q * (self._edits + 1)
         self._cell = int(budget.edits(budget.window)) + 1
+        self._reach = budget.window + 2 * self._cell
+        self._group = max(budget.window // 2, 1)
+        self._longest = int(index["lengths"].max(initial=1))
         # Diagonals are numbered as if this many positions lay before each text, so no band spans two.
-        self._gap = self._size + 2 * self._cell
+        self._gap = self._longest + 2 * self._cell
 
     def leaks(self, plain: _Plain) -> pa.Array:
-        found = [np.empty((0, 4), np.int64)]
+        found = [np.empty((0, 5), np.int64)]
         for positions, slots in self._shared_grams(plain):
-            window, text, diagonal = self._full_bands(plain, positions, slots)
-            for first in range(0, len(window), _BANDS_AT_ONCE):
-                part = slice(first, first + _BANDS_AT_ONCE)
-                found.append(_best_matches(self._align(plain, window[part], text[part], diagonal[part])))
-        text, window, edits, end = _best_matches(np.concatenate(found)).T
-        start = np.maximum(end - self._index["lengths"][window], plain.bounds[text])
-        item_id, window_no = self._index["names"].take(window).flatten()
+            for groups in _batches(self._full_windows(*self._full_bands(plain, positions, slots))):
+                found.append(self._matches(plain, groups))
+        text, piece, window, edits, end = _best_matches(np.concatenate(found)).T
+        start = np.maximum(end - self._sizes[piece], plain.bounds[text])
+        item_id, first_window = self._index["names"].take(piece).flatten()
         fields = {
             "item_id": item_id,
-            "window_no": window_no,
+            "window_no": (first_window.to_numpy() + window).astype(np.int32),
             "start": plain.origin[start] - plain.starts[text],
             "end": plain.origin[end - 1] + 1 - plain.starts[text],
             "edits": edits.astype(np.int32),
@@ -239,11 +250,14 @@ class _Matcher:
         slots = slots[positions]
         hits_so_far = np.cumsum(index["firsts"][slots + 1] - index["firsts"][slots], dtype=np.int64)
         for first, n in zip(*runs(hits_so_far // HITS_AT_ONCE)):
-            end = np.searchsorted(positions, positions[first + n - 1] + self._gap)
+            end = np.searchsorted(positions, positions[first + n - 1] + self._reach)
             yield positions[first:end], slots[first:end]
 
     def _full_bands(self, plain: _Plain, positions: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Window, text and lowest diagonal of the bands that hold as many of the window's q-grams as a match must."""
+        """The bands that hold as many of a piece's q-grams as a match must, as rows of text, piece and lowest diagonal.
+
+        They are followed by the band and the offset of each of those q-grams, in ascending order.
+        """
         index, shifts = self._index, (np.arange(len(plain.starts)) + 1) * self._gap
         shifted = positions + np.repeat(shifts, np.diff(np.searchsorted(positions, plain.bounds)))
         n_cells = shifted[-1] // self._cell + 2
@@ -251,40 +265,84 @@ class _Matcher:
         gram, entry = expand(index["firsts"][slots + 1] - first)
         entry += first[gram]
         offset = index["offset"][entry]
-        cell = index["window"][entry] * n_cells + (shifted[gram] - offset) // self._cell
-        # A q-gram of the window counts once per cell, or a text that repeats itself would fill every band.
-        hits = np.sort(cell * self._size + offset)
-        cell = hits[runs(hits)[0]] // self._size
+        cell = index["piece"][entry] * n_cells + (shifted[gram] - offset) // self._cell
+        # A q-gram of the piece counts once per cell, or a text that repeats itself would fill every band.
+        hits = _distinct(cell * self._longest + offset)
+        cell = hits // self._longest
         starts, counts = runs(cell)
         cell = cell[starts]
         counts[:-1] += counts[1:] * (cell[1:] == cell[:-1] + 1)
 
-        window, cell = np.divmod(cell[counts >= self._needed[cell // n_cells]], n_cells)
+        full = np.flatnonzero(counts >= self._needed[cell // n_cells])
+        piece, cell = np.divmod(cell[full], n_cells)
         text = np.searchsorted(plain.bounds[:-1] + shifts - self._gap, cell * self._cell, "right") - 1
-        return window, text, cell * self._cell - shifts[text]
-
-    def _align(self, plain: _Plain, window: np.ndarray, text: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """Rows of text, window, edits and end for the bands, widened by k, that hold a match."""
-        width, lowest = 4 * self._cell, diagonal - self._cell
-        places = lowest + np.arange(width + self._size)[:, None]
+        band, hit = expand(counts[full])
+        hits = _distinct(band * self._longest + hits[starts[full][band] + hit] % self._longest)
+        return np.column_stack([text, piece, cell * self._cell - shifts[text]]), *np.divmod(hits, self._longest)
+
+    def _full_windows(self, bands: np.ndarray, band: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        """Groups of neighbouring windows that reach the bound: rows of text, piece, diagonal, first and last window."""
+        piece = bands[band, 1]
+        # A window reaches the bound if it spans from one q-gram of the band to the one that completes the count.
+        closing = np.arange(len(band)) + self._needed[piece] - 1
+        first = np.maximum(offset.take(closing, mode="clip") + self._q - self._sizes[piece], 0)
+        last = np.minimum(offset, self._index["lengths"][piece] - self._sizes[piece])
+        full = (closing < len(band)) & (band.take(closing, mode="clip") == band) & (first <= last)
+        band, first, last = band[full], first[full], last[full]
+
+        first[1:] = np.maximum(first[1:], (last[:-1] + 1) * (band[1:] == band[:-1]))
+        span, step = expand(last - first + 1)
+        band, window = band[span], first[span] + step
+        starts, counts = runs(band * self._longest + window // self._group)
+        return np.column_stack([bands[band[starts]], window[starts], window[starts + counts - 1]])
+
+    def _matches(self, plain: _Plain, groups: np.ndarray) -> np.ndarray:
+        """Rows of text, piece, window, edits and end for the windows of these groups that match."""
+        text, piece, diagonal, first, last = groups.T
+        # No window takes fewer edits than the part that its whole group shares, so one alignment can rule out all.
+        edits, _ = self._align(plain, text, piece, diagonal, last, first + self._sizes[piece] - last)
+        group, step = expand((last - first + 1) * (edits <= self._edits[piece]))
+        found = [np.empty((0, 5), np.int64)]
+        for windows in _batches(np.column_stack([groups[group, :3], first[group] + step])):
+            text, piece, diagonal, window = windows.T
+            edits, end = self._align(plain, text, piece, diagonal, window, self._sizes[piece])
+            found.append(np.column_stack([text, piece, window, edits, end])[edits <= self._edits[piece]])
+        return _best_matches(np.concatenate(found))
+
+    def _align(self, plain: _Plain, *stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Edits and end for stretches (text, piece, diagonal, offset, length), each in its band widened by k."""
+        text, piece, diagonal, offset, lengths = stretches
+        last_rows, rows = set(lengths.tolist()), np.arange(lengths.max())
+        width, lowest = 4 * self._cell, diagonal + offset - self._cell
+        places = lowest + np.arange(width + len(rows))[:, None]
         within = (places >= plain.bounds[text]) & (places < plain.ends[text])
-        seen, sought = plain.codes.take(places, mode="clip") * within, self._index["codes"][window].T.copy()
-        lengths, steps = self._index["lengths"][window], np.arange(width, dtype=np.int16)[:, None]
+        seen = plain.codes.take(places, mode="clip") * within
+        sought = self._index["codes"].take(self._index["starts"][piece] + offset + rows[:, None], mode="clip")
+        # These add up to any run of at most k inserted characters, and a match has no longer one.
+        jumps = [1 << power for power in range((self._cell - 1).bit_length())]
 
-        costs, final = np.zeros((2, width, len(window)), np.int16)
-        last_rows = set(lengths.tolist())
-        for row in range(max(last_rows)):
+        costs, final = np.zeros((2, width, len(piece)), np.int16)
+        for row in rows.tolist():
             skipped = costs[1:] + 1
             costs += seen[row : row + width] != sought[row]
             np.minimum(costs[:-1], skipped, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - steps) + steps
+            for jump in jumps:
+                np.minimum(costs[jump:], costs[:-jump] + jump, out=costs[jump:])
             if row + 1 in last_rows:
                 np.copyto(final, costs, where=lengths == row + 1)
-        edits, end = final.min(axis=0), np.minimum(lowest + final.argmin(axis=0) + lengths, plain.ends[text])
-        return np.column_stack([text, window, edits, end])[edits <= self._edits[window]]
+        return final.min(axis=0), np.minimum(lowest + final.argmin(axis=0) + lengths, plain.ends[text])
+
+
+def _batches(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[first : first + _BANDS_AT_ONCE] for first in range(0, len(rows), _BANDS_AT_ONCE))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[runs(values)[0]]
 
 
 def _best_matches(matches: np.ndarray) -> np.ndarray:
-    """Per text and window, the match with the fewest edits, and of those the first."""
+    """Per text, piece and window, the match with the fewest edits, and of those the first."""
     matches = matches[np.lexsort(matches.T[::-1])]
-    return matches[runs(matches[:, 0] << 32 | matches[:, 1])[0]]
+    return matches[np.diff(matches[:, :3], axis=0, prepend=-1).any(axis=1)]
