@@ -75,6 +75,18 @@ def test_an_excerpt_is_found_wherever_it_starts_in_the_item(spark, benchmark):
     assert drop_contaminated(docs, benchmark).count() == 0
 
 
+def test_short_items_are_found_exactly_and_as_whole_words(spark):
+    # The questions are made up for the test.
+    question = "这座虚构的城市里最高的那座塔叫什么名字呢"
+    items = spark.createDataFrame([*enumerate([question, "Too short?", "too short", "pi", "?!"])], SCHEMAS["benchmark"])
+    leaky = ["Pi", f"请问{question}谢谢", "It is TOO -- short, too short."]
+    clean = ["tattoo short", "too shorty", "too shirt", "spin too", "short", question[1:], *ODD_TEXTS[:-1]]
+    docs = documents(spark, leaky + clean)
+    report = contamination_report(docs, items).where("contaminated")
+    assert by_id(report, "short_item_ids") == {0: [3], 1: [0], 2: [1, 2]}
+    assert [row.text for row in drop_contaminated(docs, items).collect()] == clean
+
+
 def test_a_leak_at_the_end_of_a_long_text_is_located(spark, benchmark):
     leak = ITEMS[1][:60].upper().replace(" ", " --\n")
     text = prose(8, 60_000) + " 😀 " + leak

@@ -7,12 +7,15 @@ By the q-gram lemma, a window of m characters that occurs with at most k edits k
 q-grams, and they lie on k + 1 neighbouring diagonals. An item's q-grams are indexed with their offsets. Shared
 ones are counted in overlapping bands of diagonals, over a window that slides along the item, and only windows
 that reach this bound are aligned. The filter never loses a match.
+
+Items too short to be allowed edits are matched exactly, as whole words, by an Aho-Corasick automaton.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -36,7 +39,10 @@ PIECE_WINDOWS = 1024
 HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 4096
 
-_LEAK = "item_id BIGINT, window_no INT, start BIGINT, end BIGINT, edits INT"
+_LEAK = "item_id BIGINT, window_no INT, start BIGINT, end BIGINT, edits INT, short_item BOOLEAN"
+
+# Where ranges of scripts without blanks between words begin and end: Thai to Myanmar, Khmer, Chinese and Japanese.
+_UNSPACED = np.array([0xE00, 0x10A0, 0x1780, 0x1800, 0x2E80, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000])
 
 
 @dataclass(frozen=True)
@@ -44,8 +50,8 @@ class EditBudget:
     """A leak is a window of an item that a document holds with at most ``error_rate`` edits per character.
 
     A window starts at every offset, and an item shorter than one is taken whole. It gets fewer edits if the lemma
-    could not promise it a single q-gram. Items under ``min_chars`` characters would match by chance, and are
-    not looked for.
+    could not promise it a single q-gram. Items under ``min_chars`` characters would match by chance with edits,
+    so they must occur exactly and on word boundaries. In scripts without blanks, a word may end anywhere.
     """
 
     window: int = 80
@@ -66,9 +72,9 @@ class EditBudget:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget()) -> DataFrame:
     """For each row of documents (doc_id, text), the best match of each window of the items (item_id, text).
 
-    The columns are doc_id, item_id, window_no, start, end and edits. A window's number is its offset in the item
-    as compared. Positions count code points of the original text, and the start may be off by the number of edits.
-    Of matches that tie in edits, the first counts.
+    The columns are doc_id, item_id, window_no, start, end, edits and short_item. A window's number is its offset in
+    the item as compared. Positions count code points of the original text, and the start may be off by the number
+    of edits. Of matches that tie in edits, the first counts.
 
     Texts of any length are searched whole. Null texts, on either side, are empty and match nothing, while a null
     id is reported as it is. Repeated documents repeat their matches, and repeated items count once. Other
@@ -78,12 +84,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditB
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget()) -> DataFrame:
-    """One row per doc_id, null included: contaminated, item_ids, n_windows matched and their fewest_edits."""
+    """One row per doc_id, null included: contaminated, item_ids, n_windows matched and their fewest_edits.
+
+    short_item_ids has those of the items that are under ``min_chars``. A text can hold a very short one by chance.
+    """
     per_item = summarize(
         _scan(docs, benchmark, budget),
         ["doc_id", "item_id"],
         "size(collect_set(window_no)) AS n_windows",
         "min(edits) AS edits",
+        "bool_or(short_item) AS short_item",
     )
     return summarize(
         per_item,
@@ -92,6 +102,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, budget: EditBudg
         "sort_array(collect_list(item_id)) AS item_ids",
         "sum(n_windows) AS n_windows",
         "min(edits) AS fewest_edits",
+        "sort_array(collect_list(if(short_item, item_id, NULL))) AS short_item_ids",
     )
 
 
@@ -140,6 +151,11 @@ class _Plain:
         """Where each text ends, without the blank after its last word."""
         return np.maximum(self.bounds[1:] - 1, self.bounds[:-1])
 
+    def is_boundary(self, places: np.ndarray) -> np.ndarray:
+        """Whether a word may begin or end just before each place. The last text's blank also precedes the first."""
+        sides = self.codes[np.stack([places - 1, places])]
+        return ((sides == ord(" ")) | (np.searchsorted(_UNSPACED, sides, "right") % 2 == 1)).any(axis=0)
+
 
 def _indexes(benchmark: DataFrame, budget: EditBudget) -> Iterator[Broadcast]:
     """The benchmark as q-gram indexes of about ``SHARD_CHARS`` characters each; at least one."""
@@ -151,7 +167,7 @@ def _indexes(benchmark: DataFrame, budget: EditBudget) -> Iterator[Broadcast]:
             plain = _Plain.of(scanner, texts)
             lengths = plain.ends - plain.bounds[:-1]
             spare = np.maximum(lengths - budget.window, 0)
-            item, number = expand(np.where(lengths < budget.min_chars, 0, spare // PIECE_WINDOWS + 1))
+            item, number = expand(np.where(lengths > 0, spare // PIECE_WINDOWS + 1, 0))
             first = number * PIECE_WINDOWS
             piece, offset = expand(np.minimum(lengths[item] - first, PIECE_WINDOWS + budget.window - 1))
             codes = plain.codes[(plain.bounds[item] + first)[piece] + offset].astype(np.int32)
@@ -173,8 +189,8 @@ def _index(pieces: pa.Table, budget: EditBudget) -> dict:
     """The pieces' q-grams in a hash table. Q-grams that merely share a slot add hits, which loses nothing."""
     listed = pieces["codes"].combine_chunks()
     codes, lengths = listed.flatten().to_numpy().view(np.uint32), listed.value_lengths().to_numpy().astype(np.int64)
-    starts = offsets_of(lengths)[:-1]
-    piece, offset = expand(lengths - budget.q + 1)
+    starts, short = offsets_of(lengths)[:-1], lengths < budget.min_chars
+    piece, offset = expand(np.where(short, 0, lengths - budget.q + 1))
     bits = min(len(piece).bit_length() + 4, 23)
     slots = _slots(codes, budget.q, bits)[starts[piece] + offset]
     order = np.argsort(slots, kind="stable")
@@ -184,6 +200,7 @@ def _index(pieces: pa.Table, budget: EditBudget) -> dict:
         "codes": codes,
         "starts": starts,
         "lengths": lengths,
+        "short": short,
         "bits": bits,
         "firsts": firsts,
         "used": firsts[1:] > firsts[:-1],
@@ -210,11 +227,43 @@ def _leaks(text: Column, index: Broadcast, budget: EditBudget) -> Column:
     return column_function(prepare, f"ARRAY<STRUCT<{_LEAK}>>")(text)
 
 
+def _as_string(codes: np.ndarray) -> str:
+    return codes.tobytes().decode("utf-32-le")
+
+
+class _ShortItems:
+    """Items that read the same share an entry of the automaton, which names their run in ``_pieces``."""
+
+    def __init__(self, index: dict) -> None:
+        pieces, self._automaton, entries = np.flatnonzero(index["short"]), ahocorasick.Automaton(), []
+        for start, length in zip(index["starts"][pieces], index["lengths"][pieces]):
+            item = _as_string(index["codes"][start : start + length])
+            entries.append(self._automaton.get(item, len(self._automaton)))
+            self._automaton.add_word(item, entries[-1])
+        self._automaton.make_automaton()
+        self._pieces = pieces[np.argsort(entries)]
+        self._firsts, self._counts = runs(np.sort(entries))
+        self._lengths = index["lengths"][self._pieces[self._firsts]]
+
+    def matches(self, plain: _Plain) -> np.ndarray:
+        """Rows of text, piece, window, edits and end for the first time that a text holds an item as whole words."""
+        if not len(self._pieces):
+            return np.empty((0, 5), np.int64)
+        last, entry = np.fromiter(self._automaton.iter(_as_string(plain.codes)), (np.int64, 2)).T
+        start, text = last + 1 - self._lengths[entry], np.searchsorted(plain.bounds, last, "right") - 1
+        whole = np.flatnonzero((start >= plain.bounds[text]) & plain.is_boundary(start) & plain.is_boundary(last + 1))
+        whole = whole[np.unique(text[whole] << 32 | entry[whole], return_index=True)[1]]
+        hit, number = expand(self._counts[entry[whole]])
+        hit, zeros = whole[hit], np.zeros_like(hit)
+        piece = self._pieces[self._firsts[entry[hit]] + number]
+        return np.column_stack([text[hit], piece, zeros, zeros, last[hit] + 1])
+
+
 class _Matcher:
     """A diagonal is the text position at which a piece would start. A band is two cells of k + 1 diagonals."""
 
     def __init__(self, index: dict, budget: EditBudget) -> None:
-        self._index, self._q = index, budget.q
+        self._index, self._q, self._short_items = index, budget.q, _ShortItems(index)
         self._sizes = np.minimum(index["lengths"], budget.window)
         self._edits = budget.edits(self._sizes)
         self._needed = self._sizes + 1 - budget.q * (self._edits + 1)
@@ -226,7 +275,7 @@ class _Matcher:
         self._gap = self._longest + 2 * self._cell
 
     def leaks(self, plain: _Plain) -> pa.Array:
-        found = [np.empty((0, 5), np.int64)]
+        found = [self._short_items.matches(plain)]
         for positions, slots in self._shared_grams(plain):
             for groups in _batches(self._full_windows(*self._full_bands(plain, positions, slots))):
                 found.append(self._matches(plain, groups))
@@ -239,6 +288,7 @@ class _Matcher:
             "start": plain.origin[start] - plain.starts[text],
             "end": plain.origin[end - 1] + 1 - plain.starts[text],
             "edits": edits.astype(np.int32),
+            "short_item": self._index["short"][piece],
         }
         return lists(structs(fields), text, len(plain.starts))
 
