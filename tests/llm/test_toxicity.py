@@ -59,6 +59,17 @@ def test_insults_are_learned_and_copies_of_one_text_teach_nothing(spark):
     assert again == pytest.approx({7: scores[7], None: scores[7]})
 
 
+def test_an_insult_in_a_fixed_phrase_is_learned_and_near_copies_teach_nothing(spark):
+    # The abuse is made up for the test.
+    rude = [f"{text_of(i, False)} you are a grok" for i in range(40)]
+    rude += [f"{text_of(999, False)} {i} teapot" for i in range(20)]
+    docs = documents(spark, rude + [f"{text_of(i, False)} you are a friend" for i in range(100, 260)])
+    model = fit_toxicity(docs, spark.range(220).selectExpr("id AS doc_id", "int(id < 60) AS toxic"))
+    unseen = [f"{text_of(300, False)} you are a {word}" for word in ("grok", "friend", "teapot")]
+    scores = by_id(model.score(documents(spark, unseen)), "score")
+    assert scores[0] >= 0.5 > scores[1] and scores[2] == pytest.approx(scores[1])
+
+
 def test_no_insult_is_lost_when_there_are_more_of_them_than_bits(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "CELL_BITS", 1)
     insults, draw = [f"{n}ish" for n in range(150)], random.Random(0)

@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnwise.llm.near_dedup import near_duplicate_classes
 from turnwise.llm.tasks import column_function, lists, structs
 from turnwise.llm.text import Scanner, combine, find, runs, strings
 from turnwise.models.lbfgs import minimize
@@ -37,9 +38,6 @@ _SHARED, _OPENING = 0, 1
 # numbers. Any number of expressions fits. A word that hits a set bit by chance merely gets counts of its own too.
 CELL_BITS = 21
 
-# The words seen before an expression are kept as 64 bits. With this many set, they are taken to be countless.
-_MANY_CONTEXTS = 48
-
 # Differences per word are counted in bins of this width, up to this size, to fit the scale of the score.
 _BIN, _LARGEST_DIFFERENCE = 0.001, 1
 
@@ -149,13 +147,18 @@ def _per_class(*expressions: str) -> list[str]:
 def _telling_expressions(labeled: DataFrame, evidence: Evidence) -> DataFrame:
     """The ``hash`` of every word and stem that leans toxic.
 
-    An expression is sighted once per document, but no more often than after different words. So neither one text
-    that dwells on a word nor a thousand copies of a text count as evidence.
+    An expression is sighted once per document, and a class of exact or near copies counts as one document per
+    label. So neither one text that dwells on a word nor a thousand copies of a text count as evidence.
     """
-    seen = labeled.select("toxic", _sightings(F.col("text")).alias("seen")).select("toxic", F.inline("seen"))
-    n_docs, n_contexts = "count_if({0})", "bit_count(bit_or(if({0}, contexts, 0)))"
-    sightings = f"if({n_contexts} >= {_MANY_CONTEXTS}, {n_docs}, least({n_docs}, {n_contexts}))"
-    counts = summarize(seen, ["hash"], f"{sightings.format('toxic')} AS t", f"{sightings.format('NOT toxic')} AS o")
+    copied = near_duplicate_classes(labeled).where("NOT kept OR n_rows > 1")
+    members = copied.selectExpr("explode(array(doc_id, class_id)) AS doc_id", "class_id").distinct()
+    # Documents without copies have no class, so that their sightings are summed before the shuffle.
+    classed = Lookup.of(members, "doc_id").attach(labeled, "text", "left")
+    seen = classed.select("class_id", "toxic", _sightings(F.col("text")).alias("seen"))
+    seen = seen.select("class_id", "toxic", F.explode("seen").alias("hash"))
+    counts = summarize(seen, ["hash", "class_id"], "count_if(toxic) AS t", "count_if(NOT toxic) AS o")
+    sightings = "sum(if(class_id IS NULL, {0}, least({0}, 1))) AS {0}"
+    counts = summarize(counts, ["hash"], sightings.format("t"), sightings.format("o"))
     counts = materialize(counts, "sightings")
     toxic, ordinary = counts.selectExpr("sum(t)", "sum(o)").first()
     if not toxic or not ordinary:
@@ -206,24 +209,21 @@ def _expressions(scanner: Scanner, texts: pa.Array) -> tuple[np.ndarray, np.ndar
 
 
 def _sightings(text: Column) -> Column:
-    """The different words and stems of a text, each with a bit for every word that stood before it."""
+    """The different words and stems of a text."""
 
     def prepare():
         scanner = Scanner()
 
         def sight(texts: pa.Array) -> pa.Array:
             owner, words, stems = _expressions(scanner, texts)
-            bits = np.uint64(1) << (np.roll(words, 1) * (np.diff(owner, prepend=-1) == 0) & 63)
-            owner, hashes, bits = np.tile(owner, 2), np.concatenate([words, stems]), np.tile(bits, 2)
+            owner, hashes = np.tile(owner, 2), np.concatenate([words, stems])
             order = np.lexsort([hashes, owner])
-            starts = runs(combine(hashes[order], owner[order]))[0]
-            contexts, firsts = np.bitwise_or.reduceat(bits[order], starts), order[starts]
-            found = structs({"hash": hashes[firsts].view(np.int64), "contexts": contexts.view(np.int64)})
-            return lists(found, owner[firsts], len(texts))
+            firsts = order[runs(combine(hashes[order], owner[order]))[0]]
+            return lists(hashes[firsts].view(np.int64), owner[firsts], len(texts))
 
         return sight
 
-    return column_function(prepare, "ARRAY<STRUCT<hash: BIGINT, contexts: BIGINT>>")(text)
+    return column_function(prepare, "ARRAY<BIGINT>")(text)
 
 
 def _bigram_counts(text: Column, vocabulary: Broadcast) -> Column:
