@@ -127,6 +127,20 @@ def test_the_histogram_answers_totals_quantiles_and_every_limit(spark, tokenizer
     assert dict(token_counts.length_quantiles(histogram, shares).collect()) == expected
 
 
+def test_the_token_count_reports_quantiles_and_every_limit(spark, expected_ids, tmp_path):
+    texts = [None, "a", prose(1), prose(1), prose(2, 30)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    lengths = sorted(len(expected_ids(text or "")) for text in texts)
+    rows = sorted(queries.count_tokens(spark, str(tmp_path)).collect())
+    assert [(row.n_tokens, row.n_docs) for row in rows] == [(n, lengths.count(n)) for n in sorted(set(lengths))]
+    expected = {share: lengths[max(math.ceil(share * 5), 1) - 1] for share in token_counts.REPORTED_SHARES}
+    assert {share: row.n_tokens for row in rows for share in row.quantiles} == expected
+    kept = [sum(min(n, limit) for n in lengths) for limit in range(lengths[-1] + 1)]
+    assert [tuple(outcome) for row in rows for outcome in row.context_limits] == [
+        (limit, n_kept, sum(lengths) - n_kept, sum(n > limit for n in lengths)) for limit, n_kept in enumerate(kept)
+    ]
+
+
 def test_an_empty_corpus_has_an_empty_histogram(spark, tokenizer):
     histogram = token_counts.length_histogram(documents(spark, []), tokenizer)
     assert histogram.count() == 0 and tuple(token_counts.corpus_totals(histogram).first()) == (0, 0, None)

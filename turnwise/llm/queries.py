@@ -11,7 +11,7 @@ from turnwise.llm.near_dedup import near_duplicate_classes
 from turnwise.llm.quality import score_quality
 from turnwise.llm.secret_scan import PATTERNS, TAGGED, train_tagger
 from turnwise.llm.tables import is_held_out, read_corpus_table, training_labels
-from turnwise.llm.token_counts import length_histogram
+from turnwise.llm.token_counts import length_histogram, length_report
 from turnwise.llm.toxicity import fit_toxicity
 from turnwise.storage.scratch import scratch_folder
 
@@ -125,8 +125,8 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per encoded length: how many documents have it, and what a context limit of that length would keep."""
-    return length_histogram(read_corpus_table(spark, data_dir, "documents"), Tokenizer.load(spark))
+    """Per encoded length: how many documents have it, which quantiles it is, and what each context limit keeps."""
+    return length_report(length_histogram(read_corpus_table(spark, data_dir, "documents"), Tokenizer.load(spark)))
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ from turnwise.storage.scratch import materialize
 # tokens, which leaves at most 2**17 blocks.
 BLOCK_LENGTHS = 1 << 14
 
+REPORTED_SHARES = (*(percent / 100 for percent in range(101)), 0.999)
+
 
 def length_histogram(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """One row per encoded length of the column ``text``.
@@ -99,13 +101,32 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int] | None = None)
     else:
         asked = histogram.withColumn("context_limit", F.explode(F.lit(list(limits)).cast("array<bigint>")))
         rows = asked.where("context_limit >= first_limit AND (context_limit <= n_tokens OR docs_at_least = n_docs)")
+    return rows.selectExpr(*_limit_outcome())
+
+
+def length_report(histogram: DataFrame, shares: Sequence[float] = REPORTED_SHARES) -> DataFrame:
+    """The histogram with two more columns.
+
+    quantiles               the shares whose quantile is this length
+    context_limits          the ``truncated_totals`` of every limit from first_limit to n_tokens
+    """
+    found = summarize(length_quantiles(histogram, shares), ["n_tokens"], "sort_array(collect_list(share)) AS shares")
+    outcome = f"context_limit -> struct({', '.join(_limit_outcome())})"
+    return histogram.join(F.broadcast(found), "n_tokens", "left").selectExpr(
+        "* EXCEPT (shares)",
+        "coalesce(shares, array()) AS quantiles",
+        f"transform(sequence(first_limit, n_tokens), {outcome}) AS context_limits",
+    )
+
+
+def _limit_outcome() -> list[str]:
     kept = _tokens_within("least(context_limit, n_tokens)")
-    return rows.selectExpr(
-        "context_limit",
+    return [
+        "context_limit AS context_limit",
         f"{kept} AS kept_tokens",
         f"total_tokens - {kept} AS lost_tokens",
         "docs_at_least - if(context_limit < n_tokens, 0, n_docs) AS cut_docs",
-    )
+    ]
 
 
 def _tokens_within(limit: str) -> str:
