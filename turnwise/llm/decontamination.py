@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from turnwise.llm.tasks import column_function, lists, structs
 from turnwise.llm.text import Scanner, expand, offsets_of, runs, strings
 from turnwise.operators.frames import summarize
-from turnwise.operators.routing import attach_in_place
 from turnwise.operators.skew import Lookup
 from turnwise.storage.scratch import materialize
 
@@ -107,16 +106,17 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, budget: EditBudg
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget()) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns. No text is shuffled or rewritten.
+    """The rows in which ``find_leaks`` finds nothing, with all their columns.
 
-    The first shard of the benchmark filters the rows as they pass. Any others list the digests of their finds.
+    The first shard of the benchmark filters the rows as they pass. Any others list the digests of their finds,
+    and texts are shuffled only if that list is too large to be broadcast.
     """
     first, *others = (F.size(_leaks(F.col("text"), index, budget)) > 0 for index in _indexes(benchmark, budget))
     if others:
         digests = "xxhash64(text) AS key", "sha2(text, 256) AS digest"
         leaky = reduce(DataFrame.union, (docs.where(has_leak).selectExpr(*digests) for has_leak in others))
         listed = Lookup.of(summarize(leaky, ["key"], "collect_set(digest) AS leaky"), "key")
-        marked = attach_in_place(docs.selectExpr("struct(*) AS row", *digests), listed)
+        marked = listed.attach(docs.selectExpr("struct(*) AS row", *digests), "to_json(row)", "left")
         docs = marked.where("array_contains(leaky, digest) IS NOT TRUE").select("row.*")
     return docs.where(~first)
 

@@ -3,7 +3,9 @@
 A text is the multiset of its shingles, runs of a few words in lower case. The similarity of two texts is their
 weighted Jaccard similarity, with a shingle's count as its weight.
 
-The corpus is scanned twice and never shuffled. The first scan makes signatures, and the second sets
+The corpus is shuffled only if a list of ids is too large to be broadcast.
+
+Its texts are scanned twice. The first scan makes signatures, and the second sets
 aside the texts that share a bucket with a different one.
 """
 
@@ -20,7 +22,6 @@ from turnwise.llm.darts import DartMinHash, WeightedSets
 from turnwise.llm.tasks import column_function, structs, with_fields
 from turnwise.llm.text import Scanner, combine, expand, offsets_of, runs, strings
 from turnwise.operators.frames import from_matrix, summarize
-from turnwise.operators.routing import attach_in_place
 from turnwise.operators.skew import Lookup
 from turnwise.storage.scratch import materialize
 
@@ -67,8 +68,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     items, copies = _collapse_copies(sketches)
 
     buckets = Buckets(items)
-    suspects = Lookup.of(buckets.members.selectExpr("id", "true AS suspect").distinct(), "id")
-    texts = materialize(attach_in_place(docs, suspects).where("suspect").select("id", "text").distinct(), "suspects")
+    suspects = Lookup.of(buckets.members.select("id").distinct(), "id")
+    texts = materialize(suspects.attach(docs, "text").select("id", "text").distinct(), "suspects")
     groups = Lookup.of(_check_pivots(buckets.with_pivots(texts), likeness), "id")
     tiles = buckets.tiles(groups, BLOCK_SHINGLES).join(items.drop("load"), "id")
     links = _check_tiles(_screen_tiles(tiles, likeness).join(texts, "id"), likeness)
@@ -84,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     classes = near_duplicate_classes(docs, likeness)
     surplus = Lookup.of(classes.where("NOT kept OR n_rows > 1").select("doc_id", "kept"), "doc_id")
     # The caller's columns travel in a struct, out of the way of the join's own.
-    marked = attach_in_place(docs.select("doc_id", F.struct("*").alias("row")), surplus)
+    marked = surplus.attach(docs.select("doc_id", F.struct("*").alias("row")), "to_json(row)", "left")
     staying = marked.where("kept IS NULL").select("row.*")
     if surplus.table.where("kept").isEmpty():
         return staying

@@ -21,7 +21,6 @@ from turnwise.llm.tasks import column_function, lists, structs
 from turnwise.llm.text import Scanner, combine, find, runs, strings
 from turnwise.models.lbfgs import minimize
 from turnwise.operators.frames import summarize
-from turnwise.operators.routing import attach_in_place
 from turnwise.operators.skew import Lookup
 from turnwise.storage.scratch import materialize
 
@@ -116,7 +115,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, evidence: Evidence = Eviden
     Null labels are ignored, and of conflicting ones toxic wins. Without toxic examples all scores are below 0.5.
     """
     classes = summarize(labels.select("doc_id", "toxic").dropna(), ["doc_id"], "max(int(toxic)) > 0 AS toxic")
-    labeled = attach_in_place(docs.select("doc_id", "text"), Lookup.of(classes, "doc_id")).where("toxic IS NOT NULL")
+    classes = Lookup.of(classes, "doc_id")
+    labeled = classes.attach(docs.select("doc_id", "text"), "text")
+    labeled = labeled if classes.is_small else materialize(labeled, "labeled")
     vocabulary = docs.sparkSession.sparkContext.broadcast(_as_bits(_telling_expressions(labeled, evidence)))
 
     counted = labeled.select("doc_id", "toxic", _bigram_counts(F.col("text"), vocabulary).alias("pairs"))

@@ -25,7 +25,6 @@ from pyspark.sql.types import StructType
 from turnwise.llm import warc_format
 from turnwise.llm.tasks import limit_batches
 from turnwise.operators.frames import summarize
-from turnwise.operators.routing import attach_in_place
 from turnwise.operators.skew import Lookup
 from turnwise.storage.filesystems import ArrowFiles
 from turnwise.storage.folders import Folder, Location
@@ -69,7 +68,7 @@ def write_archives(
     firsts = summarize(large, ["key", "sha256"], "min(struct(page_id, url)) AS first", "count(*) AS n").where("n > 1")
     shared = Lookup.of(summarize(firsts, ["key"], "collect_list(struct(sha256, first)) AS shared"), "key")
     original = "get(filter(shared, s -> s.sha256 = sha256 AND s.first.page_id < page_id), 0).first AS original"
-    marked = attach_in_place(rows, shared).selectExpr("page_id", "url", "payload", original)
+    marked = shared.attach(rows, "page_id, url", "left").selectExpr("page_id", "url", "payload", original)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         records = (warc_format.page_record(page, collection, date) for page in _rows(batches))
