@@ -17,7 +17,7 @@ from turnwise.storage.scratch import scratch_folder
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many secrets of each kind it has, a digest of the patterns' spans, and all spans."""
+    """Per document: how many secrets of each kind it has, a digest of the patterns' whole matches, and all spans."""
 
     def listed(spans: str) -> Column:
         return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
@@ -26,7 +26,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.expr(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}")
 
     docs = read_corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", train_tagger(docs).spans(F.col("text")).alias("spans")).select(
+    found = train_tagger(docs).spans(F.col("text"), whole_matches=True)
+    return docs.select("doc_id", found.alias("spans")).select(
         "doc_id",
         *map(counted, PATTERNS),
         F.sha2(listed(f"filter(spans, s -> s.kind <> '{TAGGED}')"), 256).alias("base_sha256"),

@@ -52,14 +52,15 @@ class SecretTagger:
     features: Features
     chain: ChainModel
 
-    def spans(self, text: Column, path: Column | None = None) -> Column:
+    def spans(self, text: Column, path: Column | None = None, whole_matches: bool = False) -> Column:
         """An array of (kind, start, end) in code points, by start and then in the order of ``PATTERNS``.
 
         All matches of the patterns are in it. The tagger's spans have the kind "tagged", and are left out
-        where matches cover them already.
+        where matches cover them already. The span of an assignment is its value; with ``whole_matches`` it
+        starts at the keyword.
         """
         returns = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
-        return self._scan(text, path, lambda _, spans: pa.array(spans, _SPANS), returns)
+        return self._scan(text, path, lambda _, spans: pa.array(spans, _SPANS), returns, whole_matches)
 
     def redacted(self, text: Column, path: Column | None = None, mask: str = "[SECRET]") -> Column:
         """The text with the mask for each stretch of overlapping spans, or null if it has no secret."""
@@ -69,10 +70,12 @@ class SecretTagger:
 
         return self._scan(text, path, redact, "STRING")
 
-    def find(self, scanner: Scanner, texts: list[str], paths: list[str]) -> list[list[Span]]:
+    def find(
+        self, scanner: Scanner, texts: list[str], paths: list[str], whole_matches: bool = False
+    ) -> list[list[Span]]:
         """The spans of some texts, inside a task."""
         hinted = pc.match_substring_regex(pa.array(texts, pa.large_string()), _PATTERN_HINTS).to_pylist()
-        found = [pattern_spans(text) if hint else [] for text, hint in zip(texts, hinted)]
+        found = [pattern_spans(text, whole_matches) if hint else [] for text, hint in zip(texts, hinted)]
         bounds = offsets_of([len(text) for text in texts])
         matched = _coverage([[span[1:] for span in spans] for spans in found], bounds)
         for first in range(0, max(map(len, texts)), SECTION_CHARS):
@@ -92,13 +95,15 @@ class SecretTagger:
         origins = tokens.chars.bounds[words.text[firsts]]
         return np.transpose([words.text[firsts], words.starts[firsts] - origins, words.ends[lasts] - origins]).tolist()
 
-    def _scan(self, text: Column, path: Column | None, convert: Callable[..., pa.Array], returns: str) -> Column:
+    def _scan(
+        self, text: Column, path: Column | None, convert: Callable[..., pa.Array], returns: str, whole: bool = False
+    ) -> Column:
         def prepare():
             scanner = Scanner()
 
             def scan(column: pa.Array, paths: pa.Array) -> pa.Array:
                 texts = strings(column)
-                return convert(texts, self.find(scanner, texts, strings(paths)))
+                return convert(texts, self.find(scanner, texts, strings(paths), whole))
 
             return scan
 
@@ -145,10 +150,13 @@ def redact_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     return marked.select(F.when(F.isnull("redacted"), F.col("row")).otherwise(changed).alias("row")).select("row.*")
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """The leftmost matches of each pattern that do not overlap one another, less those that are too short."""
+def pattern_spans(text: str, whole_matches: bool = False) -> list[Span]:
+    """The leftmost matches of each pattern that do not overlap one another, less those whose secret is too short.
+
+    A span is that of the secret alone, or with ``whole_matches`` that of all the pattern matched.
+    """
     return [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, shortest) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[group]) >= shortest
