@@ -4,9 +4,10 @@ import hashlib
 import struct
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import at, document, fetch, frame, open_wav, riff, speech, tuples, write_file
+from tests.helpers import at, document, fetch, frame, open_wav, riff, speech, tuples, write_file, write_table
 from turnwise.jobs.clipping import TurnClips, export_clips, split_into_turn_clips, standardized_pages, store_windows
 from turnwise.jobs.expansion import AnnotationChunkTable, expand_clips, expand_documents
 from turnwise.jobs.labeling import label_from_audio
@@ -303,3 +304,11 @@ def test_resampled_recordings_are_stored_and_keep_their_length(spark, data_dir,
     formats = duck.sql(plans.RECORDING_FORMATS_SQL).df().set_index("recording_id").sort_index()
     assert pages.decoded.all().tolist() == formats.readable.tolist()
     assert pages.n_frames.sum().tolist() == np.ceil(formats.n_frames * 16_000 / formats.sample_rate).fillna(0).tolist()
+
+
+def test_resampled_recordings_are_stored_compressed_and_without_loss(spark, tmp_path):
+    write_table(tmp_path / "recordings.parquet", "recordings", [(0, "a.wav", at(0), MONO)])
+    stored = StoredTable(spark, plans.decode_and_resample_audio(spark, str(tmp_path)).first().stored_in).read()
+    files = [pq.read_metadata(uri.removeprefix("file://")) for uri in stored.inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+    assert tuples(stored) == tuples(standardized_pages(recording_table(spark, MONO)))
