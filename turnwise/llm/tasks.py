@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnwise.llm.text import offsets_of, runs
+from turnwise.operators.frames import limit_batches
 
 # Bytes of text, or elements of arrays, that are worked on at once. So few stay in the processor's cache.
 SLICE_SIZE = 1 << 18
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
-
 
 def column_function(
     prepare: Callable[[], Callable[..., pa.Array]], returns: str, row_size: int = 1
@@ -40,12 +39,6 @@ def column_function(
     return lambda *columns: function(F.struct(*(column.alias(f"c{i}") for i, column in enumerate(columns))))
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark send Python a few megabytes at a time, unless the session has a limit of its own."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names."""
     name = unused_name()

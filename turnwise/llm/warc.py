@@ -23,8 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from turnwise.llm import warc_format
-from turnwise.llm.tasks import limit_batches
-from turnwise.operators.frames import summarize
+from turnwise.operators.frames import limit_batches, summarize
 from turnwise.operators.skew import Lookup
 from turnwise.storage.filesystems import ArrowFiles
 from turnwise.storage.folders import Folder, Location

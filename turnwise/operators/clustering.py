@@ -1,5 +1,7 @@
 """Grouping the voices of each conversation or recording, without labels."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -96,9 +98,9 @@ def _nearest_voices(batch: pa.RecordBatch) -> list[pa.Array]:
     return [pa.array(nearest, pa.list_(pa.int64()))]
 
 
-def _directions(batch: pa.RecordBatch) -> list[np.ndarray]:
+def _directions(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     members = batch["members"]
-    return [_unit(vectors) for vectors in _matrices(members, members.flatten().field("embedding"))]
+    return map(_unit, _matrices(members, members.flatten().field("embedding")))
 
 
 def _matrices(lists: pa.ListArray, vectors: pa.Array) -> list[np.ndarray]:
