@@ -4,9 +4,13 @@ import importlib
 import tracemalloc
 import uuid
 
+import numpy as np
 import pytest
 
+from tests.helpers import riff
+from turnwise.operators import audio
 from turnwise.operators.clustering import cluster_voices
+from turnwise.operators.diarization import diarize
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -37,8 +41,22 @@ def peak_mb(spark, tmp_path_factory, monkeypatch, settings):
     return lambda: max(int(file.read_text()) for file in folder.iterdir()) / 1e6
 
 
+@pytest.fixture
+def recordings(spark, monkeypatch):
+    """One partition with 32 MB of noise, read as in a scan with many tasks."""
+    monkeypatch.setattr(audio, "TASKS_PER_CORE", 0)
+    noise = spark.createDataFrame([(riff(np.random.default_rng(0).bytes(320_000), 16_000, bits=16),)], "content BINARY")
+    files = spark.range(100, numPartitions=1).selectExpr("id AS recording_id", "concat(id, '.wav') AS path")
+    return files.crossJoin(noise.hint("broadcast"))
+
+
 def test_voices_are_clustered_a_few_shards_at_a_time(spark, peak_mb):
     embedding = "transform(sequence(0, 255), i -> float(i = id % 2)) AS embedding"
     chunks = spark.range(24_000).selectExpr("id DIV 40 AS talk", "id", embedding)
     assert cluster_voices(chunks, "talk", "id").where("cluster_no = id % 2").count() == 24_000
     assert peak_mb() < 50
+
+
+def test_the_diarizer_holds_a_few_pages_at_a_time(recordings, peak_mb):
+    assert diarize(recordings).where("start_s = 0 AND end_s = 10").count() == 100
+    assert peak_mb() < 50

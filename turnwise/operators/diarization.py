@@ -11,7 +11,7 @@ from turnwise.operators.audio import PCM_COLUMNS, deal_out, page_audio, readable
 from turnwise.operators.clustering import cluster_voices, group_voices
 from turnwise.operators.frames import map_columns
 from turnwise.operators.segments import merge_touching
-from turnwise.operators.waveforms import Filterbank, Waveform, to_waveforms
+from turnwise.operators.waveforms import Filterbank, Waveform, each_waveform
 from turnwise.storage.scratch import materialize
 
 # Takes a whole recording and gives its turns as (start seconds, end seconds, speaker).
@@ -68,7 +68,7 @@ def diarize(
 
     def hear_all(batch: pa.RecordBatch) -> list[pa.Array]:
         bounds = (batch[name].to_pylist() for name in ("start_ms", "end_ms"))
-        voices, turns = zip(*map(hear, to_waveforms(batch), *bounds))
+        voices, turns = zip(*map(hear, each_waveform(batch), *bounds))
         return [pa.array(voices, pa.list_(pa.list_(pa.float32()))), pa.array(turns, _TURNS)]
 
     page_ms = PAGE_STEPS * step_ms
@@ -100,7 +100,7 @@ def diarize_with(recordings: DataFrame, load: Callable[[], Diarizer]) -> DataFra
 
     def prepare() -> Callable[[pa.RecordBatch], list[pa.Array]]:
         diarizer = load()
-        return lambda batch: [pa.array([list(diarizer(sound)) for sound in to_waveforms(batch)], turn_list)]
+        return lambda batch: [pa.array([list(diarizer(sound)) for sound in each_waveform(batch)], turn_list)]
 
     readable = readable_audio(recordings.select("recording_id", "content"))
     returns = "turns ARRAY<STRUCT<start_s: DOUBLE, end_s: DOUBLE, speaker: STRING>>"
