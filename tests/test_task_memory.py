@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import riff
+from turnwise.jobs.clipping import diarize_and_split, split_into_turn_clips
 from turnwise.operators import audio
 from turnwise.operators.clustering import cluster_voices
 from turnwise.operators.diarization import diarize
@@ -60,3 +61,15 @@ def test_voices_are_clustered_a_few_shards_at_a_time(spark, peak_mb):
 def test_the_diarizer_holds_a_few_pages_at_a_time(recordings, peak_mb):
     assert diarize(recordings).where("start_s = 0 AND end_s = 10").count() == 100
     assert peak_mb() < 50
+
+
+def test_clips_are_written_a_few_at_a_time(recordings, tmp_path, peak_mb):
+    turns = recordings.selectExpr("recording_id turn_id", "recording_id", "0D start_s", "10D end_s", "'S' speaker")
+    split_into_turn_clips(recordings, turns, tmp_path)
+    assert len(list(tmp_path.rglob("*.wav"))) == 100
+    assert peak_mb() < 16
+
+
+def test_recordings_are_diarized_and_split_a_few_at_a_time(recordings, tmp_path, peak_mb):
+    assert diarize_and_split(recordings, tmp_path).count() == 100
+    assert peak_mb() < 50
