@@ -12,6 +12,7 @@ from turnwise.jobs.clipping import diarize_and_split, split_into_turn_clips
 from turnwise.operators import audio
 from turnwise.operators.clustering import cluster_voices
 from turnwise.operators.diarization import diarize
+from turnwise.operators.waveforms import Filterbank, with_features
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -73,3 +74,11 @@ def test_clips_are_written_a_few_at_a_time(recordings, tmp_path, peak_mb):
 def test_recordings_are_diarized_and_split_a_few_at_a_time(recordings, tmp_path, peak_mb):
     assert diarize_and_split(recordings, tmp_path).count() == 100
     assert peak_mb() < 50
+
+
+def test_clips_are_encoded_a_few_at_a_time(spark, peak_mb):
+    clips = spark.range(4000, numPartitions=1).selectExpr(
+        "binary(repeat('az', 1000)) AS pcm", "1000 AS sample_rate", "1 AS channels", "8 AS sample_bits"
+    )
+    assert with_features(clips, Filterbank()).where("array_max(embedding) > 0").count() == 4000
+    assert peak_mb() < 50
