@@ -9,6 +9,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, at, connect, speech, tuples, write_table
 from tests.odd_tables import FEED, LABELS, UNKNOWN_RECORDING
+from turnwise.operators import skew
 from turnwise.plans import annotations, clips, labeling, recordings, runs, turns
 from turnwise.sources.clips import clips_under
 from turnwise.sources.tables import read_table, stream_as
@@ -114,6 +115,31 @@ def test_a_turn_that_is_stored_after_its_scores_gets_its_vote(spark, tmp_path, o
     assert StoredTable(spark, out / "pending").read().isEmpty() and scratch_entries(spark) == scratch
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("unknown", [[], [9], [None]])
+def test_only_scores_without_a_logged_turn_wait(spark, tmp_path, out, monkeypatch, broadcast_bytes, unknown):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    # Made up: turn 1 is repeated, 2 is broken, 3 is logged both broken and whole, and 4 is long and in no recording.
+    log = [(1, 1, 0, 2), (1, 1, 0, 2), (2, 1, 5, 3), (3, 7, None, 9), (3, 1, 4, 6), (4, None, 0, 500), (None, 1, 0, 2)]
+    write_table(tmp_path / "diarized_turns.parquet", "diarized_turns", [(*turn, "A", "S", at(0)) for turn in log])
+    write_table(tmp_path / "inbox/0", "turn_scores", [(1, n, 0, "ada", 0.9, at(0)) for n in (1, 1, 2, 3, 4, *unknown)])
+    stored = partial(read_table, spark, tmp_path, "diarized_turns")
+    follow_turn_scores(stream_as(spark, f"{tmp_path}/inbox", "turn_scores"), stored, out).awaitTermination()
+    votes = tuples(current_votes(spark, out), "turn_id", "recording_id", "end_ms", "label", "n_scores")
+    assert votes == [(1, 1, 2000, "ada", 1), (3, 1, 6000, "ada", 1), (4, None, 500_000, "ada", 1)]
+    waiting = StoredTable(spark, out / "pending").read()
+    assert waiting.columns == ["turn_id", "block", "scores"] and tuples(waiting, "turn_id") == [(n,) for n in unknown]
+
+
+@pytest.mark.parametrize("n_scores", [0, 1])
+def test_without_turns_there_are_no_votes(spark, tmp_path, out, n_scores):
+    write_table(tmp_path / "diarized_turns.parquet", "diarized_turns", [])
+    write_table(tmp_path / "inbox/0", "turn_scores", [(1, 1, 0, "ada", 0.9, at(0))] * n_scores)
+    stored = partial(read_table, spark, tmp_path, "diarized_turns")
+    follow_turn_scores(stream_as(spark, f"{tmp_path}/inbox", "turn_scores"), stored, out).awaitTermination()
+    assert current_votes(spark, out).isEmpty() and StoredTable(spark, out / "pending").read().count() == n_scores
+
+
 def test_a_recording_that_is_stored_or_mended_after_its_turns_gets_its_clips(spark, tmp_path, out):
     sound, stored = speech([("ada", 3)]), partial(read_table, spark, tmp_path, "recordings")
     deliveries = [

@@ -2,6 +2,7 @@
 
 import json
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pytest
@@ -16,9 +17,12 @@ from turnwise.models.training import Recipe
 from turnwise.operators import audio, routing, skew
 from turnwise.operators.diarization import diarize
 from turnwise.plans import labeling
-from turnwise.sources.tables import read_table
+from turnwise.sources.tables import read_table, stream_table
+from turnwise.streaming.votes import follow_turn_scores
 
 N_RECORDINGS, AUDIO_BYTES = 6, 1_920_000
+N_TURNS, N_CHUNKS, N_SPEAKERS = 1000, 3, 20
+N_SCORES = N_TURNS * N_CHUNKS * N_SPEAKERS
 ANYONE = CustomClassifier(["ada"], lambda: lambda sounds: np.ones((len(sounds), 1)))
 
 
@@ -37,6 +41,9 @@ class Work(list):
         updates = (update for task in self.tasks() for update in task["Task Info"]["Accumulables"])
         return sum(int(update["Update"]) for update in updates if update["ID"] in wanted)
 
+    def rows_read(self):
+        return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in self.tasks())
+
     def bytes_shuffled(self):
         return sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in self.tasks())
 
@@ -78,6 +85,22 @@ def recordings(spark, tmp_path, monkeypatch):
     return read_table(spark, tmp_path, "recordings")
 
 
+@pytest.fixture
+def scored_dir(tmp_path):
+    """Made-up turns with random scores, which do not compress."""
+    turns = [(n, n % 10, n, n + 2 * N_CHUNKS, "A", "S", at(0)) for n in range(N_TURNS)]
+    drawn = np.random.default_rng(0).random((N_TURNS, N_CHUNKS, N_SPEAKERS))
+    scores = [(n % 10, n, chunk, f"s{speaker}", p, at(0)) for (n, chunk, speaker), p in np.ndenumerate(drawn)]
+    write_table(tmp_path / "diarized_turns.parquet/0", "diarized_turns", turns)
+    write_table(tmp_path / "turn_scores.parquet/0", "turn_scores", scores)
+    return tmp_path
+
+
+def stream_votes(spark, folder, name):
+    turns = partial(read_table, spark, folder, "diarized_turns")
+    follow_turn_scores(stream_table(spark, folder, "turn_scores"), turns, folder / name).awaitTermination()
+
+
 def turns_of(recordings):
     rows = [(n, n % N_RECORDINGS, n // 2, n // 2 + 9.5, "A", "S", at(0)) for n in range(100)]
     return frame(recordings.sparkSession, "diarized_turns", rows)
@@ -123,6 +146,24 @@ def test_the_score_log_is_scanned_once(spark, data_dir, logged, query):
     assert work.rows_scanned("turn_scores", "label") == read_table(spark, data_dir, "turn_scores").count()
 
 
+def test_streamed_votes_read_back_their_turns_once(spark, scored_dir, logged):
+    with logged() as work:
+        stream_votes(spark, scored_dir, "votes")
+    # The log of turns, the scored ids and the checked turns; a cached batch of rows also counts as one.
+    assert (work.rows_read() - N_SCORES) // N_TURNS == 3
+
+
+def test_a_long_and_a_missing_turn_do_not_make_the_stream_shuffle_all_scores_again(spark, scored_dir, logged, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with logged() as usual:
+        stream_votes(spark, scored_dir, "usual")
+    write_table(scored_dir / "diarized_turns.parquet/1", "diarized_turns", [(-1, 0, 0, 500, "A", "S", at(0))])
+    write_table(scored_dir / "turn_scores.parquet/1", "turn_scores", [(0, n, 0, "s0", 0.9, at(0)) for n in (-1, -2)])
+    with logged() as odd:
+        stream_votes(spark, scored_dir, "odd")
+    assert odd.bytes_shuffled() - usual.bytes_shuffled() < N_SCORES
+
+
 def test_further_sample_sizes_cost_no_further_scan(spark, data_dir, tmp_path, logged):
     def rows_scanned(**sizes):
         with logged() as work:

stream_turn_votes: check a batch's turns once

Symptom: Every micro-batch read its turns back three times, dropped their repeats twice, and shuffled all its scores only to see whether a turn was missing.
Evidence: On 5,067,622 input rows the job read 5,942,475 rows in 19 stages, with 11 exchanges and 3 scans of the cached batch. The search for missing turns alone shuffled 79 MB.
Fix: Turns are checked before they are stored and counted as they are written. Long and missing turns are looked up by id, and only when the counts show that there are some.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 836 -> 755 s, shuffle 3.60 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 3.05 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 516 -> 440 MB; at 6 GB of input CPU 3231 -> 2609 s, shuffle 28.49 -> 10.07 GB, spill 4.78 -> 4.47 GB, read 31.76 -> 17.23 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 893 -> 734 s, shuffle 3.59 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 3.05 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 516 -> 440 MB.

@@ -22,16 +22,23 @@ _AT_BORDER = f"(lag(block) {_IN_BLOCK} IS NULL OR lead(block) {_IN_BLOCK} IS NUL
 _LANE = "IF(at_border, NULL, block) AS lane"
 
 
-def valid_turns(turns: DataFrame) -> DataFrame:
-    """Each turn with usable times, once: turn_id, recording_id, speaker, start_ms, end_ms."""
-    timed = turns.where(valid_span("start_s", "end_s")).selectExpr(
+def valid_turns(turns: DataFrame, keep_ids: bool = False) -> DataFrame:
+    """Each turn with usable times, once: turn_id, recording_id, speaker, start_ms, end_ms.
+
+    With ``keep_ids`` every other turn has a row too, which is null but for its turn_id.
+    """
+    timed = turns.selectExpr(
         "turn_id",
         "recording_id",
         "speaker",
         f"{rounded_ms('start_s')} AS start_ms",
         f"{rounded_ms('end_s')} AS end_ms",
+        f"{valid_span('start_s', 'end_s')} AS usable",
     )
-    return timed.dropDuplicates(["turn_id"])
+    if keep_ids:
+        names = ("recording_id", "speaker", "start_ms", "end_ms")
+        return summarize(timed, ["turn_id"], *(f"first({name}) FILTER (WHERE usable) AS {name}" for name in names))
+    return timed.where("usable").drop("usable").dropDuplicates(["turn_id"])
 
 
 def invalid_turns(turns: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnwise.functions.numbers import finite
@@ -37,22 +38,29 @@ def follow_turn_scores(
     """
     out = Output.at(scores.sparkSession, output)
     long_turns, pending, key = out.table("long_turns"), out.table("pending"), ["turn_id", "block"]
+    is_long = F.expr(f"{chunk_count('end_ms - start_ms', limits)} > {CHUNKS_PER_BLOCK}")
 
-    def vote(blocks: DataFrame, touched: DataFrame) -> None:
-        long = touched.where(f"{chunk_count('end_ms - start_ms', limits)} > {CHUNKS_PER_BLOCK}")
-        if not long.isEmpty():
-            long_turns.upsert(blocks.join(long, "turn_id", "left_semi"), key)
-            blocks = blocks.unionByName(long_turns.read().join(long, "turn_id", "left_semi"))
+    def vote(blocks: DataFrame, touched: DataFrame, any_long: bool) -> None:
+        if any_long:
+            long = Lookup.of(touched.where(is_long).select("turn_id"), "turn_id")
+            long_turns.upsert(long.attach(blocks, "block"), key)
+            blocks = blocks.unionByName(long.attach(long_turns.read(), "block"))
         votes = vote_turns(touched, blocks.selectExpr("turn_id", "inline(scores)"), limits, threshold)
         out.table("votes").upsert(votes.where("n_scores > 0"), ["turn_id"])
 
     def store(blocks: DataFrame) -> None:
         if pending.exists():
             blocks = blocks.unionByName(pending.read().join(blocks, key, "left_anti"))
-        scored = Lookup.of(blocks.select("turn_id").distinct(), "turn_id")
-        logged = materialize(scored.attach(read_turns(), "turn_id"), "turns")
-        vote(blocks, valid_turns(logged).drop("speaker"))
-        pending.replace(blocks.join(logged, "turn_id", "left_anti"))
+        # The turns are counted as they are written, so long and missing ones are looked for only if there are some.
+        sought, found, n_turns = Observation(), Observation(), F.count("*").alias("n_turns")
+        scored = Lookup.of(blocks.select("turn_id").distinct().observe(sought, n_turns), "turn_id")
+        checked = valid_turns(scored.attach(read_turns(), "turn_id"), keep_ids=True).drop("speaker")
+        logged = materialize(checked.observe(found, n_turns, F.count_if(is_long).alias("n_long")), "turns")
+        vote(blocks, logged.where("start_ms IS NOT NULL"), found.get["n_long"] > 0)
+        if found.get["n_turns"] == sought.get["n_turns"]:
+            pending.replace(blocks.limit(0))
+        else:
+            pending.replace(_waiting(blocks, scored.table.join(logged, "turn_id", "left_anti")))
 
     state = summarize(
         scores.where(f"chunk_no >= 0 AND {finite('score')}"),
@@ -66,3 +74,9 @@ def follow_turn_scores(
 def current_votes(spark: SparkSession, output: Location) -> DataFrame:
     """The votes that ``follow_turn_scores`` holds."""
     return Output.at(spark, output).table("votes").read()
+
+
+def _waiting(blocks: DataFrame, missing_ids: DataFrame) -> DataFrame:
+    """The blocks of the missing turns, and those that name no turn."""
+    missing = Lookup.of(missing_ids.withColumn("waits", F.lit(True)), "turn_id")
+    return missing.attach(blocks, "block", "left").where("waits OR turn_id IS NULL").drop("waits")
