@@ -43,6 +43,14 @@ def test_no_python_no_nested_loop_and_no_task_with_a_whole_recording(spark, data
     assert not re.search(r"hashpartitioning\(recording_id#\d+L, \d+\)", plan)
 
 
+def test_one_shuffle_and_sort_of_the_scores_serve_the_totals_and_the_join(spark, data_dir, explain, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = explain(turns.vote_turn_speakers(spark, data_dir))
+    after_join, score_side = plan.split("SortMergeJoin")[0], plan.split("FileScan")[1]
+    assert re.findall("Exchange|Sort ", score_side) == ["Sort ", "Exchange"]
+    assert re.findall("Exchange|Sort ", after_join) == ["Sort ", "Exchange"]
+
+
 def test_audio_is_windowed_where_it_lies(spark, data_dir, explain):
     assert "Exchange" not in explain(as_wav(window_audio(read_table(spark, data_dir, "recordings"))))
 

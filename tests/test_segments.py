@@ -1,10 +1,12 @@
 """Chunking, voting and merging on hand-made rows and against plain loops."""
 
+from statistics import fmean
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import at, frame, tuples
+from tests.helpers import assert_same_rows, at, frame, tuples
 from turnwise.jobs.labeling import label_from_scores
 from turnwise.operators import voting
 from turnwise.operators.frames import explode_range, small_frame
@@ -19,6 +21,17 @@ random_spans = st.lists(
     min_size=25,
     max_size=40,
 )
+TURN_CHUNKS = (1, 256, 257, 600, 2**20 + 1)
+random_scores = st.lists(
+    st.tuples(
+        st.integers(0, len(TURN_CHUNKS) - 1),
+        st.sampled_from([0, 1, 255, 256, 257, 599, 2**20, 2**20 + 1]),
+        st.sampled_from("abc"),
+        st.sampled_from([0.0, 0.25, 1.0]),
+    ),
+    min_size=60,
+    max_size=90,
+)
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
 
@@ -111,6 +124,36 @@ def test_votes_at_the_threshold_in_ties_and_without_scores(spark, labels):
     ]
 
 
+def test_votes_on_null_repeated_and_stray_rows(spark):
+    turns = turn_log(spark, *((n, 1, 0, 4) for n in (1, 1, 2, 3, None)), (4, None, 0, 2), (5, 1, 0, 0.4))
+    # Made-up faults of a score log.
+    unnamed = [(1, 0, None, 0.9), (1, 0, None, 0.9), (1, 1, "ada", 0.9)]
+    rescored = [(2, 0, "ada", 1.0), (2, 1, "ada", 0.5), (2, 1, "ada", 0.75), (2, 1, "ada", 0.5)]
+    unusable = [(3, None, "ada", 0.9), (3, -1, "ada", 0.9), (3, 0, "ada", float("nan")), (3, 1, "bo", float("inf"))]
+    stray = [(4, -1, "bo", 0.0), (4, 0, "bo", 0.9), (4, 1, "bo", 0.0), (5, 0, "bo", 0.9), (None, 0, "bo", 0.9)]
+    columns = ("turn_id", "n_chunks", "n_scores", "best_label", "score", "label")
+    unvoted = {n: (n, 0, 0, None, None, None) for n in (1, 2, 3, 4, 5, None)}
+    voted = {1: (1, 2, 2, None, 0.9, None), 2: (2, 2, 3, "ada", 0.75, None), 4: (4, 1, 1, "bo", 0.9, "bo")}
+    scores = score_log(spark, *unnamed, *rescored, *unusable, *stray)
+    assert tuples(vote_turns(valid_turns(turns), scores), *columns) == list((unvoted | voted).values())
+    assert tuples(vote_turns(valid_turns(turns), score_log(spark)), *columns) == list(unvoted.values())
+    assert vote_turns(valid_turns(turn_log(spark)), scores).isEmpty()
+
+
+@few_examples
+@given(random_scores)
+def test_votes_across_lanes_equal_plain_means(spark, drawn):
+    expected = []
+    for turn, length in enumerate(TURN_CHUNKS):
+        counting = {(chunk, label, p) for n, chunk, label, p in drawn if n == turn and chunk < length}
+        means = {name: fmean(p for _, label, p in counting if label == name) for _, name, _ in counting}
+        best = min(means, key=lambda name: (-means[name], name), default=None)
+        expected.append((turn, len({chunk for chunk, _, _ in counting}), len(counting), best, means.get(best)))
+    turns = turn_log(spark, *((turn, 1, 0, 2 * length) for turn, length in enumerate(TURN_CHUNKS)))
+    votes = vote_turns(valid_turns(turns), score_log(spark, *drawn))
+    assert_same_rows(tuples(votes, "turn_id", "n_chunks", "n_scores", "best_label", "score"), expected)
+
+
 @pytest.mark.parametrize("pivoted", [0, 48])
 def test_score_vectors_are_averaged_per_turn(spark, monkeypatch, pivoted):
     monkeypatch.setattr(voting, "PIVOTED_CLASSES", pivoted)

score_labels_against_annotations: shuffle the score log once

Symptom: The query shuffled 264 MB for 77 MB of input, nearly all of it while voting on turns.
Evidence: The scores or their means went through four exchanges: by chunk (68 MB), by lane (67 MB), by turn and speaker (53 MB) and by turn (52 MB). Matching the annotations took 9 MB.
Fix: vote_turns deals the scores out by turn and lane. One sort there drops repeats, gives each speaker's running total and feeds the join to the turns; only the tallies travel on. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 619 -> 489 s, shuffle 2.82 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 482 -> 440 MB; at 6 GB of input CPU 1922 -> 1475 s, shuffle 18.45 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.56 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 470 -> 373 MB; with hot keys, at 1 GB of input CPU 523 -> 503 s, shuffle 2.81 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 482 -> 440 MB.

@@ -1,7 +1,7 @@
 """From chunk and window scores to named speakers.
 
-A score log has a row per chunk and speaker, and repeats some. It is gathered into one row per chunk before
-its first shuffle, which drops the repeats and spreads an endless turn over many tasks.
+A score log has a row per chunk and speaker, and repeats some. A vote deals it out by turn and lane, which spreads
+an endless turn over many tasks. One sort then serves to drop the repeats, to add up the scores and to join the turns.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from turnwise.functions.literals import double, text, texts
 from turnwise.functions.numbers import comparable, finite
 from turnwise.functions.times import chunk_count
-from turnwise.operators.frames import summarize
+from turnwise.operators.frames import over, summarize
 from turnwise.operators.segments import merge_touching, valid_turns
 from turnwise.operators.skew import Lookup
 from turnwise.settings import CHUNK_LIMITS, CONFIDENCE, ChunkLimits
@@ -103,7 +103,8 @@ def top_speakers(scores: DataFrame, k: int | None = 1) -> DataFrame:
     if k is not None and k < 1:
         raise ValueError(f"At least one speaker per chunk must be kept, got {k}")
     best = "ranked" if k is None else f"slice(ranked, 1, {k})"
-    kept = _ranked_sets(scores).selectExpr(*_CHUNK, "bigint(size(ranked)) AS n_labels", f"{best} AS best")
+    chunks = _ranked_sets(scores.where(finite("score")), _CHUNK)
+    kept = chunks.selectExpr(*_CHUNK, "bigint(size(ranked)) AS n_labels", f"{best} AS best")
     return kept.selectExpr("* EXCEPT (best)", "posexplode(best)").selectExpr(
         *_CHUNK, "pos + 1 AS rank", "col.label", "-col.cost AS score", "n_labels"
     )
@@ -124,11 +125,14 @@ def score_vectors(scores: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_chunks(lanes: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Each lane of a turn with those of its chunks that count, or once without any."""
-    dealt = chunks.selectExpr(
-        "* EXCEPT (turn_id)", "turn_id AS of_turn", f"chunk_no DIV {_LANE_CHUNKS} % {_LANES} AS of_lane"
+def _in_lanes(chunks: DataFrame) -> DataFrame:
+    return chunks.selectExpr(
+        "turn_id AS of_turn", f"chunk_no DIV {_LANE_CHUNKS} % {_LANES} AS of_lane", "* EXCEPT (turn_id)"
     )
+
+
+def _with_chunks(lanes: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Each lane of a turn with those rows of ``_in_lanes`` whose chunks count, or once without any."""
     counts = "turn_id = of_turn AND lane = of_lane AND chunk_no >= 0 AND chunk_no < n_counting"
     return lanes.join(dealt, F.expr(counts), "left")
 
@@ -137,9 +141,24 @@ def _score_of(label: str) -> str:
     return f"max(IF(label = {text(label)}, score, NULL))"
 
 
-def _ranked_sets(scores: DataFrame) -> DataFrame:
-    ranked = "sort_array(collect_set(struct(-score AS cost, label))) AS ranked"
-    return summarize(scores.where(finite("score")), _CHUNK, ranked)
+def _ranked_sets(scores: DataFrame, by: Sequence[str], *extra: str) -> DataFrame:
+    """Each group's scored speakers as ``ranked``: best first, and without repeats."""
+    ranked = "sort_array(collect_set(struct(-score AS cost, label)) FILTER (WHERE score IS NOT NULL)) AS ranked"
+    return summarize(scores, by, ranked, *extra)
+
+
+def _running_totals(scores: DataFrame) -> DataFrame:
+    """Per lane, speaker and chunk: the total and number of their scores so far, and their ``next_chunk_no``."""
+    dealt = _in_lanes(scores.where(f"chunk_no >= 0 AND {finite('score')}").select(*_CHUNK, "label", "score"))
+    in_order = over(["of_turn", "of_lane", "label"], "chunk_no, score")
+    repeated = f"lag(chunk_no) {in_order} <=> chunk_no AND lag(score) {in_order} <=> score AS repeated"
+    distinct = dealt.repartition("of_turn", "of_lane").selectExpr("*", repeated).where("NOT repeated")
+    return distinct.selectExpr(
+        "* EXCEPT (score, repeated)",
+        f"sum(score) {in_order} AS total",
+        f"row_number() {in_order} AS n_added",
+        f"lead(chunk_no) {in_order} AS next_chunk_no",
+    )
 
 
 def _elect_by_columns(lanes: DataFrame, scores: DataFrame, turn: Sequence[str], labels: Sequence[str]) -> DataFrame:
@@ -147,7 +166,7 @@ def _elect_by_columns(lanes: DataFrame, scores: DataFrame, turn: Sequence[str],
     cells = (f"{_score_of(label)} AS {column}" for label, column in zip(labels, columns))
     pivoted = summarize(scores.where(finite("score")), _CHUNK, "count(*) AS n_rows", *cells)
     tallies = summarize(
-        _with_chunks(lanes, pivoted),
+        _with_chunks(lanes, _in_lanes(pivoted)),
         turn,
         f"array({', '.join(comparable(f'avg({column})') for column in columns)}) AS means",
         "count(n_rows) AS n_chunks",
@@ -161,19 +180,27 @@ def _elect_by_columns(lanes: DataFrame, scores: DataFrame, turn: Sequence[str],
 
 
 def _elect_by_sets(lanes: DataFrame, scores: DataFrame, turn: Sequence[str]) -> DataFrame:
-    cast = _with_chunks(lanes, _ranked_sets(scores)).selectExpr(*turn, "posexplode_outer(ranked)")
-    means = summarize(
-        cast,
-        [*turn, "col.label AS candidate"],
-        f"{comparable('avg(-col.cost)')} AS mean",
-        "count_if(pos = 0) AS chunks_won",
-        "count(pos) AS n_scores",
-    )
-    return summarize(
-        means,
+    own = over([*turn, "label"])
+    mean = comparable(f"sum(total) {own} / sum(n_added) {own}")
+    votes = _ranked_sets(
+        _lane_tallies(lanes, scores).repartition("turn_id").selectExpr("*", f"{mean} AS score"),
         turn,
-        "sum(chunks_won) AS n_chunks",
-        "sum(n_scores) AS n_scores",
-        "min_by(candidate, struct(-mean, candidate)) FILTER (WHERE mean IS NOT NULL) AS best_label",
-        "max(mean) AS score",
+        "sum(lane_chunks) FILTER (WHERE leads) AS n_chunks",
+        "sum(lane_scores) FILTER (WHERE leads) AS n_scores",
+        "max(score) AS score",
+    )
+    return votes.selectExpr(*turn, "n_chunks", "n_scores", "get(ranked, 0).label AS best_label", "score")
+
+
+def _lane_tallies(lanes: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per lane and speaker: their total, and the lane's numbers of chunks and scores. One row of a lane ``leads``.
+
+    A tally is the running total at the speaker's last chunk that counts. Grouping after the join would give the
+    same, but hold hash tables beside the sorted scores.
+    """
+    in_lane = over(["turn_id", "lane"])
+    cast = _with_chunks(lanes, _running_totals(scores)).selectExpr(
+        "*", f"size(collect_set(chunk_no) {in_lane}) AS lane_chunks", f"count(chunk_no) {in_lane} AS lane_scores"
     )
+    tallies = cast.where("next_chunk_no IS NULL OR next_chunk_no >= n_counting")
+    return tallies.selectExpr("*", f"label <=> min(label) {in_lane} AS leads")
