@@ -140,6 +140,13 @@ def test_votes_on_null_repeated_and_stray_rows(spark):
     assert vote_turns(valid_turns(turn_log(spark)), scores).isEmpty()
 
 
+def test_a_speaker_who_leads_in_no_lane_can_win_a_long_turn(spark):
+    scores = score_log(spark, (1, 0, "ada", 1.0), (1, 0, "bo", 0.9), (1, 0, "zoe", 0.0))
+    scores = scores.union(score_log(spark, (1, 256, "ada", 0.0), (1, 256, "bo", 0.9), (1, 256, "zoe", 1.0)))
+    votes = vote_turns(valid_turns(turn_log(spark, (1, 1, 0, 514))), scores)
+    assert tuples(votes, "label", "score", "n_chunks", "n_scores") == [("bo", 0.9, 2, 6)]
+
+
 @few_examples
 @given(random_scores)
 def test_votes_across_lanes_equal_plain_means(spark, drawn):

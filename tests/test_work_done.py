@@ -146,6 +146,18 @@ def test_the_score_log_is_scanned_once(spark, data_dir, logged, query):
     assert work.rows_scanned("turn_scores", "label") == read_table(spark, data_dir, "turn_scores").count()
 
 
+@pytest.mark.parametrize("query", [labeling.speaker_transitions, labeling.score_labels_against_annotations])
+def test_little_is_shuffled_beside_the_scores_themselves(spark, scored_dir, logged, settings, query):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    write_table(scored_dir / "recordings.parquet", "recordings", [(0, "0.wav", at(0), None)])
+    save = ("0.json", "0.wav", at(0), document(("s0", 1, 59)))
+    write_table(scored_dir / "annotation_files.parquet", "annotation_files", [save])
+    with logged() as work:
+        assert query(spark, scored_dir).collect()
+    # A random score takes 8 bytes, and its keys almost as many.
+    assert work.bytes_shuffled() < 24 * N_SCORES
+
+
 def test_streamed_votes_read_back_their_turns_once(spark, scored_dir, logged):
     with logged() as work:
         stream_votes(spark, scored_dir, "votes")

speaker_transitions: decide short turns where their scores lie

Symptom: The query still shuffled 129 MB for 36 MB of input.
Evidence: Every speaker's tally was shuffled to pick a turn's winner: 1,972,373 rows and 37 MB for 176,615 turns, although all tallies of a turn with one lane already lay in one task.
Fix: vote_turns sends on only the winner of such a turn. Longer turns keep all their tallies, because a speaker who leads in no lane can still win.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 489 -> 371 s, shuffle 2.82 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 482 -> 440 MB; at 6 GB of input CPU 1617 -> 1178 s, shuffle 18.48 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 470 -> 373 MB; with hot keys, at 1 GB of input CPU 477 -> 399 s, shuffle 2.82 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 482 -> 440 MB.

@@ -180,10 +180,12 @@ def _elect_by_columns(lanes: DataFrame, scores: DataFrame, turn: Sequence[str],
 
 
 def _elect_by_sets(lanes: DataFrame, scores: DataFrame, turn: Sequence[str]) -> DataFrame:
+    # A turn of one lane is decided there. In a longer one, a speaker who leads in no lane may still win.
+    contenders = _lane_tallies(lanes, scores).where(f"leads OR n_counting > {_LANE_CHUNKS}")
     own = over([*turn, "label"])
     mean = comparable(f"sum(total) {own} / sum(n_added) {own}")
     votes = _ranked_sets(
-        _lane_tallies(lanes, scores).repartition("turn_id").selectExpr("*", f"{mean} AS score"),
+        contenders.repartition("turn_id").selectExpr("*", f"{mean} AS score"),
         turn,
         "sum(lane_chunks) FILTER (WHERE leads) AS n_chunks",
         "sum(lane_scores) FILTER (WHERE leads) AS n_scores",
@@ -193,7 +195,7 @@ def _elect_by_sets(lanes: DataFrame, scores: DataFrame, turn: Sequence[str]) ->
 
 
 def _lane_tallies(lanes: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per lane and speaker: their total, and the lane's numbers of chunks and scores. One row of a lane ``leads``.
+    """Per lane and speaker: their total, and the lane's numbers of chunks and scores. Its best speaker ``leads``.
 
     A tally is the running total at the speaker's last chunk that counts. Grouping after the join would give the
     same, but hold hash tables beside the sorted scores.
@@ -203,4 +205,5 @@ def _lane_tallies(lanes: DataFrame, scores: DataFrame) -> DataFrame:
         "*", f"size(collect_set(chunk_no) {in_lane}) AS lane_chunks", f"count(chunk_no) {in_lane} AS lane_scores"
     )
     tallies = cast.where("next_chunk_no IS NULL OR next_chunk_no >= n_counting")
-    return tallies.selectExpr("*", f"label <=> min(label) {in_lane} AS leads")
+    best = f"min_by(label, struct(-{comparable('total / n_added')}, label)) {in_lane}"
+    return tallies.selectExpr("*", f"label <=> {best} AS leads")
